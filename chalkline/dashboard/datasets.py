@@ -1,7 +1,7 @@
 """The dashboard's figures and tables.
 
-Most functions take ``tallies`` of the wide fact: either one per result, or added up to ``CELL`` when several
-datasets are to share one pass over the results. Districts and schools go by name here, as on screen.
+Most functions take school ``tallies`` that are at least as fine as their own key; those by ``CELL`` serve all of
+them with one pass over the results. Districts and schools go by name here, as on screen.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chalkline import rules
 from chalkline.functions.exact import rounded_mean_of_tenths, rounded_percent, tenths
 from chalkline.operators.combine import skew_join, union_all
-from chalkline.session import checkpoint
 from chalkline.warehouse.reports import TREND_CELL
 from chalkline.warehouse.summaries import GROWTH_MEASURES, REACHING
 from chalkline.warehouse.tallies import add_up, sums, tally
@@ -26,12 +25,7 @@ GROWTH_FLAG_KEY = (*FILTERS, "growth_flag")
 _HEADLINE_MEASURES = ("n", "n_proficient", "n_at_risk", *GROWTH_MEASURES)
 
 
-def shared_cells(wide_fact: DataFrame) -> DataFrame:
-    """Tallies at the finest grain that any dataset needs, computed once."""
-    return checkpoint(add_up(tally(wide_fact), CELL))
-
-
-def header(dim_student: DataFrame, dim_school: DataFrame, results: DataFrame, school_year: str) -> DataFrame:
+def header(results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, school_year: str) -> DataFrame:
     """One row: the school year and the numbers of students, schools, district names and results."""
     counts = union_all(
         [
@@ -68,13 +62,16 @@ def headline(results: DataFrame, growth_tallies: DataFrame) -> DataFrame:
     return both.agg(*sums(_HEADLINE_MEASURES)).select(_headline_figures())
 
 
-def headline_by_filter(results: DataFrame, students: DataFrame, growth_tallies: DataFrame) -> DataFrame:
+def headline_by_filter(
+    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, growth_tallies: DataFrame
+) -> DataFrame:
     """The headline for each setting of the district and subject filters, in which null means "all".
 
     A result without a district or a subject can't be selected by that filter and counts only under "all".
     """
-    placed = skew_join(_spring(results), students.select("student_id", "district_name"), ["student_id"], "left")
-    both = union_all([add_up(tally(placed), FILTERS), growth_tallies])
+    spring = skew_join(_spring(results).drop("school_id"), dim_student, ["student_id"], "left")
+    by_school = add_up(tally(spring), ["school_id", "subject_id"])
+    both = union_all([skew_join(by_school, dim_school, ["school_id"], "left"), growth_tallies])
     district_is_set, subject_is_set = (F.isnotnull(name) | (F.grouping(name) == 1) for name in FILTERS)
     return (
         both.cube(*FILTERS)

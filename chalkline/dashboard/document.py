@@ -23,19 +23,18 @@ def _ascending(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 def write_dashboard(warehouse: Warehouse, path: str) -> None:
     """Write the document for the warehouse's school year, in place of an earlier one."""
-    results, students = warehouse.results(), warehouse.placed_students()
-    dimensions = warehouse["dim_student"], warehouse["dim_school"]
+    results, *dimensions = warehouse.star()
     cells, growth, urgent = concurrently(
         warehouse.spark,
-        lambda: datasets.shared_cells(warehouse.wide_fact()),
-        lambda: checkpoint(growth_tallies(results, students)),
+        lambda: checkpoint(warehouse.school_tallies(*datasets.CELL)),
+        lambda: checkpoint(growth_tallies(results, *dimensions)),
         lambda: most_urgent(results, *dimensions),
     )
 
     subjects = datasets.subject_names(warehouse["subjects"]).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("subject_id", "subject_name"))))
     )
-    header = datasets.header(*dimensions, results, warehouse.school_year)
+    header = datasets.header(results, *dimensions, warehouse.school_year)
     objects = {
         "meta": header.withColumn("subjects", subjects.scalar()),
         "kpis": datasets.headline(results, growth),

@@ -8,22 +8,12 @@ from chalkline.session import scratch_folder
 from chalkline.sources.tables import read_table
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.summaries import growth_tallies, most_urgent
-from chalkline.warehouse.tallies import tally
-
-
-def _tallies(spark: SparkSession, data_dir: str, school_year: str) -> DataFrame:
-    return tally(Warehouse.from_parquet(spark, data_dir, school_year).wide_fact())
-
-
-def _results_and_students(spark: SparkSession, data_dir: str, school_year: str) -> tuple[DataFrame, DataFrame]:
-    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    return warehouse.results(), warehouse.placed_students()
 
 
 def dash_meta(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The header: school year and numbers of students, schools, districts and assessments."""
     warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    return datasets.header(warehouse["dim_student"], warehouse["dim_school"], warehouse.results(), school_year)
+    return datasets.header(*warehouse.star(), school_year)
 
 
 def dash_subject_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +23,14 @@ def dash_subject_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_kpis(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The four headline figures: Spring proficiency and risk, mean growth and percent with strong growth."""
-    results, students = _results_and_students(spark, data_dir, school_year)
-    return datasets.headline(results, growth_tallies(results, students))
+    results, *dimensions = Warehouse.from_parquet(spark, data_dir, school_year).star()
+    return datasets.headline(results, growth_tallies(results, *dimensions))
 
 
 def dash_slice(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The headline figures for every setting of the district and subject filters."""
-    results, students = _results_and_students(spark, data_dir, school_year)
-    return datasets.headline_by_filter(results, students, growth_tallies(results, students))
+    star = Warehouse.from_parquet(spark, data_dir, school_year).star()
+    return datasets.headline_by_filter(*star, growth_tallies(*star))
 
 
 def dash_trends(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
@@ -50,12 +40,14 @@ def dash_trends(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YE
 
 def dash_trends_weighted(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """District trend lines in which each result counts equally."""
-    return datasets.weighted_trends(_tallies(spark, data_dir, school_year))
+    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    return datasets.weighted_trends(warehouse.school_tallies(*datasets.TREND_POINT))
 
 
 def dash_benchmark_mix(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The number of results in each category by district, subject and window."""
-    return datasets.benchmark_mix(_tallies(spark, data_dir, school_year))
+    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    return datasets.benchmark_mix(warehouse.school_tallies(*datasets.MIX_KEY, "window_id"))
 
 
 def dash_mix_share(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
@@ -65,25 +57,26 @@ def dash_mix_share(spark: SparkSession, data_dir: str, school_year: str = SCHOOL
 
 def dash_drill(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """Spring figures by district, school, grade and subject."""
-    return datasets.drill(_tallies(spark, data_dir, school_year))
+    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    return datasets.drill(warehouse.school_tallies(*datasets.DRILL_KEY, "window_id"))
 
 
 def dash_drill_rollup(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """Spring figures at every level of the drill path."""
-    return datasets.drill_levels(_tallies(spark, data_dir, school_year))
+    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    return datasets.drill_levels(warehouse.school_tallies(*datasets.DRILL_KEY, "window_id"))
 
 
 def dash_growth_flags(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The number of growth records with each flag by district and subject."""
-    return datasets.growth_flags(growth_tallies(*_results_and_students(spark, data_dir, school_year)))
+    return datasets.growth_flags(growth_tallies(*Warehouse.from_parquet(spark, data_dir, school_year).star()))
 
 
 def dash_at_risk_top(
     spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, k: int = 40
 ) -> DataFrame:
     """The entries of the at-risk roster with the highest priority."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    return most_urgent(warehouse.results(), warehouse["dim_student"], warehouse["dim_school"], k)
+    return most_urgent(*Warehouse.from_parquet(spark, data_dir, school_year).star(), k)
 
 
 def dashboard_json(

@@ -34,7 +34,7 @@ def persistent_risk(
 def school_caseloads(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """Each school's ten most urgent at-risk students, with their subjects combined."""
     warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    return students.caseloads(highest_priorities(warehouse.results(), warehouse.placed_students()))
+    return students.caseloads(highest_priorities(*warehouse.star()))
 
 
 def band_transitions(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:

@@ -19,23 +19,35 @@ from chalkline.warehouse.current import recency, roster_with_district, scored
 ATTRIBUTES = ("grade_level", *rules.SUPPORT_FLAGS)
 
 
-def _sum_at(values: Column, positions: Column) -> Column:
-    return F.aggregate(positions, F.lit(0.0), lambda total, position: total + values[position])
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _classes(cells: Column, attribute: str) -> Column:
-    """For each value of the attribute, null included, the positions of the cells that hold it."""
-    values, positions = cells[attribute], F.sequence(F.lit(0), F.array_size(cells) - 1)
-    return F.transform(
-        F.array_distinct(values), lambda value: F.filter(positions, lambda no: cells[no][attribute].eqNullSafe(value))
-    )
+def _margin(attribute: str) -> Column:
+    """How an attribute divides the ``cells``: each class's members and roster count, and each cell's class."""
+    cells, values = F.col("cells"), F.col(f"{attribute}_values")
+    numbered = F.transform(cells, lambda cell, no: cell.withField("no", no))
+
+    def describe(value: Column) -> Column:
+        members = F.filter(numbered, lambda cell: cell[attribute] == value)
+        return F.struct(members["no"].alias("members"), _total(members["n_roster"]).alias("n_roster"))
+
+    class_of = F.transform(cells, lambda cell: F.array_position(values, cell[attribute]) - 1)
+    return F.struct(F.transform(values, describe).alias("classes"), class_of.alias("class_of"))
+
+
+def _match_roster(weights: Column, margin: Column) -> Column:
+    """Scale each class's weights to its number on the roster. A class with nobody tested stays at zero."""
+
+    def factor(group: Column) -> Column:
+        weight = _total(F.transform(group["members"], lambda no: weights[no]))
+        return F.zeroifnull(F.try_divide(group["n_roster"], weight))
 
+    def scaled(factors: Column) -> Column:
+        return F.zip_with(weights, margin["class_of"], lambda weight, no: weight * factors[no])
 
-def _match_roster(weights: Column, members: Column) -> Column:
-    """Scale the weights of one class to its number of students. A class with nobody tested is left alone."""
-    factor = F.coalesce(F.try_divide(_sum_at(F.col("on_roster"), members), _sum_at(weights, members)), F.lit(1))
-    factors = F.array_repeat(factor, F.array_size(weights))
-    return F.transform(factors, lambda by, no: weights[no] * F.when(F.array_contains(members, no), by).otherwise(1))
+    # Passing the factors through a one-element array computes them once instead of once per cell.
+    return F.transform(F.array(F.transform(margin["classes"], factor)), scaled)[0]
 
 
 def raked_proficiency(
@@ -65,25 +77,25 @@ def raked_proficiency(
             F.count_if("is_proficient").alias("n_proficient"),
         )
     )
+    # Wrapped in an array, a null attribute is a value that equals itself.
+    attributes = [F.array(name).alias(name) for name in ATTRIBUTES]
     rate = F.zeroifnull(percent("n_proficient", "n_tested")).alias("rate")
     districts = cells.groupBy("district_id", "subject_id").agg(
         F.sum("n_roster").alias("n_roster"),
         F.sum("n_tested").alias("n_tested"),
         percent(F.sum("n_proficient"), F.sum("n_tested")).alias("pct_proficient"),
-        F.sort_array(F.collect_list(F.struct(*ATTRIBUTES, "n_roster", "n_tested", rate))).alias("cells"),
+        F.sort_array(F.collect_list(F.struct(*attributes, "n_roster", "n_tested", rate))).alias("cells"),
     )
 
     def weighted_rate(weights: Column) -> Column:
-        everyone = F.sequence(F.lit(0), F.array_size(weights) - 1)
-        weighted = F.zip_with(weights, "cells.rate", lambda weight, cell_rate: weight * cell_rate)
-        return _sum_at(weighted, everyone) / _sum_at(weights, everyone)
+        return _total(F.zip_with(weights, "cells.rate", lambda weight, pct: weight * pct)) / _total(weights)
 
-    one_pass = F.concat(*(_classes(F.col("cells"), attribute) for attribute in ATTRIBUTES))
-    steps = F.flatten(F.array_repeat(one_pass, n_passes))
+    steps = F.flatten(F.array_repeat(F.array([_margin(name) for name in ATTRIBUTES]), n_passes))
     raked = F.aggregate(steps, F.col("cells.n_tested").cast("array<double>"), _match_roster, weighted_rate)
+    values = {f"{name}_values": F.array_distinct(f"cells.{name}") for name in ATTRIBUTES}
     return (
         districts.where("n_tested > 0")
-        .withColumn("on_roster", F.col("cells.n_roster"))
+        .withColumns(values)
         .withColumn("pct_proficient_raked", raked)
-        .drop("cells", "on_roster")
+        .drop("cells", *values)
     )

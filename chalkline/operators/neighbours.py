@@ -26,17 +26,17 @@ def _z_order(axes: Sequence[str]) -> Column:
     n_axes, n_bits = len(axes), 60 // len(axes)
     coordinates = f"array({', '.join(f'bigint({axis} * {2**n_bits - 1})' for axis in axes)})"
     bit = f"bigint(getbit({coordinates}[i % {n_axes}], int(i DIV {n_axes})))"
-    return F.expr(f"aggregate(sequence(0, {n_axes * n_bits - 1}), 0L, (z, i) -> z | shiftleft({bit}, i))")
+    return F.expr(f"aggregate(sequence(0, {n_axes * n_bits - 1}), 0L, (bits, i) -> bits | shiftleft({bit}, i))")
 
 
 def _search_radii(candidates: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
     """Each position with a ``radius`` that holds ``wanted`` candidates, and the grid ``level`` to search."""
-    along_curve = Window.partitionBy("stretch").orderBy("z").rowsBetween(-4 * wanted, 4 * wanted)
+    along_curve = Window.partitionBy("stretch").orderBy("z_order").rowsBetween(-4 * wanted, 4 * wanted)
     distances = F.array_sort(F.transform("nearby", lambda other: _distance(axes, other)))
     radius = F.coalesce(F.get(distances, wanted - 1), F.lit(math.sqrt(len(axes)))) + 2.0**-_FINEST_LEVEL
     return (
-        candidates.withColumn("z", _z_order(axes))
-        .repartitionByRange("z")
+        candidates.withColumn("z_order", _z_order(axes))
+        .repartitionByRange("z_order")
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("nearby", F.collect_list(F.struct(*axes)).over(along_curve))
         .groupBy(*axes)

@@ -1,6 +1,7 @@
 """Batch loads that take in only what is new. Each can be repeated or interrupted at any point."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +10,26 @@ from chalkline import rules
 from chalkline.operators.combine import skew_join, union_all
 from chalkline.operators.latest import latest
 from chalkline.plans.merge import labels_in, upsert
-from chalkline.session import checkpoint
-from chalkline.sources.schemas import RESULT_VALUES
+from chalkline.session import checkpoint, in_parallel
+from chalkline.sources.schemas import LONG, MOMENT, RESULT_VALUES
 from chalkline.sources.store import Store, Table, slice_label
-from chalkline.warehouse.current import current_roster, last_deliveries
+from chalkline.warehouse.current import current_roster
 from chalkline.warehouse.marts import delivery_fact
-from chalkline.warehouse.models import FACT, Warehouse
+from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.reports import TREND_KEY, trend_figures
-from chalkline.warehouse.tallies import add_up, tally
+from chalkline.warehouse.tallies import MEASURES, add_up
 
+CURRENT_FACT = "fct_current_results"
 CORRECTED = "corrected_results"
 HISTORY = "result_history"
 TREND_TALLIES = "trend_tallies"
-TRENDS = "rpt_proficiency_trends"
+TRENDS = "rpt_current_trends"
 
 _TERM = ("school_year", "window_id")
 
+# Which version of a result stands. Null ranks lowest, so any correction beats every delivery.
+_PRECEDENCE = {"issued_at": MOMENT, "correction_id": LONG, "loaded_at": MOMENT}
+
 
 def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
@@ -39,9 +44,15 @@ def _last_arrival(feed: DataFrame, arrival: str) -> str | None:
     return feed.select(F.max(arrival).cast("string")).first()[0]
 
 
-def _since(feed: DataFrame, arrival: str, mark: str | None) -> DataFrame:
-    """Rows of the mark's own moment are offered again, in case more of them arrived after the last run."""
-    return feed if mark is None else feed.where(F.col(arrival) >= _moment(mark))
+def _unread(store: Store, note: str, feed: DataFrame, arrival: str) -> tuple[DataFrame, dict[str, str | None]]:
+    """What has arrived since the moment in the store's ``note``, and the note to publish once that is loaded.
+
+    Rows of the noted moment itself are offered again, in case more of them came in after the last run.
+    """
+    read_through = store.notes.get(note)
+    if read_through:
+        feed = feed.where(F.col(arrival) >= _moment(read_through))
+    return feed, {note: _last_arrival(feed, arrival) or read_through}
 
 
 def load_fact(store: Store, feed: DataFrame, students: DataFrame, windows: DataFrame) -> None:
@@ -50,22 +61,24 @@ def load_fact(store: Store, feed: DataFrame, students: DataFrame, windows: DataF
     The fact covers all school years, sliced by year and window. A result is credited to the school that the
     roster names when it is loaded.
     """
-    new = _since(feed, "loaded_at", store.notes.get("fact_loaded_through"))
-    mark = _last_arrival(new, "loaded_at")
-    if mark is None and FACT in store:
-        return
-    rows = delivery_fact(new, current_roster(students, "school_id"), windows)
-    draft = upsert(store, FACT, rows, ["result_id"], ["loaded_at"], slice_label(*_TERM))
-    store.publish({FACT: draft}, fact_loaded_through=mark)
+    new, progress = _unread(store, "fact_loaded_through", feed, "loaded_at")
+    to_fact = partial(delivery_fact, students=current_roster(students, "school_id"), windows=windows)
+    rows = new.select("result_id", *RESULT_VALUES, "loaded_at")
+    draft = upsert(store, CURRENT_FACT, rows, ["result_id"], ["loaded_at"], slice_label(*_TERM), to_fact)
+    store.publish({CURRENT_FACT: draft}, **progress)
 
 
-def store_uncorrected(store: Store, feed: DataFrame) -> None:
-    """Start the corrected results afresh from each result's last delivery."""
-    rows = last_deliveries(feed, *RESULT_VALUES).selectExpr(
-        "*", "bigint(NULL) AS correction_id", "CAST(NULL AS timestamp_ntz) AS issued_at", "false AS is_void"
-    )
-    draft = store.draft_slices(CORRECTED, rows, slice_label(*_TERM), replacing=store.labels(CORRECTED))
-    store.publish({CORRECTED: draft}, corrected_through=None)
+def _merge_versions(store: Store, versions: DataFrame, arrival: str, is_void: Column) -> None:
+    new, progress = _unread(store, f"corrected_by_{arrival}", versions, arrival)
+    absent = {name: F.lit(None).cast(kind) for name, kind in _PRECEDENCE.items() if name not in new.columns}
+    rows = new.withColumns(absent).select("result_id", *RESULT_VALUES, *_PRECEDENCE, is_void.alias("is_void"))
+    draft = upsert(store, CORRECTED, rows, ["result_id"], list(_PRECEDENCE), slice_label(*_TERM))
+    store.publish({CORRECTED: draft}, **progress)
+
+
+def load_originals(store: Store, feed: DataFrame) -> None:
+    """Take new deliveries into the corrected results. A resend replaces a delivery, but never a correction."""
+    _merge_versions(store, feed, "loaded_at", F.lit(False))
 
 
 def apply_corrections(store: Store, corrections: DataFrame) -> None:
@@ -73,19 +86,12 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
 
     A void stays in the table as a marker, so that an older rescore which arrives after it revives nothing.
     """
-    new = _since(corrections, "received_at", store.notes.get("corrected_through"))
-    mark = _last_arrival(new, "received_at")
-    if mark is None:
-        return
-    is_void = (F.col("change_type") == "void").alias("is_void")
-    rows = new.select("result_id", *RESULT_VALUES, "correction_id", "issued_at", is_void)
-    draft = upsert(store, CORRECTED, rows, ["result_id"], ["issued_at", "correction_id"], slice_label(*_TERM))
-    store.publish({CORRECTED: draft}, corrected_through=mark)
+    _merge_versions(store, corrections, "received_at", F.col("change_type") == "void")
 
 
 def corrected_results(store: Store) -> DataFrame:
     """The results that stand, each with the id of the correction that decided it, if any."""
-    return store.read(CORRECTED).where("NOT is_void").drop("issued_at", "is_void")
+    return store.read(CORRECTED).where("NOT is_void").drop("issued_at", "loaded_at", "is_void")
 
 
 def backfill_history(store: Store, deliveries: DataFrame) -> None:
@@ -98,7 +104,7 @@ def backfill_history(store: Store, deliveries: DataFrame) -> None:
     label = slice_label(*_TERM)
     rows, touched = deliveries.withColumn("load_no", F.lit(load_no)), []
     if HISTORY in store:
-        touched = labels_in(deliveries.select(*_TERM).distinct(), label)
+        touched = labels_in(checkpoint(deliveries.select(*_TERM).distinct()), label)
         rows = union_all([rows, store.read(HISTORY, touched)])
     merged = latest(rows, [*_TERM, "result_id"], ["loaded_at", "load_no"])
     store.publish({HISTORY: store.draft_slices(HISTORY, merged, label, touched)}, n_history_loads=load_no)
@@ -107,7 +113,7 @@ def backfill_history(store: Store, deliveries: DataFrame) -> None:
 def backfill_effect(store: Store, before: Table) -> DataFrame:
     """What the last load did to each year and window, told from the stored files before and after it."""
     place = [*_TERM, "result_id"]
-    file = F.xxhash64("_metadata.file_path")
+    file = F.xxhash64(F.input_file_name())
     is_new = F.col("load_no") == store.notes["n_history_loads"]
     results = (
         union_all(
@@ -145,17 +151,14 @@ def refresh_trends(
 
     label = slice_label("window_label")
     warehouse = Warehouse({**sources, "assessment_results": late}, school_year)
-    cells = add_up(tally(warehouse.wide_fact()), TREND_KEY)
+    cells = checkpoint(warehouse.school_tallies(*TREND_KEY).select(*TREND_KEY, *MEASURES))
+    touched = labels_in(cells, label)
     if TREND_TALLIES in store:
-        cells = checkpoint(cells)
-        stale = touched = labels_in(cells, label)
         cells = add_up(union_all([cells, store.read(TREND_TALLIES, touched)]), TREND_KEY)
-    else:
-        stale, touched = store.labels(TRENDS), None
-    tallies = store.draft_slices(TREND_TALLIES, cells, label, replacing=stale)
-    named = skew_join(store.open(tallies, touched), warehouse["dim_school"], ["school_id"])
-    report = store.draft_slices(TRENDS, trend_figures(named), label, replacing=stale)
-    store.publish({TREND_TALLIES: tallies, TRENDS: report}, trends_loaded_through=mark)
+    report = trend_figures(skew_join(cells, warehouse["dim_school"], ["school_id"]))
+    tables = {TREND_TALLIES: cells, TRENDS: report}
+    drafts = in_parallel(store.spark, lambda name: store.draft_slices(name, tables[name], label, touched), tables)
+    store.publish(drafts, trends_loaded_through=mark)
 
 
 def restated_cells(old_report: DataFrame, new_report: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 These functions write drafts. The caller publishes them, in one step with its notes on how far it has come.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.combine import collect_at_most, skew_join, union_all
 from chalkline.operators.latest import latest
-from chalkline.session import checkpoint
+from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table
 
 # A table with more folders than this is sliced by the wrong columns.
@@ -19,33 +19,37 @@ MAX_SLICES = 100_000
 
 def labels_in(rows: DataFrame, label: Column) -> list[str]:
     """The distinct slice labels of ``rows``."""
-    labels = rows.select(label.alias("label")).dropna().distinct()
-    return [row.label for row in collect_at_most(labels, MAX_SLICES, "slices")]
+    return [found for (found,) in collect_at_most(rows.select(label).distinct(), MAX_SLICES, "slices")]
 
 
 def upsert(
-    store: Store, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], label: Column
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    label: Column,
+    enrich: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> Table:
     """A draft of the table with one row per non-null ``key``: the greatest by ``order``, stored or incoming.
 
-    A newer row may belong to another slice than the one that it replaces, so the key and order columns of the
-    whole table are searched. Rows that bring nothing new touch no slice, which makes a repeat harmless.
+    Incoming rows that win go through ``enrich`` and are appended to their slices. A slice is rewritten only if it
+    loses a row. That row may lie anywhere, so the key and order columns of the whole table are searched.
     """
-    incoming = latest(rows, key, order)
     if name not in store:
-        return store.draft_slices(name, incoming, label)
-    rivals = store.read(name).select(*key, F.struct(*order).alias("_stored_order"), label.alias("_stored_in"))
-    incoming = checkpoint(incoming)
-    changes = checkpoint(
-        incoming.join(rivals.join(incoming, list(key), "semi"), list(key), "left").where(
-            F.isnull("_stored_in") | (F.struct(*order) > F.col("_stored_order"))
-        )
+        return store.draft_slices(name, enrich(latest(rows, key, order)), label)
+    offers = rows.select(*key, F.struct(*order).alias("offered"))
+    contests = scratch_table(
+        skew_join(offers, store.read(name), key)
+        .groupBy(*key, label.alias("stored_in"))
+        .agg(F.bool_or(F.col("offered") > F.struct(*order)).alias("is_newer")),
+        "contests",
     )
-    touched = labels_in(changes, F.explode(F.array(label, "_stored_in")))
-    if not touched:
-        return store.tables[name]
-    kept = store.read(name, touched).join(changes.dropna(subset=["_stored_in"]), list(key), "anti")
-    return store.draft_slices(name, union_all([changes.select(rows.columns), kept]), label, touched)
+    outdated = contests.where("is_newer")
+    touched = labels_in(outdated, F.col("stored_in"))
+    winners = latest(skew_join(rows, contests.where("NOT is_newer"), key, "anti"), key, order)
+    kept = store.read(name, touched).join(outdated, list(key), "anti")
+    return store.draft_slices(name, union_all([enrich(winners), kept]), label, touched)
 
 
 def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, label: Column) -> Table:

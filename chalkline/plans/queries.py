@@ -14,10 +14,10 @@ from chalkline.plans import build, export, incremental
 from chalkline.plans.hardened import build_hardened
 from chalkline.plans.incremental import arrived_before
 from chalkline.rules import SCHOOL_YEAR
-from chalkline.session import scratch_folder
+from chalkline.session import in_parallel, scratch_folder
 from chalkline.sources.store import Store
 from chalkline.sources.tables import ParquetSources, read_tables, row_counts
-from chalkline.warehouse.models import FACT, LAYERS, TABLES, Warehouse
+from chalkline.warehouse.models import LAYERS, TABLES, Warehouse
 
 
 def materialize_view(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
@@ -50,7 +50,7 @@ def warehouse_build_gated(
         outcome = build.build_gated(warehouse, Store(spark, scratch_folder(spark, "gated")), allowed_pct)
         return outcome.to_frame(spark).select(F.lit(allowed_pct).alias("allowed_pct"), "*")
 
-    return union_all(map(attempt, tolerances))
+    return union_all(in_parallel(spark, attempt, tolerances).values())
 
 
 def hardened_build(
@@ -84,7 +84,7 @@ def fact_incremental_load(
     store = Store(spark, target or scratch_folder(spark, "fact"))
     for until in (*cuts, None, None):
         incremental.load_fact(store, arrived_before(feed, until), students, windows)
-    return store.read(FACT)
+    return store.read(incremental.CURRENT_FACT)
 
 
 def fact_corrections_merge(
@@ -93,7 +93,7 @@ def fact_corrections_merge(
     """Store the results, merge in the vendor's corrections run by run, and return the results that stand."""
     feed, corrections = read_tables(spark, data_dir, "assessment_results", "result_corrections")
     store = Store(spark, target or scratch_folder(spark, "corrected"))
-    incremental.store_uncorrected(store, feed)
+    incremental.load_originals(store, feed)
     for until in (*cuts, None):
         incremental.apply_corrections(store, arrived_before(corrections, until, "received_at"))
     return incremental.corrected_results(store)

@@ -39,7 +39,8 @@ lineage AS (
 upstream AS (
     WITH RECURSIVE reached AS (
         FROM lineage
-        UNION SELECT reached.model_name, lineage.parent FROM reached JOIN lineage ON reached.parent = lineage.model_name)
+        UNION
+        SELECT reached.model_name, lineage.parent FROM reached JOIN lineage ON reached.parent = lineage.model_name)
     FROM reached),
 attempts AS (
     SELECT unnest([0, 3]) AS allowed_pct, table_name AS model_name, n_rows AS size

@@ -98,7 +98,10 @@ def _complement_cells(panels: DataFrame, min_size: int) -> DataFrame:
         )
         return panel.loc[hidden[at], key]
 
-    decided = panels.groupBy(*_SYSTEM, "panel").applyInPandas(decide, panels.select(key).schema)
+    # Panels are few bytes and much work, so their partitions mustn't be merged by size.
+    n_tasks = int(panels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = panels.repartition(n_tasks, *_SYSTEM, "panel")
+    decided = spread.groupBy(*_SYSTEM, "panel").applyInPandas(decide, panels.select(key).schema)
     return decided.distinct().withColumn("is_complement", F.lit(True))
 
 
@@ -114,7 +117,8 @@ def linked_reports(results: DataFrame, min_size: int = rules.MIN_GROUP_SIZE, pan
     tell the result of everyone in it; or it is the ``complement`` of a small one.
 
     No small cell's count or percentage is a linear combination of published figures, even for a reader who
-    knows which cells are empty. In a district of one panel no complement can be published without losing that.
+    knows which cells are empty; nor is the sum of the small cells along a line of grades or schools, where that is
+    small too. In a district of one panel no complement can be published without losing this guarantee.
     """
     is_small, is_unanimous = F.col("n") < min_size, F.col("n_proficient").isin(F.lit(0), F.col("n"))
     cells = checkpoint(_count_cells(results).withColumn("is_barred", is_small | is_unanimous))

@@ -124,10 +124,11 @@ def evaluate(
         if not check.compares_rows:
             entries[check.table].append(_entry(counter, F.when(check.offends(nulls_fail), 1)))
             continue
-        present = F.isnotnull(check.column)
-        entries[check.table].append(_entry(counter, F.when(present | F.lit(nulls_fail), 1), check.column))
+        is_checked = F.isnotnull(check.column) | F.lit(nulls_fail)
+        entries[check.table].append(_entry(counter, F.when(is_checked, 1), check.column))
         if check.parent:
-            entries[check.parent].append(_entry(counter, F.when(present, 0), check.parent_column))
+            vouches = F.isnotnull(check.parent_column)
+            entries[check.parent].append(_entry(counter, F.when(vouches, 0), check.parent_column))
     for counter, name in enumerate(counted, start=len(checks)):
         entries[name].append(_entry(counter, F.lit(1)))
 

@@ -105,8 +105,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str, school_year: str =
 
 def report_parity(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """Every figure of the proficiency report that depends on how halves and null groups are treated."""
-    wide_fact = Warehouse.from_parquet(spark, data_dir, school_year).wide_fact()
-    return reconciliation.convention_differences(wide_fact)
+    return reconciliation.convention_differences(Warehouse.from_parquet(spark, data_dir, school_year))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from chalkline.operators.combine import skew_join, union_all
 from chalkline.session import checkpoint
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.reports import TREND_CELL, TREND_KEY, trend_figures
-from chalkline.warehouse.tallies import add_up, tally
+from chalkline.warehouse.tallies import add_up
 
 
 def account_for_results(warehouse: Warehouse) -> DataFrame:
@@ -19,26 +19,30 @@ def account_for_results(warehouse: Warehouse) -> DataFrame:
     The losses are counted from the raw feed and the rest from the reports, so that their adding up is a finding
     and not a matter of course.
     """
-    schools = warehouse["dim_school"].select("school_id", F.lit(True).alias("has_school"))
-    students = skew_join(warehouse["dim_student"], schools, ["school_id"], "left").select(
-        "student_id", F.isnotnull("has_school").alias("has_school")
+    students = warehouse["dim_student"].selectExpr("student_id", "school_id", "true AS is_rostered")
+    schools = warehouse["dim_school"].selectExpr("school_id", "true AS is_known_school")
+    fates = (
+        skew_join(warehouse["assessment_results"], students, ["student_id"], "left")
+        .groupBy(
+            "subject_id",
+            "school_id",
+            "is_rostered",
+            F.col("school_year").eqNullSafe(warehouse.school_year).alias("is_this_year"),
+            F.isnotnull("window_id").alias("has_window"),
+        )
+        .agg(F.count("*").alias("n_raw"))
     )
     losses = {
-        "n_other_year": ~F.col("school_year").eqNullSafe(warehouse.school_year),
-        "n_no_student": F.isnull("has_school"),
-        "n_no_school": ~F.col("has_school"),
-        "n_no_window": F.isnull("window_id"),
+        "n_other_year": ~F.col("is_this_year"),
+        "n_no_student": F.isnull("is_rostered"),
+        "n_no_school": F.isnull("is_known_school"),
+        "n_no_window": ~F.col("has_window"),
     }
-    first_loss = F.coalesce(*(F.when(applies, step) for step, applies in enumerate(losses.values())))
-    raw = (
-        skew_join(warehouse["assessment_results"], students, ["student_id"], "left")
-        .groupBy("subject_id")
-        .agg(
-            F.count("*").alias("n_raw"),
-            *(F.count_if(first_loss == step).alias(name) for step, name in enumerate(losses)),
-        )
+    first_loss = F.coalesce(*(F.when(applies, name) for name, applies in losses.items()))
+    raw = skew_join(fates, schools, ["school_id"], "left").select(
+        "subject_id", "n_raw", *(F.when(first_loss == name, F.col("n_raw")).alias(name) for name in losses)
     )
-    cells = datasets.shared_cells(warehouse.wide_fact())
+    cells = checkpoint(warehouse.school_tallies(*datasets.CELL))
     counts = union_all(
         [
             raw,
@@ -77,12 +81,12 @@ def differing_figures(
     )
 
 
-def convention_differences(wide_fact: DataFrame) -> DataFrame:
+def convention_differences(warehouse: Warehouse) -> DataFrame:
     """Where the proficiency report (A) departs from the one that a dataframe tool would give (B).
 
     Such tools take halves to the even digit and leave out groups with a null key.
     """
-    cells = checkpoint(add_up(tally(wide_fact), TREND_CELL))
+    cells = checkpoint(warehouse.school_tallies(*TREND_KEY))
     other = trend_figures(cells.dropna(subset=list(TREND_CELL)), half_even=True)
     measures = ["avg_scaled_score", "avg_percentile", "pct_proficient", "pct_at_risk"]
     return differing_figures(trend_figures(cells), other, TREND_KEY, "n_assessments", measures)

@@ -74,10 +74,6 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def labels(self, name: str) -> list[str]:
-        """The labels of a table's slices; none if it hasn't been published."""
-        return list(self.tables[name].slices) if name in self else []
-
     def read(self, name: str, labels: Collection[str] | None = None) -> DataFrame:
         """The published table, or only its slices with the given labels."""
         if name not in self:

@@ -14,6 +14,7 @@ from chalkline.functions.scoring import has_valid_score
 from chalkline.operators.combine import skew_join
 from chalkline.operators.latest import latest, latest_side_by_side
 from chalkline.sources.tables import read_table, read_tables
+from chalkline.warehouse.staging import of_year
 
 SEASONS = {"fall": rules.FALL, "winter": rules.WINTER, "spring": rules.SPRING}
 _COURSE = ("student_id", "subject_id", "school_year")
@@ -26,7 +27,7 @@ def with_history(results: DataFrame, history: DataFrame) -> DataFrame:
 
 def read_year(spark: SparkSession, data_dir: str, school_year: str) -> DataFrame:
     """The live feed's rows of one school year."""
-    return read_table(spark, data_dir, "assessment_results").where(F.col("school_year") == school_year)
+    return of_year(read_table(spark, data_dir, "assessment_results"), school_year)
 
 
 def read_year_with_roster(spark: SparkSession, data_dir: str, school_year: str) -> list[DataFrame]:

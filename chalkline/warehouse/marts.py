@@ -9,6 +9,7 @@ from chalkline.functions.scoring import is_at_risk, is_proficient
 from chalkline.functions.text import grade_label
 from chalkline.operators.combine import skew_join
 from chalkline.operators.latest import latest_by_column
+from chalkline.warehouse.tallies import add_up, tally
 
 FACT_COLUMNS = (
     "result_id",
@@ -24,7 +25,7 @@ FACT_COLUMNS = (
     "is_proficient",
     "is_at_risk",
 )
-_SCHOOL_ATTRIBUTES = ("school_name", "district_id", "district_name", "school_level")
+SCHOOL_ATTRIBUTES = ("school_name", "district_id", "district_name", "school_level")
 _STUDENT_ATTRIBUTES = ("grade_label", "student_name", "has_support_need", "is_ell", "has_iep", "is_frl")
 
 
@@ -48,7 +49,7 @@ def student_dimension(staged_students: DataFrame) -> DataFrame:
 
 def school_dimension(staged_schools: DataFrame) -> DataFrame:
     """Every school with its district, whether or not it has students."""
-    return staged_schools.select("school_id", *_SCHOOL_ATTRIBUTES)
+    return staged_schools.select("school_id", *SCHOOL_ATTRIBUTES)
 
 
 def subject_dimension(staged_results: DataFrame) -> DataFrame:
@@ -87,15 +88,29 @@ def placed_students(dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
     return skew_join(dim_student, dim_school, ["school_id"])
 
 
-def wide_fact(
-    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame
-) -> DataFrame:
+def _with_student_and_window(results: DataFrame, students: DataFrame, windows: DataFrame) -> DataFrame:
+    own = results.drop("school_id", "window_label", "window_sort").dropna(subset=["window_id"])
+    labels = windows.select("window_id", "window_label", "window_sort")
+    return skew_join(skew_join(own, students, ["student_id"]), labels, ["window_id"], "left")
+
+
+def wide_fact(results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame) -> DataFrame:
     """Each result that has a window and a student of a known school, with the attributes of all three.
 
-    ``results`` may be the fact or the staged results, and ``windows`` the dimension or the raw lookup. The
+    ``results`` may be the fact or the year's raw results, and ``windows`` the dimension or the raw lookup. The
     school comes with the student, so the results are shuffled once at most, and never by their school.
     """
-    own = results.drop("school_id", "window_label", "window_sort").dropna(subset=["window_id"])
-    wide = skew_join(own, placed_students(dim_student, dim_school), ["student_id"])
-    wide = skew_join(wide, windows.select("window_id", "window_label", "window_sort"), ["window_id"], "left")
-    return _flagged(wide).select(*FACT_COLUMNS, *_SCHOOL_ATTRIBUTES, *_STUDENT_ATTRIBUTES, "window_label")
+    wide = _with_student_and_window(results, placed_students(dim_student, dim_school), windows)
+    return _flagged(wide).select(*FACT_COLUMNS, *SCHOOL_ATTRIBUTES, *_STUDENT_ATTRIBUTES, "window_label")
+
+
+def school_tallies(
+    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """The wide fact as one tally per school and combination of the columns ``by``, with the school's attributes.
+
+    Schools are joined to the tallies and not to the results, which keeps their names out of the large shuffles.
+    """
+    key = ["school_id", *(name for name in by if name not in ("school_id", *SCHOOL_ATTRIBUTES))]
+    tallies = add_up(tally(_with_student_and_window(results, dim_student, windows)), key)
+    return skew_join(tallies, dim_school, ["school_id"])

@@ -47,9 +47,6 @@ LAYERS = (
 )
 TABLES = tuple(name for layer in LAYERS for name in layer)
 
-# Reports read only columns that these stand-ins have too, so deriving the model first would be a detour.
-_STAND_INS = {FACT: "stg_assessments", "dim_window": "benchmark_windows"}
-
 
 class Warehouse:
     """One school year's sources and models by name.
@@ -91,14 +88,19 @@ class Warehouse:
         return self._derived[name]
 
     def _cheapest(self, name: str) -> DataFrame:
-        return self[name if name in self._stored else _STAND_INS.get(name, name)]
-
-    def results(self) -> DataFrame:
-        """The year's results with at least their own columns: the fact once stored, until then as staged."""
-        return self._cheapest(FACT)
+        """Reports read only columns that the raw tables have too, so they skip a model that isn't stored yet."""
+        if name == FACT and name not in self._stored:
+            return staging.of_year(self["assessment_results"], self.school_year)
+        if name == "dim_window" and name not in self._stored:
+            return self["benchmark_windows"]
+        return self[name]
 
-    def placed_students(self) -> DataFrame:
-        return marts.placed_students(self["dim_student"], self["dim_school"])
+    def star(self) -> list[DataFrame]:
+        """The year's results, with at least their own columns, and the student and school dimensions."""
+        return [self._cheapest(name) for name in _STAR]
 
     def wide_fact(self) -> DataFrame:
-        return marts.wide_fact(*map(self._cheapest, (*_STAR, "dim_window")))
+        return marts.wide_fact(*self.star(), self._cheapest("dim_window"))
+
+    def school_tallies(self, *by: str) -> DataFrame:
+        return marts.school_tallies(*self.star(), self._cheapest("dim_window"), by)

@@ -11,8 +11,7 @@ from chalkline import rules
 from chalkline.functions.exact import difference, rounded_mean_of_tenths, rounded_percent, rounded_ratio
 from chalkline.functions.scoring import growth_flag, is_at_risk, priority_score
 from chalkline.operators.combine import skew_join
-from chalkline.warehouse.marts import placed_students, wide_fact
-from chalkline.warehouse.tallies import add_up, tally
+from chalkline.warehouse.marts import placed_students, school_tallies
 
 # What identifies a cell of the proficiency report, and the same with the school's names in display order.
 TREND_KEY = ("school_id", "grade_label", "subject_id", "window_label", "window_sort")
@@ -42,8 +41,7 @@ def proficiency_trends(
     half_even: bool = False,
 ) -> DataFrame:
     """Count, mean score and percentile, and percent proficient and at risk, for each class and window."""
-    wide = wide_fact(results, dim_student, dim_school, windows)
-    return trend_figures(add_up(tally(wide), TREND_CELL), half_even)
+    return trend_figures(school_tallies(results, dim_student, dim_school, windows, TREND_KEY), half_even)
 
 
 def _sittings(results: DataFrame, window_id: str, season: str) -> DataFrame:

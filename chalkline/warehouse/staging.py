@@ -28,15 +28,16 @@ def stage_schools(schools: DataFrame) -> DataFrame:
     return schools.select("school_id", "school_name", "district_id", "district_name", "school_level")
 
 
+def of_year(results: DataFrame, school_year: str) -> DataFrame:
+    """Window ids come again each year, so reports over several years would pair Fall with the wrong Spring."""
+    return results.where(F.col("school_year") == school_year)
+
+
 def stage_assessments(
     results: DataFrame, windows: DataFrame, subjects: DataFrame, school_year: str = rules.SCHOOL_YEAR
 ) -> DataFrame:
-    """One school year's results with their window and subject labels, which are null for an unknown id.
-
-    Window ids come again each year, so a warehouse of several years would pair Fall with the wrong Spring.
-    """
-    labelled = results.where(F.col("school_year") == school_year)
-    labelled = skew_join(labelled, subjects, ["subject_id"], "left")
+    """One school year's results with their window and subject labels, which are null for an unknown id."""
+    labelled = skew_join(of_year(results, school_year), subjects, ["subject_id"], "left")
     labelled = skew_join(labelled, windows, ["window_id"], "left")
     return labelled.select(
         "result_id",

@@ -35,12 +35,12 @@ def _in_spring() -> Column:
 
 
 def growth_tallies(
-    results: DataFrame, students: DataFrame, cuts: rules.GrowthCuts = rules.GrowthCuts()
+    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, cuts: rules.GrowthCuts = rules.GrowthCuts()
 ) -> DataFrame:
     """The ``GROWTH_MEASURES`` of the growth report's rows, by ``district_name`` and ``subject_id``.
 
-    ``students`` are the placed students. Results are counted per distinct score. The Fall results from which
-    a Spring score is at least 30 points up are then a running sum that stops 30 points short of that score.
+    Results are counted per distinct score. The Fall results from which a Spring score is at least 30 points up
+    are then a running sum that stops 30 points short of that score.
     """
     counts = (
         results.where(_in_fall() | _in_spring())
@@ -63,18 +63,22 @@ def growth_tallies(
         low_enough = by_score.rangeBetween(Window.unboundedPreceding, -round(floor * 10))
         measures[REACHING[flag]] = scored_spring * F.sum(scored_fall).over(low_enough)
     pairs = counts.withColumns({name: F.zeroifnull(measure) for name, measure in measures.items()})
-    districts = students.select("student_id", "district_name")
-    placed = skew_join(pairs.where("n_pairs > 0"), districts, ["student_id"])
+    rostered = skew_join(pairs.where("n_pairs > 0"), dim_student, ["student_id"])
+    by_school = rostered.groupBy("school_id", "subject_id").agg(*sums(GROWTH_MEASURES))
+    placed = skew_join(by_school, dim_school, ["school_id"])
     return placed.groupBy("district_name", "subject_id").agg(*sums(GROWTH_MEASURES))
 
 
 def highest_priorities(
-    results: DataFrame, students: DataFrame, points: rules.PriorityPoints = rules.PriorityPoints()
+    results: DataFrame,
+    dim_student: DataFrame,
+    dim_school: DataFrame,
+    points: rules.PriorityPoints = rules.PriorityPoints(),
 ) -> DataFrame:
     """Each student and subject on the at-risk roster, with the highest ``priority_score`` of their rows.
 
-    ``students`` are the placed students, whose columns are kept. The highest score combines the lowest
-    percentile with the steepest drop, which runs from the best Fall score to the worst Spring score.
+    The student's columns come along. The highest score combines the lowest percentile with the steepest drop,
+    which runs from the best Fall score to the worst Spring score.
     """
     flagged, score = _in_spring() & is_at_risk(), F.col("scaled_score")
     steepest_drop = F.min(F.when(_in_spring(), score)) - F.max(F.when(_in_fall(), score))
@@ -89,8 +93,8 @@ def highest_priorities(
         .where("is_flagged")
     )
     priority = priority_score("lowest_percentile", "lowest_growth", "has_support_need", points)
-    return skew_join(extremes, students, ["student_id"]).select(
-        *students.columns, "subject_id", priority.alias("priority_score")
+    return skew_join(extremes, placed_students(dim_student, dim_school), ["student_id"]).select(
+        *dim_student.columns, "subject_id", priority.alias("priority_score")
     )
 
 
@@ -107,7 +111,7 @@ def most_urgent(
     its ``k`` first at-risk results with its ``k`` lowest growths. The roster is built for these alone.
     """
     ranking = [F.desc("priority_score"), *map(F.asc_nulls_last, STUDENT_SUBJECT)]
-    priorities = highest_priorities(results, placed_students(dim_student, dim_school), points)
+    priorities = highest_priorities(results, dim_student, dim_school, points)
     leaders = checkpoint(priorities.orderBy(ranking).limit(k))
     students = leaders.select(dim_student.columns).distinct()
     theirs = skew_join(results, leaders.select(*STUDENT_SUBJECT), STUDENT_SUBJECT, "semi", nulls_match=True)
