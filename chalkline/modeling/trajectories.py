@@ -1,5 +1,8 @@
 """The typical shapes of a school year, found by k-means on the gains from Fall to Winter and Winter to Spring."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +12,8 @@ from chalkline.functions.exact import difference
 from chalkline.session import checkpoint
 from chalkline.warehouse.current import SEASONS, seasons_side_by_side
 
+Point = tuple[float, float]
+
 _GAINS = ("first_gain", "second_gain")
 
 
@@ -23,22 +28,7 @@ def gains(results: DataFrame) -> DataFrame:
     )
 
 
-def find_centres(gains: DataFrame, k: int = 4, seed: int = 1) -> list[tuple[float, float]]:
-    """``k`` cluster centres in ascending order; the points themselves if there are no more than that.
-
-    Gains have one decimal, so the iterations run over the distinct points, weighted, and not over students.
-    """
-    points = checkpoint(gains.groupBy(*_GAINS).count())
-    first_points = points.select(*_GAINS).take(k + 1)
-    if len(first_points) <= k:
-        return sorted(map(tuple, first_points))
-    clustering = KMeans(k=k, seed=seed, weightCol="count", maxIter=300, tol=0.25)
-    model = clustering.fit(points.withColumn("features", array_to_vector(F.array(*_GAINS))))
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
-
-
-def assign(gains: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    """Each row with its nearest centre and that centre's number, counted from 1."""
+def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     options = [
         F.struct(
             (F.col("first_gain") - first) ** 2 + (F.col("second_gain") - second) ** 2,
@@ -46,6 +36,59 @@ def assign(gains: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
         )
         for no, (first, second) in enumerate(centres, start=1)
     ]
-    option = "struct<distance: double, cluster_no: int, centre_first: double, centre_second: double>"
+    option = "struct<squared_distance: double, cluster_no: int, centre_first: double, centre_second: double>"
     nearest = F.array_min(F.array(options).cast(f"array<{option}>"))
-    return gains.withColumn("nearest", nearest).select(*gains.columns, "nearest.*").drop("distance")
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
+
+
+def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -> tuple[float, list[Point]]:
+    """Go on until there are ``k`` clusters and each centre is within ``tolerance`` of its members' mean.
+
+    MLlib promises neither, though usually both hold at once. Returns the sum of squares and the centres.
+    """
+    weight = F.col("count")
+    while True:
+        centres = sorted(centres)
+        clusters = (
+            _with_nearest(points, centres)
+            .groupBy("cluster_no")
+            .agg(
+                F.struct(*(F.sum(weight * F.col(gain)) / F.sum(weight) for gain in _GAINS)).alias("mean"),
+                F.sum(weight * F.col("squared_distance")).alias("squares"),
+                F.max(F.struct("squared_distance", *_GAINS)).alias("farthest"),
+            )
+            .collect()
+        )
+        drift = max(math.dist(cluster.mean, centres[cluster.cluster_no - 1]) for cluster in clusters)
+        if len(clusters) == k and drift <= tolerance:
+            return sum(cluster.squares for cluster in clusters), centres
+        centres = [tuple(cluster.mean) for cluster in clusters]
+        if len(centres) < k:
+            centres.append(max(cluster.farthest for cluster in clusters)[1:])
+
+
+def find_centres(
+    gains: DataFrame, k: int = 4, tolerance: float = 0.5, good_enough: float = 0.6, max_starts: int = 8
+) -> list[Point]:
+    """``k`` cluster centres in ascending order; the points themselves if there are no more than that.
+
+    Gains have one decimal, so the iterations run over the distinct points, weighted, and not over students. Wild
+    scores can trap k-means, so a start that leaves more than ``good_enough`` of the variation is followed by another.
+    """
+    points = checkpoint(gains.groupBy(*_GAINS).count())
+    variation = " + ".join(f"sum(count * {g} * {g}) - pow(sum(count * {g}), 2) / sum(count)" for g in _GAINS)
+    n_points, total_squares = points.selectExpr("count(*)", variation).first()
+    if n_points <= k:
+        return sorted(map(tuple, points.select(*_GAINS).collect()))
+    vectors, outcomes = points.withColumn("features", array_to_vector(F.array(*_GAINS))), []
+    for seed in range(max_starts):
+        model = KMeans(k=k, seed=seed, weightCol="count", maxIter=300, tol=tolerance / 2).fit(vectors)
+        outcomes.append(_settle(points, [tuple(centre.tolist()) for centre in model.clusterCenters()], k, tolerance))
+        if min(outcomes)[0] <= good_enough * total_squares:
+            break
+    return min(outcomes)[1]
+
+
+def assign(gains: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Each row with its nearest centre and that centre's number, counted from 1."""
+    return _with_nearest(gains, centres).drop("squared_distance")

@@ -38,12 +38,11 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _extreme(rows, keys, order, F.min)
 
 
-def latest_by_column(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``latest`` for a wide frame whose readers each need a few columns, and whose ties are exact copies.
+def latest_by_column(rows: DataFrame, keys: Sequence[str], recency: Column) -> DataFrame:
+    """``latest`` for a wide frame whose readers each need a few columns; ``recency`` must not be null.
 
     Each column is an aggregate of its own, which Spark drops, back to the scan, if nobody reads it.
     """
-    recency = F.struct(*order)
     newest = [F.max_by(name, recency).alias(name) for name in rows.columns if name not in keys]
     return _by_key(rows, keys).agg(*newest).select(rows.columns)
 

@@ -18,10 +18,12 @@ def stratified_sample(
     Each row draws a ticket, a hash of the seed and its unique ``key``, and the lowest tickets win; so the
     sample doesn't depend on partitioning or row order. To avoid sorting a stratum in one task, tickets are
     counted per bucket of their leading bits. A row's place is then the count of the lower buckets plus its
-    place within its own, and buckets that start beyond the sample's size are never sorted at all.
+    place within its own, and buckets that start beyond the sample's size are never sorted at all. Tickets above
+    twice the sampling rate share the last bucket, which only a tiny stratum ever reaches.
     """
-    ticket = F.xxhash64(F.lit(seed).cast("bigint"), key)
-    drawn = checkpoint(rows.withColumn("_bucket", F.shiftright(ticket, 64 - bucket_bits)))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 1)
+    bucket_no = F.least(F.shiftright(ticket, 63 - bucket_bits), F.lit(2 * 2**bucket_bits // one_in + 1))
+    drawn = checkpoint(rows.withColumn("_bucket", bucket_no))
     bucket = [*strata, "_bucket"]
     winning_buckets = (
         distribution(drawn, strata, "_bucket")

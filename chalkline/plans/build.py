@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.operators.combine import literal_rows
 from chalkline.quality.checks import evaluate
 from chalkline.quality.suites import DECLARED_CHECKS
-from chalkline.session import in_parallel
+from chalkline.session import concurrently, in_parallel
 from chalkline.sources.schemas import EXTRACTS
 from chalkline.sources.store import Store, Table
 from chalkline.sources.tables import publish_view, row_counts
-from chalkline.warehouse.models import LAYERS, MODELS, TABLES, VIEWS, Warehouse
+from chalkline.warehouse.models import LAYERS, MART_LAYERS, MODELS, REPORT_LAYERS, TABLES, VIEWS, Warehouse
 
 CHECK_RESULTS = "check_results"
 
@@ -38,19 +38,20 @@ def build_all(warehouse: Warehouse, store: Store) -> DataFrame:
     Returns a row per model: how it is materialized, its rows, and how many of its checks ran and failed.
     """
     publish_views(warehouse)
-    drafts = draft_layers(warehouse, store, LAYERS)
-    outcome = evaluate(warehouse, DECLARED_CHECKS, also_count=MODELS)
-    drafts[CHECK_RESULTS] = store.draft(CHECK_RESULTS, outcome.to_frame(store.spark))
-    store.publish(drafts)
+    marts = draft_layers(warehouse, store, MART_LAYERS)
+    reports, outcome = concurrently(
+        store.spark, lambda: draft_layers(warehouse, store, REPORT_LAYERS), lambda: evaluate(warehouse, DECLARED_CHECKS)
+    )
+    store.publish(marts | reports | {CHECK_RESULTS: store.draft(CHECK_RESULTS, outcome.to_frame(store.spark))})
 
+    n_rows = outcome.n_rows | dict(row_counts({name: store.read(name) for name in reports}).collect())
     checked = [check.table for check in DECLARED_CHECKS]
     failed = [check.table for check in outcome.failed()]
     return literal_rows(
         store.spark,
         [
-            (name, "view" if name in VIEWS else "table", n_rows, checked.count(name), failed.count(name))
-            for name, n_rows in outcome.n_rows.items()
-            if name in MODELS
+            (name, "view" if name in VIEWS else "table", n_rows[name], checked.count(name), failed.count(name))
+            for name in MODELS
         ],
         "model_name string, materialized string, n_rows bigint, n_checks bigint, n_failed_checks bigint",
     )

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.combine import collect_at_most, skew_join, union_all
+from chalkline.operators.combine import collect_at_most, skew_join
 from chalkline.operators.latest import latest
 from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table
@@ -49,7 +49,7 @@ def upsert(
     touched = labels_in(outdated, F.col("stored_in"))
     winners = latest(skew_join(rows, contests.where("NOT is_newer"), key, "anti"), key, order)
     kept = store.read(name, touched).join(outdated, list(key), "anti")
-    return store.draft_slices(name, union_all([enrich(winners), kept]), label, touched)
+    return store.draft_slices(name, enrich(winners), label, touched, kept)
 
 
 def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, label: Column) -> Table:
@@ -61,4 +61,4 @@ def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, labe
         return store.draft_slices(name, rows, label)
     touched = labels_in(keys, label)
     kept = skew_join(store.read(name, touched), keys, keys.columns, "anti", nulls_match=True)
-    return store.draft_slices(name, union_all([kept, rows]), label, touched)
+    return store.draft_slices(name, rows, label, touched, kept)

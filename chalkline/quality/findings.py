@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType, StructField
 
 from chalkline.operators.combine import skew_join, union_all
 from chalkline.quality.checks import Check, Tables
@@ -77,14 +77,15 @@ def unaccepted_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 def orphans(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Each value that breaks a ``relationships`` check, with its number of rows.
 
-    Rows are counted per value before the join, so a placeholder id on a third of them joins as one row.
+    Rows are counted per value before the join, so a placeholder id on a third of them joins as one row. It is
+    an outer join because Spark would move an anti join below the count.
     """
 
     def without_parent(check: Check) -> DataFrame:
         key = [check.column]
         used = tables[check.table].dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
-        known = tables[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
-        missing = used.join(known, key, "anti")
+        known = tables[check.parent].select(F.col(check.parent_column).alias("parent_key")).distinct()
+        missing = used.join(known, F.col(check.column) == F.col("parent_key"), "left").where("parent_key IS NULL")
         return missing.select(*_place(check), F.col(check.column).alias("missing_key"), "n_rows")
 
     return union_all(map(without_parent, checks))
@@ -120,13 +121,19 @@ def conflicting_enrollments(students: DataFrame) -> DataFrame:
     )
 
 
+def _spelling(field: StructField) -> Column:
+    """Text that is equal exactly for equal values; adding zero takes the sign off a negative zero."""
+    value = F.col(field.name)
+    return (value + 0.0 if isinstance(field.dataType, DoubleType) else value).cast("string")
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, total characters of each column of each table."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
         names = F.array([F.lit(name) for name in rows.columns])
         texts = [no for no, field in enumerate(rows.schema) if isinstance(field.dataType, StringType)]
-        values = F.array([F.col(name).cast("string") for name in rows.columns])
+        values = F.array([_spelling(field) for field in rows.schema])
         counts = rows.select(F.posexplode(values).alias("no", "value")).groupBy("no", "value").count()
         # An empty table has its columns profiled too.
         columns = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS no", "0L AS count")

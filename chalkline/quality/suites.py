@@ -1,7 +1,5 @@
 """The checks that the warehouse declares."""
 
-from collections.abc import Collection
-
 from chalkline import rules
 from chalkline.quality.checks import (
     Check,
@@ -65,6 +63,6 @@ GATE_CHECKS = (
 )
 
 
-def evaluate_gate(tables: Tables, also_count: Collection[str] = ()) -> Outcome:
+def evaluate_gate(tables: Tables) -> Outcome:
     """Evaluate all gate checks; ``require_passed`` on the outcome stops a run and names those that failed."""
-    return evaluate(tables, GATE_CHECKS, nulls_fail=True, also_count=also_count)
+    return evaluate(tables, GATE_CHECKS, nulls_fail=True)

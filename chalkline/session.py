@@ -9,6 +9,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources.files import Files
+
 Key = TypeVar("Key")
 Outcome = TypeVar("Outcome")
 
@@ -64,10 +66,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later steps prune columns and know the true size."""
+    """Like ``checkpoint``, but as Parquet, so that later steps prune columns and know the true size.
+
+    The table lasts as long as the application.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
+    Files(spark).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from chalkline.session import in_parallel, scratch_table
+from chalkline.sources.files import Files
 from chalkline.sources.schemas import EXTRACTS, OPTIONAL_COLUMNS, SCHEMAS
 
 # RFC 4180 with a header: a quote inside a value is doubled, and blanks belong to the value.
@@ -24,9 +25,10 @@ _NULL_MARKER = "\x00null\x00"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` in parallel, with a header in each file, in place of an earlier export."""
+    """Write ``rows`` in parallel, with a header in each file; once complete they replace an earlier export."""
     options = _DIALECT | {"emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.options(**options).csv(folder, mode="overwrite")
+    with Files(rows.sparkSession).replacement(folder) as pending:
+        rows.write.options(**options).csv(pending)
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -1,5 +1,6 @@
-"""Single files on whatever file system a path names, through Spark's own Hadoop configuration."""
+"""Files and folders on whatever file system a path names, through Spark's own Hadoop configuration."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,10 @@ class Entry(NamedTuple):
         return self.path.rpartition("/")[2]
 
 
+def _beside(path: str, prefix: str) -> str:
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"{prefix}-{uuid.uuid4().hex}")
+
+
 class Files:
     """The few file operations that ``spark.read`` and ``DataFrame.write`` don't offer."""
 
@@ -63,21 +68,45 @@ class Files:
         finally:
             source.close()
 
+    def _rename(self, source: str, target: str, replace: bool = False) -> None:
+        file_system, located = self._locate(target)
+        rename = self._hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE if replace else rename.NONE
+        context = self._hadoop.fs.FileContext.getFileContext(file_system.getUri(), self._configuration)
+        context.rename(self._path(source), located, options)
+
     @contextmanager
     def create(self, path: str, replace: bool = False) -> Iterator[JavaObject]:
         """An output stream whose bytes appear under ``path`` all at once, when the block ends well.
 
         Without ``replace`` it is an error if the file exists by then.
         """
-        file_system, located = self._locate(path)
-        pending = self._path(located.getParent(), f"_pending-{uuid.uuid4().hex}")
-        stream = file_system.create(pending, False)
+        pending = _beside(path, "_pending")
+        file_system, located = self._locate(pending)
+        stream = file_system.create(located, False)
         try:
             yield stream
         finally:
             stream.close()
-        rename = self._hadoop.fs.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        context = self._hadoop.fs.FileContext.getFileContext(file_system.getUri(), self._configuration)
-        context.rename(pending, located, options)
+        self._rename(pending, path, replace)
+
+    @contextmanager
+    def replacement(self, folder: str) -> Iterator[str]:
+        """A path to write a folder to, which takes the place of ``folder`` when the block ends well.
+
+        Whatever was there is kept in ``_superseded``, beside it.
+        """
+        pending = _beside(folder, "_pending")
+        yield pending
+        file_system, located = self._locate(folder)
+        if file_system.exists(located):
+            kept = _beside(folder, f"_superseded/{located.getName()}")
+            file_system.mkdirs(self._path(kept).getParent())
+            self._rename(folder, kept)
+        self._rename(pending, folder)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this application has just written removed when the application ends."""
+        file_system, located = self._locate(folder)
+        file_system.deleteOnExit(located)

@@ -25,6 +25,7 @@ from chalkline.sources.files import Files
 
 _WHOLE_TABLE = ""
 _SLICE = "slice"
+_MIN_TASKS_PER_SLICE = 4
 
 
 def slice_label(*columns: str) -> Column:
@@ -86,7 +87,7 @@ class Store:
         wanted = table.slices if labels is None else sorted(table.slices.keys() & set(labels))
         folders = [f"{self.root}/{folder}" for label in wanted for folder in table.slices[label]]
         if not folders:
-            return literal_rows(self.spark, [], schema)
+            return literal_rows(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def draft(self, name: str, rows: DataFrame) -> Table:
@@ -100,15 +101,24 @@ class Store:
         return in_parallel(self.spark, lambda name: self.draft(name, tables[name]), tables)
 
     def draft_slices(
-        self, name: str, rows: DataFrame, label: Column, replacing: Collection[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        label: Column,
+        replacing: Collection[str] = (),
+        keeping: DataFrame | None = None,
     ) -> Table:
         """Write a version of a sliced table that lacks the slices in ``replacing`` and gains ``rows``.
 
-        All other slices keep their files. Rebalancing gives a large slice many tasks and a small one a
-        single file.
+        All other slices keep their files. The new rows are rebalanced, which gives a large slice as many tasks as
+        its size calls for and a small one a few files. ``keeping`` are the rows of the replaced slices that stay;
+        they are read slice by slice and need no shuffle.
         """
         folder = f"{name}/{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_SLICE, label).hint("rebalance", _SLICE)
+        lane = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_MIN_TASKS_PER_SLICE))
+        labelled = rows.withColumns({_SLICE: label, "_lane": lane}).hint("rebalance", _SLICE, "_lane").drop("_lane")
+        if keeping is not None:
+            labelled = labelled.unionByName(keeping.withColumn(_SLICE, label))
         labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
         published = self.tables[name].slices if name in self else {}
         slices = {kept: list(folders) for kept, folders in published.items() if kept not in replacing}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chalkline.operators.combine import skew_join
 from chalkline.plans.merge import labels_in
 from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table, month_label
@@ -26,9 +27,9 @@ def ingest_results(
     label, delivery = month_label("loaded_at"), ["result_id", "loaded_at"]
 
     def append_new(batch: DataFrame) -> dict[str, Table]:
-        new = batch.drop("test_school_id", "tested_at").distinct()
+        new = batch.drop("test_school_id", "tested_at")
         if DELIVERIES in store:
-            new = new.join(store.read(DELIVERIES, labels_in(batch, label)), delivery, "anti")
-        return {DELIVERIES: store.draft_slices(DELIVERIES, delivery_fact(new, roster, windows), label)}
+            new = skew_join(new, store.read(DELIVERIES, labels_in(batch, label)), delivery, "anti")
+        return {DELIVERIES: store.draft_slices(DELIVERIES, delivery_fact(new.distinct(), roster, windows), label)}
 
     return publish_batches(deliveries, store, "fact", append_new, every)

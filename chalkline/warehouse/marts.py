@@ -31,7 +31,8 @@ _STUDENT_ATTRIBUTES = ("grade_label", "student_name", "has_support_need", "is_el
 
 def student_dimension(staged_students: DataFrame) -> DataFrame:
     """Each student's latest record, with a display name, a grade label and whether they need support."""
-    return latest_by_column(staged_students, ["student_id"], ["updated_at"]).select(
+    saved_at = F.expr("coalesce(updated_at, timestamp_ntz'0001-01-01')")
+    return latest_by_column(staged_students, ["student_id"], saved_at).select(
         "student_id",
         "first_name",
         "last_name",

@@ -39,12 +39,9 @@ MODELS = {
 VIEWS = ("stg_students", "stg_schools", "stg_assessments")
 
 # The stored tables, in the order of building. Those of one layer don't depend on each other.
-LAYERS = (
-    ("dim_student", "dim_school", "dim_subject", "dim_window"),
-    (FACT,),
-    ("rpt_proficiency_trends", "rpt_student_growth"),
-    ("rpt_at_risk_cohorts",),
-)
+MART_LAYERS = (("dim_student", "dim_school", "dim_subject", "dim_window"), (FACT,))
+REPORT_LAYERS = (("rpt_proficiency_trends", "rpt_student_growth"), ("rpt_at_risk_cohorts",))
+LAYERS = MART_LAYERS + REPORT_LAYERS
 TABLES = tuple(name for layer in LAYERS for name in layer)
 
 

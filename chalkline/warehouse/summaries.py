@@ -77,8 +77,8 @@ def highest_priorities(
 ) -> DataFrame:
     """Each student and subject on the at-risk roster, with the highest ``priority_score`` of their rows.
 
-    The student's columns come along. The highest score combines the lowest percentile with the steepest drop,
-    which runs from the best Fall score to the worst Spring score.
+    That score combines the lowest percentile with the steepest drop, which runs from the best Fall score to the
+    worst Spring score. The student's ``school_id`` comes along.
     """
     flagged, score = _in_spring() & is_at_risk(), F.col("scaled_score")
     steepest_drop = F.min(F.when(_in_spring(), score)) - F.max(F.when(_in_fall(), score))
@@ -94,7 +94,7 @@ def highest_priorities(
     )
     priority = priority_score("lowest_percentile", "lowest_growth", "has_support_need", points)
     return skew_join(extremes, placed_students(dim_student, dim_school), ["student_id"]).select(
-        *dim_student.columns, "subject_id", priority.alias("priority_score")
+        "school_id", *STUDENT_SUBJECT, priority.alias("priority_score")
     )
 
 
@@ -113,7 +113,7 @@ def most_urgent(
     ranking = [F.desc("priority_score"), *map(F.asc_nulls_last, STUDENT_SUBJECT)]
     priorities = highest_priorities(results, dim_student, dim_school, points)
     leaders = checkpoint(priorities.orderBy(ranking).limit(k))
-    students = leaders.select(dim_student.columns).distinct()
+    students = dim_student.join(leaders, "student_id", "semi")
     theirs = skew_join(results, leaders.select(*STUDENT_SUBJECT), STUDENT_SUBJECT, "semi", nulls_match=True)
 
     toward_low_growth = F.when(_in_fall(), -1).otherwise(1) * F.col("scaled_score")

@@ -28,9 +28,18 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     values = (0.1 + 0.2, -7, True, day("2016-02-29"), moment("2025-03-30 02:30:00.000001"))
     schema = "text string, score double, rank int, flag boolean, born date, seen timestamp_ntz, last string"
     rows = frame(spark, [(text, *values, text) for text in texts] + [(None,) * 7], schema)
-    write_csv(spark.range(5), str(tmp_path))
-    write_csv(rows.repartition(3), str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), rows.schema)) == rows_of(rows)
+    write_csv(rows.repartition(3), str(tmp_path / "table"))
+    assert rows_of(read_csv(spark, str(tmp_path / "table"), rows.schema)) == rows_of(rows)
+
+
+def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    folder, numbers = str(tmp_path / "table"), spark.range(2)
+    write_csv(spark.range(5), folder)
+    write_csv(numbers, folder)
+    with pytest.raises(SPARK_ERRORS, match="disk full"):
+        write_csv(spark.range(9).where("assert_true(id < 8, 'disk full') IS NULL"), folder)
+    assert rows_of(read_csv(spark, folder, numbers.schema)) == rows_of(numbers)
+    assert len(list((tmp_path / "_superseded").iterdir())) == 1
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
