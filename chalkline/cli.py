@@ -49,7 +49,8 @@ def _sources(spark: SparkSession, options: Options) -> Mapping[str, DataFrame]:
 def _build(spark: SparkSession, options: Options) -> int:
     """Build the staging views, the star schema and the reports from the five extracts."""
     # Taken before the sources are read, so that a change during the run counts as a change.
-    fingerprint = build.fingerprint(spark, [f"{options.source}/{name}.{options.format}" for name in EXTRACTS])
+    paths = [f"{options.source}/{name}.{options.format}" for name in EXTRACTS]
+    fingerprint = build.fingerprint(spark, paths) if options.mode == "resume" else None
     sources, store = _sources(spark, options), Store(spark, options.target)
     warehouse = Warehouse(sources, options.school_year)
     match options.mode:
@@ -115,6 +116,7 @@ def _stream(spark: SparkSession, options: Options) -> int:
     def arriving(name: str = "assessment_results") -> DataFrame:
         return read_arrivals(spark, f"{options.inbox}/{name}", name)
 
+    bucketed = {"n_buckets": options.buckets}
     match options.job:
         case "fact":
             start = partial(fact.ingest_results, arriving(), table("students"), table("benchmark_windows"))
@@ -123,9 +125,9 @@ def _stream(spark: SparkSession, options: Options) -> int:
         case "monitor":
             start = partial(monitor.monitor_feed, arriving(), table("students"))
         case "alerts":
-            start = partial(alerts.raise_risk_alerts, arriving(), school_year=options.school_year)
+            start = partial(alerts.raise_risk_alerts, arriving(), school_year=options.school_year, **bucketed)
         case "roster":
-            start = partial(roster.maintain_roster, arriving("enrollment_changes"))
+            start = partial(roster.maintain_roster, arriving("enrollment_changes"), **bucketed)
         case _:
             start = partial(corrections.match_corrections, arriving("result_corrections"), arriving())
     start(store, every=options.every).awaitTermination()
@@ -201,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox")
     streaming.add_argument("target")
     streaming.add_argument("--every", help="such as '1 minute'; by default stop when the inbox is worked off")
+    streaming.add_argument("--buckets", type=int, default=8, help="slices of the alerts or roster; fixed once chosen")
 
     queries = all_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())

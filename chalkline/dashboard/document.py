@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from chalkline.dashboard import datasets
 from chalkline.session import checkpoint, concurrently
-from chalkline.sources.json_document import write_document
+from chalkline.sources.json_document import RECORD, read_document, write_document
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.reports import TREND_CELL, trend_figures
 from chalkline.warehouse.summaries import growth_tallies, most_urgent
 from chalkline.warehouse.tallies import add_up
 
 FILE_NAME = "dashboard_data.json"
+OBJECTS = ("meta", "kpis")
 LISTS = ("trends", "benchmark_mix", "drill", "growth_flags", "at_risk_top")
 
-_RECORD = "map<string, variant>"
-
 
 def _ascending(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, key))
@@ -51,34 +50,28 @@ def write_dashboard(warehouse: Warehouse, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A written document as rows of ``section``, ``item_no`` and ``fields``; fails if it isn't valid JSON.
-
-    The map of subject names is a section of its own. This parses the file whole, as the dashboard will.
-    """
-    schema = ", ".join([f"meta {_RECORD}", f"kpis {_RECORD}", *(f"{name} array<{_RECORD}>" for name in LISTS)])
-    sections = {
-        "meta": F.array(F.map_filter("meta", lambda key, _: key != "subjects")),
-        "subjects": F.array(F.col("meta.subjects").cast(_RECORD)),
-        "kpis": F.array("kpis"),
-        **{name: F.col(name) for name in LISTS},
-    }
-    by_name = F.create_map([part for name, records in sections.items() for part in (F.lit(name), records)])
-    return (
-        spark.read.json(path, schema, mode="FAILFAST", allowNonNumericNumbers=False)
-        .select(F.explode(by_name).alias("section", "records"))
-        .select("section", F.posexplode("records").alias("position", "fields"))
-        .selectExpr("section", "position + 1L AS item_no", "fields")
-    )
+    """A written document as rows of ``section``, ``item_no`` and ``fields``; fails if it isn't valid JSON."""
+    return read_document(spark, path, OBJECTS, LISTS)
 
 
 def scalars(records: DataFrame) -> DataFrame:
-    """One row per value in a document's records, as ``number_value`` or ``text_value``; neither for a null."""
-    value = F.col("value")
+    """One row per value in a document's records, as ``number_value`` or ``text_value``; neither for a null.
+
+    The map of subject names, which is a field of ``meta``, counts as a section of its own.
+    """
+    is_nested, value = F.col("name") == "subjects", F.col("value")
+    nested = F.explode_outer(F.when(is_nested, F.col("own").cast(RECORD))).alias("inner_name", "inner")
     is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return records.select("section", "item_no", F.explode("fields").alias("field_name", "value")).select(
-        "section",
-        "item_no",
-        "field_name",
-        F.when(~is_text, value.cast("double")).alias("number_value"),
-        F.when(is_text, value.cast("string")).alias("text_value"),
+    return (
+        records.select("section", "item_no", F.explode("fields").alias("name", "own"))
+        .select("*", nested)
+        .where(~is_nested | F.isnotnull("inner_name"))
+        .withColumn("value", F.when(is_nested, F.col("inner")).otherwise(F.col("own")))
+        .select(
+            F.when(is_nested, F.col("name")).otherwise(F.col("section")).alias("section"),
+            "item_no",
+            F.coalesce("inner_name", "name").alias("field_name"),
+            F.when(~is_text, value.cast("double")).alias("number_value"),
+            F.when(is_text, value.cast("string")).alias("text_value"),
+        )
     )

@@ -1,18 +1,28 @@
-"""Writing one JSON document from frames of any size."""
+"""One JSON document of a few objects and long lists of flat records, written and read by many tasks.
+
+Nothing here ever holds the whole document in memory.
+"""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.session import in_parallel, scratch_folder
+from chalkline.operators.combine import collect_at_most, skew_join
+from chalkline.session import checkpoint, in_parallel, scratch_folder
 from chalkline.sources.files import Entry, Files
 
+RECORD = "map<string, variant>"
+
+# What separates two records of a list. Where a text holds the same characters, they are written with an escape.
+_BETWEEN_RECORDS, _ESCAPED = "},{", r"},\u007b"
+
 
 def _write_records(rows: DataFrame, folder: str, files: Files) -> list[Entry]:
     """Write the rows as JSON objects, each followed by a comma, and list the files in the rows' order."""
-    records = rows.select(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}))
+    record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    records = rows.select(F.replace(record, F.lit(_BETWEEN_RECORDS), F.lit(_ESCAPED)))
     records.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=",")
     parts = [part for part in files.entries(folder) if part.size]
     return sorted(parts, key=lambda part: int(part.name.split("-")[1]))
@@ -40,3 +50,36 @@ def write_document(path: str, objects: Mapping[str, DataFrame], lists: Mapping[s
             document.write(closing.encode())
             separator = ","
         document.write(b"}")
+
+
+def _records_in_file_order(spark: SparkSession, path: str, objects: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """Each record with its file ``block``, a ``no`` that counts up within that, and the section that it ``opens``.
+
+    The file is cut between records, and each piece is padded into a small document of its own.
+    """
+    piece = F.col("value")
+    padded = F.concat_ws("", F.when(~piece.startswith("{"), '{"_rest":[{'), piece, F.when(~piece.endswith("}"), "}]}"))
+    members = {"_rest": f"array<{RECORD}>"} | dict.fromkeys(objects, RECORD) | dict.fromkeys(lists, f"array<{RECORD}>")
+    schema = ", ".join(f"{name} {kind}" for name, kind in members.items())
+    parsed = F.from_json(padded, schema, {"mode": "FAILFAST", "allowNonNumericNumbers": "false"})
+    records = F.array([F.col(name) if name in objects else F.get(name, 0) for name in members])
+    return (
+        spark.read.text(path, lineSep=_BETWEEN_RECORDS)
+        .select(F.col("_metadata.file_block_start").alias("block"), F.inline(F.array(parsed)))
+        .select("block", F.explode(F.map_from_arrays(F.lit(list(members)), records)).alias("member", "fields"))
+        .where("fields IS NOT NULL")
+        .selectExpr("block", "monotonically_increasing_id() AS no", "nullif(member, '_rest') AS opens", "fields")
+    )
+
+
+def read_document(spark: SparkSession, path: str, objects: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """What ``write_document`` wrote, as a row per record: its ``section``, ``item_no`` from 1 and ``fields``."""
+    records = checkpoint(_records_in_file_order(spark, path, objects, lists))
+    openings = records.select("block", "no", "opens").dropna()
+    section = F.lit(None)
+    for block, no, name in sorted(collect_at_most(openings, len(objects) + len(lists), "sections")):
+        section = F.when(F.expr(f"array(block, no) >= array({block}L, {no}L)"), name).otherwise(section)
+    records = records.withColumn("section", section)
+    n_so_far = F.sum(F.count("*")).over(Window.partitionBy("section").orderBy("block"))
+    blocks = records.groupBy("section", "block").agg((n_so_far - F.max("no")).alias("shift"))
+    return skew_join(records, blocks, ["section", "block"]).selectExpr("section", "no + shift AS item_no", "fields")

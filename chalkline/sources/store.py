@@ -157,6 +157,14 @@ class Store:
         self.publish({name: self.draft(name, rows)})
         return self.read(name)
 
+    def compact(self, name: str, max_folders: int = 64) -> None:
+        """Rewrite as one folder each slice that appends have scattered over more than ``max_folders``."""
+        table = self.tables[name]
+        scattered = [label for label, folders in table.slices.items() if len(folders) > max_folders]
+        if scattered:
+            merged = {label: self.draft(name, self.open(table, [label])).slices[_WHOLE_TABLE] for label in scattered}
+            self.publish({name: Table(table.schema, table.slices | merged)})
+
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and abandoned drafts. Ask only while no job is writing to the store."""
         in_use = {

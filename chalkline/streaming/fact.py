@@ -1,10 +1,10 @@
 """Appending every delivery of a result to the fact, once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators.combine import skew_join
-from chalkline.plans.merge import labels_in
 from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table, month_label
 from chalkline.streaming.sink import publish_batches
@@ -20,16 +20,19 @@ def ingest_results(
     """Keep ``fct_result_deliveries`` at one row per result id and load time, however late a copy comes.
 
     Streaming deduplication would have to remember every delivery for ever, or drop late ones. A copy has the
-    load time of its original, so instead a batch is checked against the stored months that it falls in. The
-    roster is read once, at the start.
+    load time of its original, so instead a batch is checked against the stored rows of its own span of time.
+    The roster is read once, at the start.
     """
     roster = scratch_table(current_roster(students, "school_id"), "roster")
     label, delivery = month_label("loaded_at"), ["result_id", "loaded_at"]
+    span = F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")
 
     def append_new(batch: DataFrame) -> dict[str, Table]:
         new = batch.drop("test_school_id", "tested_at")
         if DELIVERIES in store:
-            new = skew_join(new, store.read(DELIVERIES, labels_in(batch, label)), delivery, "anti")
+            months, first, last = batch.agg(F.collect_set(label), *span).first()
+            around = store.read(DELIVERIES, months).where(F.col("loaded_at").between(first, last))
+            new = skew_join(new, around, delivery, "anti")
         return {DELIVERIES: store.draft_slices(DELIVERIES, delivery_fact(new.distinct(), roster, windows), label)}
 
     return publish_batches(deliveries, store, "fact", append_new, every)

@@ -1,13 +1,23 @@
 """Publishing each micro-batch to a store exactly once."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.sources.store import Store, Table
 
 
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """The batch as a frame of the job's session. A stateful stream's own session has adaptive execution off."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    moved = spark.table(f"global_temp.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return moved
+
+
 def publish_batches(
     stream: DataFrame,
     store: Store,
@@ -31,8 +41,11 @@ def publish_batches(
         if batch_no == published:
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-        else:
-            store.publish(draft_changes(batch), **{progress: batch_no})
+            return
+        drafts = draft_changes(_in_session(batch, store.spark))
+        store.publish(drafts, **{progress: batch_no})
+        for name in drafts:
+            store.compact(name)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

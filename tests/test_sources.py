@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.session import shared_folder
 from chalkline.sources.csv_files import read_csv, write_csv
-from chalkline.sources.json_document import write_document
+from chalkline.sources.json_document import read_document, write_document
 from chalkline.sources.store import Store, slice_label
 from tests.support import configured, day, frame, moment, rows_of
 
@@ -61,13 +61,21 @@ def test_csv_value_of_the_wrong_type_is_named(spark, tmp_path, value):
         read_text_as_csv(spark, tmp_path, f"id,rank\n1,{value}\n", "id string, rank int").collect()
 
 
-def test_json_lists_keep_their_order_across_many_files(spark, tmp_path):
-    path = tmp_path / "document.json"
-    numbers = spark.range(500).orderBy(F.desc("id"))
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_document(str(path), {"head": frame(spark, [(None,)], "a int")}, {"all": numbers, "none": numbers.limit(0)})
-    expected = {"head": {"a": None}, "all": [{"id": no} for no in reversed(range(500))], "none": []}
-    assert json.loads(path.read_text()) == expected
+def test_json_document_keeps_its_order_when_many_tasks_write_and_read_it(spark, tmp_path):
+    path, tricky = tmp_path / "document.json", '},{"]}'
+    numbers = spark.range(500).select("id", F.lit(tricky).alias("text")).orderBy(F.desc("id"))
+    lists = {"none": numbers.limit(0), "all": numbers, "one": numbers.limit(1), "two": numbers.limit(2)}
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "999"}
+    with configured(spark, many_tasks):
+        write_document(str(path), {"head": frame(spark, [(None,)], "id int")}, lists)
+        records = read_document(spark, str(path), ["head"], list(lists))
+
+    everything = [{"id": no, "text": tricky} for no in reversed(range(500))]
+    expected = {"none": [], "all": everything, "one": everything[:1], "two": everything[:2]}
+    assert json.loads(path.read_text()) == {"head": {"id": None}} | expected
+    listed = [(name, no, *item.values()) for name in lists for no, item in enumerate(expected[name], start=1)]
+    read_back = records.selectExpr("section", "item_no", "int(fields.id)", "string(fields.text)")
+    assert rows_of(read_back) == sorted([("head", 1, None, None), *listed])
 
 
 def test_drafts_become_visible_together_and_only_when_published(spark, store):
@@ -100,6 +108,16 @@ def test_slices_keep_awkward_values_apart(spark, store):
     assert rows_of(store.read("sliced")) == rows_of(rows)
 
 
+def test_compaction_merges_only_the_slices_with_many_folders(spark, store):
+    for values in ("ab", "b", "b"):
+        rows = frame(spark, [(value,) for value in values], "value string")
+        store.publish({"sliced": store.draft_slices("sliced", rows, F.col("value"))})
+    untouched = store.tables["sliced"].slices["a"]
+    store.compact("sliced", max_folders=2)
+    assert (store.tables["sliced"].slices["a"], len(store.tables["sliced"].slices["b"])) == (untouched, 1)
+    assert rows_of(store.read("sliced")) == [("a",), ("b",), ("b",), ("b",)]
+
+
 def test_settings_cannot_change_under_stored_state(store):
     store.require_settings(buckets=8)
     store.require_settings(buckets=8)
