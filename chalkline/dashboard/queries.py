@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.dashboard import datasets, document
 from chalkline.rules import SCHOOL_YEAR
 from chalkline.session import scratch_folder
-from chalkline.sources.tables import read_table
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.summaries import growth_tallies, most_urgent
 
@@ -16,11 +15,6 @@ def dash_meta(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR
     return datasets.header(*warehouse.star(), school_year)
 
 
-def dash_subject_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name shown for each subject id."""
-    return datasets.subject_names(read_table(spark, data_dir, "subjects"))
-
-
 def dash_kpis(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The four headline figures: Spring proficiency and risk, mean growth and percent with strong growth."""
     results, *dimensions = Warehouse.from_parquet(spark, data_dir, school_year).star()

@@ -35,7 +35,6 @@ at_risk_top AS (FROM rpt_at_risk_cohorts ORDER BY {_URGENCY} LIMIT 40)
 """
 
 HEADER = DASHBOARD + "FROM meta"
-SUBJECT_NAMES = "SELECT subject_id, subject_name FROM subjects"
 HEADLINE = DASHBOARD + "FROM kpis"
 TRENDS = DASHBOARD + "FROM trends"
 BENCHMARK_MIX = DASHBOARD + "FROM benchmark_mix"

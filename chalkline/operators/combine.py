@@ -42,6 +42,15 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def without_keys(reduced: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregate whose key isn't among the distinct ``keys``.
+
+    Spark would move an anti join below the aggregate, where a hot key still has all its rows; not so an outer join.
+    """
+    marked = reduced.join(keys.withColumn("_is_listed", F.lit(True)), keys.columns, "left")
+    return marked.where("_is_listed IS NULL").select(reduced.columns)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as a job's summary, as a frame that needs no Python worker to be read."""
     if isinstance(schema, str):

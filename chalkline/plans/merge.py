@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.combine import collect_at_most, skew_join
+from chalkline.operators.combine import collect_at_most, skew_join, without_keys
 from chalkline.operators.latest import latest
 from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table
@@ -47,7 +47,7 @@ def upsert(
     )
     outdated = contests.where("is_newer")
     touched = labels_in(outdated, F.col("stored_in"))
-    winners = latest(skew_join(rows, contests.where("NOT is_newer"), key, "anti"), key, order)
+    winners = without_keys(latest(rows, key, order), contests.where("NOT is_newer").select(*key))
     kept = store.read(name, touched).join(outdated, list(key), "anti")
     return store.draft_slices(name, enrich(winners), label, touched, kept)
 

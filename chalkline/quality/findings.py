@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from chalkline.operators.combine import skew_join, union_all
+from chalkline.operators.combine import skew_join, union_all, without_keys
 from chalkline.quality.checks import Check, Tables
 
 
@@ -77,15 +77,14 @@ def unaccepted_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 def orphans(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Each value that breaks a ``relationships`` check, with its number of rows.
 
-    Rows are counted per value before the join, so a placeholder id on a third of them joins as one row. It is
-    an outer join because Spark would move an anti join below the count.
+    Rows are counted per value before the join, so a placeholder id on a third of them joins as one row.
     """
 
     def without_parent(check: Check) -> DataFrame:
         key = [check.column]
         used = tables[check.table].dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
-        known = tables[check.parent].select(F.col(check.parent_column).alias("parent_key")).distinct()
-        missing = used.join(known, F.col(check.column) == F.col("parent_key"), "left").where("parent_key IS NULL")
+        known = tables[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
+        missing = without_keys(used, known)
         return missing.select(*_place(check), F.col(check.column).alias("missing_key"), "n_rows")
 
     return union_all(map(without_parent, checks))

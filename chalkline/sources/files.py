@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 class Entry(NamedTuple):
     path: str
     size: int
-    modified: int
 
     @property
     def name(self) -> str:
@@ -38,19 +37,17 @@ class Files:
         return located.getFileSystem(self._configuration), located
 
     def entries(self, folder: str) -> list[Entry]:
-        """The files and folders in ``folder`` that Spark doesn't treat as hidden, in order of name.
-
-        A file lists itself, and a missing path nothing.
-        """
+        """The files and folders in ``folder`` that Spark doesn't treat as hidden, in order of name."""
         file_system, located = self._locate(folder)
-        if not file_system.exists(located):
-            return []
-        found = (
-            Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in file_system.listStatus(located)
-        )
+        found = (Entry(status.getPath().toString(), status.getLen()) for status in file_system.listStatus(located))
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, in order of name, that matches a glob; the others aren't fetched."""
+        file_system, located = self._locate(pattern)
+        matches = file_system.globStatus(located)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         file_system, located = self._locate(path)
         stream = file_system.open(located)

@@ -67,8 +67,8 @@ class Store:
         self.tables: dict[str, Table] = {}
         self.notes: dict[str, Any] = {}
         self._files = Files(spark)
-        if manifests := self._files.entries(f"{self.root}/_manifests"):
-            manifest = json.loads(self._files.read_text(manifests[-1].path))
+        if newest := self._files.last_match(f"{self.root}/_manifests/*.json"):
+            manifest = json.loads(self._files.read_text(newest))
             self.version, self.notes = manifest["version"], manifest["notes"]
             self.tables = {name: Table(**table) for name, table in manifest["tables"].items()}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chalkline.operators.combine import skew_join
+from chalkline.operators.combine import without_keys
 from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table, month_label
 from chalkline.streaming.sink import publish_batches
@@ -28,11 +28,11 @@ def ingest_results(
     span = F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")
 
     def append_new(batch: DataFrame) -> dict[str, Table]:
-        new = batch.drop("test_school_id", "tested_at")
+        new = batch.drop("test_school_id", "tested_at").distinct()
         if DELIVERIES in store:
             months, first, last = batch.agg(F.collect_set(label), *span).first()
             around = store.read(DELIVERIES, months).where(F.col("loaded_at").between(first, last))
-            new = skew_join(new, around, delivery, "anti")
-        return {DELIVERIES: store.draft_slices(DELIVERIES, delivery_fact(new.distinct(), roster, windows), label)}
+            new = without_keys(new, around.select(delivery))
+        return {DELIVERIES: store.draft_slices(DELIVERIES, delivery_fact(new, roster, windows), label)}
 
     return publish_batches(deliveries, store, "fact", append_new, every)

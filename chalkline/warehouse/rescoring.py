@@ -34,8 +34,8 @@ def score_against_norm(
         + norm.gain_per_grade * F.col("grade_level").cast("double")
         + F.when(is_reading, norm.reading_offset).otherwise(norm.other_offset)
     )
-    lead = tenths(clamp(F.col("scaled_score"), norm.lowest_score, norm.highest_score)) - expected * 10
-    deviation = norm.standard_deviation * 10
+    score = clamp(F.col("scaled_score"), norm.lowest_score, norm.highest_score)
+    lead, deviation = tenths(score) - expected * 10, norm.standard_deviation * 10
     # One division of whole numbers lands exactly on a half when the decimal does; rint takes it to even.
     percentile = F.rint((50 * deviation + norm.percentiles_per_deviation * lead) / deviation)
     return known.select(
@@ -45,6 +45,6 @@ def score_against_norm(
         "grade_level",
         "scaled_score",
         expected.alias("expected_score"),
-        (lead / deviation).alias("z_score"),
+        ((score - expected) / norm.standard_deviation).alias("z_score"),
         clamp(percentile, *rules.PERCENTILE_RANGE).cast("int").alias("norm_percentile"),
     )

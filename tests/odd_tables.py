@@ -45,8 +45,9 @@ class _Dice(random.Random):
         return self.sample(edges, count)
 
     def outcome(self):
+        a_threshold_apart = [100.2, 130.2, 110.2, 95.2, 95.1, 150.0, 360.0]
         return dict(
-            scaled_score=self.mostly([100.2, 130.2, 110.2, 95.2, 95.1, 150.0, 360.0], [0.0, 1500.0, -0.1, 1500.1, None]),
+            scaled_score=self.mostly(a_threshold_apart, [0.0, 1500.0, -0.1, 1500.1, None]),
             percentile_rank=self.mostly([1, 9, 10, 24, 25, 39, 40, 99], [0, -1, 100, None]),
             benchmark_category=self.mostly(rules.CATEGORIES, ["intervention", "On Watch ", "", None]),
         )

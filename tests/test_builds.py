@@ -11,7 +11,7 @@ from chalkline.sources.store import Store
 from chalkline.sources.tables import ParquetSources
 from chalkline.warehouse.models import FACT, TABLES, Warehouse
 from chalkline.warehouse.sql import STUDENT_GROWTH, WAREHOUSE
-from tests.support import assert_matches_sql, each_query, result, rows_of, school, student, write_tables
+from tests.support import assert_matches_sql, each_query, result, school, student, write_tables
 
 CLEAN = dict(
     students=[student("1"), student("2")],

@@ -10,7 +10,6 @@ from tests.support import assert_matches_sql, duck, each_query, result, rows_of,
 @each_query(
     {
         queries.dash_meta: sql.HEADER,
-        queries.dash_subject_map: sql.SUBJECT_NAMES,
         queries.dash_kpis: sql.HEADLINE,
         queries.dash_slice: sql.HEADLINE_BY_FILTER,
         queries.dash_trends: sql.TRENDS,
@@ -71,8 +70,9 @@ def test_document_is_one_compact_object_that_replaces_the_last(spark, odd_dir, t
 
     text = path.read_bytes().decode()
     parsed = json.loads(text)
-    assert text.replace(r"\u007b", "{") == json.dumps(parsed, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    compact = json.dumps(parsed, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    assert text.replace(r"\u007b", "{") == compact
     assert list(parsed) == ["meta", "kpis", *document.LISTS]
-    assert parsed["meta"]["subjects"] == dict(duck(odd_dir, sql.SUBJECT_NAMES).fetchall())
+    assert parsed["meta"]["subjects"] == dict(duck(odd_dir, "FROM subjects").fetchall())
     assert [tuple(record.values()) for record in parsed["at_risk_top"]] == duck(odd_dir, sql.MOST_URGENT).fetchall()
     assert parsed["drill"][-1]["district_name"] is None

@@ -35,7 +35,8 @@ def folders_by_window(store, name):
 
 
 def test_an_interrupted_load_is_made_good_and_leaves_other_windows_alone(spark, store, monkeypatch):
-    lookups = raw_frame(spark, "students", [student("1")]), raw_frame(spark, "benchmark_windows", LOOKUPS["benchmark_windows"])
+    windows = raw_frame(spark, "benchmark_windows", LOOKUPS["benchmark_windows"])
+    lookups = raw_frame(spark, "students", [student("1")]), windows
     first = [result("1", "W1", result_id="stays"), result("1", "W2", result_id="moves")]
     same_moment = result("1", "W3", result_id="straggler")
     resent = result("1", "W3", result_id="moves", loaded_at=moment("2025-06-01"))

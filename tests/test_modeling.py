@@ -43,7 +43,7 @@ def test_forecast_beats_the_winter_score_and_its_range_holds_four_in_five(spark,
     assert rows.eval("0 <= predicted_low <= predicted_score <= predicted_high <= 1500").all()
     assert rows.spring_score.isna().any()
     known = rows.dropna()
-    errors = [np.sqrt(((known.spring_score - guess) ** 2).mean()) for guess in (known.predicted_score, known.winter_score)]
+    errors = [known.eval(f"(spring_score - {guess}_score) ** 2").mean() ** 0.5 for guess in ("predicted", "winter")]
     coverage = 100 * known.spring_score.between(known.predicted_low, known.predicted_high).mean()
     assert errors[0] < errors[1]
     assert 76 < coverage < 84
@@ -52,7 +52,8 @@ def test_forecast_beats_the_winter_score_and_its_range_holds_four_in_five(spark,
 
 
 @pytest.mark.parametrize(
-    ("query", "outcome"), [(queries.spring_risk_model, "actual_at_risk"), (queries.spring_score_forecast, "spring_score")]
+    ("query", "outcome"),
+    [(queries.spring_risk_model, "actual_at_risk"), (queries.spring_score_forecast, "spring_score")],
 )
 def test_predictions_do_not_see_the_spring_that_they_predict(spark, odd_dir, tmp_path, query, outcome):
     tables = odd_tables()

@@ -38,14 +38,16 @@ def test_collecting_more_than_expected_is_refused(spark):
 
 
 def test_latest_and_earliest_keep_whole_rows(spark):
-    rows = frame(spark, [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 1, "z")], "k string, at int, v string")
+    data = [("a", 1, "x"), ("a", 2, None), (None, None, "y"), (None, 1, "z")]
+    rows = frame(spark, data, "k string, at int, v string")
     assert rows_of(latest(rows, ["k"], ["at"])) == [("a", 2, None), (None, 1, "z")]
     assert rows_of(earliest(rows, ["k"], ["at"])) == [("a", 1, "x"), (None, None, "y")]
 
 
 def test_positions_and_medians(spark):
     dice = random.Random(1)
-    data = [(dice.choice(["a", "b", None]), dice.choice([None, *(no / 7 for no in range(-20, 20))])) for _ in range(301)]
+    sevenths = [no / 7 for no in range(-20, 20)]
+    data = [(dice.choice(["a", "b", None]), dice.choice([None, *sevenths])) for _ in range(301)]
     values = {group: [v for g, v in data if g == group and v is not None] for group in ("a", "b", None)}
     rows = frame(spark, data, "g string, v double")
 

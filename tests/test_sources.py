@@ -24,7 +24,8 @@ def read_text_as_csv(spark, tmp_path, text, schema, **options):
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"\n"b', "a\\", "\\N", "NULL", "#a", "a\r\nb", "\r", "\x00", "e\u0301"]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"\n"b', "a\\", "\\N", "NULL", "#a"]
+    texts += ["a\r\nb", "\r", "\x00", "e\u0301"]
     values = (0.1 + 0.2, -7, True, day("2016-02-29"), moment("2025-03-30 02:30:00.000001"))
     schema = "text string, score double, rank int, flag boolean, born date, seen timestamp_ntz, last string"
     rows = frame(spark, [(text, *values, text) for text in texts] + [(None,) * 7], schema)
@@ -92,6 +93,12 @@ def test_drafts_become_visible_together_and_only_when_published(spark, store):
     assert Path(earlier_reader.inputFiles()[0]).parent.name == Path(superseded).name
 
 
+def test_the_newest_of_many_manifests_counts(spark, store):
+    for no in range(30):
+        store.publish({}, progress=no)
+    assert Store(spark, store.root).notes == {"progress": 29}
+
+
 def test_a_writer_with_an_outdated_view_cannot_publish(spark, store):
     outdated = Store(spark, store.root)
     store.publish({}, winner="first")

@@ -105,12 +105,14 @@ def test_faults_are_counted_by_day_and_school(spark, odd_dir, run_stream):
     students = read_table(spark, odd_dir, "students")
     store = run_stream(lambda feed, store: monitor.monitor_feed(feed, students, store), "assessment_results")
     known = {row["student_id"] for row in TABLES["students"]}
-    expected = []
-    for key, rows in grouped((row | {"day": row["loaded_at"].date()} for row in RESULTS), "day", "test_school_id").items():
-        faults = [
-            (not has_valid_score(row), row["benchmark_category"] not in rules.CATEGORIES, row["student_id"] not in known)
-            for row in rows
-        ]
+
+    def faults_of(row):
+        has_valid_category = row["benchmark_category"] in rules.CATEGORIES
+        return not has_valid_score(row), not has_valid_category, row["student_id"] not in known
+
+    dated, expected = [row | {"day": row["loaded_at"].date()} for row in RESULTS], []
+    for key, rows in grouped(dated, "day", "test_school_id").items():
+        faults = list(map(faults_of, rows))
         n, n_bad = len(rows), sum(map(any, faults))
         expected.append((*key, n, *map(sum, zip(*faults, strict=True)), n_bad, n >= 20 and 10 * n_bad > n))
     assert_same_rows(store.read(monitor.DAILY_COUNTS).collect(), expected)
@@ -155,5 +157,6 @@ def test_corrections_meet_their_deliveries_whichever_comes_first(run_stream):
             categories = {old["benchmark_category"], new.get("benchmark_category")}
             changed = None if None in categories else len(categories) == 2
             scores = old["scaled_score"], new.get("scaled_score")
-            expected.add((new["correction_id"], old["loaded_at"], new["result_id"], new["change_type"], *scores, changed))
+            match = new["correction_id"], old["loaded_at"]
+            expected.add((*match, *pick(new, "result_id", "change_type"), *scores, changed))
     assert_same_rows(corrections.correction_audit(store).collect(), expected)

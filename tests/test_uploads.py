@@ -1,12 +1,12 @@
-"""The upload jobs against a line-by-line reading in plain Python."""
+"""The upload jobs against SQL and against a line-by-line reading in plain Python."""
 
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from chalkline.uploads import loading, queries
+from chalkline.uploads import loading, queries, sql
 from chalkline.uploads.parsing import RESULT_COLUMNS
-from tests.support import assert_same_rows, duck, raw_frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duck, raw_frame, rows_of
 
 ALIASES = {"resultid": "result_id", "studentid": "student_id", "ss": "scaled_score", "pr": "percentile_rank"}
 
@@ -33,7 +33,8 @@ def accepted_row(line, header, meanings):
     values = split_line(line)
     if meanings is None or values is None or len(values) != len(meanings) or line == header:
         return None
-    row = {name: values[meanings.index(name)].strip(" ") or None if name in meanings else None for name in RESULT_COLUMNS}
+    leftmost = {name: values[meanings.index(name)] for name in meanings}
+    row = {name: leftmost.get(name, "").strip(" ") or None for name in RESULT_COLUMNS}
     for name, typed in [("scaled_score", float), ("percentile_rank", lambda n: int(n.quantize(1, ROUND_HALF_UP)))]:
         if row[name] is not None:
             if not re.fullmatch(r"-?[0-9]{1,8}(\.[0-9]+)?", row[name]):
@@ -75,11 +76,16 @@ def read_uploads(data_dir):
     return accepted, ledger, findings
 
 
-def test_agrees_with_a_plain_reading(spark, data_dir):
+def test_agrees_with_sql_and_with_a_plain_reading(spark, data_dir):
     accepted, ledger, findings = read_uploads(data_dir)
-    assert_same_rows(queries.extract_ingest(spark, data_dir).collect(), accepted)
-    assert_same_rows(queries.extract_file_audit(spark, data_dir).collect(), ledger)
-    assert_same_rows(queries.extract_header_drift(spark, data_dir).collect(), findings)
+    for query, statement, expected in [
+        (queries.extract_ingest, sql.ACCEPTED_ROWS, accepted),
+        (queries.extract_file_audit, sql.UPLOAD_LEDGER, ledger),
+        (queries.extract_header_drift, sql.HEADER_DRIFT, findings),
+    ]:
+        rows = query(spark, data_dir)
+        assert_same_rows(rows.collect(), expected)
+        assert_matches_sql(rows, data_dir, statement)
 
 
 def load(spark, store, bodies):

@@ -95,7 +95,7 @@ def test_staging_views_can_be_queried_by_name(spark, small_dir):
     last_year = queries.stg_assessments(spark, small_dir, school_year="2023-2024")
     assert rows_of(spark.sql("SELECT DISTINCT school_year FROM stg_assessments")) == [("2023-2024",)]
     assert spark.catalog.getTable("stg_assessments").isTemporary
-    assert all("assessment_results" in path or "windows" in path or "subjects" in path for path in last_year.inputFiles())
+    assert all(small_dir in path for path in last_year.inputFiles())
 
 
 def test_storing_a_dimension_twice_replaces_it(spark, small_dir, tmp_path):
