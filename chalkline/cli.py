@@ -1,4 +1,7 @@
-"""School assessment analytics on Apache Spark. The exit status is 1 when data checks stop or fail a run."""
+"""School assessment analytics on Apache Spark.
+
+The exit status is 1 if data checks stopped or failed the run, and 2 if its arguments or input couldn't be used.
+"""
 
 import argparse
 import inspect
@@ -7,6 +10,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline import rules
@@ -151,6 +155,8 @@ def _query(spark: SparkSession, options: Options) -> int:
 def _inspect(spark: SparkSession, options: Options) -> int:
     """Count the tables published in a folder, query them, or list the files that they no longer need."""
     store = Store(spark, options.target)
+    if not store.tables:
+        raise ValueError(f"Nothing has been published in {options.target}")
     if options.superseded:
         print(*store.superseded_folders(), sep="\n")
     elif options.sql:
@@ -233,3 +239,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ChecksFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    except (AnalysisException, SparkRuntimeException, ValueError) as problem:
+        print(f"chalkline: error: {problem}", file=sys.stderr)
+        return 2

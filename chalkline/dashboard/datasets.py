@@ -84,8 +84,11 @@ def headline_by_filter(
 def narrow(dataset: DataFrame, district_name: str | None = None, subject_id: str | None = None) -> DataFrame:
     """The rows of a dataset or report that one setting of the two filters shows."""
     for name, wanted in zip(FILTERS, (district_name, subject_id), strict=True):
-        if wanted is not None:
-            dataset = dataset.where(F.col(name) == wanted)
+        if wanted is None:
+            continue
+        if name not in dataset.columns:
+            raise ValueError(f"There is no {name} to filter by among {dataset.columns}")
+        dataset = dataset.where(F.col(name) == wanted)
     return dataset
 
 

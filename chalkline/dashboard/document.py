@@ -8,7 +8,6 @@ from chalkline.session import checkpoint, concurrently
 from chalkline.sources.json_document import RECORD, read_document, write_document
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.reports import TREND_CELL, trend_figures
-from chalkline.warehouse.summaries import growth_tallies, most_urgent
 from chalkline.warehouse.tallies import add_up
 
 FILE_NAME = "dashboard_data.json"
@@ -26,8 +25,8 @@ def write_dashboard(warehouse: Warehouse, path: str) -> None:
     cells, growth, urgent = concurrently(
         warehouse.spark,
         lambda: checkpoint(warehouse.school_tallies(*datasets.CELL)),
-        lambda: checkpoint(growth_tallies(results, *dimensions)),
-        lambda: most_urgent(results, *dimensions),
+        lambda: checkpoint(warehouse.growth_tallies()),
+        warehouse.most_urgent,
     )
 
     subjects = datasets.subject_names(warehouse["subjects"]).agg(

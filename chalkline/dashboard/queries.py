@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.dashboard import datasets, document
-from chalkline.rules import SCHOOL_YEAR
+from chalkline.rules import SCHOOL_YEAR, TOP_AT_RISK
 from chalkline.session import scratch_folder
 from chalkline.warehouse.models import Warehouse
-from chalkline.warehouse.summaries import growth_tallies, most_urgent
+from chalkline.warehouse.summaries import growth_tallies
 
 
 def dash_meta(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
@@ -63,14 +63,14 @@ def dash_drill_rollup(spark: SparkSession, data_dir: str, school_year: str = SCH
 
 def dash_growth_flags(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The number of growth records with each flag by district and subject."""
-    return datasets.growth_flags(growth_tallies(*Warehouse.from_parquet(spark, data_dir, school_year).star()))
+    return datasets.growth_flags(Warehouse.from_parquet(spark, data_dir, school_year).growth_tallies())
 
 
 def dash_at_risk_top(
-    spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, k: int = 40
+    spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, k: int = TOP_AT_RISK
 ) -> DataFrame:
     """The entries of the at-risk roster with the highest priority."""
-    return most_urgent(*Warehouse.from_parquet(spark, data_dir, school_year).star(), k)
+    return Warehouse.from_parquet(spark, data_dir, school_year).most_urgent(k)
 
 
 def dashboard_json(
@@ -78,5 +78,7 @@ def dashboard_json(
 ) -> DataFrame:
     """Write the dashboard's JSON document and return each value that it holds."""
     path = f"{target or scratch_folder(spark, 'dashboard')}/{document.FILE_NAME}"
-    document.write_dashboard(Warehouse.from_parquet(spark, data_dir, school_year), path)
+    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    warehouse.compute_once("dim_student")
+    document.write_dashboard(warehouse, path)
     return document.scalars(document.read_records(spark, path))

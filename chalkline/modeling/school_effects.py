@@ -8,12 +8,12 @@ The system is solved by conjugate gradients, in the form of Chronopoulos and Gea
 per step. Its matrix is never formed, and a pass reads only the students who changed school.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import has_valid_percentile
 from chalkline.operators.combine import skew_join
-from chalkline.session import checkpoint, concurrently, scratch_table
+from chalkline.session import concurrently, scratch_table
 from chalkline.warehouse.current import standing_results
 
 _SCHOOL = "test_school_id"
@@ -55,17 +55,13 @@ def _solve(system: DataFrame, movers: DataFrame, mean: float, tolerance: float,
     system = system.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0)))
     last_energy, stride = float("inf"), 1.0
     for _ in range(max_steps):
-        sums = Observation()
-        system = checkpoint(
-            _with_image(system, movers).observe(
-                sums,
-                F.expr("sum(residual * probe) AS energy"),
-                F.expr("sum(image * probe) AS curvature"),
-                F.expr("max(abs(residual) / margin) AS error"),
-                F.min(F.abs(mean + F.col("effect"))).alias("smallest"),
-            )
-        )
-        energy, curvature, error, smallest = (sums.get[name] for name in ("energy", "curvature", "error", "smallest"))
+        system = scratch_table(_with_image(system, movers), "school-effects")
+        energy, curvature, error, smallest = system.select(
+            F.expr("sum(residual * probe)"),
+            F.expr("sum(image * probe)"),
+            F.expr("max(abs(residual) / margin)"),
+            F.min(F.abs(mean + F.col("effect"))),
+        ).first()
         if not error or error <= tolerance * smallest:
             return system
         momentum = energy / last_energy
@@ -113,7 +109,7 @@ def adjusted_percentiles(
     )
     system, movers = concurrently(
         results.sparkSession,
-        lambda: checkpoint(equations),
+        lambda: scratch_table(equations, "equations"),
         lambda: scratch_table(links.where("has_moved").select("student_id", _SCHOOL, n, share), "movers"),
     )
     return _solve(system, movers, mean, tolerance, max_steps).select(

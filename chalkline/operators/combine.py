@@ -27,7 +27,7 @@ def skew_join(
     Adaptive execution spreads a hot key over many tasks only if both sides come straight from a shuffle. A
     side that was just grouped by the key doesn't: its partitioning is reused, and the hot key silently stays
     in one task. Null-safe equality hashes the key differently, which gives both sides a shuffle of their own.
-    Spark still broadcasts ``other`` instead whenever it measures it to be small.
+    Spark still broadcasts a side instead whenever that is below its size limit.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` further restricts which rows match.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.combine import skew_join
-from chalkline.session import checkpoint
+from chalkline.session import scratch_table
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -37,11 +37,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that isn't itself a root."""
-    edges = checkpoint(
+    edges = scratch_table(
         edges.where(F.col(one_end) != F.col(other_end))
         .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-        .distinct()
+        .distinct(),
+        "edges",
     )
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = scratch_table(_small_star(_large_star(edges)), "edges")
     return edges.selectExpr("high AS node", "low AS root")

@@ -7,7 +7,7 @@ from chalkline.dashboard import document
 from chalkline.operators.combine import literal_rows, union_all
 from chalkline.quality.checks import Outcome
 from chalkline.quality.suites import evaluate_gate
-from chalkline.session import concurrently, in_parallel, scratch_table
+from chalkline.session import concurrently, in_parallel
 from chalkline.sources.csv_files import export_tables, read_csv
 from chalkline.sources.tables import row_counts
 from chalkline.warehouse.models import FACT, TABLES, Warehouse
@@ -15,11 +15,8 @@ from chalkline.warehouse.models import FACT, TABLES, Warehouse
 
 def compute_shared_models(warehouse: Warehouse) -> None:
     """Compute, once, the large models that several outputs read."""
-    warehouse["dim_student"] = scratch_table(warehouse["dim_student"], "dim_student")
-    shared = {name: warehouse[name] for name in (FACT, "rpt_student_growth")}
-    computed = in_parallel(warehouse.spark, lambda name: scratch_table(shared[name], name), shared)
-    for name, rows in computed.items():
-        warehouse[name] = rows
+    for layer in (["dim_student"], [FACT, "rpt_student_growth"], ["rpt_at_risk_cohorts"]):
+        warehouse.compute_once(*layer)
 
 
 def export_warehouse(warehouse: Warehouse, folder: str) -> None:

@@ -40,6 +40,9 @@ SUPPORT_FLAGS = tuple(SUBGROUP_FLAGS.values())
 # Groups with fewer students than this are not shown outside the school.
 MIN_GROUP_SIZE = 10
 
+# How many entries of the at-risk roster the dashboard shows.
+TOP_AT_RISK = 40
+
 
 @dataclass(frozen=True)
 class BandCuts:

@@ -70,7 +70,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later steps prune columns and know the true size.
 
-    The table lasts as long as the application.
+    Loops need this one: a checkpoint inherits the estimated size of its plan, which every join squares, and within
+    a dozen passes Spark spends its time multiplying those numbers. The table lasts as long as the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline import rules
+from chalkline.session import in_parallel, scratch_table
 from chalkline.sources.tables import ParquetSources
-from chalkline.warehouse import marts, reports, staging
+from chalkline.warehouse import marts, reports, staging, summaries
 
 FACT = "fct_assessment_results"
 
@@ -84,6 +85,12 @@ class Warehouse:
             self._derived[name] = derive(*map(self._cheapest, parents))
         return self._derived[name]
 
+    def compute_once(self, *names: str) -> None:
+        """Keep models that don't depend on each other in scratch tables, for a run that reads them repeatedly."""
+        plans = {name: self[name] for name in names}
+        for name, rows in in_parallel(self.spark, lambda name: scratch_table(plans[name], name), names).items():
+            self[name] = rows
+
     def _cheapest(self, name: str) -> DataFrame:
         """Reports read only columns that the raw tables have too, so they skip a model that isn't stored yet."""
         if name == FACT and name not in self._stored:
@@ -101,3 +108,13 @@ class Warehouse:
 
     def school_tallies(self, *by: str) -> DataFrame:
         return marts.school_tallies(*self.star(), self._cheapest("dim_window"), by)
+
+    def growth_tallies(self) -> DataFrame:
+        if "rpt_student_growth" in self._stored:
+            return summaries.tallies_of_report(self["rpt_student_growth"])
+        return summaries.growth_tallies(*self.star())
+
+    def most_urgent(self, k: int = rules.TOP_AT_RISK) -> DataFrame:
+        if "rpt_at_risk_cohorts" in self._stored:
+            return summaries.top_of_roster(self["rpt_at_risk_cohorts"], k)
+        return summaries.most_urgent(*self.star(), k)

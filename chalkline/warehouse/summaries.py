@@ -1,4 +1,4 @@
-"""Exact summaries of the growth report and the at-risk roster, computed without building either.
+"""Exact summaries of the growth report and the at-risk roster, which can be had without building either.
 
 Both reports pair each Fall result of a student and subject with each Spring result, so they grow with the
 square of the repeats. Whoever needs only counts, a mean or the top of the list doesn't have to pay for that.
@@ -69,6 +69,23 @@ def growth_tallies(
     return placed.groupBy("district_name", "subject_id").agg(*sums(GROWTH_MEASURES))
 
 
+def tallies_of_report(growth: DataFrame) -> DataFrame:
+    """The same as ``growth_tallies``, for whoever has the growth report at hand anyway."""
+    flags, flag = list(REACHING), F.col("growth_flag")
+    return growth.groupBy("district_name", "subject_id").agg(
+        F.count("*").alias("n_pairs"),
+        F.count("scaled_growth").alias("n_changes"),
+        F.zeroifnull(F.sum(tenths("scaled_growth"))).alias("change_tenths"),
+        *(F.count_if(flag.isin(flags[:n])).alias(name) for n, name in enumerate(REACHING.values(), start=1)),
+    )
+
+
+def top_of_roster(roster: DataFrame, k: int = rules.TOP_AT_RISK) -> DataFrame:
+    """The first ``k`` rows of an at-risk roster, in order: by priority, then student, subject and values."""
+    ties = [*STUDENT_SUBJECT, "spring_score", "spring_pr", "benchmark_category", "scaled_growth"]
+    return roster.orderBy(F.desc("priority_score"), *map(F.asc_nulls_last, ties)).limit(k)
+
+
 def highest_priorities(
     results: DataFrame,
     dim_student: DataFrame,
@@ -78,7 +95,7 @@ def highest_priorities(
     """Each student and subject on the at-risk roster, with the highest ``priority_score`` of their rows.
 
     That score combines the lowest percentile with the steepest drop, which runs from the best Fall score to the
-    worst Spring score. The student's ``school_id`` comes along.
+    worst Spring score. The student's columns come along.
     """
     flagged, score = _in_spring() & is_at_risk(), F.col("scaled_score")
     steepest_drop = F.min(F.when(_in_spring(), score)) - F.max(F.when(_in_fall(), score))
@@ -94,7 +111,7 @@ def highest_priorities(
     )
     priority = priority_score("lowest_percentile", "lowest_growth", "has_support_need", points)
     return skew_join(extremes, placed_students(dim_student, dim_school), ["student_id"]).select(
-        "school_id", *STUDENT_SUBJECT, priority.alias("priority_score")
+        *dim_student.columns, "subject_id", priority.alias("priority_score")
     )
 
 
@@ -102,10 +119,10 @@ def most_urgent(
     results: DataFrame,
     dim_student: DataFrame,
     dim_school: DataFrame,
-    k: int = 40,
+    k: int = rules.TOP_AT_RISK,
     points: rules.PriorityPoints = rules.PriorityPoints(),
 ) -> DataFrame:
-    """The first ``k`` rows of the at-risk roster, in order: by priority, then student, subject and values.
+    """``top_of_roster`` without the whole roster.
 
     Those rows belong to the ``k`` student-subjects with the highest priorities, and within each they combine
     its ``k`` first at-risk results with its ``k`` lowest growths. The roster is built for these alone.
@@ -113,7 +130,7 @@ def most_urgent(
     ranking = [F.desc("priority_score"), *map(F.asc_nulls_last, STUDENT_SUBJECT)]
     priorities = highest_priorities(results, dim_student, dim_school, points)
     leaders = checkpoint(priorities.orderBy(ranking).limit(k))
-    students = dim_student.join(leaders, "student_id", "semi")
+    students = leaders.select(dim_student.columns).distinct()
     theirs = skew_join(results, leaders.select(*STUDENT_SUBJECT), STUDENT_SUBJECT, "semi", nulls_match=True)
 
     toward_low_growth = F.when(_in_fall(), -1).otherwise(1) * F.col("scaled_score")
@@ -126,5 +143,4 @@ def most_urgent(
         *map(F.asc_nulls_last, ["scaled_score", "percentile_rank", "benchmark_category"]),
     )
     roster = at_risk_roster(flagged, students, dim_school, student_growth(ends, students, dim_school), points)
-    ties = map(F.asc_nulls_last, ["spring_score", "spring_pr", "benchmark_category", "scaled_growth"])
-    return roster.orderBy(*ranking, *ties).limit(k)
+    return top_of_roster(roster, k)

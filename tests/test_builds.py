@@ -3,6 +3,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chalkline.dashboard import document
+from chalkline.dashboard.sql import DOCUMENT_VALUES
 from chalkline.plans import build, export, queries, sql
 from chalkline.plans.hardened import build_hardened
 from chalkline.quality import sql as quality_sql
@@ -106,8 +108,10 @@ def test_hardened_build_publishes_everything_or_nothing(spark, odd_dir, small_di
     assert Store(spark, store.root).tables == store.tables
 
 
-def test_every_exported_table_reads_back_unchanged(spark, odd_dir, tmp_path):
+def test_everything_exported_reads_back_unchanged(spark, odd_dir, tmp_path):
     warehouse = Warehouse.from_parquet(spark, odd_dir)
-    export.export_warehouse(warehouse, str(tmp_path))
+    export.run_export(warehouse, str(tmp_path), publish_anyway=True)
+    records = document.read_records(spark, str(tmp_path / document.FILE_NAME))
+    assert_matches_sql(document.scalars(records), odd_dir, DOCUMENT_VALUES)
     for name in TABLES:
         assert_matches_sql(export.read_exported(warehouse, str(tmp_path), name), odd_dir, f"{WAREHOUSE} FROM {name}")

@@ -64,6 +64,18 @@ def test_check_reports_without_publishing(run, dirty):
     assert run("check", dirty, "--gate") == 1
 
 
+def test_unusable_input_is_named_and_has_a_status_of_its_own(run, clean, small_dir, capsys):
+    (clean / "students.csv").write_text(EXTRACTS["students"].replace(",0,", ",third,"))
+    for arguments, complaint in [
+        (["build", clean, clean / "out"], "column grade_level must be of type int but holds third"),
+        (["build", clean / "nowhere", clean / "out"], "Path does not exist"),
+        (["query", "dim_subject", small_dir, "--district", "North"], "no district_name to filter by"),
+        (["inspect", clean / "out"], "Nothing has been published"),
+    ]:
+        assert run(*arguments) == 2
+        assert complaint in capsys.readouterr().err
+
+
 def test_load_and_inspect(run, small_dir, tmp_path, capsys):
     assert run("load", "uploads", small_dir, tmp_path) == 0
     assert run("inspect", tmp_path, "--sql", "SELECT DISTINCT upper(status) FROM upload_ledger") == 0

@@ -77,10 +77,10 @@ def test_samples_are_repeatable_and_unbiased(spark):
 
 def test_components_of_long_chains_stars_and_cycles(spark):
     dice = random.Random(1)
-    nodes = dice.sample(range(10_000), 1300)
-    chain, star, cycle = nodes[:300], nodes[300:1290], nodes[1290:]
+    nodes = dice.sample(range(100_000), 31_000)
+    chain, star, cycle = nodes[:30_000], nodes[30_000:-10], nodes[-10:]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(cycle * 2), (-1, -1)]
-    expected = [(node, min(members)) for members in (chain, star, cycle) for node in members if node != min(members)]
+    expected = [(node, root) for root, *others in map(sorted, (chain, star, cycle)) for node in others]
     assert rows_of(connected_components(frame(spark, edges, "a int, b int"), "a", "b")) == sorted(expected)
 
 
