@@ -4,6 +4,7 @@ What is learnt, and how well it does on the current year, is stored in ``target`
 session's shared folder.
 """
 
+import logging
 import uuid
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -19,6 +20,8 @@ from chalkline.sources.store import Store
 from chalkline.sources.tables import read_tables
 from chalkline.warehouse.current import read_all_years, read_year, read_year_with_roster
 
+_log = logging.getLogger(__name__)
+
 
 def _past_and_current_cases(
     spark: SparkSession, data_dir: str, school_year: str, n_past_years: int
@@ -29,6 +32,11 @@ def _past_and_current_cases(
     return cases.where(year != school_year), cases.where(year == school_year)
 
 
+def _report_quality(store: Store, name: str, quality: DataFrame) -> None:
+    for figures in store.replace(name, quality).collect():
+        _log.info("%s: %s", name, figures.asDict())
+
+
 def spring_risk_model(
     spark: SparkSession,
     data_dir: str,
@@ -41,8 +49,9 @@ def spring_risk_model(
     store = Store(spark, target or scratch_folder(spark, "early-warning"))
     path = f"{store.root}/risk_model/{uuid.uuid4().hex}"
     early_warning.train(past).save(path)
+    store.publish({}, risk_model=path)
     scored = early_warning.score(LogisticRegressionModel.load(path), current)
-    store.publish(store.draft_all({"risk_model_quality": early_warning.quality(scored)}), risk_model=path)
+    _report_quality(store, "risk_model_quality", early_warning.quality(scored))
     return scored.selectExpr("student_id", "subject_id", "risk_probability", "spring_at_risk AS actual_at_risk")
 
 
@@ -57,7 +66,7 @@ def spring_score_forecast(
     past, current = _past_and_current_cases(spark, data_dir, school_year, n_past_years)
     store = Store(spark, target or scratch_folder(spark, "forecast"))
     forecasts = forecast.predict(store.replace("forecast_model", forecast.train(past)), current)
-    store.replace("forecast_quality", forecast.quality(forecasts))
+    _report_quality(store, "forecast_quality", forecast.quality(forecasts))
     return forecasts
 
 

@@ -139,7 +139,8 @@ def refresh_trends(
     """Bring the stored proficiency report up to date with the results loaded after the last refresh.
 
     The report's tallies are stored beside it and late results are added to those, so nothing is rounded twice.
-    Results stay in the cell that they were first counted in; rebuild to follow changes in the roster.
+    Results stay in the cell that they were first counted in; rebuild to follow changes in the roster. The report
+    counts copies, so rows can't be offered twice: all rows of one ``loaded_at`` must reach the feed together.
     """
     store.require_settings(trends_year=school_year)
     late, counted_through = sources["assessment_results"], store.notes.get("trends_loaded_through")

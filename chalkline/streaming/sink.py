@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chalkline.sources.files import Files
 from chalkline.sources.store import Store, Table
 
 
@@ -32,13 +33,12 @@ def publish_batches(
     A batch's number is published together with its drafts. If the job dies after that but before Spark has
     recorded the batch as done, the batch is replayed, recognised and not applied again.
     """
-    progress = f"{job}_batch"
+    progress, location = f"{job}_batch", f"{store.root}/_checkpoints/{job}"
+    if progress in store.notes and not Files(store.spark).last_match(f"{location}/offsets"):
+        raise ValueError(f"{location} is missing; without it the {job} stream would count its input again")
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        published = store.notes.get(progress, -1)
-        if batch_no < published:
-            raise RuntimeError(f"The checkpoint of {job} is older than the tables in {store.root}")
-        if batch_no == published:
+        if batch_no <= store.notes.get(progress, -1):
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
@@ -50,7 +50,7 @@ def publish_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
+        .option("checkpointLocation", location)
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()

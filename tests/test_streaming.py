@@ -160,3 +160,9 @@ def test_corrections_meet_their_deliveries_whichever_comes_first(run_stream):
             match = new["correction_id"], old["loaded_at"]
             expected.add((*match, *pick(new, "result_id", "change_type"), *scores, changed))
     assert_same_rows(corrections.correction_audit(store).collect(), expected)
+
+
+def test_a_stream_that_has_lost_its_checkpoint_does_not_start(spark, store, tmp_path):
+    store.publish({}, proficiency_batch=0)
+    with pytest.raises(ValueError, match="would count its input again"):
+        proficiency.track_proficiency(read_arrivals(spark, str(tmp_path), "assessment_results"), store)
