@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -44,10 +44,12 @@ def _show_tables(store: Store) -> None:
         _show(row_counts({name: store.read(name) for name in store.tables}))
 
 
-def _sources(spark: SparkSession, options: Options) -> Mapping[str, DataFrame]:
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     if options.format == "parquet":
-        return ParquetSources(spark, options.source)
-    return load_extracts(spark, options.source, line_breaks_in_values=not options.split_files)
+        sources = ParquetSources(spark, options.source)
+    else:
+        sources = load_extracts(spark, options.source, line_breaks_in_values=not options.split_files)
+    return Warehouse(sources, options.school_year, half_even=options.half_even)
 
 
 def _build(spark: SparkSession, options: Options) -> int:
@@ -55,8 +57,7 @@ def _build(spark: SparkSession, options: Options) -> int:
     # Taken before the sources are read, so that a change during the run counts as a change.
     paths = [f"{options.source}/{name}.{options.format}" for name in EXTRACTS]
     fingerprint = build.fingerprint(spark, paths) if options.mode == "resume" else None
-    sources, store = _sources(spark, options), Store(spark, options.target)
-    warehouse = Warehouse(sources, options.school_year)
+    warehouse, store = _warehouse(spark, options), Store(spark, options.target)
     match options.mode:
         case "full":
             _show(build.build_all(warehouse, store))
@@ -70,14 +71,14 @@ def _build(spark: SparkSession, options: Options) -> int:
             build.build_resumable(warehouse, store, fingerprint)
             _show(build.finished_tables(store))
         case "hardened":
-            build_hardened(sources, store, options.school_year)
+            build_hardened(warehouse, store)
             _show_tables(store)
     return 0
 
 
 def _export(spark: SparkSession, options: Options) -> int:
     """Check the five extracts, then write the tables as CSV and the dashboard's document as JSON."""
-    warehouse = Warehouse(_sources(spark, options), options.school_year)
+    warehouse = _warehouse(spark, options)
     outcome = export.run_export(warehouse, options.target, options.publish_anyway)
     _show(outcome.to_frame(spark))
     _show(export.export_summary(warehouse, options.target, outcome))
@@ -86,7 +87,7 @@ def _export(spark: SparkSession, options: Options) -> int:
 
 def _check(spark: SparkSession, options: Options) -> int:
     """Evaluate the data checks on the five extracts without publishing anything."""
-    warehouse = Warehouse(_sources(spark, options), options.school_year)
+    warehouse = _warehouse(spark, options)
     outcome = evaluate_gate(warehouse) if options.gate else evaluate(warehouse, DECLARED_CHECKS)
     _show(outcome.to_frame(spark))
     return export.exit_status(outcome)
@@ -182,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     extracts = argparse.ArgumentParser(add_help=False, parents=[year])
     extracts.add_argument("source", help="folder with students.csv, schools.csv and so on, as files or folders")
     extracts.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    extracts.add_argument("--half-even", action="store_true", help="take halves to the even digit, as pandas does")
     extracts.add_argument(
         "--split-files", action="store_true", help="read each CSV file in parallel; no value may hold a line break"
     )

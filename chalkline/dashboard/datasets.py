@@ -2,6 +2,8 @@
 
 Most functions take school ``tallies`` that are at least as fine as their own key; those by ``CELL`` serve all of
 them with one pass over the results. Districts and schools go by name here, as on screen.
+
+``growth`` stands for the growth tallies, and ``half_even`` takes halves to the even digit instead of away from zero.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,23 +49,23 @@ def _spring(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("window_id") == rules.SPRING)
 
 
-def _headline_figures() -> list[Column]:
+def _headline_figures(half_even: bool) -> list[Column]:
     return [
-        rounded_percent("n_proficient", "n").alias("pct_proficient_spring"),
-        rounded_percent("n_at_risk", "n").alias("pct_at_risk_spring"),
-        rounded_mean_of_tenths("change_tenths", "n_changes").alias("avg_growth"),
-        rounded_percent(REACHING[rules.STRONG_GROWTH], "n_pairs").alias("pct_strong_growth"),
+        rounded_percent("n_proficient", "n", half_even).alias("pct_proficient_spring"),
+        rounded_percent("n_at_risk", "n", half_even).alias("pct_at_risk_spring"),
+        rounded_mean_of_tenths("change_tenths", "n_changes", half_even=half_even).alias("avg_growth"),
+        rounded_percent(REACHING[rules.STRONG_GROWTH], "n_pairs", half_even).alias("pct_strong_growth"),
     ]
 
 
-def headline(results: DataFrame, growth_tallies: DataFrame) -> DataFrame:
+def headline(results: DataFrame, growth: DataFrame, half_even: bool = False) -> DataFrame:
     """One row: proficiency and risk over all Spring results, rostered or not; mean and strong growth."""
-    both = union_all([add_up(tally(_spring(results)), []), growth_tallies])
-    return both.agg(*sums(_HEADLINE_MEASURES)).select(_headline_figures())
+    both = union_all([add_up(tally(_spring(results)), []), growth])
+    return both.agg(*sums(_HEADLINE_MEASURES)).select(_headline_figures(half_even))
 
 
 def headline_by_filter(
-    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, growth_tallies: DataFrame
+    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, growth: DataFrame, half_even: bool = False
 ) -> DataFrame:
     """The headline for each setting of the district and subject filters, in which null means "all".
 
@@ -71,13 +73,13 @@ def headline_by_filter(
     """
     spring = skew_join(_spring(results).drop("school_id"), dim_student, ["student_id"], "left")
     by_school = add_up(tally(spring), ["school_id", "subject_id"])
-    both = union_all([skew_join(by_school, dim_school, ["school_id"], "left"), growth_tallies])
+    both = union_all([skew_join(by_school, dim_school, ["school_id"], "left"), growth])
     district_is_set, subject_is_set = (F.isnotnull(name) | (F.grouping(name) == 1) for name in FILTERS)
     return (
         both.cube(*FILTERS)
         .agg(*sums(_HEADLINE_MEASURES), (district_is_set & subject_is_set).alias("is_setting"))
         .where("is_setting AND n > 0")
-        .select(*FILTERS, F.col("n").alias("n_spring"), *_headline_figures())
+        .select(*FILTERS, F.col("n").alias("n_spring"), *_headline_figures(half_even))
     )
 
 
@@ -92,23 +94,23 @@ def narrow(dataset: DataFrame, district_name: str | None = None, subject_id: str
     return dataset
 
 
-def trends(proficiency_report: DataFrame) -> DataFrame:
+def trends(proficiency_report: DataFrame, half_even: bool = False) -> DataFrame:
     """District trend lines as the plain mean of the report's cells, in which each class counts equally."""
     means = [
-        rounded_mean_of_tenths(F.sum(tenths(name)), F.count(name)).alias(name)
+        rounded_mean_of_tenths(F.sum(tenths(name)), F.count(name), half_even=half_even).alias(name)
         for name in ("pct_proficient", "avg_scaled_score", "pct_at_risk")
     ]
     return proficiency_report.groupBy(*TREND_POINT).agg(*means)
 
 
-def weighted_trends(tallies: DataFrame) -> DataFrame:
+def weighted_trends(tallies: DataFrame, half_even: bool = False) -> DataFrame:
     """District trend lines in which each result counts equally."""
     return add_up(tallies, TREND_POINT).select(
         *TREND_POINT,
         F.col("n").alias("n_assessments"),
-        rounded_percent("n_proficient", "n").alias("pct_proficient"),
-        rounded_mean_of_tenths("score_tenths", "n_scores").alias("avg_scaled_score"),
-        rounded_percent("n_at_risk", "n").alias("pct_at_risk"),
+        rounded_percent("n_proficient", "n", half_even).alias("pct_proficient"),
+        rounded_mean_of_tenths("score_tenths", "n_scores", half_even=half_even).alias("avg_scaled_score"),
+        rounded_percent("n_at_risk", "n", half_even).alias("pct_at_risk"),
     )
 
 
@@ -122,21 +124,21 @@ def mix_shares(mix: DataFrame) -> DataFrame:
     return mix.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*TREND_POINT)))
 
 
-def _drill_figures() -> list[Column]:
+def _drill_figures(half_even: bool) -> list[Column]:
     return [
         F.col("n"),
-        rounded_percent("n_proficient", "n").alias("pct_proficient"),
-        rounded_percent("n_at_risk", "n").alias("pct_at_risk"),
-        rounded_mean_of_tenths("score_tenths", "n_scores", places=0).alias("avg_scaled"),
+        rounded_percent("n_proficient", "n", half_even).alias("pct_proficient"),
+        rounded_percent("n_at_risk", "n", half_even).alias("pct_at_risk"),
+        rounded_mean_of_tenths("score_tenths", "n_scores", places=0, half_even=half_even).alias("avg_scaled"),
     ]
 
 
-def drill(tallies: DataFrame) -> DataFrame:
+def drill(tallies: DataFrame, half_even: bool = False) -> DataFrame:
     """Spring figures by district, school, grade and subject."""
-    return add_up(_spring(tallies), DRILL_KEY).select(*DRILL_KEY, *_drill_figures())
+    return add_up(_spring(tallies), DRILL_KEY).select(*DRILL_KEY, *_drill_figures(half_even))
 
 
-def drill_levels(tallies: DataFrame) -> DataFrame:
+def drill_levels(tallies: DataFrame, half_even: bool = False) -> DataFrame:
     """Spring figures per subject at each ``drill_level``: district, school and grade."""
     district, school, grade, subject = DRILL_KEY
     levels = [[district, subject], [district, school, subject], [district, school, grade, subject]]
@@ -145,15 +147,15 @@ def drill_levels(tallies: DataFrame) -> DataFrame:
         add_up(_spring(tallies), DRILL_KEY)
         .groupingSets(levels, *DRILL_KEY)
         .agg(level.alias("drill_level"), *sums())
-        .select("drill_level", *DRILL_KEY, *_drill_figures())
+        .select("drill_level", *DRILL_KEY, *_drill_figures(half_even))
     )
 
 
-def growth_flags(growth_tallies: DataFrame) -> DataFrame:
+def growth_flags(growth: DataFrame) -> DataFrame:
     """The number of growth records with each flag, by district and subject."""
     counts, with_better_flag = [], F.lit(0)
     for flag, measure in (REACHING | {rules.DECLINING: "n_pairs"}).items():
         counts += [F.lit(flag), F.col(measure) - with_better_flag]
         with_better_flag = F.col(measure)
     flags = F.explode(F.create_map(counts)).alias("growth_flag", "n")
-    return growth_tallies.select(*FILTERS, flags).where("n > 0")
+    return growth.select(*FILTERS, flags).where("n > 0")

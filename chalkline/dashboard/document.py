@@ -35,13 +35,13 @@ def write_dashboard(warehouse: Warehouse, path: str) -> None:
     header = datasets.header(results, *dimensions, warehouse.school_year)
     objects = {
         "meta": header.withColumn("subjects", subjects.scalar()),
-        "kpis": datasets.headline(results, growth),
+        "kpis": datasets.headline(results, growth, warehouse.half_even),
     }
-    report = trend_figures(add_up(cells, TREND_CELL))
+    report = trend_figures(add_up(cells, TREND_CELL), warehouse.half_even)
     lists = {
-        "trends": _ascending(datasets.trends(report), datasets.TREND_POINT),
+        "trends": _ascending(datasets.trends(report, warehouse.half_even), datasets.TREND_POINT),
         "benchmark_mix": _ascending(datasets.benchmark_mix(cells), datasets.MIX_KEY),
-        "drill": _ascending(datasets.drill(cells), datasets.DRILL_KEY),
+        "drill": _ascending(datasets.drill(cells, warehouse.half_even), datasets.DRILL_KEY),
         "growth_flags": _ascending(datasets.growth_flags(growth), datasets.GROWTH_FLAG_KEY),
         "at_risk_top": urgent,
     }

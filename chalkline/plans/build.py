@@ -104,13 +104,13 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def build_resumable(warehouse: Warehouse, store: Store, source_fingerprint: str) -> None:
-    """Build the tables that earlier runs haven't finished from these same sources and this school year.
+    """Build the tables that earlier runs haven't finished from these same sources and settings.
 
     Each table is published the moment that it is complete, together with a note of what it was made from.
     """
     run_no = store.notes.get("n_runs", 0) + 1
     store.publish({}, n_runs=run_no, finished=store.notes.get("finished", {}))
-    inputs = [source_fingerprint, warehouse.school_year]
+    inputs = repr((source_fingerprint, warehouse.school_year, warehouse.cuts, warehouse.points, warehouse.half_even))
     one_at_a_time = threading.Lock()
 
     def is_finished(name: str) -> bool:

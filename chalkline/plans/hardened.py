@@ -1,10 +1,5 @@
 """The build for messy extracts: set aside what is wrong or repeated, prove the rest clean, then publish."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
-
-from chalkline import rules
 from chalkline.plans.build import draft_layers
 from chalkline.quality.quarantine import split_results, split_students
 from chalkline.quality.suites import evaluate_gate
@@ -13,9 +8,7 @@ from chalkline.sources.store import Store
 from chalkline.warehouse.models import LAYERS, Warehouse
 
 
-def build_hardened(
-    sources: Mapping[str, DataFrame], store: Store, school_year: str = rules.SCHOOL_YEAR
-) -> None:
+def build_hardened(raw: Warehouse, store: Store) -> None:
     """Publish the star schema, the reports, ``rejected_students`` and ``rejected_results``, all at once.
 
     Raises ``ChecksFailed`` if the cleaned data doesn't pass the gate. After that or any other failure the
@@ -23,8 +16,8 @@ def build_hardened(
     """
     students, results = concurrently(
         store.spark,
-        lambda: split_students(sources["students"], sources["schools"]),
-        lambda: split_results(sources, school_year),
+        lambda: split_students(raw["students"], raw["schools"]),
+        lambda: split_results(raw, raw.school_year),
     )
     quarantine, clean_students, clean_results = concurrently(
         store.spark,
@@ -32,8 +25,7 @@ def build_hardened(
         lambda: scratch_table(students.accepted, "students"),
         lambda: scratch_table(results.accepted, "results"),
     )
-    clean = {**sources, "students": clean_students, "assessment_results": clean_results}
-    warehouse = Warehouse(clean, school_year)
+    warehouse = raw.with_sources(students=clean_students, assessment_results=clean_results)
     tables = draft_layers(warehouse, store, LAYERS)
     evaluate_gate(warehouse).require_passed()
     store.publish(tables | quarantine)

@@ -58,7 +58,7 @@ def hardened_build(
 ) -> DataFrame:
     """Build the warehouse from the rows that survive quarantine, and return its at-risk roster."""
     store = Store(spark, target or scratch_folder(spark, "hardened"))
-    build_hardened(ParquetSources(spark, data_dir), store, school_year)
+    build_hardened(Warehouse.from_parquet(spark, data_dir, school_year), store)
     return store.read("rpt_at_risk_cohorts")
 
 

@@ -13,6 +13,7 @@ from chalkline import rules
 from chalkline.functions import scoring
 from chalkline.operators.combine import skew_join, union_all
 from chalkline.operators.latest import latest
+from chalkline.quality.checks import Tables
 from chalkline.session import checkpoint, scratch_table
 from chalkline.warehouse.current import current_roster
 
@@ -66,7 +67,7 @@ def _split(judged: DataFrame, contests: Sequence[Contest]) -> Split:
     return Split(settled.where("reason IS NULL").drop("reason"), settled.where("reason IS NOT NULL"))
 
 
-def split_results(sources: Mapping[str, DataFrame], school_year: str = rules.SCHOOL_YEAR) -> Split:
+def split_results(sources: Tables, school_year: str = rules.SCHOOL_YEAR) -> Split:
     """Accept one valid result per student, subject and window; give every other row its first reason."""
     results = sources["assessment_results"]
     roster = current_roster(sources["students"], "school_id", "grade_level")

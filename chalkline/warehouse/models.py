@@ -1,7 +1,6 @@
 """The eleven models of the warehouse and what each is made from."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,11 @@ FACT = "fct_assessment_results"
 
 
 class Model(NamedTuple):
+    """``derive`` takes the parents in order, and the named attributes of the ``Warehouse`` as keywords."""
+
     derive: Callable[..., DataFrame]
     parents: tuple[str, ...]
+    settings: tuple[str, ...] = ()
 
 
 _STAR = (FACT, "dim_student", "dim_school")
@@ -25,16 +27,16 @@ MODELS = {
     "stg_students": Model(staging.stage_students, ("students",)),
     "stg_schools": Model(staging.stage_schools, ("schools",)),
     "stg_assessments": Model(
-        staging.stage_assessments, ("assessment_results", "benchmark_windows", "subjects")
+        staging.stage_assessments, ("assessment_results", "benchmark_windows", "subjects"), ("school_year",)
     ),
     "dim_student": Model(marts.student_dimension, ("stg_students",)),
     "dim_school": Model(marts.school_dimension, ("stg_schools",)),
     "dim_subject": Model(marts.subject_dimension, ("stg_assessments",)),
     "dim_window": Model(marts.window_dimension, ("stg_assessments",)),
     FACT: Model(marts.result_fact, ("stg_assessments", "dim_student")),
-    "rpt_proficiency_trends": Model(reports.proficiency_trends, (*_STAR, "dim_window")),
-    "rpt_student_growth": Model(reports.student_growth, _STAR),
-    "rpt_at_risk_cohorts": Model(reports.at_risk_roster, (*_STAR, "rpt_student_growth")),
+    "rpt_proficiency_trends": Model(reports.proficiency_trends, (*_STAR, "dim_window"), ("half_even",)),
+    "rpt_student_growth": Model(reports.student_growth, _STAR, ("cuts",)),
+    "rpt_at_risk_cohorts": Model(reports.at_risk_roster, (*_STAR, "rpt_student_growth"), ("points",)),
 }
 
 VIEWS = ("stg_students", "stg_schools", "stg_assessments")
@@ -53,18 +55,27 @@ class Warehouse:
     name, and everything downstream then reads that.
     """
 
-    def __init__(self, sources: Mapping[str, DataFrame], school_year: str = rules.SCHOOL_YEAR):
-        self.school_year = school_year
+    def __init__(
+        self,
+        sources: Mapping[str, DataFrame],
+        school_year: str = rules.SCHOOL_YEAR,
+        cuts: rules.GrowthCuts = rules.GrowthCuts(),
+        points: rules.PriorityPoints = rules.PriorityPoints(),
+        half_even: bool = False,
+    ):
+        self.school_year, self.cuts, self.points, self.half_even = school_year, cuts, points, half_even
         self._sources = sources
         self._stored: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_parquet(
-        cls, spark: SparkSession, data_dir: str, school_year: str = rules.SCHOOL_YEAR
-    ) -> "Warehouse":
+    def from_parquet(cls, spark: SparkSession, data_dir: str, school_year: str = rules.SCHOOL_YEAR) -> "Warehouse":
         return cls(ParquetSources(spark, data_dir), school_year)
 
+    def with_sources(self, **replacements: DataFrame) -> "Warehouse":
+        """A warehouse with the same settings, in which some of the sources are others."""
+        return Warehouse({**self._sources, **replacements}, self.school_year, self.cuts, self.points, self.half_even)
+
     @property
     def spark(self) -> SparkSession:
         return self["assessment_results"].sparkSession
@@ -79,10 +90,9 @@ class Warehouse:
         if name in self._stored:
             return self._stored[name]
         if name not in self._derived:
-            derive, parents = MODELS[name]
-            if name == "stg_assessments":
-                derive = partial(derive, school_year=self.school_year)
-            self._derived[name] = derive(*map(self._cheapest, parents))
+            derive, parents, settings = MODELS[name]
+            keywords = {setting: getattr(self, setting) for setting in settings}
+            self._derived[name] = derive(*map(self._cheapest, parents), **keywords)
         return self._derived[name]
 
     def compute_once(self, *names: str) -> None:
@@ -112,9 +122,9 @@ class Warehouse:
     def growth_tallies(self) -> DataFrame:
         if "rpt_student_growth" in self._stored:
             return summaries.tallies_of_report(self["rpt_student_growth"])
-        return summaries.growth_tallies(*self.star())
+        return summaries.growth_tallies(*self.star(), self.cuts)
 
     def most_urgent(self, k: int = rules.TOP_AT_RISK) -> DataFrame:
         if "rpt_at_risk_cohorts" in self._stored:
             return summaries.top_of_roster(self["rpt_at_risk_cohorts"], k)
-        return summaries.most_urgent(*self.star(), k)
+        return summaries.most_urgent(*self.star(), k, self.cuts, self.points)

@@ -120,6 +120,7 @@ def most_urgent(
     dim_student: DataFrame,
     dim_school: DataFrame,
     k: int = rules.TOP_AT_RISK,
+    cuts: rules.GrowthCuts = rules.GrowthCuts(),
     points: rules.PriorityPoints = rules.PriorityPoints(),
 ) -> DataFrame:
     """``top_of_roster`` without the whole roster.
@@ -142,5 +143,5 @@ def most_urgent(
         F.least("percentile_rank", F.lit(points.target_percentile)),
         *map(F.asc_nulls_last, ["scaled_score", "percentile_rank", "benchmark_category"]),
     )
-    roster = at_risk_roster(flagged, students, dim_school, student_growth(ends, students, dim_school), points)
+    roster = at_risk_roster(flagged, students, dim_school, student_growth(ends, students, dim_school, cuts), points)
     return top_of_roster(roster, k)

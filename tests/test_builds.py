@@ -10,7 +10,6 @@ from chalkline.plans.hardened import build_hardened
 from chalkline.quality import sql as quality_sql
 from chalkline.sources.schemas import EXTRACTS
 from chalkline.sources.store import Store
-from chalkline.sources.tables import ParquetSources
 from chalkline.warehouse.models import FACT, TABLES, Warehouse
 from chalkline.warehouse.sql import STUDENT_GROWTH, WAREHOUSE
 from tests.support import assert_matches_sql, each_query, result, school, student, write_tables
@@ -98,13 +97,13 @@ def test_resumed_build_redoes_only_what_is_unfinished_or_outdated(spark, tmp_pat
 
 
 def test_hardened_build_publishes_everything_or_nothing(spark, odd_dir, small_dir, store):
-    sources = ParquetSources(spark, odd_dir)
+    sources = Warehouse.from_parquet(spark, odd_dir)
     build_hardened(sources, store)
     assert store.read(FACT).count() + store.read("rejected_results").count() == sources["assessment_results"].count()
     assert store.read("dim_student").count() + store.read("rejected_students").count() == sources["students"].count()
 
     with dies():
-        build_hardened(ParquetSources(spark, small_dir), FailingStore(spark, store.root, "rpt_at_risk_cohorts"))
+        build_hardened(Warehouse.from_parquet(spark, small_dir), FailingStore(spark, store.root, "rpt_at_risk_cohorts"))
     assert Store(spark, store.root).tables == store.tables
 
 

@@ -1,8 +1,10 @@
 import json
 import random
 
+from chalkline import rules
 from chalkline.dashboard import datasets, document, queries, sql
 from chalkline.insights.queries import school_caseloads
+from chalkline.sources.tables import ParquetSources
 from chalkline.warehouse.models import Warehouse
 from tests.support import assert_matches_sql, duck, each_query, result, rows_of, student, write_tables
 
@@ -76,3 +78,19 @@ def test_document_is_one_compact_object_that_replaces_the_last(spark, odd_dir, t
     assert parsed["meta"]["subjects"] == dict(duck(odd_dir, "FROM subjects").fetchall())
     assert [tuple(record.values()) for record in parsed["at_risk_top"]] == duck(odd_dir, sql.MOST_URGENT).fetchall()
     assert parsed["drill"][-1]["district_name"] is None
+
+
+def test_the_settings_of_a_warehouse_reach_its_reports_and_its_document(spark, tmp_path):
+    results = [result("1", "W1", 100.0), *(result("1", "W3", 102.5, rank) for rank in [5] + [50] * 15)]
+    sources = ParquetSources(spark, write_tables(tmp_path, students=[student("1")], assessment_results=results))
+    cuts, points = rules.GrowthCuts(strong=2.5, on_track=1), rules.PriorityPoints(target_percentile=50)
+    warehouse = Warehouse(sources, cuts=cuts, points=points, half_even=True)
+    assert rows_of(warehouse["rpt_proficiency_trends"], "pct_at_risk") == [(0.0,), (6.2,)]
+    assert set(rows_of(warehouse["rpt_at_risk_cohorts"], "growth_flag", "priority_score")) == {("Strong Growth", 45)}
+
+    document.write_dashboard(warehouse, str(tmp_path / document.FILE_NAME))
+    parsed = json.loads((tmp_path / document.FILE_NAME).read_text())
+    urgent = parsed["at_risk_top"][0]
+    assert list(parsed["kpis"].values()) == [93.8, 6.2, 2.5, 100.0]
+    assert (parsed["drill"][0]["avg_scaled"], parsed["trends"][1]["pct_at_risk"]) == (102.0, 6.2)
+    assert (urgent["growth_flag"], urgent["priority_score"]) == ("Strong Growth", 45)
