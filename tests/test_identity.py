@@ -1,7 +1,8 @@
 import datetime
 import random
 
-from chalkline.identity import queries, sql
+from chalkline.identity import match_model, queries, sql
+from chalkline.sources.tables import read_table
 from tests.support import assert_matches_sql, day, each_query, rows_of, student, write_tables
 
 
@@ -63,3 +64,16 @@ def test_many_copies_of_one_record_are_linked_to_the_first_and_not_to_each_other
     data_dir = write_tables(tmp_path, students=copies)
     assert rows_of(queries.student_match_model(spark, data_dir), "student_id_a") == [("0000",)] * 1999
     assert set(rows_of(queries.student_identity_clusters(spark, data_dir), "child_id", "n_ids")) == {("0000", 2000)}
+
+
+def test_in_crowded_blocks_every_pair_with_a_close_third_identifier_is_found(spark, odd_dir):
+    records = match_model.comparable_records(read_table(spark, odd_dir, "students"))
+    everyone, crowded = (match_model.candidate_pairs(records, crowd) for crowd in (1000, 1))
+    n_equal, n_close = (
+        " + ".join(f"if(levenshtein(a.{name}, b.{name}) <= {edits}, 1, 0)" for name in match_model.IDENTIFIERS)
+        for edits in (0, 2)
+    )
+    promised = everyone.where(f"{n_equal} >= 2 AND {n_close} >= 3").select("a.student_id", "b.student_id")
+    repeats = records.where("student_id != original").select("original", "student_id")
+    expected = rows_of(promised.union(repeats).distinct())
+    assert expected and rows_of(crowded, "a.student_id", "b.student_id") == expected
