@@ -8,6 +8,12 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
+def folder_named_by(variable):
+    if variable not in os.environ:
+        pytest.fail(f"Set the environment variable {variable}; README.md says what its folder must hold", pytrace=False)
+    return os.environ[variable]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -25,12 +31,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.1")
 
 
 @pytest.fixture(scope="session")
