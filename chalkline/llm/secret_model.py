@@ -51,8 +51,10 @@ class SecretModel:
     log_ratios: tuple[float, ...]
 
     def log_ratio(self, token: Column) -> Column:
-        table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        def summed(table: Column) -> Column:
+            return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+
+        return let(F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>"), summed)
 
 
 def _steps(token: Column) -> Column:
