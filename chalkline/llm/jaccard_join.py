@@ -144,7 +144,7 @@ def _forest(residents: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
 def jaccard_components(
     docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows that it links with.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows it links with.
 
     ``component_id`` is the least id that links reach, the row's own included. A similarity exactly at the threshold
     links. A text that is null or has no word has no shingle and no link; nor does a row without an id, whose component

@@ -98,7 +98,8 @@ def _pivotal_winners(undecided: DataFrame, n_leaves: int, fan_in: int) -> DataFr
     levels, width = [], n_leaves
     while True:
         nodes = undecided.groupBy("source", "node").agg(F.sort_array(F.collect_list("residual")).alias("entrants"))
-        levels.append(scratch_table(nodes.select("source", "node", F.inline(F.array(tournament(nodes.entrants)))), "mix"))
+        played = nodes.select("source", "node", F.inline(F.array(tournament(F.col("entrants")))))
+        levels.append(scratch_table(played, "level"))
         if width <= 1:
             break
         undecided, width = levels[-1].withColumn("node", F.floor(F.col("node") / fan_in)), -(-width // fan_in)

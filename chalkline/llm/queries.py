@@ -112,7 +112,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS)
     digest = F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256")

@@ -31,7 +31,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         stride = F.pow(2, power).cast("int")
         return F.transform(totals, lambda total, at: combine(total, F.zeroifnull(F.get(totals, at - stride))))
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen))
+    def scanned(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen)
+
+    return let(values, scanned)
 
 
 def _matches(text: Column, kind: str, is_finding: Callable[[Column], Column]) -> Column:
@@ -86,7 +89,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, threshold: float = 12.0, t
 def redact_secrets(
     docs: DataFrame, model: SecretModel, threshold: float = 12.0, mask: str = "[REDACTED]", text: str = "text"
 ) -> DataFrame:
-    """``docs`` with ``mask`` for each finding, or run of overlapping ones. Texts without any, null too, stay as they are."""
+    """``docs`` with ``mask`` for each finding, or run of overlapping ones. Other texts, null too, stay as they are."""
 
     def masked(characters: Column, spans: Column, reaches: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

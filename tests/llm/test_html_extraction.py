@@ -27,7 +27,8 @@ LAYOUTS = {
     "long comments": f'<div class="post">{STORY}</div><section id="readerComments">{REMARKS}</section>',
     "unnamed comments": f"<article>{STORY}</article><section>{REMARKS}</section>",
     "clutter inside": f'<article><div class="ad-slot">{FIRST}</div>{STORY}<form>Your mail, please.<input></form>'
-    '<script>if (a < b) x("<p>no")</script><p hidden>No.</p><div><p><a href="/more">Read more, now.</a></div></article>',
+    '<script>if (a < b) x("<p>no")</script><p hidden>No.</p>'
+    '<div><p><a href="/more">Read more, now.</a></div></article>',
     "wrapped in a form": f'<form><div class="layout has-sidebar"><div class="x">{STORY}</div></div></form>',
     "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By a reporter</p></header>')}</article>",
     "headline above": f"<div class='x'>{STORY.replace('</h1>', '</h1><div class=y>')}</div></div>",

@@ -36,7 +36,8 @@ def test_posteriors_are_those_of_dense_naive_bayes(spark, labelled):
         counts = sum(map(dense_counts, texts))
         joint.append(np.log(len(texts)) + dense_counts("BA") @ np.log(0.999 * counts / counts.sum() + 0.001 / BUCKETS))
     posteriors = np.exp(joint) / np.exp(joint).sum()
-    (found,) = rows_of(identify_language(documents(spark, ["BA"]), train_language_model(labelled)), "lang_pred", "score")
+    predicted = identify_language(documents(spark, ["BA"]), train_language_model(labelled))
+    (found,) = rows_of(predicted, "lang_pred", "score")
     assert found == (list(SYLLABLES)[posteriors.argmax()], pytest.approx(posteriors.max(), rel=1e-4))
 
 
@@ -48,7 +49,8 @@ def test_cutting_a_text_into_blocks_changes_no_count(monkeypatch):
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, labelled):
     long_text = f"{prose(20_000, 1, SYLLABLES['aa'])} {prose(60_000, 2, SYLLABLES['bb'])}"
-    docs = documents(spark, [long_text, long_text, *ODD_TEXTS]).withColumns({"score": F.lit("x"), "lang_pred": F.lit(1)})
+    docs = documents(spark, [long_text, long_text, *ODD_TEXTS])
+    docs = docs.withColumns({"score": F.lit("x"), "lang_pred": F.lit(1)})
     found = by_id(identify_language(docs, train_language_model(labelled)), "lang_pred")
     assert found[0] == found[1] == "bb"
     assert [ODD_TEXTS[n - 2] for n in sorted(found) if found[n] == "und"] == [*ODD_TEXTS[:4], ODD_TEXTS[-1]]

@@ -23,7 +23,8 @@ def assert_near_targets(rows):
     for own in by_source.values():
         epochs = own[0].target / max(own[0].source_size, 1)
         assert all(np.floor(epochs) <= row.n_copies <= np.ceil(epochs) <= 3 for row in own)
-        assert abs(sum(row.size * row.n_copies for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1e-6
+        taken = sum(row.size * row.n_copies for row in own)
+        assert abs(taken - own[0].target) <= max(row.size for row in own) / 2 + 1e-6
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):

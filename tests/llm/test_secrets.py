@@ -31,7 +31,7 @@ def by_rules(text):
 
 def test_rules_agree_with_plain_regular_expressions(spark, model):
     draw = random.Random(0)
-    parts = ["token", "PassWord", "api_key", "toKen", "=", ":", '"', " ", "\n", "🙂", "abc", "hunter", HEX[:12], ACCESS, "AKIA"]
+    parts = ["token", "PassWord", "api_key", "toKen", *'=:" \n🙂', "abc", "hunter", HEX[:12], ACCESS, "AKIA"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=25)) for _ in range(800)), f"é token={HEX} " * 5000]
     found = by_id(scan_secrets(documents(spark, texts), model), "secrets")
     for doc_id, text in enumerate(texts):

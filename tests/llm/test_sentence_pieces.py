@@ -49,7 +49,8 @@ def test_every_segmentation_of_odd_and_long_texts_decodes_to_the_text(spark, mod
 
 def test_results_do_not_depend_on_the_batch(spark, model_file):
     docs = documents(spark, [prose(40, seed % 5) for seed in range(12)])
-    assert sorted(encode(docs.coalesce(1), model_file).collect()) == sorted(encode(docs.repartition(7), model_file).collect())
+    together, apart = (sorted(encode(docs.repartition(n_tasks), model_file).collect()) for n_tasks in (1, 7))
+    assert together == apart
 
 
 def test_query_round_trips_and_is_about_as_short_as_greedy_merging(spark, small_dir, model_file):
@@ -60,7 +61,8 @@ def test_query_round_trips_and_is_about_as_short_as_greedy_merging(spark, small_
 
 
 def test_decoding_ids_that_no_encoder_gave(spark, model_file):
-    rows = frame(spark, enumerate([None, [], [1, 264, 2], [264, 99_999, None], [3 + 0xFF]]), "doc_id long, ids array<int>")
+    ids = [None, [], [1, 264, 2], [264, 99_999, None], [3 + 0xFF]]
+    rows = frame(spark, enumerate(ids), "doc_id long, ids array<int>")
     assert by_id(decode(rows, model_file), "decoded") == {0: None, 1: "", 2: "a", 3: "a ⁇  ⁇ ", 4: "�"}
 
 

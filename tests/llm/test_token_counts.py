@@ -15,7 +15,8 @@ def tokenizer_file(tokenizer_dir):
 
 
 def library_counts(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [len(encoding) for encoding in encodings]
 
 

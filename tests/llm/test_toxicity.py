@@ -36,7 +36,8 @@ def test_gradients_agree_with_finite_differences():
         for place in np.ndindex(values.shape):
             before = gru.forward(weights, inputs)[0] @ d_logits
             values[place] += 1e-7
-            assert (gru.forward(weights, inputs)[0] @ d_logits - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
+            after = gru.forward(weights, inputs)[0] @ d_logits
+            assert (after - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
 @pytest.mark.parametrize("n_words", [1, 47, 48, 49, 84, 85, 1000])
