@@ -1,5 +1,7 @@
 """The searches for duplicate students, run from a folder of raw Parquet tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.identity import match_model
@@ -20,9 +22,14 @@ def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return children(students, identifier_links(students))
 
 
-def student_match_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def student_match_model(
+    spark: SparkSession,
+    data_dir: str,
+    placeholders: Collection[str] = match_model.PLACEHOLDERS,
+    target: str | None = None,
+) -> DataFrame:
     """The probability that two partly agreeing roster records are one child; the learnt model is stored."""
-    records = match_model.comparable_records(read_table(spark, data_dir, "students"))
+    records = match_model.comparable_records(read_table(spark, data_dir, "students"), placeholders)
     candidates = scratch_table(match_model.candidate_pairs(records), "candidates")
     model = match_model.train(records, candidates)
     Store(spark, target or scratch_folder(spark, "matching")).replace("match_model", model.to_frame(spark))

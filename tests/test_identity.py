@@ -1,9 +1,12 @@
 import datetime
 import random
+import string
+
+import pytest
 
 from chalkline.identity import match_model, queries, sql
 from chalkline.sources.tables import read_table
-from tests.support import assert_matches_sql, day, each_query, rows_of, student, write_tables
+from tests.support import assert_matches_sql, day, each_query, raw_frame, rows_of, student, write_tables
 
 
 @each_query({queries.near_duplicate_students: sql.NEAR_DUPLICATES, queries.student_identity_clusters: sql.CHILDREN})
@@ -51,7 +54,7 @@ def roster_with_duplicates(n_children, n_duplicates):
 
 def test_match_model_recovers_planted_duplicates_despite_placeholders(spark, tmp_path):
     data_dir = write_tables(tmp_path, students=roster_with_duplicates(4000, 400))
-    pairs = queries.student_match_model(spark, data_dir).toPandas()
+    pairs = queries.student_match_model(spark, data_dir, placeholders=["2012-01-01", "000000000"]).toPandas()
     is_duplicate, is_claimed = pairs.student_id_a + "+" == pairs.student_id_b, pairs.match_probability > 0.5
     assert is_duplicate[is_claimed].mean() > 0.95
     assert (is_duplicate & is_claimed).sum() > 0.85 * 400
@@ -62,18 +65,34 @@ def test_match_model_recovers_planted_duplicates_despite_placeholders(spark, tmp
 def test_many_copies_of_one_record_are_linked_to_the_first_and_not_to_each_other(spark, tmp_path):
     copies = [student(f"{no:04}", birth_date=day("2015-05-05"), state_ref="Z1") for no in range(2000)]
     data_dir = write_tables(tmp_path, students=copies)
-    assert rows_of(queries.student_match_model(spark, data_dir), "student_id_a") == [("0000",)] * 1999
+    pairs = queries.student_match_model(spark, data_dir)
+    assert rows_of(pairs, "student_id_a", "representative_a", "representative_b") == [("0000",) * 3] * 1999
     assert set(rows_of(queries.student_identity_clusters(spark, data_dir), "child_id", "n_ids")) == {("0000", 2000)}
 
 
-def test_in_crowded_blocks_every_pair_with_a_close_third_identifier_is_found(spark, odd_dir):
+def test_candidates_are_those_that_the_rule_gives_for_all_pairs(spark, odd_dir):
     records = match_model.comparable_records(read_table(spark, odd_dir, "students"))
-    everyone, crowded = (match_model.candidate_pairs(records, crowd) for crowd in (1000, 1))
-    n_equal, n_close = (
-        " + ".join(f"if(levenshtein(a.{name}, b.{name}) <= {edits}, 1, 0)" for name in match_model.IDENTIFIERS)
-        for edits in (0, 2)
-    )
-    promised = everyone.where(f"{n_equal} >= 2 AND {n_close} >= 3").select("a.student_id", "b.student_id")
+    distinct = records.where("student_id = original")
+    rule = " OR ".join(f"a.{x} = b.{x} AND levenshtein(a.{y}, b.{y}) <= 1" for x, y in match_model.CANDIDATE_RULES)
+    promised = distinct.alias("a").crossJoin(distinct.alias("b")).where(f"a.student_id < b.student_id AND ({rule})")
     repeats = records.where("student_id != original").select("original", "student_id")
-    expected = rows_of(promised.union(repeats).distinct())
-    assert expected and rows_of(crowded, "a.student_id", "b.student_id") == expected
+    expected = rows_of(promised.select("a.student_id", "b.student_id").union(repeats))
+    assert expected and rows_of(match_model.candidate_pairs(records), "a.student_id", "b.student_id") == expected
+
+
+@pytest.mark.parametrize("n_children", [15, 17, 5000])
+def test_a_pair_is_found_however_many_children_share_its_birth_date(spark, n_children):
+    dice, born = random.Random(0), day("2016-03-04")
+    names = ("first_name", "last_name", "state_ref")
+    children = [[*("".join(dice.choices(string.ascii_lowercase, k=8)) for _ in names)] for _ in range(n_children - 2)]
+    children = [("Marla", "Tolmen", "7001234"), ("Marta", "Tolman", "7001235"), *children]
+    identifiers = (dict(zip(names, child, strict=True)) for child in children)
+    roster = [student(str(no), birth_date=born, **values) for no, values in enumerate(identifiers)]
+    pairs = match_model.candidate_pairs(match_model.comparable_records(raw_frame(spark, "students", roster)))
+    assert rows_of(pairs, "a.student_id", "b.student_id") == [("0", "1")]
+
+
+def test_common_names_are_kept_and_only_listed_placeholders_erased(spark):
+    roster = [student(str(no), birth_date=day("1900-01-01"), state_ref="N/A") for no in range(300)]
+    records = match_model.comparable_records(raw_frame(spark, "students", roster))
+    assert rows_of(records, *match_model.IDENTIFIERS) == [("avi", "tolm", None, None)] * 300
