@@ -2,7 +2,7 @@
 
 The model is a small table: for each subject a linear fit of the gain after Winter, and the quantiles of that
 fit's errors, which give the range without assuming that errors are normal. The row with a null subject is
-fitted to all subjects, and serves those with too little history of their own.
+fitted to all subjects. The less history a subject has, the closer its fit lies to that one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,25 +12,35 @@ from chalkline import rules
 from chalkline.functions.exact import clamp, percent
 from chalkline.operators.combine import skew_join
 from chalkline.operators.least_squares import fit_by_group, fitted_value
+from chalkline.session import checkpoint
 
 _PREDICTORS = ("fall_score", "winter_score")
 
 
-def train(cases: DataFrame, coverage: float = 0.8, min_cases: int = 500) -> DataFrame:
+def _toward_pooled(fits: DataFrame, column: str, prior_cases: float) -> DataFrame:
+    """Each subject's array moved toward the pooled one, which counts as ``prior_cases`` further cases."""
+    fits = checkpoint(fits)
+    pooled = fits.where("subject_id IS NULL").select(column).scalar()
+    own_share = F.col("n_cases") / (F.col("n_cases") + prior_cases)
+    blended = F.zip_with(column, "pooled", lambda own, common: common + own_share * (own - common))
+    return fits.withColumn("pooled", pooled).withColumn(column, blended).drop("pooled")
+
+
+def train(cases: DataFrame, coverage: float = 0.8, prior_cases: float = 200) -> DataFrame:
     """Fit the model to the cases that have all three scores."""
     examples = (
         cases.dropna(subset=[*_PREDICTORS, "spring_score"])
         .withColumn("gain", F.col("spring_score") - F.col("winter_score"))
         .withColumn("subject_id", F.explode(F.array("subject_id", F.lit(None))))
     )
-    fits = fit_by_group(examples, ["subject_id"], _PREDICTORS, "gain")
-    fits = fits.where(F.isnull("subject_id") | (F.col("n_cases") >= min_cases))
+    fits = _toward_pooled(fit_by_group(examples, ["subject_id"], _PREDICTORS, "gain"), "coefficients", prior_cases)
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    return (
+    with_ranges = (
         skew_join(examples, fits, ["subject_id"], nulls_match=True)
         .groupBy(fits.columns)
         .agg(F.percentile_approx(F.col("gain") - fitted_value(_PREDICTORS), tails).alias("error_range"))
     )
+    return _toward_pooled(with_ranges, "error_range", prior_cases)
 
 
 def predict(model: DataFrame, cases: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The typical shapes of a school year, found by k-means on the gains from Fall to Winter and Winter to Spring."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -14,6 +15,9 @@ from chalkline.warehouse.current import SEASONS, seasons_side_by_side
 
 Point = tuple[float, float]
 
+_log = logging.getLogger(__name__)
+
+_MAX_PASSES = 300
 _GAINS = ("first_gain", "second_gain")
 
 
@@ -47,7 +51,7 @@ def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -
     MLlib promises neither, though usually both hold at once. Returns the sum of squares and the centres.
     """
     weight = F.col("count")
-    while True:
+    for _ in range(_MAX_PASSES):
         centres = sorted(centres)
         clusters = (
             _with_nearest(points, centres)
@@ -65,6 +69,7 @@ def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -
         centres = [tuple(cluster.mean) for cluster in clusters]
         if len(centres) < k:
             centres.append(max(cluster.farthest for cluster in clusters)[1:])
+    raise RuntimeError(f"The clusters haven't settled after {_MAX_PASSES} passes")
 
 
 def find_centres(
@@ -86,6 +91,9 @@ def find_centres(
         outcomes.append(_settle(points, [tuple(centre.tolist()) for centre in model.clusterCenters()], k, tolerance))
         if min(outcomes)[0] <= good_enough * total_squares:
             break
+    else:
+        left = 100 * min(outcomes)[0] / total_squares
+        _log.warning("The gains show no clear patterns: the best clusters leave %.0f%% of their variation", left)
     return min(outcomes)[1]
 
 
