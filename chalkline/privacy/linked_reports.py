@@ -1,18 +1,17 @@
 """Suppression across district, school, grade and subgroup reports that add up to each other.
 
-Each report may look safe alone while a hidden cell follows from a chain of subtractions through the others.
-So the reports of a district and subject are treated as one system of linear equations.
-
-A district may have any number of schools, so they are dealt into panels of a bounded size. Each panel protects
-its own cells as if all schools outside it were published in full. Hiding more never gives anything away, so the
-panels' decisions can simply be united. The district's largest schools sit on every panel: a cell that is alone
-of its kind in a panel can then be covered by one of them instead of by a district figure.
+Each report may look safe alone while a hidden cell follows from a chain of subtractions through the others, or from
+a remainder in which all or none are proficient. So each school's report is first made safe by itself, and the
+district then publishes every cell that adds no such knowledge. That decision needs only what the schools can't cover
+for each other, so they are condensed up a tree, a few at a time. The outcome is the same for any shape of the tree.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline import rules
@@ -30,6 +29,7 @@ SUBGROUP_COLUMNS = ("all", *(side for name in rules.SUBGROUP_FLAGS for side in (
 
 _SYSTEM = ("district_id", "subject_id")
 _CELL = ("school_id", "grade_no", "subgroup_no")
+_FAN_IN = 4
 
 
 def _count_cells(results: DataFrame) -> DataFrame:
@@ -47,90 +47,105 @@ def _count_cells(results: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_panels(cells: DataFrame, min_size: int, panel_size: int) -> DataFrame:
-    """The cells, once for each ``panel`` that sees them; ``is_guarded`` if it answers for their table."""
-    place = [*_SYSTEM, "grade_no", "subgroup_no"]
-    of_schools = cells.where("school_id IS NOT NULL")
-    schools = of_schools.where("grade_no = 0 AND subgroup_no = 0").selectExpr(*_SYSTEM, "school_id", "n AS size")
-    systems = schools.groupBy(*_SYSTEM).agg(F.ceil(F.count("*") / panel_size).alias("n_panels"))
-
-    in_small_cells = of_schools.groupBy(place).agg(F.sum(F.expr(f"if(n < {min_size}, n, 0)")).alias("n_in_small"))
-    of_district = skew_join(cells.where("school_id IS NULL"), in_small_cells, place, nulls_match=True)
-
-    # Spark keeps only the two largest schools of each task before it shuffles for this ranking.
-    by_size = Window.partitionBy(place).orderBy(F.desc("size"), "school_id")
-    largest = (
-        skew_join(of_schools, schools, [*_SYSTEM, "school_id"], nulls_match=True)
-        .withColumn("rank", F.row_number().over(by_size))
-        .where("rank <= 2")
-        .selectExpr(*_SYSTEM, "school_id", "true AS is_on_every_panel")
-        .distinct()
+def _as_vectors(cells: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """One row per report, with each of the columns as an array over all cells."""
+    by_cell = (F.map_from_entries(F.collect_list(F.struct("cell_no", name))).alias(name) for name in columns)
+    numbers = f"sequence(0, {release.N_CELLS - 1})"
+    dense = {name: F.expr(f"transform({numbers}, no -> zeroifnull({name}[no]))") for name in columns}
+    return cells.groupBy(*key).agg(*by_cell).withColumns(dense)
+
+
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Reports are few bytes and much work, so their partitions mustn't be merged by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _protect_schools(cells: DataFrame, min_size: int) -> DataFrame:
+    @F.pandas_udf("array<boolean>")
+    def to_hide(sizes: pd.Series, inward: pd.Series) -> pd.Series:
+        return pd.Series([release.protect_school(*report, min_size) for report in zip(sizes, inward, strict=True)])
+
+    key = [*_SYSTEM, "school_id"]
+    reports = _as_vectors(_spread(cells.where("school_id IS NOT NULL"), *key), key, "sizes", "inward")
+    return checkpoint(reports.withColumn("is_hidden", to_hide("sizes", "inward")))
+
+
+def _protect_districts(cells: DataFrame, schools: DataFrame, min_size: int, leaf_size: int) -> DataFrame:
+    of_district = F.isnull("school_id")
+    totals = cells.groupBy(*_SYSTEM, "cell_no").agg(
+        *(F.max(F.when(of_district, F.col(name))).alias(name) for name in ("sizes", "inward")),
+        F.sum(F.when(~of_district & (F.col("sizes") < min_size), F.col("sizes"))).alias("in_small_cells"),
+        F.count("school_id").alias("n_schools"),
     )
-    seated = union_all(
-        [
-            skew_join(of_schools, largest, [*_SYSTEM, "school_id"], "left", nulls_match=True),
-            of_district.withColumn("is_on_every_panel", F.lit(True)),
-        ]
+    districts = _as_vectors(totals, _SYSTEM, *release.District._fields, "n_schools").select(
+        *_SYSTEM,
+        F.struct(*release.District._fields).alias("district"),
+        F.ceil(F.get("n_schools", 0) / leaf_size).alias("width"),
     )
-    return (
-        skew_join(seated, systems, _SYSTEM, nulls_match=True)
-        .withColumn("home", F.pmod(F.xxhash64("school_id"), "n_panels"))
-        .withColumn("panel", F.expr("explode(if(is_on_every_panel, sequence(0, n_panels - 1), array(home)))"))
-        .selectExpr(*cells.columns, "n_in_small", "panel", "school_id IS NULL OR panel = home AS is_guarded")
+    districts, key, shape = checkpoint(districts), [*_SYSTEM, "node"], (release.N_CELLS, release.N_CELLS)
+    nodes = skew_join(schools, districts, _SYSTEM, nulls_match=True).select(
+        *districts.columns,
+        F.pmod(F.xxhash64("school_id"), "width").alias("node"),
+        F.array(F.struct(*release.School._fields)).alias("schools"),
+        F.lit(None).cast("array<double>").alias("slack"),
     )
 
+    def united(children: pd.DataFrame) -> tuple:
+        members = [release.School(*map(np.array, one.values())) for child in children["schools"] for one in child]
+        slack = sum((np.reshape(child, shape) for child in children["slack"].dropna()), np.zeros(shape))
+        return members, slack, release.District(*map(np.array, children["district"].iloc[0].values())), min_size
 
-def _complement_cells(panels: DataFrame, min_size: int) -> DataFrame:
-    key, shape = [*_SYSTEM, *_CELL], (len(GRADE_ROWS), len(SUBGROUP_COLUMNS))
-
-    def decide(panel: pd.DataFrame) -> pd.DataFrame:
-        table_no = pd.factorize(panel["school_id"], sort=True)[0] + 1
-        at = table_no, panel["grade_no"].to_numpy(), panel["subgroup_no"].to_numpy()
-
-        def tables(column: str, dtype: type) -> np.ndarray:
-            values = np.zeros((table_no.max() + 1, *shape), dtype)
-            values[at] = panel[column]
-            return values
+    def condense(children: pd.DataFrame) -> pd.DataFrame:
+        kept, slack = release.condense(*united(children))
+        return children[:1].assign(schools=[[one._asdict() for one in kept]], slack=[slack.ravel()])
 
-        is_guarded, in_small_cells = tables("is_guarded", bool)[:, 0, 0], tables("n_in_small", float)[0]
-        hidden = release.complements(
-            tables("n", int), tables("is_barred", bool), is_guarded, in_small_cells, min_size
-        )
-        return panel.loc[hidden[at], key]
+    def decide(children: pd.DataFrame) -> pd.DataFrame:
+        return children[key[:-1]][:1].assign(is_hidden=[release.protect_district(*united(children))])
 
-    # Panels are few bytes and much work, so their partitions mustn't be merged by size.
-    n_tasks = int(panels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = panels.repartition(n_tasks, *_SYSTEM, "panel")
-    decided = spread.groupBy(*_SYSTEM, "panel").applyInPandas(decide, panels.select(key).schema)
-    return decided.distinct().withColumn("is_complement", F.lit(True))
+    roots, widest = [], districts.agg(F.max("width")).first()[0] or 1
+    while widest > 1:
+        roots.append(nodes.where("width = 1"))
+        condensed = _spread(nodes.where("width > 1"), *key).groupBy(key).applyInPandas(condense, nodes.schema)
+        parents = {"node": F.floor(F.col("node") / _FAN_IN), "width": F.ceil(F.col("width") / _FAN_IN)}
+        nodes, widest = checkpoint(condensed.withColumns(parents)), -(-widest // _FAN_IN)
+    decided = schools.select(*_SYSTEM, "is_hidden").schema
+    return _spread(union_all([*roots, nodes]), *_SYSTEM).groupBy(*_SYSTEM).applyInPandas(decide, decided)
 
 
 def _label(names: tuple[str, ...], no: str) -> Column:
     return F.get(F.lit(list(names)), no)
 
 
-def linked_reports(results: DataFrame, min_size: int = rules.MIN_GROUP_SIZE, panel_size: int = 20) -> DataFrame:
+def linked_reports(results: DataFrame, min_size: int = rules.MIN_GROUP_SIZE, leaf_size: int = 16) -> DataFrame:
     """Count and percent proficient for each district and school, by grade and by subgroup, with totals.
 
     ``results`` has one row per student and subject, with the student's district, school, grade and flags.
     ``suppression`` says why a cell's figures are null: it is ``small``; it is ``unanimous``, so that it would
-    tell the result of everyone in it; or it is the ``complement`` of a small one.
+    tell the result of everyone in it; or it is the ``complement`` of one of those.
 
-    No small cell's count or percentage is a linear combination of published figures, even for a reader who
-    knows which cells are empty; nor is the sum of the small cells along a line of grades or schools, where that is
-    small too. In a district of one panel no complement can be published without losing this guarantee.
+    No small or unanimous cell's count follows from the published counts, even for a reader who knows which cells are
+    empty. Nor does its percentage follow from the published ones and the bounds of 0 and 100, even for a reader who
+    knows every count. The same holds for the small cells along a line of grades or schools, where their sum is small
+    too. No complement can be published without losing this, in a district of any size: ``leaf_size``, the number of
+    schools that a task starts with, affects only the speed.
     """
-    is_small, is_unanimous = F.col("n") < min_size, F.col("n_proficient").isin(F.lit(0), F.col("n"))
-    cells = checkpoint(_count_cells(results).withColumn("is_barred", is_small | is_unanimous))
-    complements = _complement_cells(_deal_into_panels(cells, min_size, panel_size), min_size)
+    is_small, is_unanimous = F.col("n") < min_size, F.col("inward") != 0
+    for_solver = {
+        "cell_no": F.col("grade_no") * len(SUBGROUP_COLUMNS) + F.col("subgroup_no"),
+        "sizes": F.col("n"),
+        "inward": F.expr("CASE n_proficient WHEN 0 THEN 1 WHEN n THEN -1 ELSE 0 END"),
+    }
+    cells = checkpoint(_count_cells(results).withColumns(for_solver))
+    schools = _protect_schools(cells, min_size)
+    decisions = union_all([schools.drop("sizes", "inward"), _protect_districts(cells, schools, min_size, leaf_size)])
     suppression = (
         F.when(is_small, "small")
         .when(is_unanimous, "unanimous")
-        .when(F.col("is_complement"), "complement")
+        .when(F.get("is_hidden", "cell_no"), "complement")
         .otherwise("none")
     )
     is_shown = suppression == "none"
-    return skew_join(cells, complements, [*_SYSTEM, *_CELL], "left", nulls_match=True).select(
+    return skew_join(cells, decisions, [*_SYSTEM, "school_id"], nulls_match=True).select(
         F.when(F.isnull("school_id"), "district").otherwise("school").alias("report_level"),
         "district_id",
         "school_id",

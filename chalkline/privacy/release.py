@@ -1,78 +1,178 @@
-"""Deciding, for one panel of schools and their district, which cells can be published.
+"""Deciding which cells of one report can be published. This runs in Spark tasks, on a bounded number of schools.
 
-This runs inside Spark tasks, on the few thousand counts of a panel; ``linked_reports`` forms the panels.
+A report is a vector of ``N_CELLS``: rows of grades by columns of subgroups. The first row is all grades and the first
+column all students, followed by a pair of columns, in and not in, for each subgroup.
 
-A table is an array of grades by subgroups. Its first row is all grades and its first column all students,
-followed by a pair of columns, in and not in, for each subgroup.
+What a reader doesn't know is a space of *moves*: changes to the true counts that leave every published figure as it
+is. A secret is safe if some move changes it. Bounds can rule moves out, since a cell in which all or none are
+proficient can change one way only. So there must also be a move that takes all such *edge* cells inward at once.
 """
 
+from collections import Counter
+from typing import NamedTuple
+
 import numpy as np
 
+N_ROWS, N_COLUMNS = 11, 7
+N_CELLS = N_ROWS * N_COLUMNS
+_TINY = 1e-7
 
-def _cell_equations(tables: np.ndarray) -> np.ndarray:
-    """Every cell of the district's table, which comes first, and the schools' as a sum of basic unknowns.
 
-    The unknowns are, for each school and grade that has students, their number and that in each subgroup.
-    """
-    n_tables, n_rows, n_columns = tables.shape
-    n_subgroups = n_columns // 2
-    columns = np.zeros((n_columns, 1 + n_subgroups))
-    columns[0::2, 0] = 1
-    columns[1::2, 1:] = np.eye(n_subgroups)
-    columns[2::2, 1:] = -np.eye(n_subgroups)
-    classes = np.argwhere(tables[1:, 1:, 0] > 0) + 1
-    rows = np.zeros((n_tables, n_rows, len(classes)))
-    for no, (school, grade) in enumerate(classes):
-        rows[np.ix_([0, school], [0, grade], [no])] = 1
-    return np.einsum("trk,cu->trcku", rows, columns).reshape(n_tables, n_rows, n_columns, -1)
-
-
-def _secrets(
-    equations: np.ndarray, tables: np.ndarray, is_guarded: np.ndarray, in_small_cells: np.ndarray, min_size: int
-) -> np.ndarray:
-    """What must stay unknown: each small cell, and the sum of a line's small cells if that is small too."""
-    is_small = (tables > 0) & (tables < min_size)
-    small = equations * is_small[..., None]
-    in_small_grades = (tables * is_small)[:, 1:].sum(axis=1)
-    secrets = np.concatenate(
-        [
-            equations[is_small & is_guarded[:, None, None]],
-            small[:, 1:].sum(axis=1)[(in_small_grades < min_size) & is_guarded[:, None]],
-            small[1:].sum(axis=0)[in_small_cells < min_size],
-        ]
-    )
-    return secrets[secrets.any(axis=1)]
-
-
-def complements(
-    tables: np.ndarray, is_barred: np.ndarray, is_guarded: np.ndarray, in_small_cells: np.ndarray, min_size: int
+class School(NamedTuple):
+    """``inward`` is 1 for a cell with no proficient student, -1 for one with no other, and else 0."""
+
+    sizes: np.ndarray
+    inward: np.ndarray
+    is_hidden: np.ndarray
+
+
+class District(NamedTuple):
+    """``in_small_cells`` is, for each cell, the sum of the small ones among all the district's schools."""
+
+    sizes: np.ndarray
+    inward: np.ndarray
+    in_small_cells: np.ndarray
+
+
+def _all_moves() -> np.ndarray:
+    """How the cells follow from each grade's total and its number in each subgroup."""
+    columns = np.zeros((N_COLUMNS, 1 + N_COLUMNS // 2))
+    columns[0::2, 0], columns[1::2, 1:], columns[2::2, 1:] = 1, np.eye(N_COLUMNS // 2), -np.eye(N_COLUMNS // 2)
+    return np.kron(np.vstack([np.ones(N_ROWS - 1), np.eye(N_ROWS - 1)]), columns)
+
+
+def _leaving_alone(rows: np.ndarray) -> np.ndarray:
+    """A basis of the moves that change none of ``rows``."""
+    strengths, directions = np.linalg.eigh(rows.T @ rows)
+    return directions[:, strengths < _TINY]
+
+
+def _is_fixed(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(rows, axis=-1) < _TINY
+
+
+def _is_small(sizes: np.ndarray, min_size: int) -> np.ndarray:
+    return (sizes > 0) & (sizes < min_size)
+
+
+def _is_barred(report: School | District, min_size: int) -> np.ndarray:
+    return _is_small(report.sizes, min_size) | (report.inward != 0)
+
+
+def _secrets(sizes: np.ndarray, min_size: int) -> np.ndarray:
+    """As sums of cells: each small cell, and a column's small grades together if that is still small."""
+    is_small = _is_small(sizes, min_size)
+    columns = np.tile(np.eye(N_COLUMNS), N_ROWS) * is_small * (np.arange(N_CELLS) >= N_COLUMNS)
+    return np.vstack([np.eye(N_CELLS)[is_small], columns[_is_small(columns @ sizes, min_size)]])
+
+
+def _edges(school: School, moves: np.ndarray) -> np.ndarray:
+    return (school.inward[:, None] * moves)[school.inward != 0]
+
+
+def _most_inward(edges: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """A move that takes all edges inward or, if none does, comes nearest: Newton steps on their squared shortfall."""
+
+    def shortfall(trial: np.ndarray) -> float:
+        return (np.maximum(1 - edges @ trial, 0) ** 2).sum()
+
+    while not (edges @ move > 1e-4).all():
+        short = edges[edges @ move < 1]
+        step = np.linalg.solve(short.T @ short + 1e-8 * np.eye(len(move)), short.T @ (1 - short @ move))
+        trials, least = (move + step / 2**halvings for halvings in range(20)), shortfall(move) - 1e-10
+        if (better := next((trial for trial in trials if shortfall(trial) < least), None)) is None:
+            break
+        move = better
+    return move
+
+
+def _complements(
+    report: School | District, moves: np.ndarray, secrets: np.ndarray, edges: np.ndarray, min_size: int
 ) -> np.ndarray:
-    """Which cells must be hidden, beyond the barred ones, so that no secret follows from those published.
+    """Offer the cells, largest first, and hide each that would give something away; so none is hidden needlessly."""
+    is_complement, way_in = np.zeros(N_CELLS, bool), np.zeros(moves.shape[1])
+    order = np.argsort(-report.sizes, kind="stable")
+    for cell in order[~_is_barred(report, min_size)[order]]:
+        if _is_fixed(moves[cell]):
+            continue
+        told = moves[cell] / np.linalg.norm(moves[cell])
+        left = [rows - np.multiply.outer(rows @ told, told) for rows in (moves, secrets, edges, way_in)]
+        is_complement[cell] = _is_fixed(left[1]).any() or _is_fixed(left[2]).any()
+        if not is_complement[cell]:
+            left[3] = _most_inward(left[2], left[3])
+            is_complement[cell] = not (left[2] @ left[3] > 1e-4).all()
+        if not is_complement[cell]:
+            moves, secrets, edges, way_in = left
+    return is_complement
+
+
+def _moves_of(school: School) -> np.ndarray:
+    everything = _all_moves()
+    return everything @ _leaving_alone(everything[~school.is_hidden])
+
 
-    ``is_guarded`` marks the tables whose secrets this panel answers for, and ``in_small_cells`` holds, for each
-    cell, the sum of the small ones among all the district's schools.
+def protect_school(sizes: np.ndarray, inward: np.ndarray, min_size: int) -> np.ndarray:
+    """Which cells to hide so that a school's report gives nothing away by itself. Empty cells count as known."""
+    school = School(sizes, inward, sizes > 0)
+    moves = _moves_of(school)
+    complements = _complements(school, moves, _secrets(sizes, min_size) @ moves, _edges(school, moves), min_size)
+    return complements | _is_barred(school, min_size)
 
-    Cells are offered one by one: the empty ones, which a reader may know anyway, then the district's, then the
-    schools', largest first. Publishing a cell eliminates one unknown from all equations. If that would leave a
-    secret without unknowns the cell is hidden instead. So no hidden cell could be added without giving one away.
+
+def _jointly(schools: list[School], slack: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How the district's report and each school's move, when all schools and the ``slack`` move independently."""
+    strengths, directions = np.linalg.eigh(slack)
+    blocks = [*map(_moves_of, schools), directions[:, strengths > _TINY]]
+    total, owner = np.hstack(blocks), np.repeat(np.arange(len(blocks)), [block.shape[1] for block in blocks])
+    return total, [total * (owner == no) for no in range(len(schools))]
+
+
+def _shared_secrets(school: School, district: District, min_size: int) -> np.ndarray:
+    """The school's small cells that are still small when added to those of all other schools."""
+    return _is_small(school.sizes, min_size) & _is_small(district.in_small_cells, min_size)
+
+
+def condense(
+    schools: list[School], slack: np.ndarray, district: District, min_size: int
+) -> tuple[list[School], np.ndarray]:
+    """Fewer schools, and more ``slack``, for which ``protect_district`` decides exactly as for the given ones.
+
+    A school is set aside if the others here cover it whatever the district publishes. All that remains of it is the
+    slack: the span of its moves, which others may use as cover. Of schools that are exposed alike, two are enough.
     """
-    equations = _cell_equations(tables)
-    secrets = _secrets(equations, tables, is_guarded, in_small_cells, min_size)
-    unknowns = np.concatenate([equations.reshape(tables.size, -1), secrets])
-    sizes = tables.ravel()
-    is_school = np.arange(tables.size) >= tables[0].size
-    is_hidden = np.zeros(tables.size, dtype=bool)
-    order = np.lexsort((-sizes, is_school, sizes > 0))
-    for cell in order[(~is_barred.ravel() & unknowns[: tables.size].any(axis=1))[order]]:
-        equation = unknowns[cell]
-        pivot = np.abs(equation).argmax()
-        if not equation[pivot]:
-            continue
-        affected = np.flatnonzero(unknowns[:, pivot])
-        reduced = unknowns[affected] - np.outer(unknowns[affected, pivot], equation / equation[pivot])
-        reduced[np.abs(reduced) < 1e-9] = 0
-        if reduced[affected >= tables.size].any(axis=1).all():
-            unknowns[affected] = reduced
+    total, moves = _jointly(schools, slack)
+    free = _leaving_alone(total[~_is_barred(district, min_size)])
+    all_edges = np.vstack([total[:0], *map(_edges, schools, moves)])
+    while True:
+        edges = all_edges @ free
+        edges = edges[~_is_fixed(edges)]
+        reached = edges @ _most_inward(edges, np.zeros(free.shape[1]))
+        if (reached > 1e-4).all():
+            break
+        free = free @ _leaving_alone(edges[reached <= 0.5])
+
+    kept, n_alike = [], Counter()
+    for school, own in zip(schools, moves, strict=True):
+        stuck = school._replace(inward=school.inward * _is_fixed(own @ free))
+        if _shared_secrets(school, district, min_size).any():
+            kept.append(stuck)
+        elif stuck.inward.any() or _is_fixed(_secrets(school.sizes, min_size) @ own @ free).any():
+            kind = stuck.inward.tobytes(), stuck.is_hidden.tobytes()
+            n_alike[kind] += 1
+            kept += [stuck] * (n_alike[kind] <= 2)
         else:
-            is_hidden[cell] = True
-    return is_hidden.reshape(tables.shape)
+            slack = slack + own @ own.T
+    strengths, directions = np.linalg.eigh(slack)
+    return kept, directions * (strengths > _TINY) @ directions.T
+
+
+def protect_district(schools: list[School], slack: np.ndarray, district: District, min_size: int) -> np.ndarray:
+    """Which cells of the district's report to hide so that, with the schools' reports, it gives nothing away."""
+    total, moves = _jointly(schools, slack)
+    shared = np.zeros_like(total)
+    for school, own in zip(schools, moves, strict=True):
+        shared += _shared_secrets(school, district, min_size)[:, None] * own
+    secrets = [_secrets(report.sizes, min_size) @ own for report, own in zip([district, *schools], [total, *moves])]
+    secrets = np.vstack([*secrets, shared[_is_small(district.in_small_cells, min_size)]])
+    edges = np.vstack([total[:0], *map(_edges, schools, moves)])
+    return _complements(district, total, secrets, edges, min_size) | _is_barred(district, min_size)
