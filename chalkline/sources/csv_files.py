@@ -1,5 +1,6 @@
 """Lossless CSV: null stays apart from empty text, and blanks, quotes and line breaks survive a round trip."""
 
+import csv
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from chalkline.session import in_parallel, scratch_table
+from chalkline.sources.csv_records import read_records
 from chalkline.sources.files import Files
 from chalkline.sources.schemas import EXTRACTS, OPTIONAL_COLUMNS, SCHEMAS
 
-# RFC 4180 with a header: a quote inside a value is doubled, and blanks belong to the value.
+# RFC 4180: a quote inside a value is doubled, and blanks belong to the value.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Spark reads a field with nothing in it as its null marker and then compares every value with the marker.
@@ -24,21 +25,23 @@ _DIALECT = {
 _NULL_MARKER = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` in parallel, with a header in each file; once complete they replace an earlier export."""
-    options = _DIALECT | {"emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    with Files(rows.sparkSession).replacement(folder) as pending:
+def write_csv(rows: DataFrame, folder: str, published: str | None = None) -> None:
+    """Write ``rows`` in parallel, with a header in each file; once complete they replace an earlier export.
+
+    That export is moved out of ``published``, the folder that is handed over, which by default is ``folder``.
+    """
+    options = _DIALECT | {"header": "true", "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    with Files(rows.sparkSession).replacement(folder, published) as pending:
         rows.write.options(**options).csv(pending)
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as CSV into a subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+    in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{name}", folder), tables)
 
 
-def _typed(field: StructField, path: str) -> Column:
-    text = F.col(field.name)
+def _typed(text: Column, field: StructField, path: str) -> Column:
     if isinstance(field.dataType, StringType):
         return text
     readings = [text.try_cast(field.dataType)]
@@ -62,27 +65,24 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder into ``schema``, finding each column by its header name.
 
-    A missing column raises ``ValueError`` at once, unless it is ``optional`` and so read as null. A value
-    that doesn't fit its type, or a file whose header differs from the others, fails the job that reads it.
+    A missing column raises ``ValueError`` at once, unless it is ``optional`` and so read as null; so does a
+    file whose header differs from the others. A value that doesn't fit its type fails the job that reads it.
 
-    A file whose values may hold line breaks has to be read from its start, by one task. Deliver large
-    tables as many files, or turn ``line_breaks_in_values`` off to let Spark split each file.
+    Large files are read by many tasks. Turning ``line_breaks_in_values`` off makes each line a record, for files
+    that have stray quotes in unquoted values.
     """
-    reader = spark.read.options(
-        **_DIALECT, nullValue=_NULL_MARKER, multiLine=line_breaks_in_values, enforceSchema=False
-    )
-    text = reader.csv(path, mode="FAILFAST")
-    absent = [name for name in schema.names if name not in text.columns]
+    header, records = read_records(spark, path, line_breaks_in_values)
+    names = next(csv.reader([header]))
+    absent = [name for name in schema.names if name not in names]
     if required := [name for name in absent if name not in optional]:
-        raise ValueError(f"{path} lacks the columns {required}; its header has {text.columns}")
-    return text.select(
-        [
-            (F.lit(None).cast(field.dataType) if field.name in absent else _typed(field, path)).alias(
-                field.name
-            )
-            for field in schema
-        ]
-    )
+        raise ValueError(f"{path} lacks the columns {required}; its header has {names}")
+    if repeated := [name for name in schema.names if names.count(name) > 1]:
+        raise ValueError(f"{path} has the columns {repeated} more than once")
+    layout = ", ".join(f"_{no} string" for no in range(len(names)))
+    fields = F.from_csv("record", layout, _DIALECT | {"nullValue": _NULL_MARKER, "mode": "FAILFAST"})
+    texts = {name: F.col(f"_{no}") for no, name in enumerate(names)} | dict.fromkeys(absent, F.lit(None).cast("string"))
+    typed = (_typed(texts[field.name], field, path).alias(field.name) for field in schema)
+    return records.select(F.inline(F.array(fields))).select(*typed)
 
 
 def read_extracts(

@@ -89,20 +89,27 @@ class Files:
         self._rename(pending, path, replace)
 
     @contextmanager
-    def replacement(self, folder: str) -> Iterator[str]:
+    def replacement(self, folder: str, published: str | None = None) -> Iterator[str]:
         """A path to write a folder to, which takes the place of ``folder`` when the block ends well.
 
-        Whatever was there is kept in ``_superseded``, beside it.
+        ``published`` is the folder that is handed over, by default ``folder`` itself. Neither unfinished nor earlier
+        rows are ever left in it: both lie beside it, in ``<published>.superseded``, for its owner to clear.
         """
-        pending = _beside(folder, "_pending")
-        yield pending
         file_system, located = self._locate(folder)
+        folder = file_system.makeQualified(located).toString()
+        published = file_system.makeQualified(self._path(published or folder)).toString()
+        pending, kept = (f"{published}.superseded/{located.getName()}-{uuid.uuid4().hex}" for _ in range(2))
+        yield pending
         if file_system.exists(located):
-            kept = _beside(folder, f"_superseded/{located.getName()}")
-            file_system.mkdirs(self._path(kept).getParent())
             self._rename(folder, kept)
+        file_system.mkdirs(self._path(folder).getParent())
         self._rename(pending, folder)
 
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this application has written under a name of its own making."""
+        file_system, located = self._locate(folder)
+        file_system.delete(located, True)
+
     def remove_at_exit(self, folder: str) -> None:
         """Have a folder that this application has just written removed when the application ends."""
         file_system, located = self._locate(folder)
