@@ -29,7 +29,8 @@ def skew_join(
     in one task. Null-safe equality hashes the key differently, which gives both sides a shuffle of their own.
     Spark still broadcasts a side instead whenever that is below its size limit.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` further restricts which rows match.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` further restricts which rows match. Only an
+    inner join is split on both sides, so in the others ``other`` must have few rows per key.
     """
     if not nulls_match:
         other = other.dropna(subset=list(on))
@@ -42,6 +43,19 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def with_keys(table: DataFrame, keys: DataFrame, max_pushed: int = 1000) -> DataFrame:
+    """The rows of a stored table that have one of the distinct values, null included, in the one column of ``keys``.
+
+    Up to ``max_pushed`` values become a filter of the scan, which skips the pages of sorted files that can't hold
+    them. More are joined.
+    """
+    (key,), values = keys.columns, [value for (value,) in keys.limit(max_pushed + 1).collect()]
+    if len(values) > max_pushed:
+        return skew_join(table, keys, [key], "semi", nulls_match=True)
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return table.where(is_listed | F.isnull(key) if None in values else is_listed)
+
+
 def without_keys(reduced: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregate whose key isn't among the distinct ``keys``.
 

@@ -10,20 +10,21 @@ from chalkline import rules
 from chalkline.operators.combine import skew_join, union_all
 from chalkline.operators.latest import latest
 from chalkline.plans.merge import labels_in, upsert
-from chalkline.session import checkpoint, in_parallel
+from chalkline.session import checkpoint, concurrently
 from chalkline.sources.schemas import LONG, MOMENT, RESULT_VALUES
 from chalkline.sources.store import Store, Table, slice_label
 from chalkline.warehouse.current import current_roster
 from chalkline.warehouse.marts import delivery_fact
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.reports import TREND_KEY, trend_figures
-from chalkline.warehouse.tallies import MEASURES, add_up
+from chalkline.warehouse.tallies import MEASURES, add_up, taken_back
 
 CURRENT_FACT = "fct_current_results"
 CORRECTED = "corrected_results"
 HISTORY = "result_history"
 TREND_TALLIES = "trend_tallies"
 TRENDS = "rpt_current_trends"
+_TALLIES_AT_MARK = "trend_tallies_at_mark"
 
 _TERM = ("school_year", "window_id")
 
@@ -64,7 +65,7 @@ def load_fact(store: Store, feed: DataFrame, students: DataFrame, windows: DataF
     new, progress = _unread(store, "fact_loaded_through", feed, "loaded_at")
     to_fact = partial(delivery_fact, students=current_roster(students, "school_id"), windows=windows)
     rows = new.select("result_id", *RESULT_VALUES, "loaded_at")
-    draft = upsert(store, CURRENT_FACT, rows, ["result_id"], ["loaded_at"], slice_label(*_TERM), to_fact)
+    draft = upsert(store, CURRENT_FACT, rows, "result_id", ["loaded_at"], slice_label(*_TERM), to_fact)
     store.publish({CURRENT_FACT: draft}, **progress)
 
 
@@ -72,7 +73,7 @@ def _merge_versions(store: Store, versions: DataFrame, arrival: str, is_void: Co
     new, progress = _unread(store, f"corrected_by_{arrival}", versions, arrival)
     absent = {name: F.lit(None).cast(kind) for name, kind in _PRECEDENCE.items() if name not in new.columns}
     rows = new.withColumns(absent).select("result_id", *RESULT_VALUES, *_PRECEDENCE, is_void.alias("is_void"))
-    draft = upsert(store, CORRECTED, rows, ["result_id"], list(_PRECEDENCE), slice_label(*_TERM))
+    draft = upsert(store, CORRECTED, rows, "result_id", list(_PRECEDENCE), slice_label(*_TERM))
     store.publish({CORRECTED: draft}, **progress)
 
 
@@ -139,27 +140,34 @@ def refresh_trends(
     """Bring the stored proficiency report up to date with the results loaded after the last refresh.
 
     The report's tallies are stored beside it and late results are added to those, so nothing is rounded twice.
-    Results stay in the cell that they were first counted in; rebuild to follow changes in the roster. The report
-    counts copies, so rows can't be offered twice: all rows of one ``loaded_at`` must reach the feed together.
+    Results stay in the cell that they were first counted in; rebuild to follow changes in the roster. More rows may
+    arrive with the last load time seen, so what was counted of that moment is taken back and counted afresh.
     """
     store.require_settings(trends_year=school_year)
-    late, counted_through = sources["assessment_results"], store.notes.get("trends_loaded_through")
-    if counted_through is not None:
-        late = late.where(F.col("loaded_at") > _moment(counted_through))
-    mark = _last_arrival(late, "loaded_at")
-    if mark is None and TREND_TALLIES in store:
+    late, progress = _unread(store, "trends_loaded_through", sources["assessment_results"], "loaded_at")
+    if late.count() == store.notes.get("trends_rows_at_mark"):
         return
 
-    label = slice_label("window_label")
-    warehouse = Warehouse({**sources, "assessment_results": late}, school_year)
-    cells = checkpoint(warehouse.school_tallies(*TREND_KEY).select(*TREND_KEY, *MEASURES))
+    def tallies_of(results: DataFrame) -> DataFrame:
+        warehouse = Warehouse({**sources, "assessment_results": results}, school_year)
+        return warehouse.school_tallies(*TREND_KEY).select(*TREND_KEY, *MEASURES)
+
+    label, at_mark = slice_label("window_label"), late.where(F.col("loaded_at") == _moment(*progress.values()))
+    recounted = [taken_back(store.read(_TALLIES_AT_MARK))] if _TALLIES_AT_MARK in store else []
+    cells = checkpoint(union_all([tallies_of(late), *recounted]))
     touched = labels_in(cells, label)
     if TREND_TALLIES in store:
-        cells = add_up(union_all([cells, store.read(TREND_TALLIES, touched)]), TREND_KEY)
-    report = trend_figures(skew_join(cells, warehouse["dim_school"], ["school_id"]))
-    tables = {TREND_TALLIES: cells, TRENDS: report}
-    drafts = in_parallel(store.spark, lambda name: store.draft_slices(name, tables[name], label, touched), tables)
-    store.publish(drafts, trends_loaded_through=mark)
+        cells = add_up(union_all([cells, store.read(TREND_TALLIES, touched)]), TREND_KEY).where("n > 0")
+    report = trend_figures(skew_join(cells, Warehouse(sources)["dim_school"], ["school_id"]))
+    *drafts, n_at_mark = concurrently(
+        store.spark,
+        lambda: store.draft_slices(TREND_TALLIES, cells, label, touched),
+        lambda: store.draft_slices(TRENDS, report, label, touched),
+        lambda: store.draft(_TALLIES_AT_MARK, tallies_of(at_mark)),
+        at_mark.count,
+    )
+    names = TREND_TALLIES, TRENDS, _TALLIES_AT_MARK
+    store.publish(dict(zip(names, drafts, strict=True)), trends_rows_at_mark=n_at_mark, **progress)
 
 
 def restated_cells(old_report: DataFrame, new_report: DataFrame) -> DataFrame:

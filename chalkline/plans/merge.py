@@ -1,4 +1,4 @@
-"""Changing some rows of a sliced table, and rewriting only the slices that those rows lie in.
+"""Changing some rows of a sliced table, and rewriting only the files that those rows lie in.
 
 These functions write drafts. The caller publishes them, in one step with its notes on how far it has come.
 """
@@ -8,57 +8,43 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.combine import collect_at_most, skew_join, without_keys
+from chalkline.operators.combine import collect_at_most, with_keys
 from chalkline.operators.latest import latest
 from chalkline.session import scratch_table
-from chalkline.sources.store import Store, Table
+from chalkline.sources.store import Store, Table, stored_file
 
 # A table with more folders than this is sliced by the wrong columns.
 MAX_SLICES = 100_000
+MAX_FILES = 5_000_000
 
 
-def labels_in(rows: DataFrame, label: Column) -> list[str]:
+def labels_in(rows: DataFrame, label: Column, limit: int = MAX_SLICES) -> list[str]:
     """The distinct slice labels of ``rows``."""
-    return [found for (found,) in collect_at_most(rows.select(label).distinct(), MAX_SLICES, "slices")]
+    return [found for (found,) in collect_at_most(rows.select(label).distinct(), limit, "slices or files")]
 
 
 def upsert(
     store: Store,
     name: str,
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
     order: Sequence[str],
     label: Column,
     enrich: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> Table:
     """A draft of the table with one row per non-null ``key``: the greatest by ``order``, stored or incoming.
 
-    Incoming rows that win go through ``enrich`` and are appended to their slices. A slice is rewritten only if it
-    loses a row. That row may lie anywhere, so the key and order columns of the whole table are searched.
+    Incoming rows that win go through ``enrich`` and are appended to their slices. Of what is stored, only the files
+    that lose a row are rewritten. Files are sorted by key, so looking for a few keys reads little of each.
     """
-    if name not in store:
-        return store.draft_slices(name, enrich(latest(rows, key, order)), label)
-    offers = rows.select(*key, F.struct(*order).alias("offered"))
-    contests = scratch_table(
-        skew_join(offers, store.read(name), key)
-        .groupBy(*key, label.alias("stored_in"))
-        .agg(F.bool_or(F.col("offered") > F.struct(*order)).alias("is_newer")),
-        "contests",
-    )
-    outdated = contests.where("is_newer")
-    touched = labels_in(outdated, F.col("stored_in"))
-    winners = without_keys(latest(rows, key, order), contests.where("NOT is_newer").select(*key))
-    kept = store.read(name, touched).join(outdated, list(key), "anti")
-    return store.draft_slices(name, enrich(winners), label, touched, kept)
-
-
-def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, label: Column) -> Table:
-    """A draft of the table in which everything stored under ``keys`` gives way to ``rows``.
-
-    A key without new rows is thereby deleted. The ``label`` must follow from the key.
-    """
-    if name not in store:
-        return store.draft_slices(name, rows, label)
-    touched = labels_in(keys, label)
-    kept = skew_join(store.read(name, touched), keys, keys.columns, "anti", nulls_match=True)
-    return store.draft_slices(name, rows, label, touched, kept)
+    if name not in store or not store.tables[name].slices:
+        return store.draft_slices(name, enrich(latest(rows, [key], order)), label)
+    offers = scratch_table(latest(rows, [key], order), "offers")
+    stored = store.read(name).select(key, F.struct(*order).alias("stored"), stored_file().alias("file"))
+    contests = with_keys(stored, offers.select(key)).join(offers, key)
+    wins = F.struct(*order) > F.col("stored")
+    contests = scratch_table(contests.select(key, "file", wins.alias("wins")), "contests")
+    outdated = contests.where("wins")
+    rewritten, untouched = store.split_off(name, labels_in(outdated, F.col("file"), MAX_FILES))
+    winners = enrich(offers.join(contests.where("NOT wins"), key, "anti"))
+    return store.draft_slices(name, winners.unionByName(rewritten.join(outdated, key, "anti")), label, base=untouched)

@@ -5,27 +5,34 @@ with nothing. Here every write goes to a fresh folder, and a small numbered mani
 make up each table. Several tables, and a job's notes on its progress, change together with one manifest.
 
 A table may be divided into slices, such as one per school year and window, of which a job replaces only
-those that it touches. A store has one writer at a time. Nothing is ever deleted: ``superseded_folders``
-tells a retention policy what is no longer needed.
+those that it touches; or it may be a log to which a stream appends changes. A store has one writer at a time.
+Nothing that an earlier run wrote is ever deleted: ``superseded_folders`` tells a retention policy what may go.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chalkline.operators.combine import literal_rows
+from chalkline.operators.combine import literal_rows, with_keys
+from chalkline.operators.latest import latest
 from chalkline.session import in_parallel
 from chalkline.sources.files import Files
 
+# The column by which a change says that its key no longer has a row.
+GONE = "_is_gone"
+
 _WHOLE_TABLE = ""
 _SLICE = "slice"
 _MIN_TASKS_PER_SLICE = 4
+_VERSION = "_version"
+_COMPACTED = "-m"
 
 
 def slice_label(*columns: str) -> Column:
@@ -39,22 +46,33 @@ def slice_label(*columns: str) -> Column:
     return F.concat_ws("_", readable, F.hex(exact))
 
 
+def stored_file() -> Column:
+    """The file that a row of a sliced table is read from, relative to the store."""
+    return F.substring_index("_metadata.file_path", "/", -4)
+
+
 def month_label(moment: Column | str) -> Column:
     """A slice for each calendar month."""
     return (F.year(moment) * 100 + F.month(moment)).cast("string")
 
 
-def bucket_label(key: str, n_buckets: int) -> Column:
-    """Slices of about equal size, by a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("string")
-
-
 @dataclass(frozen=True)
 class Table:
-    """One version of a table: its schema and, for each slice, the folders that hold its rows."""
+    """One version of a table: its schema and, for each slice, the folders or files that hold its rows.
+
+    A table with a ``key`` is a log of changes. ``partitions`` gives, for each column that a table is partitioned by,
+    its value in each folder.
+    """
 
     schema: dict[str, Any]
     slices: dict[str, list[str]]
+    key: list[str] = field(default_factory=list)
+    partitions: dict[str, dict[str, str | None]] = field(default_factory=dict)
+
+
+def _tier(folder: str) -> int:
+    """How often a folder's rows have been compacted."""
+    return folder.split("/")[1].count(_COMPACTED)
 
 
 class Store:
@@ -67,6 +85,7 @@ class Store:
         self.tables: dict[str, Table] = {}
         self.notes: dict[str, Any] = {}
         self._files = Files(spark)
+        self._written_here: set[str] = set()
         if newest := self._files.last_match(f"{self.root}/_manifests/*.json"):
             manifest = json.loads(self._files.read_text(newest))
             self.version, self.notes = manifest["version"], manifest["notes"]
@@ -75,63 +94,100 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, labels: Collection[str] | None = None) -> DataFrame:
-        """The published table, or only its slices with the given labels."""
+    def _new_folder(self, name: str, suffix: str = "") -> str:
+        self._written_here.add(unique := f"{uuid.uuid4().hex}{suffix}")
+        return f"{name}/{unique}"
+
+    def read(self, name: str, labels: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The published table; or only its slices with the given labels, or its rows with one of ``keys``."""
         if name not in self:
             raise KeyError(f"No table {name} has been published in {self.root}")
-        return self.open(self.tables[name], labels)
+        return self.open(self.tables[name], labels, keys)
 
-    def open(self, table: Table, labels: Collection[str] | None = None) -> DataFrame:
+    def open(self, table: Table, labels: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows of a table version, published or not."""
-        schema = StructType.fromJson(table.schema)
         wanted = table.slices if labels is None else sorted(table.slices.keys() & set(labels))
-        folders = [f"{self.root}/{folder}" for label in wanted for folder in table.slices[label]]
+        rows = self._scan(table, [folder for label in wanted for folder in table.slices[label]])
+        if keys is not None:
+            rows = with_keys(rows, keys)
+        return latest(rows, table.key, [_VERSION]).where(~F.col(GONE)).drop(_VERSION, GONE) if table.key else rows
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
         if not folders:
             return literal_rows(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        # Deriving these columns from the folder's name is what turns a filter on them into partition pruning.
+        by_folder = {
+            name: F.from_json(F.lit(json.dumps(values)), "map<string, string>")[F.col(_SLICE)]
+            for name, values in table.partitions.items()
+            if values
+        }
+        return rows.withColumns(by_folder).drop(_SLICE) if by_folder else rows
 
-    def draft(self, name: str, rows: DataFrame) -> Table:
+    def draft(self, name: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> Table:
         """Write a new version of a whole table. Readers don't see it until it is published."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return Table(rows.schema.jsonValue(), {_WHOLE_TABLE: [folder]})
+        folder, partitions = self._new_folder(name), {}
+        if partitioned_by:
+            labelled, seen = rows.withColumn(_SLICE, slice_label(*partitioned_by)), Observation()
+            labelled = labelled.observe(seen, F.to_json(F.collect_set(F.array(_SLICE, *partitioned_by))).alias("found"))
+            labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
+            found = json.loads(seen.get["found"]) if self._files.entries(f"{self.root}/{folder}") else []
+            partitions = {column: {one[0]: one[no] for one in found} for no, column in enumerate(partitioned_by, 1)}
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
+        return Table(rows.schema.jsonValue(), {_WHOLE_TABLE: [folder]}, partitions=partitions)
 
     def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Table]:
         """Draft several whole tables at the same time."""
         return in_parallel(self.spark, lambda name: self.draft(name, tables[name]), tables)
 
     def draft_slices(
-        self,
-        name: str,
-        rows: DataFrame,
-        label: Column,
-        replacing: Collection[str] = (),
-        keeping: DataFrame | None = None,
+        self, name: str, rows: DataFrame, label: Column, replacing: Collection[str] = (), base: Table | None = None
     ) -> Table:
         """Write a version of a sliced table that lacks the slices in ``replacing`` and gains ``rows``.
 
-        All other slices keep their files. The new rows are rebalanced, which gives a large slice as many tasks as
-        its size calls for and a small one a few files. ``keeping`` are the rows of the replaced slices that stay;
-        they are read slice by slice and need no shuffle.
+        All other slices of ``base``, by default the published version, keep their files. The new rows are rebalanced,
+        which gives a large slice as many files as its size calls for, and sorted by their first column for lookups.
         """
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder, base = self._new_folder(name), base or self.tables.get(name)
         lane = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_MIN_TASKS_PER_SLICE))
         labelled = rows.withColumns({_SLICE: label, "_lane": lane}).hint("rebalance", _SLICE, "_lane").drop("_lane")
-        if keeping is not None:
-            labelled = labelled.unionByName(keeping.withColumn(_SLICE, label))
-        labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
-        published = self.tables[name].slices if name in self else {}
-        slices = {kept: list(folders) for kept, folders in published.items() if kept not in replacing}
+        ordered = labelled.sortWithinPartitions(_SLICE, rows.columns[0])
+        ordered.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
+        slices = {kept: list(paths) for kept, paths in (base.slices if base else {}).items() if kept not in replacing}
         for entry in self._files.entries(f"{self.root}/{folder}"):
             slices.setdefault(entry.name.removeprefix(f"{_SLICE}="), []).append(f"{folder}/{entry.name}")
         return Table(rows.schema.jsonValue(), slices)
 
+    def split_off(self, name: str, files: Collection[str]) -> tuple[DataFrame, Table]:
+        """The rows in some files of a sliced table, named by ``stored_file``, and the table without those files."""
+        table, files = self.tables[name], set(files)
+        opened = {
+            folder: [f"{folder}/{entry.name}" for entry in self._files.entries(f"{self.root}/{folder}")]
+            for folder in {file.rpartition("/")[0] for file in files}
+        }
+        slices = {
+            label: kept
+            for label, paths in table.slices.items()
+            if (kept := [file for path in paths for file in opened.get(path, [path]) if file not in files])
+        }
+        return self._scan(table, sorted(files)), replace(table, slices=slices)
+
     def draft_append(self, name: str, rows: DataFrame) -> Table:
         """Write a version of an unsliced table that holds ``rows`` as well as what is published."""
         added = self.draft(name, rows)
         earlier = self.tables[name].slices[_WHOLE_TABLE] if name in self else []
         return Table(added.schema, {_WHOLE_TABLE: earlier + added.slices[_WHOLE_TABLE]})
 
+    def draft_changes(self, name: str, rows: DataFrame, key: Sequence[str]) -> Table:
+        """Write a version in which ``rows``, one per ``key``, replace the stored ones, or remove them where ``GONE``.
+
+        Only these rows are written and nothing is read. Readers take the last change of each key.
+        """
+        changes = rows.withColumn(_VERSION, F.lit(self.version).cast("bigint"))
+        return replace(self.draft_append(name, changes.hint("rebalance").sortWithinPartitions(*key)), key=list(key))
+
     def publish(self, drafts: Mapping[str, Table], **notes: Any) -> None:
         """Make the drafts and notes visible in one step. Fails if another writer has published meanwhile."""
         version, tables, notes = self.version + 1, self.tables | dict(drafts), self.notes | notes
@@ -157,13 +213,25 @@ class Store:
         self.publish({name: self.draft(name, rows)})
         return self.read(name)
 
-    def compact(self, name: str, max_folders: int = 64) -> None:
-        """Rewrite as one folder each slice that appends have scattered over more than ``max_folders``."""
-        table = self.tables[name]
-        scattered = [label for label, folders in table.slices.items() if len(folders) > max_folders]
-        if scattered:
-            merged = {label: self.draft(name, self.open(table, [label])).slices[_WHOLE_TABLE] for label in scattered}
-            self.publish({name: Table(table.schema, table.slices | merged)})
+    def compact(self, name: str, max_folders: int = 15) -> None:
+        """In each slice, merge the folders that have been compacted equally often, if over ``max_folders`` of them.
+
+        Large old folders aren't rewritten for the sake of small new ones, so a row is rewritten only a logarithmic
+        number of times. A log of changes sheds its superseded rows on the way.
+        """
+        table, slices = self.tables[name], {}
+        for label, folders in table.slices.items():
+            slices[label] = []
+            for tier, alike in groupby(sorted(folders, key=_tier, reverse=True), _tier):
+                alike = list(alike)
+                if len(alike) > max_folders:
+                    rows = self._scan(table, alike)
+                    rows = latest(rows, table.key, [_VERSION]) if table.key else rows
+                    alike = [self._new_folder(name, _COMPACTED * (tier + 1))]
+                    rows.sortWithinPartitions(table.key or rows.columns[:1]).write.parquet(f"{self.root}/{alike[0]}")
+                slices[label] += alike
+        if slices != table.slices:
+            self.publish({name: replace(table, slices=slices)})
 
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and abandoned drafts. Ask only while no job is writing to the store."""
@@ -179,3 +247,9 @@ class Store:
             for entry in self._files.entries(f"{self.root}/{name}")
             if (name, entry.name) not in in_use
         ]
+
+    def discard_own_superseded(self) -> None:
+        """Remove those superseded folders that were written through this very object, and no others."""
+        for folder in self.superseded_folders():
+            if folder.rpartition("/")[2] in self._written_here:
+                self._files.remove_own(folder)

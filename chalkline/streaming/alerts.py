@@ -7,9 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chalkline import rules
 from chalkline.functions.scoring import has_valid_category, is_at_risk
 from chalkline.operators.latest import latest_side_by_side
-from chalkline.plans.merge import replace_keys
-from chalkline.session import checkpoint
-from chalkline.sources.store import Store, Table, bucket_label
+from chalkline.sources.store import GONE, Store, Table
 from chalkline.streaming.sink import publish_batches
 from chalkline.warehouse.current import SEASONS, recency
 from chalkline.warehouse.reports import STUDENT_SUBJECT
@@ -18,7 +16,7 @@ ALERTS = "risk_alerts"
 
 
 def _alerts(sittings: DataFrame) -> DataFrame:
-    """Each result whose risk differs from that of the nearest earlier window with a result."""
+    """Each result beside that of the nearest earlier window with one; its alert is gone if their risk is the same."""
     seasons = list(SEASONS)
     steps = [
         F.struct(F.col(season).alias("now"), F.coalesce(*reversed(seasons[:no])).alias("before"))
@@ -27,7 +25,7 @@ def _alerts(sittings: DataFrame) -> DataFrame:
     is_at_risk_now = is_at_risk("now.benchmark_category")
     return (
         sittings.select(*STUDENT_SUBJECT, F.inline(F.array(steps)))
-        .where(is_at_risk_now != is_at_risk("before.benchmark_category"))
+        .dropna(subset=["now", "before"])
         .select(
             *STUDENT_SUBJECT,
             "now.window_id",
@@ -36,21 +34,18 @@ def _alerts(sittings: DataFrame) -> DataFrame:
             "now.benchmark_category",
             F.col("before.window_id").alias("previous_window_id"),
             F.col("before.benchmark_category").alias("previous_category"),
+            (is_at_risk_now == is_at_risk("before.benchmark_category")).alias(GONE),
         )
     )
 
 
 def raise_risk_alerts(
-    deliveries: DataFrame,
-    store: Store,
-    school_year: str = rules.SCHOOL_YEAR,
-    every: str | None = None,
-    n_buckets: int = 8,
+    deliveries: DataFrame, store: Store, school_year: str = rules.SCHOOL_YEAR, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``risk_alerts`` current; a late or resent result adds, revises or withdraws alerts.
 
     The state is one row of fixed size per student and subject, with the latest result of each window. A batch
-    emits the rows that it touched, and their alerts take the place of the stored ones.
+    emits the rows that it touched, and writes the alerts of those alone.
     """
     window = F.col("window_id")
     usable = deliveries.dropna(subset=list(STUDENT_SUBJECT)).where(
@@ -59,11 +54,9 @@ def raise_risk_alerts(
     cases = {season: window == window_id for season, window_id in SEASONS.items()}
     values = ["window_id", "benchmark_category"]
     sittings = latest_side_by_side(usable, STUDENT_SUBJECT, recency(usable), values, cases)
-    store.require_settings(alerts_year=school_year, alerts_buckets=n_buckets)
-    label = bucket_label("student_id", n_buckets)
+    store.require_settings(alerts_year=school_year)
 
     def revise(touched: DataFrame) -> dict[str, Table]:
-        touched = checkpoint(touched)
-        return {ALERTS: replace_keys(store, ALERTS, touched.select(*STUDENT_SUBJECT), _alerts(touched), label)}
+        return {ALERTS: store.draft_changes(ALERTS, _alerts(touched), [*STUDENT_SUBJECT, "window_id"])}
 
     return publish_batches(sittings, store, "alerts", revise, every)

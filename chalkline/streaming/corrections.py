@@ -1,38 +1,43 @@
 """Matching the vendor's corrections with the deliveries that they correct."""
 
-import calendar
 import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chalkline.operators.combine import collect_at_most, skew_join, union_all
-from chalkline.plans.merge import MAX_SLICES
-from chalkline.session import concurrently
-from chalkline.sources.store import Store, Table, month_label
+from chalkline.operators.combine import skew_join, union_all
+from chalkline.plans.merge import labels_in
+from chalkline.session import checkpoint, concurrently
+from chalkline.sources.store import GONE, Store, Table, month_label
 from chalkline.streaming.sink import publish_batches
 
 AUDIT = "correction_audit"
 _DELIVERIES = "correction_audit_deliveries"
+_CORRECTIONS = "correction_audit_corrections"
 
 _DELIVERY = ("result_id", "loaded_at", "old_score", "old_category")
-_CORRECTION = ("correction_id", "result_id", "change_type", "received_at", "new_score", "new_category")
+_CORRECTION = ("result_id", "correction_id", "change_type", "received_at", "new_score", "new_category")
+_MATCH = ("correction_id", "loaded_at")
 
 
-def _months_between(first: datetime.date, last: datetime.date) -> set[str]:
-    return {f"{first + datetime.timedelta(days):%Y%m}" for days in range((last - first).days + 1)}
+def audit_changes(
+    new: DataFrame, earlier: DataFrame, arrived: DataFrame, stored: DataFrame, is_recent: Column
+) -> DataFrame:
+    """The audit's changes when ``new`` corrections join ``earlier`` ones, and ``arrived`` deliveries ``stored`` ones.
 
-
-def _month_span(label: str) -> tuple[datetime.date, datetime.date]:
-    year, month = divmod(int(label), 100)
-    return datetime.date(year, month, 1), datetime.date(year, month, calendar.monthrange(year, month)[1])
-
-
-def _match(corrections: DataFrame, deliveries: DataFrame, is_recent: Column) -> DataFrame:
-    corrected = skew_join(deliveries, corrections.select("result_id").distinct(), ["result_id"], "semi")
-    matched = skew_join(corrections.distinct(), corrected.distinct(), ["result_id"], "left", where=is_recent)
-    return matched.withColumn("category_changed", F.col("old_category") != F.col("new_category"))
+    Both joins are inner ones, so a much-resent result is split over tasks. A correction's row without a delivery is
+    written when the correction is new and has no match, and removed when an earlier one finds a match.
+    """
+    of_new = skew_join(arrived.union(stored).distinct(), new, ["result_id"], where=is_recent)
+    of_earlier = skew_join(arrived, earlier.distinct(), ["result_id"], where=is_recent)
+    matches = checkpoint(union_all([of_new, of_earlier.withColumn("is_earlier", F.lit(True))]))
+    alone = union_all([new, matches]).groupBy(*_CORRECTION)
+    alone = alone.agg((F.count("loaded_at") > 0).alias(GONE), F.bool_or("is_earlier").alias("is_earlier"))
+    matches = matches.drop("is_earlier").distinct().withColumn(GONE, F.lit(False))
+    changed = (F.col("old_category") != F.col("new_category")).alias("category_changed")
+    rows = union_all([matches, alone.where(~F.col(GONE) | F.col("is_earlier"))])
+    return rows.select(*_MATCH, "result_id", "change_type", "old_score", "new_score", changed, GONE)
 
 
 def match_corrections(
@@ -47,11 +52,11 @@ def match_corrections(
 
     A correction without one has a row of its own, from its first batch on, until a match turns up. An outer join
     of two streams would hold that row back until a watermark passes, and drop whatever comes later. Instead both
-    sides are stored by month, and a batch redoes the audit for just the months that its rows can reach.
+    sides are stored by month. A batch looks up its own result ids in the months that it can reach, and appends the
+    differences to the audit.
     """
-    before, after = datetime.timedelta(days_before), datetime.timedelta(days_after)
-    received = F.col("received_at")
-    is_recent = F.col("loaded_at").between(received - F.lit(before), received + F.lit(after))
+    before, after = (F.lit(datetime.timedelta(days)) for days in (days_before, days_after))
+    is_recent = F.col("loaded_at").between(F.col("received_at") - before, F.col("received_at") + after)
     store.require_settings(correction_days=[days_before, days_after])
     events = union_all(
         [
@@ -60,33 +65,30 @@ def match_corrections(
         ]
     ).select(*dict.fromkeys(_DELIVERY + _CORRECTION))
 
-    def redo_months(batch: DataFrame) -> dict[str, Table]:
-        days = batch.select(F.to_date("loaded_at"), F.to_date(received)).distinct()
-        affected, in_reach = set(), set()
-        for loaded_on, received_on in collect_at_most(days, MAX_SLICES, "days of arrival"):
-            span = (received_on, received_on) if received_on else (loaded_on - after, loaded_on + before)
-            affected |= _months_between(*span)
-        for first, last in map(_month_span, affected):
-            in_reach |= _months_between(first - before, last + after)
+    def in_reach(table: str, rows: DataFrame, moment: str, days_back: int, days_on: int) -> DataFrame:
+        days = rows.select(F.to_date(moment).alias("day")).distinct()
+        days = days.select(F.explode(F.sequence(F.date_sub("day", days_back), F.date_add("day", days_on))).alias("day"))
+        return store.read(table, labels_in(days, month_label("day")), rows.select("result_id").distinct())
 
+    def append_differences(batch: DataFrame) -> dict[str, Table]:
+        batch = checkpoint(batch.distinct())
+        new = batch.where("correction_id IS NOT NULL").select(*_CORRECTION)
         arrived = batch.where("correction_id IS NULL").select(*_DELIVERY)
-        to_match, candidates = [batch.where("correction_id IS NOT NULL").select(*_CORRECTION)], [arrived]
+        earlier, stored = new.limit(0), arrived.limit(0)
         if AUDIT in store:
-            to_match.append(store.read(AUDIT, affected).select(*_CORRECTION))
-            candidates.append(store.read(_DELIVERIES, in_reach))
-        audit = _match(union_all(to_match), union_all(candidates), is_recent)
+            earlier = in_reach(_CORRECTIONS, arrived, "loaded_at", days_after, days_before)
+            stored = in_reach(_DELIVERIES, new, "received_at", days_before, days_after)
         drafts = concurrently(
             store.spark,
-            lambda: store.draft_slices(AUDIT, audit, month_label(received), affected),
+            lambda: store.draft_changes(AUDIT, audit_changes(new, earlier, arrived, stored, is_recent), _MATCH),
+            lambda: store.draft_slices(_CORRECTIONS, new, month_label("received_at")),
             lambda: store.draft_slices(_DELIVERIES, arrived, month_label("loaded_at")),
         )
-        return dict(zip((AUDIT, _DELIVERIES), drafts, strict=True))
+        return dict(zip((AUDIT, _CORRECTIONS, _DELIVERIES), drafts, strict=True))
 
-    return publish_batches(events, store, "corrections", redo_months, every)
+    return publish_batches(events, store, "corrections", append_differences, every)
 
 
 def correction_audit(store: Store) -> DataFrame:
     """How each correction changed the score and category; ``loaded_at`` is null where nothing matched."""
-    return store.read(AUDIT).select(
-        "correction_id", "loaded_at", "result_id", "change_type", "old_score", "new_score", "category_changed"
-    )
+    return store.read(AUDIT)

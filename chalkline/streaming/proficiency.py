@@ -6,45 +6,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.functions.scoring import has_valid_score
 from chalkline.operators.combine import skew_join, union_all
-from chalkline.operators.latest import latest_side_by_side
 from chalkline.session import checkpoint, concurrently
-from chalkline.sources.store import Store, Table
+from chalkline.sources.store import GONE, Store, Table
 from chalkline.streaming.sink import publish_batches
 from chalkline.warehouse.tallies import MEASURES, add_up, taken_back, tally, unrounded_figures
 
 FIGURES = "live_proficiency"
-_COUNTED = "live_proficiency_deliveries"
+_RESENT = "live_proficiency_resends"
 _CELL = ("test_school_id", "school_year", "subject_id", "window_id")
-_VALUES = (*_CELL, "scaled_score", "benchmark_category")
+
+
+def _standing(deliveries: DataFrame) -> DataFrame:
+    """State of fixed size per result: its ``last`` delivery and, if several batches have held it, the ``first`` one's.
+
+    A batch is known by its timestamp, which Spark keeps when it replays the batch.
+    """
+    score = F.when(has_valid_score(), F.col("scaled_score")).alias("scaled_score")
+    stamped = deliveries.select(
+        "result_id",
+        (-F.unix_micros(F.current_timestamp())).alias("age"),
+        F.struct("loaded_at", *_CELL, score, "benchmark_category").alias("delivery"),
+    )
+    state = stamped.groupBy("result_id").agg(
+        F.max("delivery").alias("last"), F.max(F.struct("age", "delivery")).alias("oldest"), F.min("age").alias("age")
+    )
+    return state.selectExpr("result_id", "last", "if(oldest.age > age, oldest.delivery, NULL) AS first")
 
 
 def track_proficiency(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``live_proficiency`` current; each result counts once, with the values of its last delivery.
 
-    A streaming aggregation can add but not take back. So the deliveries that were counted are appended to a log,
-    and a resend subtracts the one that it supersedes, from whichever cell that was in. A batch searches the log
-    for its own result ids, but neither rewrites nor re-aggregates it.
+    A batch adds each result that it touches, and takes back what that result counted for before, from whichever
+    cell that was in. For a result's second batch the state knows this; for later ones it is looked up among the few
+    results that have ever been resent. Only the cells that change are written.
     """
 
-    def apply_changes(batch: DataFrame) -> dict[str, Table]:
-        arrived = batch.withColumn("scaled_score", F.when(has_valid_score(), F.col("scaled_score")))
-        rivals, tallies = [arrived.selectExpr("result_id", "loaded_at", *_VALUES, "true AS is_new")], []
+    def apply_changes(touched: DataFrame) -> dict[str, Table]:
+        touched = checkpoint(touched)
+        resent = touched.dropna(subset=["first"])
+        before = resent.select("first.*")
+        if _RESENT in store:
+            counted = resent.join(store.read(_RESENT, keys=resent.select("result_id")), "result_id", "left")
+            before = counted.select(F.inline(F.array(F.coalesce("counted", "first"))))
+        cells = checkpoint(add_up(union_all([tally(touched.select("last.*")), taken_back(tally(before))]), _CELL))
         if FIGURES in store:
-            ids = batch.select("result_id").distinct()
-            rivals.append(skew_join(store.read(_COUNTED), ids, ["result_id"], "semi"))
-            tallies.append(store.read(FIGURES))
-        ages = {"new": F.isnotnull("is_new"), "old": F.isnull("is_new")}
-        contests = latest_side_by_side(union_all(rivals), ["result_id"], ["loaded_at"], _VALUES, ages)
-        changes = checkpoint(contests.where("old IS NULL OR new.loaded_at > old.loaded_at"))
-        winners, losers = changes.select("result_id", "new.*"), changes.dropna(subset=["old"]).select("old.*")
-        cells = add_up(union_all([*tallies, tally(winners), taken_back(tally(losers))]), _CELL)
-        figures = cells.where("n > 0").select(*_CELL, *unrounded_figures(), *MEASURES[1:])
+            stored = store.read(FIGURES, keys=cells.select("test_school_id").distinct())
+            cells = add_up(union_all([cells, skew_join(stored, cells, _CELL, "semi", nulls_match=True)]), _CELL)
+        figures = cells.select(*_CELL, *unrounded_figures(), *MEASURES[1:], (F.col("n") == 0).alias(GONE))
+        resends = resent.select("result_id", F.col("last").alias("counted"), F.lit(False).alias(GONE))
         drafts = concurrently(
-            store.spark, lambda: store.draft(FIGURES, figures), lambda: store.draft_append(_COUNTED, winners)
+            store.spark,
+            lambda: store.draft_changes(FIGURES, figures, _CELL),
+            lambda: store.draft_changes(_RESENT, resends, ["result_id"]),
         )
-        return dict(zip((FIGURES, _COUNTED), drafts, strict=True))
+        return dict(zip((FIGURES, _RESENT), drafts, strict=True))
 
-    return publish_batches(deliveries, store, "proficiency", apply_changes, every)
+    return publish_batches(_standing(deliveries), store, "proficiency", apply_changes, every)
 
 
 def live_proficiency(store: Store) -> DataFrame:

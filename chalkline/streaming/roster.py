@@ -1,34 +1,28 @@
 """The current roster, kept up to date from the student system's change log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.enrollment.timeline import STATE
 from chalkline.operators.latest import latest
-from chalkline.plans.merge import replace_keys
-from chalkline.session import checkpoint
-from chalkline.sources.store import Store, Table, bucket_label
+from chalkline.sources.store import GONE, Store, Table
 from chalkline.streaming.sink import publish_batches
 
 ROSTER = "current_roster"
 
 
-def maintain_roster(
-    changes: DataFrame, store: Store, every: str | None = None, n_buckets: int = 8
-) -> StreamingQuery:
+def maintain_roster(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``current_roster`` at one row per enrolled student; the change that takes effect last decides.
 
     The state holds each student's deciding change, withdrawals included, so an older change that arrives late
-    neither overwrites a newer one nor brings anyone back. Only the buckets of touched students are rewritten.
+    neither overwrites a newer one nor brings anyone back. A batch writes one row for each student whom it touches.
     """
     order = ["effective_date", "change_id"]
     deciding = latest(changes.select("student_id", *STATE, *order, "change_type"), ["student_id"], order)
-    store.require_settings(roster_buckets=n_buckets)
-    label = bucket_label("student_id", n_buckets)
 
     def apply_changes(touched: DataFrame) -> dict[str, Table]:
-        touched = checkpoint(touched)
-        enrolled = touched.where("change_type != 'withdraw'").drop("change_type")
-        return {ROSTER: replace_keys(store, ROSTER, touched.select("student_id"), enrolled, label)}
+        touched = touched.withColumn(GONE, F.col("change_type") == "withdraw").drop("change_type")
+        return {ROSTER: store.draft_changes(ROSTER, touched, ["student_id"])}
 
     return publish_batches(deciding, store, "roster", apply_changes, every)

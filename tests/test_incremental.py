@@ -8,6 +8,7 @@ from chalkline.warehouse.sql import PROFICIENCY_TRENDS
 from tests.support import (
     LOOKUPS,
     assert_matches_sql,
+    configured,
     correction,
     each_query,
     moment,
@@ -15,6 +16,7 @@ from tests.support import (
     result,
     rows_of,
     student,
+    write_tables,
 )
 
 
@@ -89,3 +91,25 @@ def test_refreshed_report_equals_a_rebuild_and_a_repeat_changes_nothing(spark, o
     incremental.refresh_trends(store, sources)
     assert store.version == version
     assert_matches_sql(store.read(incremental.TRENDS), odd_dir, PROFICIENCY_TRENDS)
+
+
+def test_one_resend_rewrites_one_file(spark, store):
+    lookups = raw_frame(spark, "students", []), raw_frame(spark, "benchmark_windows", LOOKUPS["benchmark_windows"])
+    feed = [result("1", "W1") for _ in range(2000)]
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        incremental.load_fact(store, raw_frame(spark, "assessment_results", feed), *lookups)
+        for no in (7, 1500, 7):
+            before = set(store.read(incremental.CURRENT_FACT).inputFiles())
+            feed[no] |= dict(scaled_score=feed[no]["scaled_score"] + 1, loaded_at=moment(f"2025-06-{store.version:02}"))
+            incremental.load_fact(store, raw_frame(spark, "assessment_results", [feed[no]]), *lookups)
+            assert len(before - set(store.read(incremental.CURRENT_FACT).inputFiles())) == 1 < len(before)
+    stored = rows_of(store.read(incremental.CURRENT_FACT), "result_id", "scaled_score")
+    assert stored == [(row["result_id"], row["scaled_score"]) for row in feed]
+
+
+def test_refresh_counts_rows_that_arrive_later_with_the_same_load_time(spark, tmp_path, store):
+    sources, copy = ParquetSources(spark, write_tables(tmp_path / "raw", students=[student("1")])), result("1", "W1")
+    for n_copies in (1, 3):
+        feed = raw_frame(spark, "assessment_results", [copy] * n_copies)
+        incremental.refresh_trends(store, {**sources, "assessment_results": feed})
+        assert rows_of(store.read(incremental.TRENDS), "n_assessments") == [(n_copies,)]

@@ -1,4 +1,7 @@
+import csv
+import io
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.session import shared_folder
-from chalkline.sources.csv_files import read_csv, write_csv
+from chalkline.sources.csv_files import export_tables, read_csv, write_csv
 from chalkline.sources.json_document import read_document, write_document
-from chalkline.sources.store import Store, slice_label
+from chalkline.sources.store import GONE, Store, slice_label
 from tests.support import configured, day, frame, moment, rows_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -40,7 +43,40 @@ def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(SPARK_ERRORS, match="disk full"):
         write_csv(spark.range(9).where("assert_true(id < 8, 'disk full') IS NULL"), folder)
     assert rows_of(read_csv(spark, folder, numbers.schema)) == rows_of(numbers)
-    assert len(list((tmp_path / "_superseded").iterdir())) == 1
+
+
+def test_no_earlier_or_unfinished_row_is_left_anywhere_in_an_export(spark, tmp_path):
+    folder, names = tmp_path / "export", frame(spark, [("Leaver",), ("Stayer",)], "name string")
+    export_tables({"students": names}, str(folder))
+    with pytest.raises(SPARK_ERRORS, match="disk full"):
+        failing = spark.range(1).selectExpr("string(raise_error('disk full'))")
+        export_tables({"students": names.union(failing)}, str(folder))
+    export_tables({"students": names.where("name = 'Stayer'")}, f"{folder}/")
+    content = b"".join(path.read_bytes() for path in folder.rglob("*") if path.is_file())
+    assert b"Stayer" in content and b"Leaver" not in content
+
+
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_one_large_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path, record_end):
+    dice, text = random.Random(0), io.StringIO()
+    parts = ["a", ",", '"', "\n", "\r\n", "\n\n", "\nid,note\n", "é"]
+    rows = [(str(no), "".join(dice.choices(parts, k=3000 if no == 7 else 1 + no % 6))) for no in range(1000)]
+    csv.writer(text, lineterminator=record_end).writerows([("id", "note"), *rows, ("id", "note")])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        read = read_text_as_csv(spark, tmp_path, text.getvalue(), "id string, note string")
+        assert rows_of(read) == sorted([*rows, ("id", "note")])
+        plain = read_text_as_csv(spark, tmp_path, f"id{record_end}" + 5000 * f"1{record_end}", "id int")
+        assert plain.rdd.getNumPartitions() > 5 and plain.count() == 5000
+
+
+def test_stray_quotes_and_unlike_headers_are_refused(spark, tmp_path):
+    text, schema = 'id,note\n1,5" tall\n2,6" tall\n', "id int, note string"
+    with pytest.raises(SPARK_ERRORS, match="quote is out of place"):
+        read_text_as_csv(spark, tmp_path, text, schema).collect()
+    assert read_text_as_csv(spark, tmp_path, text, schema, line_breaks_in_values=False).first().note == '5" tall'
+    (tmp_path / "other.csv").write_text("note,id\nx,3\n")
+    with pytest.raises(ValueError, match="don't start with the header"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(schema))
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
@@ -125,6 +161,22 @@ def test_compaction_merges_only_the_slices_with_many_folders(spark, store):
     assert rows_of(store.read("sliced")) == [("a",), ("b",), ("b",), ("b",)]
 
 
+def test_a_log_keeps_the_last_change_and_compaction_spares_what_it_has_merged(spark, store):
+    def apply(*changes):
+        rows = frame(spark, changes, f"id int, n int, {GONE} boolean")
+        store.publish({"log": store.draft_changes("log", rows, ["id"])})
+        store.compact("log", max_folders=2)
+
+    for n in range(3):
+        apply((1, n, False), (2, n, False), (None, n, False))
+    (merged,) = store.tables["log"].slices[""]
+    for n in range(3):
+        apply((2, n, True), (3, n, n < 2))
+    assert store.tables["log"].slices[""][0] == merged and len(store.tables["log"].slices[""]) == 2
+    assert rows_of(store.read("log")) == [(1, 2), (3, 2), (None, 2)]
+    assert rows_of(store.read("log", keys=frame(spark, [(2,), (3,), (None,)], "id int"))) == [(3, 2), (None, 2)]
+
+
 def test_settings_cannot_change_under_stored_state(store):
     store.require_settings(buckets=8)
     store.require_settings(buckets=8)

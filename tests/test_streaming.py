@@ -20,7 +20,7 @@ from chalkline.sources.tables import read_arrivals, read_table, read_tables
 from chalkline.streaming import alerts, corrections, fact, monitor, proficiency, roster
 from chalkline.warehouse.sql import WAREHOUSE, fact_rows
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, change, correction, moment, result
 
 TABLES = odd_tables()
 RESULTS = TABLES["assessment_results"]
@@ -166,3 +166,42 @@ def test_a_stream_that_has_lost_its_checkpoint_does_not_start(spark, store, tmp_
     store.publish({}, proficiency_batch=0)
     with pytest.raises(ValueError, match="would count its input again"):
         proficiency.track_proficiency(read_arrivals(spark, str(tmp_path), "assessment_results"), store)
+
+
+def written_rows(folder):
+    return {path: pq.read_metadata(path).num_rows for path in folder.glob("[!_]*/**/part-*.parquet")}
+
+
+def changes_of(n_students, batch_no):
+    day = f"2025-01-{batch_no + 1:02}"
+    ids = [str(no) for no in range(n_students)]
+    return {
+        "enrollment_changes": [change(one, day, ("update", "withdraw")[batch_no % 2]) for one in ids],
+        "assessment_results": [
+            result(one, window_id, 1.0, rank, result_id=one + window_id, test_school_id=one, loaded_at=moment(day))
+            for one in ids
+            for window_id, rank in [("W1", 50), ("W2", (5, 50)[batch_no % 2])]
+        ],
+        "result_corrections": [correction(f"{one}W1", day) for one in ids if batch_no == 0],
+    }
+
+
+@pytest.mark.parametrize(
+    ("start", "feeds", "table", "n_rows"),
+    [
+        (roster.maintain_roster, ["enrollment_changes"], roster.ROSTER, 20_000 - 40),
+        (alerts.raise_risk_alerts, ["assessment_results"], alerts.ALERTS, 20_000 - 40),
+        (proficiency.track_proficiency, ["assessment_results"], proficiency.FIGURES, 40_000),
+        (corrections.match_corrections, ["result_corrections", "assessment_results"], corrections.AUDIT, 20_040),
+    ],
+    ids=["roster", "alerts", "proficiency", "corrections"],
+)
+def test_a_small_batch_writes_few_rows_into_a_large_table(spark, store, tmp_path, start, feeds, table, n_rows):
+    for batch_no, n_students in enumerate([20_000, 40]):
+        before, changes = written_rows(tmp_path / "store"), changes_of(n_students, batch_no)
+        for name in feeds:
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, changes[name]), tmp_path / name / f"{batch_no}.parquet")
+        start(*(read_arrivals(spark, str(tmp_path / name), name) for name in feeds), store).awaitTermination()
+    assert 40 <= sum(n for path, n in written_rows(tmp_path / "store").items() if path not in before) <= 4 * 40
+    assert store.read(table).count() == n_rows
