@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, astuple
 from functools import partial
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -18,8 +19,8 @@ from chalkline.catalog import all_queries
 from chalkline.dashboard.datasets import narrow
 from chalkline.plans import build, export, incremental
 from chalkline.plans.hardened import build_hardened
-from chalkline.quality.checks import ChecksFailed, evaluate
-from chalkline.quality.suites import DECLARED_CHECKS, evaluate_gate
+from chalkline.quality.checks import ChecksFailed
+from chalkline.quality.suites import evaluate_gate, evaluate_unbuilt
 from chalkline.session import build_session
 from chalkline.sources.csv_files import load_extracts
 from chalkline.sources.schemas import EXTRACTS
@@ -48,8 +49,10 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     if options.format == "parquet":
         sources = ParquetSources(spark, options.source)
     else:
-        sources = load_extracts(spark, options.source, line_breaks_in_values=not options.split_files)
-    return Warehouse(sources, options.school_year, half_even=options.half_even)
+        sources = load_extracts(spark, options.source, line_breaks_in_values=not options.stray_quotes)
+    cuts, points = rules.GrowthCuts(*options.growth_cuts), rules.PriorityPoints(*options.priority_points)
+    period = rules.Period(options.baseline, options.latest)
+    return Warehouse(sources, options.school_year, cuts, points, options.half_even, period)
 
 
 def _build(spark: SparkSession, options: Options) -> int:
@@ -73,6 +76,8 @@ def _build(spark: SparkSession, options: Options) -> int:
         case "hardened":
             build_hardened(warehouse, store)
             _show_tables(store)
+        case "dashboard":
+            print(build.build_with_dashboard(warehouse, store))
     return 0
 
 
@@ -88,7 +93,7 @@ def _export(spark: SparkSession, options: Options) -> int:
 def _check(spark: SparkSession, options: Options) -> int:
     """Evaluate the data checks on the five extracts without publishing anything."""
     warehouse = _warehouse(spark, options)
-    outcome = evaluate_gate(warehouse) if options.gate else evaluate(warehouse, DECLARED_CHECKS)
+    outcome = evaluate_gate(warehouse) if options.gate else evaluate_unbuilt(warehouse)
     _show(outcome.to_frame(spark))
     return export.exit_status(outcome)
 
@@ -121,7 +126,6 @@ def _stream(spark: SparkSession, options: Options) -> int:
     def arriving(name: str = "assessment_results") -> DataFrame:
         return read_arrivals(spark, f"{options.inbox}/{name}", name)
 
-    bucketed = {"n_buckets": options.buckets}
     match options.job:
         case "fact":
             start = partial(fact.ingest_results, arriving(), table("students"), table("benchmark_windows"))
@@ -130,9 +134,9 @@ def _stream(spark: SparkSession, options: Options) -> int:
         case "monitor":
             start = partial(monitor.monitor_feed, arriving(), table("students"))
         case "alerts":
-            start = partial(alerts.raise_risk_alerts, arriving(), school_year=options.school_year, **bucketed)
+            start = partial(alerts.raise_risk_alerts, arriving(), school_year=options.school_year)
         case "roster":
-            start = partial(roster.maintain_roster, arriving("enrollment_changes"), **bucketed)
+            start = partial(roster.maintain_roster, arriving("enrollment_changes"))
         case _:
             start = partial(corrections.match_corrections, arriving("result_corrections"), arriving())
     start(store, every=options.every).awaitTermination()
@@ -143,9 +147,12 @@ def _stream(spark: SparkSession, options: Options) -> int:
 def _query(spark: SparkSession, options: Options) -> int:
     """Run one of the ready-made queries on a folder of raw Parquet tables."""
     query = all_queries()[options.name]
-    offered = {"school_year": options.school_year, "target": options.target}
+    filters = {"district_name": options.district, "subject_id": options.subject}
+    offered = {"school_year": options.school_year, "target": options.target, **filters}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    rows = narrow(query(spark, options.source, **accepted), options.district, options.subject)
+    # A query that ranks takes the filters itself, to apply them first.
+    afterwards = {name: value for name, value in filters.items() if name not in accepted}
+    rows = narrow(query(spark, options.source, **accepted), **afterwards)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -185,12 +192,22 @@ def _parser() -> argparse.ArgumentParser:
     extracts.add_argument("--format", choices=["csv", "parquet"], default="csv")
     extracts.add_argument("--half-even", action="store_true", help="take halves to the even digit, as pandas does")
     extracts.add_argument(
-        "--split-files", action="store_true", help="read each CSV file in parallel; no value may hold a line break"
+        "--stray-quotes", action="store_true", help="allow quotes in unquoted CSV values, but no line breaks in values"
     )
+    extracts.add_argument("--baseline", default=rules.FALL, help="window that growth starts from; default: %(default)s")
+    extracts.add_argument("--latest", default=rules.SPRING, help="window to report on; default: %(default)s")
+    for flag, kind, usual in [
+        ("--growth-cuts", float, rules.GrowthCuts()),
+        ("--priority-points", int, rules.PriorityPoints()),
+    ]:
+        names = tuple(map(str.upper, asdict(usual)))
+        extracts.add_argument(
+            flag, nargs=3, type=kind, default=astuple(usual), metavar=names, help="default: %(default)s"
+        )
 
     building = command("build", _build, parents=[extracts])
     building.add_argument("target")
-    building.add_argument("--mode", choices=["full", "gated", "resume", "hardened"], default="full")
+    building.add_argument("--mode", choices=["full", "gated", "resume", "hardened", "dashboard"], default="full")
     building.add_argument("--allowed-pct", type=float, default=0, help="violations that a gated build tolerates")
 
     exporting = command("export", _export, parents=[extracts])
@@ -211,7 +228,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox")
     streaming.add_argument("target")
     streaming.add_argument("--every", help="such as '1 minute'; by default stop when the inbox is worked off")
-    streaming.add_argument("--buckets", type=int, default=8, help="slices of the alerts or roster; fixed once chosen")
 
     queries = all_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())

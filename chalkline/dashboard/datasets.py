@@ -4,16 +4,21 @@ Most functions take school ``tallies`` that are at least as fine as their own ke
 them with one pass over the results. Districts and schools go by name here, as on screen.
 
 ``growth`` stands for the growth tallies, and ``half_even`` takes halves to the even digit instead of away from zero.
+``latest`` is the window that counts as Spring.
 """
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline import rules
 from chalkline.functions.exact import rounded_mean_of_tenths, rounded_percent, tenths
 from chalkline.operators.combine import skew_join, union_all
+from chalkline.operators.ranks import first_per_group
 from chalkline.warehouse.reports import TREND_CELL
-from chalkline.warehouse.summaries import GROWTH_MEASURES, REACHING
+from chalkline.warehouse.summaries import GROWTH_MEASURES, REACHING, roster_order
 from chalkline.warehouse.tallies import add_up, sums, tally
 
 CELL = (*TREND_CELL, "window_id", "benchmark_category")
@@ -27,16 +32,24 @@ GROWTH_FLAG_KEY = (*FILTERS, "growth_flag")
 _HEADLINE_MEASURES = ("n", "n_proficient", "n_at_risk", *GROWTH_MEASURES)
 
 
-def header(results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, school_year: str) -> DataFrame:
-    """One row: the school year and the numbers of students, schools, district names and results."""
-    counts = union_all(
+def header(
+    counts: DataFrame, dim_student: DataFrame, dim_school: DataFrame, school_year: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The school year and the numbers of students, schools, district names and results, which ``counts`` has as ``n``.
+
+    There is one row, or one for each value of the columns ``by``.
+    """
+    parts = union_all(
         [
-            dim_student.selectExpr("count(student_id) AS n_students"),
-            dim_school.selectExpr("count(*) AS n_schools", "count(DISTINCT district_name) AS n_districts"),
-            results.selectExpr("count(*) AS n_assessments"),
+            dim_student.groupBy(*by).agg(F.count("student_id").alias("n_students")),
+            dim_school.groupBy(*by).agg(
+                F.count("*").alias("n_schools"), F.count_distinct("district_name").alias("n_districts")
+            ),
+            counts.groupBy(*by).agg(F.sum("n").alias("n_assessments")),
         ]
     )
-    return counts.agg(F.lit(school_year).alias("school_year"), *sums(counts.columns))
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns if name not in by)
+    return parts.groupBy(*by).agg(F.lit(school_year).alias("school_year"), *totals)
 
 
 def subject_names(subjects: DataFrame) -> DataFrame:
@@ -45,8 +58,8 @@ def subject_names(subjects: DataFrame) -> DataFrame:
     return named.agg(F.max("subject_name").alias("subject_name"))
 
 
-def _spring(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("window_id") == rules.SPRING)
+def _spring(rows: DataFrame, latest: str) -> DataFrame:
+    return rows.where(F.col("window_id") == latest)
 
 
 def _headline_figures(half_even: bool) -> list[Column]:
@@ -58,20 +71,27 @@ def _headline_figures(half_even: bool) -> list[Column]:
     ]
 
 
-def headline(results: DataFrame, growth: DataFrame, half_even: bool = False) -> DataFrame:
-    """One row: proficiency and risk over all Spring results, rostered or not; mean and strong growth."""
-    both = union_all([add_up(tally(_spring(results)), []), growth])
-    return both.agg(*sums(_HEADLINE_MEASURES)).select(_headline_figures(half_even))
+def headline(
+    tallies: DataFrame, growth: DataFrame, half_even: bool = False, latest: str = rules.SPRING, by: Sequence[str] = ()
+) -> DataFrame:
+    """Proficiency and risk in Spring, and mean and strong growth: one row, or one for each value of ``by``."""
+    both = union_all([add_up(_spring(tallies, latest), by), growth])
+    return both.groupBy(*by).agg(*sums(_HEADLINE_MEASURES)).select(*by, *_headline_figures(half_even))
 
 
 def headline_by_filter(
-    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, growth: DataFrame, half_even: bool = False
+    results: DataFrame,
+    dim_student: DataFrame,
+    dim_school: DataFrame,
+    growth: DataFrame,
+    half_even: bool = False,
+    latest: str = rules.SPRING,
 ) -> DataFrame:
     """The headline for each setting of the district and subject filters, in which null means "all".
 
     A result without a district or a subject can't be selected by that filter and counts only under "all".
     """
-    spring = skew_join(_spring(results).drop("school_id"), dim_student, ["student_id"], "left")
+    spring = skew_join(_spring(results, latest).drop("school_id"), dim_student, ["student_id"], "left")
     by_school = add_up(tally(spring), ["school_id", "subject_id"])
     both = union_all([skew_join(by_school, dim_school, ["school_id"], "left"), growth])
     district_is_set, subject_is_set = (F.isnotnull(name) | (F.grouping(name) == 1) for name in FILTERS)
@@ -83,6 +103,17 @@ def headline_by_filter(
     )
 
 
+def at_risk_by_filter(roster: DataFrame, k: int = rules.TOP_AT_RISK) -> DataFrame:
+    """The first ``k`` rows of the roster under each setting of the two filters, in which null means "all"."""
+    settings = [
+        F.struct(district.alias("filter_district"), subject.alias("filter_subject"))
+        for district, subject in product(*((F.col(name), F.lit(None).cast("string")) for name in FILTERS))
+    ]
+    shown = roster.select(F.inline(F.array_distinct(F.array(settings))), "*")
+    ranked = first_per_group(shown, k, ["filter_district", "filter_subject"], *roster_order())
+    return ranked.select("filter_district", "filter_subject", F.col("place").alias("list_rank"), *roster.columns)
+
+
 def narrow(dataset: DataFrame, district_name: str | None = None, subject_id: str | None = None) -> DataFrame:
     """The rows of a dataset or report that one setting of the two filters shows."""
     for name, wanted in zip(FILTERS, (district_name, subject_id), strict=True):
@@ -133,18 +164,18 @@ def _drill_figures(half_even: bool) -> list[Column]:
     ]
 
 
-def drill(tallies: DataFrame, half_even: bool = False) -> DataFrame:
+def drill(tallies: DataFrame, half_even: bool = False, latest: str = rules.SPRING) -> DataFrame:
     """Spring figures by district, school, grade and subject."""
-    return add_up(_spring(tallies), DRILL_KEY).select(*DRILL_KEY, *_drill_figures(half_even))
+    return add_up(_spring(tallies, latest), DRILL_KEY).select(*DRILL_KEY, *_drill_figures(half_even))
 
 
-def drill_levels(tallies: DataFrame, half_even: bool = False) -> DataFrame:
+def drill_levels(tallies: DataFrame, half_even: bool = False, latest: str = rules.SPRING) -> DataFrame:
     """Spring figures per subject at each ``drill_level``: district, school and grade."""
     district, school, grade, subject = DRILL_KEY
     levels = [[district, subject], [district, school, subject], [district, school, grade, subject]]
     level = F.when(F.grouping(school) == 1, "district").when(F.grouping(grade) == 1, "school").otherwise("grade")
     return (
-        add_up(_spring(tallies), DRILL_KEY)
+        add_up(_spring(tallies, latest), DRILL_KEY)
         .groupingSets(levels, *DRILL_KEY)
         .agg(level.alias("drill_level"), *sums())
         .select("drill_level", *DRILL_KEY, *_drill_figures(half_even))

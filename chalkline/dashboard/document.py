@@ -1,13 +1,20 @@
 """The JSON document that the dashboard loads. It holds aggregates and the top of the at-risk roster."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.dashboard import datasets
+from chalkline.operators.combine import union_all
+from chalkline.operators.ranks import first_per_group
+from chalkline.rules import TOP_AT_RISK
 from chalkline.session import checkpoint, concurrently
 from chalkline.sources.json_document import RECORD, read_document, write_document
+from chalkline.warehouse.marts import at_known_schools, placed_students
 from chalkline.warehouse.models import Warehouse
 from chalkline.warehouse.reports import TREND_CELL, trend_figures
+from chalkline.warehouse.summaries import roster_order, top_of_roster
 from chalkline.warehouse.tallies import add_up
 
 FILE_NAME = "dashboard_data.json"
@@ -15,37 +22,53 @@ OBJECTS = ("meta", "kpis")
 LISTS = ("trends", "benchmark_mix", "drill", "growth_flags", "at_risk_top")
 
 
-def _ascending(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, key))
+def list_orders() -> dict[str, list[Column]]:
+    keys = datasets.TREND_POINT, datasets.MIX_KEY, datasets.DRILL_KEY, datasets.GROWTH_FLAG_KEY
+    return dict(zip(LISTS, [*([F.asc_nulls_last(name) for name in key] for key in keys), roster_order()], strict=True))
 
 
-def write_dashboard(warehouse: Warehouse, path: str) -> None:
-    """Write the document for the warehouse's school year, in place of an earlier one."""
-    results, *dimensions = warehouse.star()
-    cells, growth, urgent = concurrently(
+def sections(warehouse: Warehouse, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The rows of each member of the document, unordered; or of a document for each value of school attributes ``by``.
+
+    One pass of tallies gives the header, the headline and every list but those that pair two windows.
+    """
+    tallies, growth, urgent = concurrently(
         warehouse.spark,
-        lambda: checkpoint(warehouse.school_tallies(*datasets.CELL)),
+        lambda: checkpoint(warehouse.result_tallies(*datasets.CELL)),
         lambda: checkpoint(warehouse.growth_tallies()),
-        warehouse.most_urgent,
+        lambda: warehouse.urgent_rows(TOP_AT_RISK, by),
     )
+    _, students, schools = warehouse.star()
+    half_even, latest = warehouse.half_even, warehouse.period.latest
+    placed = at_known_schools(tallies, schools)
+    cells = placed.dropna(subset=["window_id"])
+    if by:
+        tallies, students = placed, placed_students(students, schools)
+        urgent = first_per_group(urgent, TOP_AT_RISK, by, *roster_order()).drop("place")
+    else:
+        urgent = top_of_roster(urgent)
 
     subjects = datasets.subject_names(warehouse["subjects"]).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("subject_id", "subject_name"))))
     )
-    header = datasets.header(results, *dimensions, warehouse.school_year)
-    objects = {
+    header = datasets.header(tallies, students, schools, warehouse.school_year, by)
+    even_without_results = union_all([growth, schools.select(*by)]) if by else growth
+    return {
         "meta": header.withColumn("subjects", subjects.scalar()),
-        "kpis": datasets.headline(results, growth, warehouse.half_even),
-    }
-    report = trend_figures(add_up(cells, TREND_CELL), warehouse.half_even)
-    lists = {
-        "trends": _ascending(datasets.trends(report, warehouse.half_even), datasets.TREND_POINT),
-        "benchmark_mix": _ascending(datasets.benchmark_mix(cells), datasets.MIX_KEY),
-        "drill": _ascending(datasets.drill(cells, warehouse.half_even), datasets.DRILL_KEY),
-        "growth_flags": _ascending(datasets.growth_flags(growth), datasets.GROWTH_FLAG_KEY),
+        "kpis": datasets.headline(tallies, even_without_results, half_even, latest, by),
+        "trends": datasets.trends(trend_figures(add_up(cells, TREND_CELL), half_even), half_even),
+        "benchmark_mix": datasets.benchmark_mix(cells),
+        "drill": datasets.drill(cells, half_even, latest),
+        "growth_flags": datasets.growth_flags(growth),
         "at_risk_top": urgent,
     }
-    write_document(path, objects, lists)
+
+
+def write_dashboard(warehouse: Warehouse, path: str) -> None:
+    """Write the document for the warehouse's school year, in place of an earlier one."""
+    members = sections(warehouse)
+    lists = {name: members[name].orderBy(order) for name, order in list_orders().items()}
+    write_document(path, {name: members[name] for name in OBJECTS}, lists)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -53,20 +76,22 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return read_document(spark, path, OBJECTS, LISTS)
 
 
-def scalars(records: DataFrame) -> DataFrame:
+def scalars(records: DataFrame, *also: str) -> DataFrame:
     """One row per value in a document's records, as ``number_value`` or ``text_value``; neither for a null.
 
-    The map of subject names, which is a field of ``meta``, counts as a section of its own.
+    The map of subject names, which is a field of ``meta``, counts as a section of its own. The columns ``also``
+    of the records come first.
     """
     is_nested, value = F.col("name") == "subjects", F.col("value")
     nested = F.explode_outer(F.when(is_nested, F.col("own").cast(RECORD))).alias("inner_name", "inner")
     is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
     return (
-        records.select("section", "item_no", F.explode("fields").alias("name", "own"))
+        records.select(*also, "section", "item_no", F.explode("fields").alias("name", "own"))
         .select("*", nested)
         .where(~is_nested | F.isnotnull("inner_name"))
         .withColumn("value", F.when(is_nested, F.col("inner")).otherwise(F.col("own")))
         .select(
+            *also,
             F.when(is_nested, F.col("name")).otherwise(F.col("section")).alias("section"),
             "item_no",
             F.coalesce("inner_name", "name").alias("field_name"),

@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.dashboard import datasets, document
+from chalkline.dashboard import datasets, districts, document
 from chalkline.rules import SCHOOL_YEAR, TOP_AT_RISK
 from chalkline.session import scratch_folder
+from chalkline.sources.tables import read_table
 from chalkline.warehouse.models import Warehouse
-from chalkline.warehouse.summaries import growth_tallies
+from chalkline.warehouse.summaries import growth_tallies, top_of_roster
+from chalkline.warehouse.tallies import tally
 
 
 def dash_meta(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The header: school year and numbers of students, schools, districts and assessments."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    return datasets.header(*warehouse.star(), school_year)
+    results, *dimensions = Warehouse.from_parquet(spark, data_dir, school_year).star()
+    return datasets.header(tally(results), *dimensions, school_year)
+
+
+def dash_subject_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that the subject filter shows for each subject id, whether or not anyone sat the subject."""
+    return datasets.subject_names(read_table(spark, data_dir, "subjects"))
 
 
 def dash_kpis(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The four headline figures: Spring proficiency and risk, mean growth and percent with strong growth."""
     results, *dimensions = Warehouse.from_parquet(spark, data_dir, school_year).star()
-    return datasets.headline(results, growth_tallies(results, *dimensions))
+    return datasets.headline(tally(results), growth_tallies(results, *dimensions))
 
 
 def dash_slice(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
@@ -67,10 +74,25 @@ def dash_growth_flags(spark: SparkSession, data_dir: str, school_year: str = SCH
 
 
 def dash_at_risk_top(
+    spark: SparkSession,
+    data_dir: str,
+    school_year: str = SCHOOL_YEAR,
+    k: int = TOP_AT_RISK,
+    district_name: str | None = None,
+    subject_id: str | None = None,
+) -> DataFrame:
+    """The entries of the at-risk roster with the highest priority, overall or within a district and subject."""
+    by = [name for name, value in zip(datasets.FILTERS, (district_name, subject_id), strict=True) if value is not None]
+    urgent = Warehouse.from_parquet(spark, data_dir, school_year).urgent_rows(k, by)
+    return top_of_roster(datasets.narrow(urgent, district_name, subject_id), k)
+
+
+def dash_at_risk_by_filter(
     spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, k: int = TOP_AT_RISK
 ) -> DataFrame:
-    """The entries of the at-risk roster with the highest priority."""
-    return Warehouse.from_parquet(spark, data_dir, school_year).most_urgent(k)
+    """The at-risk list for every setting of the district and subject filters, each ranked by itself."""
+    urgent = Warehouse.from_parquet(spark, data_dir, school_year).urgent_rows(k, datasets.FILTERS)
+    return datasets.at_risk_by_filter(urgent, k)
 
 
 def dashboard_json(
@@ -82,3 +104,14 @@ def dashboard_json(
     warehouse.compute_once("dim_student")
     document.write_dashboard(warehouse, path)
     return document.scalars(document.read_records(spark, path))
+
+
+def district_dashboards(
+    spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, target: str | None = None
+) -> DataFrame:
+    """Publish a dashboard document for each district, with its own figures only, and return each value they hold."""
+    folder = target or scratch_folder(spark, "districts")
+    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    warehouse.compute_once("dim_student")
+    districts.publish_documents(warehouse, folder)
+    return document.scalars(districts.read_records(spark, folder), "district_name")

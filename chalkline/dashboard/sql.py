@@ -41,6 +41,20 @@ BENCHMARK_MIX = DASHBOARD + "FROM benchmark_mix"
 DRILL = DASHBOARD + "FROM drill"
 GROWTH_FLAGS = DASHBOARD + "FROM growth_flags"
 MOST_URGENT = DASHBOARD + "FROM at_risk_top"
+SUBJECT_NAMES = "SELECT subject_id, subject_name FROM subjects"
+
+MOST_URGENT_BY_FILTER = f"""{WAREHOUSE},
+settings AS (
+    SELECT DISTINCT district_name AS filter_district, subject_id AS filter_subject
+    FROM rpt_at_risk_cohorts GROUP BY CUBE (district_name, subject_id))
+SELECT settings.*, row_number() OVER (
+           PARTITION BY filter_district, filter_subject
+           ORDER BY priority_score DESC, student_id, subject_id, spring_score, spring_pr, benchmark_category,
+                    scaled_growth) AS list_rank, roster.*
+FROM settings JOIN rpt_at_risk_cohorts roster
+  ON (filter_district IS NULL OR filter_district = district_name)
+ AND (filter_subject IS NULL OR filter_subject = subject_id)
+QUALIFY list_rank <= 40"""
 
 MIX_SHARES = f"""{DASHBOARD}
 SELECT *, n / sum(n) OVER (PARTITION BY district_name, subject_id, window_label, window_sort) AS share

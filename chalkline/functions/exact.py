@@ -2,6 +2,9 @@
 
 Scores have one decimal. Summed as doubles they pick up an error that varies with the partitioning and can
 tip a rounded mean either way, so they are summed as whole tenths and divided once, at the end.
+
+The whole numbers are themselves held in doubles, which add them exactly up to ``EXACT_LIMIT``. Valid scores never get
+there. An absurd one, such as 1e18, can't overflow and stop a job; the figures that it enters have 15 right digits.
 """
 
 from pyspark.sql import Column
@@ -9,14 +12,17 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+EXACT_LIMIT = 2.0**53
+LARGEST_VALUE = 1e270
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
 def tenths(value: ColumnOrName) -> Column:
-    """A number with one decimal as a whole count of tenths."""
-    return F.rint(as_column(value) * 10).cast("bigint")
+    """A number with one decimal as a whole count of tenths. Beyond ``LARGEST_VALUE`` it counts as that."""
+    return F.rint(clamp(as_column(value), -LARGEST_VALUE, LARGEST_VALUE) * 10)
 
 
 def difference(later: ColumnOrName, earlier: ColumnOrName) -> Column:
@@ -41,10 +47,11 @@ def rounded_ratio(
 
     Halves go away from zero, as in SQL, unless ``half_even`` asks for the convention of numpy and pandas.
     """
-    quotient = F.try_divide(
-        as_column(numerator).cast("decimal(19,0)"), as_column(denominator).cast("decimal(18,0)")
-    )
-    return (F.bround if half_even else F.round)(quotient, places).cast("double")
+    numerator, denominator = as_column(numerator), as_column(denominator)
+    rounded = F.bround if half_even else F.round
+    exact = rounded(F.try_divide(numerator.cast("decimal(19,0)"), denominator.cast("decimal(18,0)")), places)
+    near = rounded(F.try_divide(numerator, denominator), places)
+    return F.when(F.abs(numerator) <= EXACT_LIMIT, exact.cast("double")).otherwise(near)
 
 
 def rounded_percent(hits: ColumnOrName, total: ColumnOrName, half_even: bool = False) -> Column:

@@ -1,11 +1,13 @@
-"""Three ways to build the warehouse: recording failed checks, stopping at them, or picking up after a crash."""
+"""Ways to build the warehouse: recording failed checks, stopping at them, or picking up after a crash."""
 
 import threading
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.dashboard import document
 from chalkline.operators.combine import literal_rows
 from chalkline.quality.checks import evaluate
 from chalkline.quality.suites import DECLARED_CHECKS
@@ -13,16 +15,29 @@ from chalkline.session import concurrently, in_parallel
 from chalkline.sources.schemas import EXTRACTS
 from chalkline.sources.store import Store, Table
 from chalkline.sources.tables import publish_view, row_counts
-from chalkline.warehouse.models import LAYERS, MART_LAYERS, MODELS, REPORT_LAYERS, TABLES, VIEWS, Warehouse
+from chalkline.warehouse.models import (
+    LAYERS,
+    MART_LAYERS,
+    MODELS,
+    PARTITIONED_BY,
+    REPORT_LAYERS,
+    TABLES,
+    VIEWS,
+    Warehouse,
+)
 
 CHECK_RESULTS = "check_results"
 
 
+def _draft_model(warehouse: Warehouse, store: Store, name: str) -> Table:
+    return store.draft(name, warehouse[name], PARTITIONED_BY.get(name, ()))
+
+
 def draft_layers(warehouse: Warehouse, store: Store, layers: Iterable[Sequence[str]]) -> dict[str, Table]:
     """Write the layers' tables without publishing them; each layer reads the drafts of those before it."""
     drafts = {}
     for layer in layers:
-        drafts |= store.draft_all({name: warehouse[name] for name in layer})
+        drafts |= in_parallel(store.spark, partial(_draft_model, warehouse, store), layer)
         for name in layer:
             warehouse[name] = store.open(drafts[name])
     return drafts
@@ -57,6 +72,13 @@ def build_all(warehouse: Warehouse, store: Store) -> DataFrame:
     )
 
 
+def build_with_dashboard(warehouse: Warehouse, store: Store) -> str:
+    """Replace every table, then write the dashboard's document from them, beside them. Returns its path."""
+    store.publish(draft_layers(warehouse, store, LAYERS))
+    document.write_dashboard(warehouse, path := f"{store.root}/{document.FILE_NAME}")
+    return path
+
+
 class GatedBuild(NamedTuple):
     """The sources and models that failed, the models skipped because of them, and the others' row counts."""
 
@@ -110,7 +132,7 @@ def build_resumable(warehouse: Warehouse, store: Store, source_fingerprint: str)
     """
     run_no = store.notes.get("n_runs", 0) + 1
     store.publish({}, n_runs=run_no, finished=store.notes.get("finished", {}))
-    inputs = repr((source_fingerprint, warehouse.school_year, warehouse.cuts, warehouse.points, warehouse.half_even))
+    inputs = repr((source_fingerprint, *warehouse.settings))
     one_at_a_time = threading.Lock()
 
     def is_finished(name: str) -> bool:
@@ -118,7 +140,7 @@ def build_resumable(warehouse: Warehouse, store: Store, source_fingerprint: str)
         return note is not None and (note["inputs"], note["slices"]) == (inputs, store.tables[name].slices)
 
     def finish(name: str) -> None:
-        draft = store.draft(name, warehouse[name])
+        draft = _draft_model(warehouse, store, name)
         note = {"run_no": run_no, "inputs": inputs, "slices": draft.slices}
         with one_at_a_time:
             store.publish({name: draft}, finished=store.notes["finished"] | {name: note})

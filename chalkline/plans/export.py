@@ -13,12 +13,6 @@ from chalkline.sources.tables import row_counts
 from chalkline.warehouse.models import FACT, TABLES, Warehouse
 
 
-def compute_shared_models(warehouse: Warehouse) -> None:
-    """Compute, once, the large models that several outputs read."""
-    for layer in (["dim_student"], [FACT, "rpt_student_growth"], ["rpt_at_risk_cohorts"]):
-        warehouse.compute_once(*layer)
-
-
 def export_warehouse(warehouse: Warehouse, folder: str) -> None:
     """Write each dimension, the fact and each report as CSV into a subfolder of its name."""
     export_tables({name: warehouse[name] for name in TABLES}, folder)
@@ -34,7 +28,8 @@ def run_export(warehouse: Warehouse, folder: str, publish_anyway: bool = False)
 
     If a check fails this raises ``ChecksFailed`` and leaves ``folder`` alone, unless told to publish anyway.
     """
-    compute_shared_models(warehouse)
+    warehouse.compute_once("dim_student")
+    warehouse.compute_once(FACT, "rpt_student_growth", "rpt_at_risk_cohorts")
     outcome = evaluate_gate(warehouse)
     if not publish_anyway:
         outcome.require_passed()

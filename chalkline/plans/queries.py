@@ -9,15 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.combine import union_all
+from chalkline.dashboard import document
+from chalkline.operators.combine import skew_join, union_all
 from chalkline.plans import build, export, incremental
+from chalkline.plans.consolidation import OFFICIAL, build_from_official
 from chalkline.plans.hardened import build_hardened
 from chalkline.plans.incremental import arrived_before
-from chalkline.rules import SCHOOL_YEAR
+from chalkline.rules import FALL, SCHOOL_YEAR, WINTER, GrowthCuts, Period, PriorityPoints
 from chalkline.session import in_parallel, scratch_folder
 from chalkline.sources.store import Store
 from chalkline.sources.tables import ParquetSources, read_tables, row_counts
+from chalkline.uploads.loading import ACCEPTED, load_uploads
+from chalkline.uploads.parsing import alias_map
 from chalkline.warehouse.models import LAYERS, TABLES, Warehouse
+from chalkline.warehouse.sizes import table_sizes
 
 
 def materialize_view(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
@@ -36,8 +41,27 @@ def materialize_table(
 
 def table_row_counts(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """How many rows each table would have if it were built now; nothing is written."""
-    warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    return row_counts({name: warehouse[name] for name in TABLES})
+    return table_sizes(Warehouse.from_parquet(spark, data_dir, school_year))
+
+
+def midyear_build(
+    spark: SparkSession,
+    data_dir: str,
+    school_year: str = SCHOOL_YEAR,
+    period: Period = Period(FALL, WINTER),
+    cuts: GrowthCuts = GrowthCuts(),
+    points: PriorityPoints = PriorityPoints(),
+    target: str | None = None,
+) -> DataFrame:
+    """Build the warehouse and the dashboard up to Winter; return the document's values and the tables' row counts."""
+    store = Store(spark, target or scratch_folder(spark, "midyear"))
+    path = build.build_with_dashboard(
+        Warehouse(ParquetSources(spark, data_dir), school_year, cuts, points, period=period), store
+    )
+    counts = row_counts({name: store.read(name) for name in TABLES}).selectExpr(
+        "'tables' AS section", "1L AS item_no", "table_name AS field_name", "double(n_rows) AS number_value"
+    )
+    return union_all([document.scalars(document.read_records(spark, path)), counts])
 
 
 def warehouse_build_gated(
@@ -62,13 +86,25 @@ def hardened_build(
     return store.read("rpt_at_risk_cohorts")
 
 
+def results_consolidation(
+    spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, target: str | None = None
+) -> DataFrame:
+    """Reconcile feed, uploads and corrections into official results, build the reports on them, and return them."""
+    files, aliases, corrections = read_tables(spark, data_dir, "extract_files", "column_aliases", "result_corrections")
+    store = Store(spark, target or scratch_folder(spark, "official"))
+    load_uploads(store, files, alias_map(aliases))
+    uploads = skew_join(store.read(ACCEPTED), files.select("file_id", "received_at"), ["file_id"])
+    build_from_official(Warehouse.from_parquet(spark, data_dir, school_year), uploads, corrections, store)
+    return store.read(OFFICIAL)
+
+
 def csv_export(
     spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR, target: str | None = None
 ) -> DataFrame:
     """Export the star schema and the reports as CSV, and return the growth report as read back."""
     folder = target or scratch_folder(spark, "export")
     warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
-    export.compute_shared_models(warehouse)
+    warehouse.compute_once("dim_student")
     export.export_warehouse(warehouse, folder)
     return export.read_exported(warehouse, folder, "rpt_student_growth")
 

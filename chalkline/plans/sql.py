@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from chalkline.quality.sql import DECLARED_OUTCOMES, JUDGED_RESULTS, union_all
+from chalkline.uploads.sql import ACCEPTED_ROWS
 from chalkline.warehouse.models import TABLES, VIEWS
 from chalkline.warehouse.sql import WAREHOUSE, fact_rows, models
 
@@ -89,3 +90,29 @@ FROM rpt_proficiency_trends b LEFT JOIN first_report a
     ON (a.school_id, a.grade_label, a.subject_id, a.window_label, a.window_sort)
        IS NOT DISTINCT FROM (b.school_id, b.grade_label, b.subject_id, b.window_label, b.window_sort)
 WHERE a.n_assessments IS DISTINCT FROM b.n_assessments"""
+
+_VALUES = "student_id, subject_id, window_id, result_id, school_year, scaled_score, percentile_rank, benchmark_category"
+
+OFFICIAL_RESULTS = f"""
+WITH pooled AS (
+    SELECT {_VALUES}, 'feed' AS source, loaded_at AS arrived_at FROM assessment_results
+    UNION ALL BY NAME
+    SELECT {_VALUES}, 'upload' AS source, received_at AS arrived_at, file_id, line_no
+    FROM ({ACCEPTED_ROWS}) JOIN extract_files USING (file_id)),
+delivered AS (
+    FROM pooled
+    QUALIFY row_number() OVER (
+        PARTITION BY result_id ORDER BY arrived_at DESC, source, file_id DESC, line_no DESC) = 1),
+deciding AS (
+    FROM result_corrections
+    QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY issued_at DESC, correction_id DESC) = 1),
+standing AS (
+    SELECT {_VALUES}, source, arrived_at FROM delivered ANTI JOIN deciding USING (result_id)
+    UNION ALL
+    SELECT {_VALUES}, 'correction', coalesce(arrived_at, received_at)
+    FROM deciding LEFT JOIN (SELECT result_id, arrived_at FROM delivered) USING (result_id) WHERE change_type != 'void')
+SELECT *, count(*) OVER sitting AS n_results FROM standing
+WHERE school_year = '2024-2025' AND student_id || subject_id || window_id IS NOT NULL
+  AND scaled_score BETWEEN 0 AND 1500
+WINDOW sitting AS (PARTITION BY student_id, subject_id, window_id)
+QUALIFY row_number() OVER (sitting ORDER BY arrived_at DESC, result_id DESC) = 1"""

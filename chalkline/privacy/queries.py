@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.scoring import is_at_risk
 from chalkline.operators.combine import skew_join
-from chalkline.privacy import pseudonyms
+from chalkline.privacy import erasure, pseudonyms
 from chalkline.privacy.access import visible_to_staff
 from chalkline.privacy.linked_reports import for_publication, linked_reports
 from chalkline.privacy.small_cells import grade_report
@@ -86,3 +86,13 @@ def deidentified_export(
     pseudonyms.publish_research_extract(store, *sources, secret.encode())
     _log.info("Research extract: %d students included, %d withheld", *store.read(pseudonyms.SUMMARY).first())
     return store.read(pseudonyms.EXTRACT)
+
+
+def student_erasure(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2025, 6, 1), target: str | None = None
+) -> DataFrame:
+    """Store the tables that name students, erase those who left before ``cutoff``, and account for the rows."""
+    store = Store(spark, target or scratch_folder(spark, "records"))
+    if missing := [name for name in erasure.PROTECTED if name not in store]:
+        store.publish(store.draft_all({name: read_table(spark, data_dir, name) for name in missing}))
+    return erasure.erase_leavers(store, cutoff)

@@ -36,3 +36,26 @@ profiled AS (
     FROM standing JOIN roster USING (student_id) LEFT JOIN schools USING (school_id))
 FROM profiled
 QUALIFY count(DISTINCT student_id) OVER (PARTITION BY district_id, grade_level, gender, has_support_need) >= 10"""
+
+_UNNAMED = "OR student_id IS NULL AND result_id IN (FROM their_results)"
+_IS_ALSO_ERASED = {"students": "", "enrollment_changes": ""} | dict.fromkeys(
+    ["assessment_results", "assessment_history", "result_corrections"], _UNNAMED
+)
+_MARKED_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, student_id, (student_id IN (FROM leavers) {also}) IS TRUE AS is_erased FROM {name}"
+    for name, also in _IS_ALSO_ERASED.items()
+)
+
+ERASURE_ACCOUNT = f"""
+WITH leavers AS (
+    SELECT student_id FROM enrollment_changes
+    QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY effective_date DESC, change_id DESC) = 1
+        AND change_type = 'withdraw' AND effective_date < '2025-06-01'),
+their_results AS (
+    SELECT result_id
+    FROM (FROM assessment_results UNION ALL BY NAME FROM assessment_history UNION ALL BY NAME FROM result_corrections)
+    WHERE student_id IN (FROM leavers))
+SELECT table_name, count(*) AS n_before, count(*) FILTER (is_erased) AS n_erased,
+       count(*) FILTER (NOT is_erased) AS n_after, count(DISTINCT student_id) FILTER (is_erased) AS n_leavers,
+       count(DISTINCT student_id) FILTER (NOT is_erased) AS n_students_after
+FROM ({_MARKED_ROWS}) GROUP BY ALL"""

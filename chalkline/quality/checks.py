@@ -1,8 +1,8 @@
 """Declaring data checks, and evaluating any number of them with one scan of each table."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.combine import literal_rows, union_all
 
+# Optional columns of a frame that stands in for tables: how many rows a row stands for, and see ``Origin``.
+N_ROWS, IN_SUBSET = "_n_rows", "_is_in_subset"
+
 
 class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
@@ -97,17 +100,34 @@ class Outcome(NamedTuple):
         )
 
 
-def _entry(counter: int, weight: Column, key: str | None = None) -> Column:
-    """A row's contribution to a counter. Rows of a parent table vouch for their key with a weight of 0."""
-    return F.struct(
-        F.lit(counter).alias("counter"),
-        (F.col(key) if key else F.lit(None)).cast("string").alias("key"),
-        weight.alias("weight"),
-    )
+class Origin(NamedTuple):
+    """The frame in which a table's column is found; if ``is_subset``, in those of its rows that are ``IN_SUBSET``."""
+
+    frame: str
+    is_subset: bool = False
+
+
+def _entries(rows: DataFrame, probes: Sequence[tuple[int, Column, str | None, bool]]) -> DataFrame:
+    """Each row's contributions to counters. Rows of a parent table vouch for their key with a weight of 0."""
+    size = F.col(N_ROWS) if N_ROWS in rows.columns else F.lit(1)
+    entries = [
+        F.struct(
+            F.lit(counter).alias("counter"),
+            (F.col(key) if key else F.lit(None)).cast("string").alias("key"),
+            F.when(applies, 0 if vouches else size).cast("bigint").alias("weight"),
+        )
+        for counter, applies, key, vouches in probes
+    ]
+    in_subset = F.col(IN_SUBSET) if IN_SUBSET in rows.columns else F.lit(False)
+    return rows.select(F.inline(F.array(entries)), in_subset.alias(IN_SUBSET)).dropna(subset=["weight"])
 
 
 def evaluate(
-    tables: Tables, checks: Sequence[Check], nulls_fail: bool = False, also_count: Collection[str] = ()
+    tables: Tables,
+    checks: Sequence[Check],
+    nulls_fail: bool = False,
+    also_count: Collection[str] = (),
+    origin: Callable[[str, str | None], Origin] = lambda table, column: Origin(table),
 ) -> Outcome:
     """Evaluate all ``checks`` in one job, which also counts the rows of their tables and of ``also_count``.
 
@@ -116,34 +136,43 @@ def evaluate(
 
     Each row is turned into entries for the checks that concern it, and these are added up by check and key.
     Children thus meet their parents in an aggregation instead of a join: no parent table is broadcast, and a
-    hot key is reduced within each task before the shuffle. One number per check and table is collected.
+    hot key is reduced within each task before the shuffle. Two numbers per check and table are collected.
+    Checks on columns of the same ``origin`` share one scan and one entry.
     """
-    counted = list(dict.fromkeys([*(check.table for check in checks), *also_count]))
-    entries = defaultdict(list)
-    for counter, check in enumerate(checks):
-        if not check.compares_rows:
-            entries[check.table].append(_entry(counter, F.when(check.offends(nulls_fail), 1)))
-            continue
-        is_checked = F.isnotnull(check.column) | F.lit(nulls_fail)
-        entries[check.table].append(_entry(counter, F.when(is_checked, 1), check.column))
-        if check.parent:
-            vouches = F.isnotnull(check.parent_column)
-            entries[check.parent].append(_entry(counter, F.when(vouches, 0), check.parent_column))
-    for counter, name in enumerate(counted, start=len(checks)):
-        entries[name].append(_entry(counter, F.lit(1)))
-
-    counts_repeats = F.col("counter").isin([no for no, check in enumerate(checks) if check.kind == "unique"])
-    amount = F.when(counts_repeats, (F.col("n") > 1).cast("bigint")).when(~F.col("has_parent"), F.col("n"))
-    totals = dict(
-        union_all(tables[name].select(F.inline(F.array(own))) for name, own in entries.items())
-        .dropna(subset=["weight"])
+    counters, probes = {}, defaultdict(list)
+
+    def counter_of(table: str, check: Check | None = None) -> tuple[int, bool]:
+        frame, is_subset = origin(table, check.column if check else None)
+        shared = replace(check, table=frame) if check else frame
+        if shared not in counters:
+            counter = counters[shared] = len(counters)
+            if check is None or not check.compares_rows:
+                probes[frame].append((counter, check.offends(nulls_fail) if check else F.lit(True), None, False))
+            else:
+                probes[frame].append((counter, F.isnotnull(check.column) | F.lit(nulls_fail), check.column, False))
+                if check.parent:
+                    parent = origin(check.parent, check.parent_column).frame
+                    probes[parent].append((counter, F.isnotnull(check.parent_column), check.parent_column, True))
+        return counters[shared], is_subset
+
+    of_checks = {check: counter_of(check.table, check) for check in checks}
+    of_tables = {name: counter_of(name) for name in [*(check.table for check in checks), *also_count]}
+    counts_repeats = F.col("counter").isin([no for check, (no, _) in of_checks.items() if check.kind == "unique"])
+
+    def total(n: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(counts_repeats, (n > 1).cast("bigint")).when(~F.col("has_parent"), n)))
+
+    totals = defaultdict(lambda: (0, 0))
+    totals |= (
+        union_all(_entries(tables[frame], own) for frame, own in probes.items())
         .groupBy("counter", "key")
-        .agg(F.sum("weight").alias("n"), (F.min("weight") == 0).alias("has_parent"))
+        .agg(
+            F.sum("weight").alias("n"),
+            F.sum(F.when(F.col(IN_SUBSET), F.col("weight"))).alias("n_in_subset"),
+            (F.min("weight") == 0).alias("has_parent"),
+        )
         .groupBy("counter")
-        .agg(F.zeroifnull(F.sum(amount)))
+        .agg(F.array(total(F.col("n")), total(F.col("n_in_subset"))))
         .collect()
     )
-    return Outcome(
-        {check: totals.get(counter, 0) for counter, check in enumerate(checks)},
-        {name: totals.get(counter, 0) for counter, name in enumerate(counted, start=len(checks))},
-    )
+    return Outcome(*({key: totals[no][part] for key, (no, part) in own.items()} for own in (of_checks, of_tables)))

@@ -6,9 +6,9 @@ from chalkline import rules
 from chalkline.operators.combine import union_all
 from chalkline.operators.sampling import stratified_sample
 from chalkline.quality import findings, reconciliation
-from chalkline.quality.checks import accepted_range, accepted_values, evaluate, not_null, relationships
+from chalkline.quality.checks import accepted_range, accepted_values, not_null, relationships
 from chalkline.quality.quarantine import split_results
-from chalkline.quality.suites import DECLARED_CHECKS, evaluate_gate
+from chalkline.quality.suites import evaluate_gate, evaluate_unbuilt
 from chalkline.quality.timeliness import arrival_lags
 from chalkline.rules import SCHOOL_YEAR
 from chalkline.session import scratch_folder
@@ -20,7 +20,7 @@ from chalkline.warehouse.models import Warehouse
 
 def dq_suite(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:
     """The outcome of every declared check on the sources, staging views and marts."""
-    return evaluate(Warehouse.from_parquet(spark, data_dir, school_year), DECLARED_CHECKS).to_frame(spark)
+    return evaluate_unbuilt(Warehouse.from_parquet(spark, data_dir, school_year)).to_frame(spark)
 
 
 def dq_gate(spark: SparkSession, data_dir: str, school_year: str = SCHOOL_YEAR) -> DataFrame:

@@ -1,8 +1,14 @@
 """The checks that the warehouse declares."""
 
+from pyspark.sql import functions as F
+
 from chalkline import rules
+from chalkline.operators.combine import skew_join
 from chalkline.quality.checks import (
+    IN_SUBSET,
+    N_ROWS,
     Check,
+    Origin,
     Outcome,
     Tables,
     accepted_range,
@@ -12,7 +18,9 @@ from chalkline.quality.checks import (
     relationships,
     unique,
 )
-from chalkline.warehouse.models import FACT
+from chalkline.session import checkpoint
+from chalkline.warehouse import marts, staging
+from chalkline.warehouse.models import FACT, Warehouse
 
 
 def _primary_key(table: str, column: str) -> tuple[Check, Check]:
@@ -63,6 +71,35 @@ GATE_CHECKS = (
 )
 
 
+def evaluate_unbuilt(warehouse: Warehouse) -> Outcome:
+    """The declared checks as a build would find them, with two scans of the results instead of one for each model.
+
+    The first scan counts the year's results by school, subject and window, which is all that the two derived
+    dimensions and the fact's schools need. The second serves the raw, staged and fact rows together. That holds only
+    while no lookup repeats an id in use and so multiplies rows; if one does, each model is checked as it is.
+    """
+    results, students, _ = warehouse.star()
+    placed = skew_join(results, students.select("student_id", "school_id"), ["student_id"], "left")
+    cells = placed.groupBy("school_id", "subject_id", "window_id", "school_year").agg(F.count("*").alias(N_ROWS))
+    cells = checkpoint(cells)
+    labelled = staging.with_labels(cells, warehouse["benchmark_windows"], warehouse["subjects"])
+    is_this_year = F.col("school_year") == warehouse.school_year
+    frames = {name: warehouse[name] for name in ("students", "schools", "dim_student")} | {
+        "assessment_results": warehouse["assessment_results"].withColumn(IN_SUBSET, is_this_year),
+        "cells": labelled,
+        "dim_subject": marts.subject_dimension(labelled),
+        "dim_window": marts.window_dimension(labelled),
+    }
+    origins = dict.fromkeys(["stg_assessments", FACT], Origin("assessment_results", is_subset=True))
+    origins |= {"stg_students": Origin("students"), "stg_schools": Origin("schools"), "dim_school": Origin("schools")}
+
+    def origin(table: str, column: str | None) -> Origin:
+        return Origin("cells") if (table, column) == (FACT, "school_id") else origins.get(table, Origin(table))
+
+    outcome = evaluate(frames, DECLARED_CHECKS, also_count=["cells"], origin=origin)
+    return outcome if outcome.n_rows.pop("cells") == outcome.n_rows[FACT] else evaluate(warehouse, DECLARED_CHECKS)
+
+
 def evaluate_gate(tables: Tables) -> Outcome:
     """Evaluate all gate checks; ``require_passed`` on the outcome stops a run and names those that failed."""
     return evaluate(tables, GATE_CHECKS, nulls_fail=True)

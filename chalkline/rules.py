@@ -56,6 +56,14 @@ class BandCuts:
         return {PROFICIENT: self.proficient, ON_WATCH: self.on_watch, INTERVENTION: self.intervention}
 
 
+@dataclass(frozen=True)
+class Period:
+    """The two windows between which growth is measured. Reports call them fall and spring, whichever they are."""
+
+    baseline: str = FALL
+    latest: str = SPRING
+
+
 @dataclass(frozen=True)
 class GrowthCuts:
     """The lowest Fall-to-Spring score change that earns each flag above declining."""
@@ -64,6 +72,10 @@ class GrowthCuts:
     on_track: float = 10
     flat: float = -5
 
+    def __post_init__(self):
+        if not self.strong >= self.on_track >= self.flat:
+            raise ValueError("Growth cuts must not rise from strong to on track to flat")
+
     def floors(self) -> dict[str, float]:
         return {STRONG_GROWTH: self.strong, ON_TRACK: self.on_track, FLAT: self.flat}
 

@@ -1,15 +1,15 @@
-"""One JSON document of a few objects and long lists of flat records, written and read by many tasks.
+"""JSON documents of a few objects and long lists of flat records, written and read by many tasks.
 
-Nothing here ever holds the whole document in memory.
+Nothing here ever holds a whole document in memory.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.combine import collect_at_most, skew_join
+from chalkline.operators.combine import skew_join, union_all
 from chalkline.session import checkpoint, in_parallel, scratch_folder
 from chalkline.sources.files import Entry, Files
 
@@ -19,10 +19,14 @@ RECORD = "map<string, variant>"
 _BETWEEN_RECORDS, _ESCAPED = "},{", r"},\u007b"
 
 
+def _json(columns: Sequence[str]) -> Column:
+    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.replace(record, F.lit(_BETWEEN_RECORDS), F.lit(_ESCAPED))
+
+
 def _write_records(rows: DataFrame, folder: str, files: Files) -> list[Entry]:
     """Write the rows as JSON objects, each followed by a comma, and list the files in the rows' order."""
-    record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    records = rows.select(F.replace(record, F.lit(_BETWEEN_RECORDS), F.lit(_ESCAPED)))
+    records = rows.select(_json(rows.columns))
     records.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=",")
     parts = [part for part in files.entries(folder) if part.size]
     return sorted(parts, key=lambda part: int(part.name.split("-")[1]))
@@ -39,6 +43,7 @@ def write_document(path: str, objects: Mapping[str, DataFrame], lists: Mapping[s
     spark = next(iter(sections.values())).sparkSession
     files, scratch = Files(spark), scratch_folder(spark, "json")
     parts = in_parallel(spark, lambda key: _write_records(sections[key], f"{scratch}/{key}", files), sections)
+    files.remove_at_exit(scratch)
     with files.create(path, replace=True) as document:
         separator = "{"
         for key in sections:
@@ -52,8 +57,42 @@ def write_document(path: str, objects: Mapping[str, DataFrame], lists: Mapping[s
         document.write(b"}")
 
 
+def write_documents(
+    folder: str, key: str, objects: Mapping[str, DataFrame], lists: Mapping[str, tuple[DataFrame, Sequence[Column]]]
+) -> None:
+    """Write such a document for each value of the column ``key``, as the only file in ``<folder>/<key>=<value>``.
+
+    Every object has one row per document, and each list comes with its order. Executors write the documents a record
+    at a time: Spark's text writer ends each row with a separator, which here is the record's closing brace.
+    """
+    documents, parts, punctuation = next(iter(objects.values())).select(key), [], "{"
+
+    def part(rows: DataFrame, member_no: int, item_no: Column) -> DataFrame:
+        unclosed = F.regexp_replace(_json([name for name in rows.columns if name != key]), r"\}\z", "")
+        return rows.select(key, F.lit(member_no).alias("member_no"), item_no.alias("item_no"), unclosed.alias("text"))
+
+    openers = []
+    for name in (*objects, *lists):
+        openers.append(f"{punctuation}{json.dumps(name)}:{'[' if name in lists else ''}")
+        punctuation = "]," if name in lists else ","
+        if name in lists:
+            rows, order = lists[name]
+            parts.append(part(rows, len(openers), F.row_number().over(Window.partitionBy(key).orderBy(*order))))
+        else:
+            parts.append(part(objects[name], len(openers), F.lit(1)))
+    openers.append(punctuation.removesuffix(","))
+    parts.append(documents.withColumns({"member_no": F.lit(len(openers)), "text": F.lit("")}))
+
+    # A row first opens every member since that of the row before it, which takes care of empty lists.
+    before = F.lag("member_no", default=0).over(Window.partitionBy(key).orderBy("member_no", "item_no"))
+    opened = F.array_join(F.slice(F.lit(openers), before + 1, F.col("member_no") - before), "")
+    pieces = union_all(parts).withColumn("text", F.concat(F.when(F.col("item_no") > 1, ",").otherwise(opened), "text"))
+    writer = pieces.sortWithinPartitions(key, "member_no", "item_no").select(key, "text").write.partitionBy(key)
+    writer.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="}")
+
+
 def _records_in_file_order(spark: SparkSession, path: str, objects: Sequence[str], lists: Sequence[str]) -> DataFrame:
-    """Each record with its file ``block``, a ``no`` that counts up within that, and the section that it ``opens``.
+    """Each record with its ``file`` and ``block``, a ``no`` that rises within those, and the section it ``opens``.
 
     The file is cut between records, and each piece is padded into a small document of its own.
     """
@@ -65,21 +104,27 @@ def _records_in_file_order(spark: SparkSession, path: str, objects: Sequence[str
     records = F.array([F.col(name) if name in objects else F.get(name, 0) for name in members])
     return (
         spark.read.text(path, lineSep=_BETWEEN_RECORDS)
-        .select(F.col("_metadata.file_block_start").alias("block"), F.inline(F.array(parsed)))
-        .select("block", F.explode(F.map_from_arrays(F.lit(list(members)), records)).alias("member", "fields"))
+        .withColumns({"file": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start")})
+        .select("file", "block", F.inline(F.array(parsed)))
+        .select("file", "block", F.explode(F.map_from_arrays(F.lit(list(members)), records)).alias("member", "fields"))
         .where("fields IS NOT NULL")
-        .selectExpr("block", "monotonically_increasing_id() AS no", "nullif(member, '_rest') AS opens", "fields")
+        .withColumn("no", F.monotonically_increasing_id())
+        .selectExpr("file", "block", "no", "nullif(member, '_rest') AS opens", "fields")
     )
 
 
-def read_document(spark: SparkSession, path: str, objects: Sequence[str], lists: Sequence[str]) -> DataFrame:
-    """What ``write_document`` wrote, as a row per record: its ``section``, ``item_no`` from 1 and ``fields``."""
+def read_documents(spark: SparkSession, path: str, objects: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """The documents under ``path`` as a row per record: ``file``, ``section``, ``item_no`` from 1 and ``fields``."""
     records = checkpoint(_records_in_file_order(spark, path, objects, lists))
-    openings = records.select("block", "no", "opens").dropna()
-    section = F.lit(None)
-    for block, no, name in sorted(collect_at_most(openings, len(objects) + len(lists), "sections")):
-        section = F.when(F.expr(f"array(block, no) >= array({block}L, {no}L)"), name).otherwise(section)
-    records = records.withColumn("section", section)
-    n_so_far = F.sum(F.count("*")).over(Window.partitionBy("section").orderBy("block"))
-    blocks = records.groupBy("section", "block").agg((n_so_far - F.max("no")).alias("shift"))
-    return skew_join(records, blocks, ["section", "block"]).selectExpr("section", "no + shift AS item_no", "fields")
+    opening = F.struct(F.array("block", "no").alias("place"), "opens")
+    openings = records.dropna(subset=["opens"]).groupBy("file").agg(F.collect_list(opening).alias("openings"))
+    section = F.array_max(F.filter("openings", lambda one: one["place"] <= F.array("block", "no")))["opens"]
+    records = skew_join(records, openings, ["file"]).withColumn("section", section)
+    stretch = ["file", "section", "block"]
+    n_so_far = F.sum(F.count("*")).over(Window.partitionBy("file", "section").orderBy("block"))
+    blocks = records.groupBy(stretch).agg((n_so_far - F.max("no")).alias("shift"))
+    return skew_join(records, blocks, stretch).selectExpr("file", "section", "no + shift AS item_no", "fields")
+
+
+def read_document(spark: SparkSession, path: str, objects: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    return read_documents(spark, path, objects, lists).drop("file")

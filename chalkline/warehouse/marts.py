@@ -89,8 +89,12 @@ def placed_students(dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
     return skew_join(dim_student, dim_school, ["school_id"])
 
 
+def _placeable(results: DataFrame) -> DataFrame:
+    return results.dropna(subset=["student_id", "window_id"])
+
+
 def _with_student_and_window(results: DataFrame, students: DataFrame, windows: DataFrame, how: str) -> DataFrame:
-    own = results.drop("school_id", "window_label", "window_sort").dropna(subset=["student_id", "window_id"])
+    own = results.drop("school_id", "window_label", "window_sort")
     labels = windows.select("window_id", "window_label", "window_sort")
     return skew_join(skew_join(own, students, ["student_id"], how), labels, ["window_id"], "left")
 
@@ -101,19 +105,27 @@ def wide_fact(results: DataFrame, dim_student: DataFrame, dim_school: DataFrame,
     ``results`` may be the fact or the year's raw results, and ``windows`` the dimension or the raw lookup. The
     school comes with the student, so the results are shuffled once at most, and never by their school.
     """
-    wide = _with_student_and_window(results, placed_students(dim_student, dim_school), windows, "inner")
+    wide = _with_student_and_window(_placeable(results), placed_students(dim_student, dim_school), windows, "inner")
     return _flagged(wide).select(*FACT_COLUMNS, *SCHOOL_ATTRIBUTES, *_STUDENT_ATTRIBUTES, "window_label")
 
 
-def school_tallies(
-    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """The wide fact as one tally per school and combination of the columns ``by``, with the school's attributes.
+def result_tallies(results: DataFrame, dim_student: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All results, rostered or not, as one tally per ``school_id`` and combination of the columns ``by``.
 
-    Schools are joined to the tallies and not to the results, which keeps their names out of the large shuffles.
-    Unrostered results drop out only there: with an outer join to the students Spark never broadcasts the results,
-    whose compressed files can look smaller than the roster does in memory.
+    With an outer join to the students Spark never broadcasts the results, whose compressed files can look smaller
+    than the roster does in memory. Attributes of the school among ``by`` are left to ``at_known_schools``.
     """
     key = ["school_id", *(name for name in by if name not in ("school_id", *SCHOOL_ATTRIBUTES))]
-    tallies = add_up(tally(_with_student_and_window(results, dim_student, windows, "left")), key)
+    return add_up(tally(_with_student_and_window(results, dim_student, windows, "left")), key)
+
+
+def at_known_schools(tallies: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """Schools are joined to tallies and not to results, which keeps their names out of the large shuffles."""
     return skew_join(tallies, dim_school.dropna(subset=["school_id"]), ["school_id"], nulls_match=True)
+
+
+def school_tallies(
+    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """The wide fact as one tally per school and combination of the columns ``by``, with the school's attributes."""
+    return at_known_schools(result_tallies(_placeable(results), dim_student, windows, by), dim_school)

@@ -1,6 +1,6 @@
 """The eleven models of the warehouse and what each is made from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +35,18 @@ MODELS = {
     "dim_window": Model(marts.window_dimension, ("stg_assessments",)),
     FACT: Model(marts.result_fact, ("stg_assessments", "dim_student")),
     "rpt_proficiency_trends": Model(reports.proficiency_trends, (*_STAR, "dim_window"), ("half_even",)),
-    "rpt_student_growth": Model(reports.student_growth, _STAR, ("cuts",)),
-    "rpt_at_risk_cohorts": Model(reports.at_risk_roster, (*_STAR, "rpt_student_growth"), ("points",)),
+    "rpt_student_growth": Model(reports.student_growth, _STAR, ("cuts", "period")),
+    "rpt_at_risk_cohorts": Model(reports.at_risk_roster, _STAR, ("cuts", "points", "period")),
 }
 
 VIEWS = ("stg_students", "stg_schools", "stg_assessments")
 
 # The stored tables, in the order of building. Those of one layer don't depend on each other.
 MART_LAYERS = (("dim_student", "dim_school", "dim_subject", "dim_window"), (FACT,))
-REPORT_LAYERS = (("rpt_proficiency_trends", "rpt_student_growth"), ("rpt_at_risk_cohorts",))
+REPORT_LAYERS = (("rpt_proficiency_trends", "rpt_student_growth", "rpt_at_risk_cohorts"),)
 LAYERS = MART_LAYERS + REPORT_LAYERS
 TABLES = tuple(name for layer in LAYERS for name in layer)
+PARTITIONED_BY = {FACT: ("school_year", "window_id")}
 
 
 class Warehouse:
@@ -62,8 +63,10 @@ class Warehouse:
         cuts: rules.GrowthCuts = rules.GrowthCuts(),
         points: rules.PriorityPoints = rules.PriorityPoints(),
         half_even: bool = False,
+        period: rules.Period = rules.Period(),
     ):
-        self.school_year, self.cuts, self.points, self.half_even = school_year, cuts, points, half_even
+        self.school_year, self.period = school_year, period
+        self.cuts, self.points, self.half_even = cuts, points, half_even
         self._sources = sources
         self._stored: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
@@ -72,9 +75,14 @@ class Warehouse:
     def from_parquet(cls, spark: SparkSession, data_dir: str, school_year: str = rules.SCHOOL_YEAR) -> "Warehouse":
         return cls(ParquetSources(spark, data_dir), school_year)
 
+    @property
+    def settings(self) -> tuple:
+        """All that the models depend on besides the sources, in the order of the constructor's arguments."""
+        return self.school_year, self.cuts, self.points, self.half_even, self.period
+
     def with_sources(self, **replacements: DataFrame) -> "Warehouse":
         """A warehouse with the same settings, in which some of the sources are others."""
-        return Warehouse({**self._sources, **replacements}, self.school_year, self.cuts, self.points, self.half_even)
+        return Warehouse({**self._sources, **replacements}, *self.settings)
 
     @property
     def spark(self) -> SparkSession:
@@ -97,8 +105,7 @@ class Warehouse:
 
     def compute_once(self, *names: str) -> None:
         """Keep models that don't depend on each other in scratch tables, for a run that reads them repeatedly."""
-        plans = {name: self[name] for name in names}
-        for name, rows in in_parallel(self.spark, lambda name: scratch_table(plans[name], name), names).items():
+        for name, rows in in_parallel(self.spark, lambda name: scratch_table(self[name], name), names).items():
             self[name] = rows
 
     def _cheapest(self, name: str) -> DataFrame:
@@ -119,12 +126,20 @@ class Warehouse:
     def school_tallies(self, *by: str) -> DataFrame:
         return marts.school_tallies(*self.star(), self._cheapest("dim_window"), by)
 
+    def result_tallies(self, *by: str) -> DataFrame:
+        results, dim_student, _ = self.star()
+        return marts.result_tallies(results, dim_student, self._cheapest("dim_window"), by)
+
     def growth_tallies(self) -> DataFrame:
         if "rpt_student_growth" in self._stored:
             return summaries.tallies_of_report(self["rpt_student_growth"])
-        return summaries.growth_tallies(*self.star(), self.cuts)
+        return summaries.growth_tallies(*self.star(), self.cuts, self.period)
 
-    def most_urgent(self, k: int = rules.TOP_AT_RISK) -> DataFrame:
+    def urgent_rows(self, k: int = rules.TOP_AT_RISK, by: Sequence[str] = ()) -> DataFrame:
+        """Enough of the at-risk roster to take its first ``k`` rows from, for each value of the columns ``by``."""
         if "rpt_at_risk_cohorts" in self._stored:
-            return summaries.top_of_roster(self["rpt_at_risk_cohorts"], k)
-        return summaries.most_urgent(*self.star(), k, self.cuts, self.points)
+            return self["rpt_at_risk_cohorts"]
+        return summaries.urgent_rows(*self.star(), k, by, self.cuts, self.points, self.period)
+
+    def most_urgent(self, k: int = rules.TOP_AT_RISK) -> DataFrame:
+        return summaries.top_of_roster(self.urgent_rows(k), k)

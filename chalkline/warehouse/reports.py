@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chalkline import rules
 from chalkline.functions.exact import difference, rounded_mean_of_tenths, rounded_percent, rounded_ratio
 from chalkline.functions.scoring import growth_flag, is_at_risk, priority_score
-from chalkline.operators.combine import skew_join
+from chalkline.operators.combine import skew_join, union_all
+from chalkline.session import checkpoint
 from chalkline.warehouse.marts import placed_students, school_tallies
 
 # What identifies a cell of the proficiency report, and the same with the school's names in display order.
@@ -58,8 +59,7 @@ def student_growth(
     dim_student: DataFrame,
     dim_school: DataFrame,
     cuts: rules.GrowthCuts = rules.GrowthCuts(),
-    fall: str = rules.FALL,
-    spring: str = rules.SPRING,
+    period: rules.Period = rules.Period(),
 ) -> DataFrame:
     """The change in score and percentile from Fall to Spring, per student and subject, with a flag.
 
@@ -67,8 +67,8 @@ def student_growth(
     unidentified results pile up, is thus gone before it could be paired with itself.
     """
     students = placed_students(dim_student, dim_school)
-    later = skew_join(_sittings(results, spring, "spring"), students, ["student_id"])
-    paired = skew_join(later, _sittings(results, fall, "fall"), STUDENT_SUBJECT)
+    later = skew_join(_sittings(results, period.latest, "spring"), students, ["student_id"])
+    paired = skew_join(later, _sittings(results, period.baseline, "fall"), STUDENT_SUBJECT)
     return paired.withColumn("scaled_growth", difference("spring_score", "fall_score")).select(
         *_WHO,
         "fall_score",
@@ -81,19 +81,29 @@ def student_growth(
     )
 
 
-def at_risk_roster(
-    results: DataFrame,
-    dim_student: DataFrame,
-    dim_school: DataFrame,
-    growth: DataFrame,
-    points: rules.PriorityPoints = rules.PriorityPoints(),
-    spring: str = rules.SPRING,
+def flagged_sittings(results: DataFrame, students: DataFrame, period: rules.Period) -> DataFrame:
+    """The Spring results in an intervention band, with what the roster shows of their placed ``students``."""
+    flagged = _sittings(results.where(is_at_risk()), period.latest, "spring")
+    shown = students.select(*_WHO[:-1], "is_ell", "has_iep", "is_frl", "has_support_need")
+    return skew_join(flagged, shown, ["student_id"])
+
+
+def with_growth_and_priority(
+    flagged: DataFrame, theirs: DataFrame, cuts: rules.GrowthCuts, points: rules.PriorityPoints, period: rules.Period
 ) -> DataFrame:
-    """Spring results in an intervention band, with the student's growth, if any, and a priority score."""
-    flagged = _sittings(results.where(is_at_risk()), spring, "spring")
-    roster = skew_join(flagged, placed_students(dim_student, dim_school), ["student_id"])
-    changes = growth.select(*STUDENT_SUBJECT, "scaled_growth", "growth_flag")
-    return skew_join(roster, changes, STUDENT_SUBJECT, "left").select(
+    """The roster's rows, from ``flagged_sittings`` and the results of the same students and subjects.
+
+    Whoever has no pair of results is given one empty growth row. Every join is then an inner one, which Spark can
+    split on both sides; of a left join it would send all of a hot student's pairs to one task.
+    """
+    pairs = skew_join(
+        _sittings(theirs, period.latest, "spring"), _sittings(theirs, period.baseline, "fall"), STUDENT_SUBJECT
+    )
+    pairs = pairs.select(*STUDENT_SUBJECT, difference("spring_score", "fall_score").alias("scaled_growth"))
+    can_pair = F.bool_or((F.col("window_id") == period.baseline) & F.isnotnull("subject_id"))
+    unpaired = theirs.groupBy(*STUDENT_SUBJECT).agg(can_pair.alias("can_pair")).where("NOT can_pair").drop("can_pair")
+    changes = union_all([pairs.withColumn("growth_flag", growth_flag("scaled_growth", cuts)), unpaired])
+    return skew_join(changes, flagged, STUDENT_SUBJECT, nulls_match=True).select(
         *_WHO,
         "spring_score",
         "spring_pr",
@@ -105,3 +115,22 @@ def at_risk_roster(
         "is_frl",
         priority_score("spring_pr", "scaled_growth", "has_support_need", points).alias("priority_score"),
     )
+
+
+def at_risk_roster(
+    results: DataFrame,
+    dim_student: DataFrame,
+    dim_school: DataFrame,
+    cuts: rules.GrowthCuts = rules.GrowthCuts(),
+    points: rules.PriorityPoints = rules.PriorityPoints(),
+    period: rules.Period = rules.Period(),
+) -> DataFrame:
+    """Spring results in an intervention band, with the student's growth, if any, and a priority score.
+
+    The roster is joined once, and only the results of those who are at risk are paired.
+    """
+    flagged = checkpoint(flagged_sittings(results, placed_students(dim_student, dim_school), period))
+    ends = results.where(F.col("window_id").isin(period.baseline, period.latest))
+    theirs = skew_join(ends, flagged.select(*STUDENT_SUBJECT).distinct(), STUDENT_SUBJECT, "semi", nulls_match=True)
+    kept = theirs.select(*STUDENT_SUBJECT, "window_id", "scaled_score", "percentile_rank", "benchmark_category")
+    return with_growth_and_priority(flagged, checkpoint(kept), cuts, points, period)

@@ -33,13 +33,15 @@ def of_year(results: DataFrame, school_year: str) -> DataFrame:
     return results.where(F.col("school_year") == school_year)
 
 
+def with_labels(results: DataFrame, windows: DataFrame, subjects: DataFrame) -> DataFrame:
+    return skew_join(skew_join(results, subjects, ["subject_id"], "left"), windows, ["window_id"], "left")
+
+
 def stage_assessments(
     results: DataFrame, windows: DataFrame, subjects: DataFrame, school_year: str = rules.SCHOOL_YEAR
 ) -> DataFrame:
     """One school year's results with their window and subject labels, which are null for an unknown id."""
-    labelled = skew_join(of_year(results, school_year), subjects, ["subject_id"], "left")
-    labelled = skew_join(labelled, windows, ["window_id"], "left")
-    return labelled.select(
+    return with_labels(of_year(results, school_year), windows, subjects).select(
         "result_id",
         "student_id",
         "subject_id",

@@ -4,17 +4,20 @@ Both reports pair each Fall result of a student and subject with each Spring res
 square of the repeats. Whoever needs only counts, a mean or the top of the list doesn't have to pay for that.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline import rules
 from chalkline.functions.exact import tenths
 from chalkline.functions.scoring import is_at_risk, priority_score
-from chalkline.operators.combine import skew_join
+from chalkline.operators.combine import skew_join, union_all
 from chalkline.operators.ranks import first_per_group
 from chalkline.session import checkpoint
 from chalkline.warehouse.marts import placed_students
-from chalkline.warehouse.reports import STUDENT_SUBJECT, at_risk_roster, student_growth
+from chalkline.warehouse.reports import STUDENT_SUBJECT, flagged_sittings, with_growth_and_priority
 from chalkline.warehouse.tallies import sums
 
 # For each growth flag but the last, the measure that counts the pairs which earn it or a better one.
@@ -26,27 +29,28 @@ REACHING = {
 GROWTH_MEASURES = ("n_pairs", "n_changes", "change_tenths", *REACHING.values())
 
 
-def _in_fall() -> Column:
-    return F.col("window_id") == rules.FALL
-
-
-def _in_spring() -> Column:
-    return F.col("window_id") == rules.SPRING
+def _ends(period: rules.Period) -> tuple[Column, Column]:
+    return F.col("window_id") == period.baseline, F.col("window_id") == period.latest
 
 
 def growth_tallies(
-    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, cuts: rules.GrowthCuts = rules.GrowthCuts()
+    results: DataFrame,
+    dim_student: DataFrame,
+    dim_school: DataFrame,
+    cuts: rules.GrowthCuts = rules.GrowthCuts(),
+    period: rules.Period = rules.Period(),
 ) -> DataFrame:
     """The ``GROWTH_MEASURES`` of the growth report's rows, by ``district_name`` and ``subject_id``.
 
     Results are counted per distinct score. The Fall results from which a Spring score is at least 30 points up
     are then a running sum that stops 30 points short of that score.
     """
+    in_fall, in_spring = _ends(period)
     counts = (
-        results.where(_in_fall() | _in_spring())
+        results.where(in_fall | in_spring)
         .dropna(subset=list(STUDENT_SUBJECT))
         .groupBy(*STUDENT_SUBJECT, tenths("scaled_score").alias("score"))
-        .agg(F.count_if(_in_fall()).alias("n_fall"), F.count_if(_in_spring()).alias("n_spring"))
+        .agg(F.count_if(in_fall).alias("n_fall"), F.count_if(in_spring).alias("n_spring"))
     )
     score = F.col("score")
     scored_fall = F.when(score.isNotNull(), F.col("n_fall"))
@@ -60,7 +64,7 @@ def growth_tallies(
         "change_tenths": scored_spring * (score * n_starts - F.sum(score * scored_fall).over(everything)),
     }
     for flag, floor in cuts.floors().items():
-        low_enough = by_score.rangeBetween(Window.unboundedPreceding, -round(floor * 10))
+        low_enough = by_score.rangeBetween(Window.unboundedPreceding, -math.ceil(round(floor * 10, 6)))
         measures[REACHING[flag]] = scored_spring * F.sum(scored_fall).over(low_enough)
     pairs = counts.withColumns({name: F.zeroifnull(measure) for name, measure in measures.items()})
     rostered = skew_join(pairs.where("n_pairs > 0"), dim_student, ["student_id"])
@@ -80,10 +84,15 @@ def tallies_of_report(growth: DataFrame) -> DataFrame:
     )
 
 
-def top_of_roster(roster: DataFrame, k: int = rules.TOP_AT_RISK) -> DataFrame:
-    """The first ``k`` rows of an at-risk roster, in order: by priority, then student, subject and values."""
+def roster_order() -> list[Column]:
+    """The order of the at-risk list: by priority, then student, subject and values."""
     ties = [*STUDENT_SUBJECT, "spring_score", "spring_pr", "benchmark_category", "scaled_growth"]
-    return roster.orderBy(F.desc("priority_score"), *map(F.asc_nulls_last, ties)).limit(k)
+    return [F.desc("priority_score"), *map(F.asc_nulls_last, ties)]
+
+
+def top_of_roster(roster: DataFrame, k: int = rules.TOP_AT_RISK) -> DataFrame:
+    """The first ``k`` rows of an at-risk roster, in order."""
+    return roster.orderBy(roster_order()).limit(k)
 
 
 def highest_priorities(
@@ -91,16 +100,18 @@ def highest_priorities(
     dim_student: DataFrame,
     dim_school: DataFrame,
     points: rules.PriorityPoints = rules.PriorityPoints(),
+    period: rules.Period = rules.Period(),
 ) -> DataFrame:
     """Each student and subject on the at-risk roster, with the highest ``priority_score`` of their rows.
 
     That score combines the lowest percentile with the steepest drop, which runs from the best Fall score to the
     worst Spring score. The student's columns come along.
     """
-    flagged, score = _in_spring() & is_at_risk(), F.col("scaled_score")
-    steepest_drop = F.min(F.when(_in_spring(), score)) - F.max(F.when(_in_fall(), score))
+    in_fall, in_spring = _ends(period)
+    flagged, score = in_spring & is_at_risk(), F.col("scaled_score")
+    steepest_drop = F.min(F.when(in_spring, score)) - F.max(F.when(in_fall, score))
     extremes = (
-        results.where(_in_fall() | _in_spring())
+        results.where(in_fall | in_spring)
         .groupBy(*STUDENT_SUBJECT)
         .agg(
             F.bool_or(flagged).alias("is_flagged"),
@@ -111,37 +122,46 @@ def highest_priorities(
     )
     priority = priority_score("lowest_percentile", "lowest_growth", "has_support_need", points)
     return skew_join(extremes, placed_students(dim_student, dim_school), ["student_id"]).select(
-        *dim_student.columns, "subject_id", priority.alias("priority_score")
+        *dim_student.columns, "district_name", "school_name", "subject_id", priority.alias("priority_score")
     )
 
 
-def most_urgent(
+def urgent_rows(
     results: DataFrame,
     dim_student: DataFrame,
     dim_school: DataFrame,
     k: int = rules.TOP_AT_RISK,
+    by: Sequence[str] = (),
     cuts: rules.GrowthCuts = rules.GrowthCuts(),
     points: rules.PriorityPoints = rules.PriorityPoints(),
+    period: rules.Period = rules.Period(),
 ) -> DataFrame:
-    """``top_of_roster`` without the whole roster.
+    """A part of the at-risk roster that holds its first ``k`` rows for each value of the columns ``by``.
 
     Those rows belong to the ``k`` student-subjects with the highest priorities, and within each they combine
     its ``k`` first at-risk results with its ``k`` lowest growths. The roster is built for these alone.
     """
+    in_fall, in_spring = _ends(period)
     ranking = [F.desc("priority_score"), *map(F.asc_nulls_last, STUDENT_SUBJECT)]
-    priorities = highest_priorities(results, dim_student, dim_school, points)
-    leaders = checkpoint(priorities.orderBy(ranking).limit(k))
-    students = leaders.select(dim_student.columns).distinct()
-    theirs = skew_join(results, leaders.select(*STUDENT_SUBJECT), STUDENT_SUBJECT, "semi", nulls_match=True)
-
-    toward_low_growth = F.when(_in_fall(), -1).otherwise(1) * F.col("scaled_score")
-    ends = first_per_group(theirs, k, [*STUDENT_SUBJECT, "window_id"], toward_low_growth.asc_nulls_last())
+    priorities = highest_priorities(results, dim_student, dim_school, points, period)
+    leaders = checkpoint(first_per_group(priorities, k, by, *ranking) if by else priorities.orderBy(ranking).limit(k))
+    students = leaders.drop("subject_id", "priority_score", "place").distinct()
+    keys = leaders.select(*STUDENT_SUBJECT)
+    theirs = checkpoint(skew_join(results.where(in_fall | in_spring), keys, STUDENT_SUBJECT, "semi", nulls_match=True))
+
+    lowest_and_highest = (
+        first_per_group(theirs.where(in_window), k, STUDENT_SUBJECT, order).withColumn("window_id", F.lit(end))
+        for end, in_window, order in [
+            (rules.FALL, in_fall, F.desc_nulls_last("scaled_score")),
+            (rules.SPRING, in_spring, F.asc_nulls_last("scaled_score")),
+        ]
+    )
     flagged = first_per_group(
-        theirs.where(_in_spring() & is_at_risk()),
+        theirs.where(in_spring & is_at_risk()),
         k,
         STUDENT_SUBJECT,
         F.least("percentile_rank", F.lit(points.target_percentile)),
         *map(F.asc_nulls_last, ["scaled_score", "percentile_rank", "benchmark_category"]),
     )
-    roster = at_risk_roster(flagged, students, dim_school, student_growth(ends, students, dim_school, cuts), points)
-    return top_of_roster(roster, k)
+    flagged = flagged_sittings(flagged, students, period)
+    return with_growth_and_priority(flagged, union_all(lowest_and_highest), cuts, points, rules.Period())

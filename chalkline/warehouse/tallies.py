@@ -23,11 +23,11 @@ def tally(results: DataFrame) -> DataFrame:
         "n_proficient": is_true(is_proficient()),
         "n_at_risk": is_true(is_at_risk()),
         "n_scores": F.isnotnull("scaled_score"),
-        "score_tenths": F.zeroifnull(tenths("scaled_score")),
         "n_percentiles": F.isnotnull(percentile),
         "percentile_sum": F.zeroifnull(percentile),
     }
-    return results.withColumns({name: value.cast("bigint") for name, value in measures.items()})
+    counts = {name: value.cast("bigint") for name, value in measures.items()}
+    return results.withColumns(counts | {"score_tenths": F.zeroifnull(tenths("scaled_score"))})
 
 
 def sums(measures: Sequence[str] = MEASURES) -> list[Column]:

@@ -4,6 +4,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chalkline.dashboard import document
+from chalkline.dashboard.queries import dashboard_json
 from chalkline.dashboard.sql import DOCUMENT_VALUES
 from chalkline.plans import build, export, queries, sql
 from chalkline.plans.hardened import build_hardened
@@ -12,7 +13,18 @@ from chalkline.sources.schemas import EXTRACTS
 from chalkline.sources.store import Store
 from chalkline.warehouse.models import FACT, TABLES, Warehouse
 from chalkline.warehouse.sql import STUDENT_GROWTH, WAREHOUSE
-from tests.support import assert_matches_sql, each_query, result, school, student, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    correction,
+    each_query,
+    moment,
+    result,
+    rows_of,
+    school,
+    student,
+    write_tables,
+)
 
 CLEAN = dict(
     students=[student("1"), student("2")],
@@ -27,10 +39,10 @@ class FailingStore(Store):
         super().__init__(spark, root)
         self.failing = failing
 
-    def draft(self, name, rows):
+    def draft(self, name, rows, partitioned_by=()):
         if name == self.failing:
             rows = rows.where(F.assert_true(F.monotonically_increasing_id() < 1, "disk full").isNull())
-        return super().draft(name, rows)
+        return super().draft(name, rows, partitioned_by)
 
 
 def dies():
@@ -43,6 +55,7 @@ def dies():
         queries.materialize_table: sql.TABLE_ROW_COUNTS,
         queries.table_row_counts: sql.TABLE_ROW_COUNTS,
         queries.hardened_build: sql.HARDENED_AT_RISK_ROSTER,
+        queries.results_consolidation: sql.OFFICIAL_RESULTS,
         queries.csv_export: STUDENT_GROWTH,
     }
 )
@@ -114,3 +127,52 @@ def test_everything_exported_reads_back_unchanged(spark, odd_dir, tmp_path):
     assert_matches_sql(document.scalars(records), odd_dir, DOCUMENT_VALUES)
     for name in TABLES:
         assert_matches_sql(export.read_exported(warehouse, str(tmp_path), name), odd_dir, f"{WAREHOUSE} FROM {name}")
+
+
+def test_a_build_up_to_winter_treats_winter_as_spring(spark, odd_dir, tmp_path):
+    tables, swap = odd_tables(), {"W2": "W3", "W3": "W2"}
+    results = tables["assessment_results"]
+    swapped = [row | {"window_id": swap.get(row["window_id"], row["window_id"])} for row in results]
+    swapped_dir = write_tables(tmp_path / "swapped", **tables | {"assessment_results": swapped})
+    values = queries.midyear_build(spark, odd_dir, target=str(tmp_path / "store")).cache()
+    for sections, data_dir in [
+        (("kpis", "drill", "growth_flags", "at_risk_top"), swapped_dir),
+        (("meta", "subjects", "trends", "benchmark_mix"), odd_dir),
+    ]:
+        chosen = f"section IN {sections}"
+        assert_matches_sql(values.where(chosen), data_dir, f"FROM ({DOCUMENT_VALUES}) WHERE {chosen}")
+    store = Store(spark, str(tmp_path / "store"))
+    for name in ("rpt_student_growth", "rpt_at_risk_cohorts"):
+        assert_matches_sql(store.read(name), swapped_dir, f"{WAREHOUSE} FROM {name}")
+    counts = rows_of(values.where("section = 'tables'"), "field_name", "number_value")
+    assert counts == sorted((name, store.read(name).count()) for name in TABLES)
+
+
+@pytest.mark.parametrize(("score", "counts_as"), [(1e18, 1e18), (-1.7e308, -1e270)])
+def test_an_absurd_score_is_reported_and_stops_nothing(spark, tmp_path, store, score, counts_as):
+    results = [result("1", "W1", 100.0), result("1", "W3", score, 5)]
+    results += [result("2", "W1", 100.2), result("2", "W3", 130.2)]
+    data_dir = write_tables(tmp_path / "raw", students=CLEAN["students"], assessment_results=results)
+    build.build_all(Warehouse.from_parquet(spark, data_dir), store)
+    failed = rows_of(store.read(build.CHECK_RESULTS).where("NOT passed"))
+    assert failed == [("accepted_range", FACT, "scaled_score", 1, False)]
+    growth = rows_of(store.read("rpt_student_growth"), "student_id", "scaled_growth")
+    assert growth == [("1", pytest.approx(counts_as, rel=1e-15)), ("2", 30.0)]
+    means = dashboard_json(spark, data_dir).where("field_name IN ('avg_growth', 'avg_scaled')")
+    assert rows_of(means, "number_value") == 2 * [(pytest.approx(counts_as / 2),)]
+
+
+def test_feed_uploads_and_corrections_all_reach_the_reports(spark, tmp_path):
+    header = "result_id,student_id,subject_id,window_id,school_year,scaled_score,percentile_rank,benchmark_category"
+    lines = ["a,1,RDG,W1,2024-2025,540,30,On Watch", "u,1,RDG,W3,2024-2025,540,30,On Watch"]
+    body = "\n".join([header, *lines])
+    upload = dict(file_id=1, file_name="f", school_id="A", received_at=moment("2025-01-02"), body=body)
+    feed = [result("1", "W1", result_id="a"), result("1", "W2", result_id="b"), result("1", "W3", result_id="z")]
+    rescore = feed[1] | correction("b", "2025-03-01", scaled_score=7.0)
+    tables = dict(extract_files=[upload], result_corrections=[rescore, correction("z", "2025-03-01", "void")])
+    data_dir = write_tables(tmp_path / "raw", students=[student("1")], assessment_results=feed, **tables)
+    official = queries.results_consolidation(spark, data_dir, target=str(tmp_path / "store"))
+    assert set(rows_of(official, "arrived_at", "n_results")) == {(moment("2025-01-02"), 1)}
+    expected = [("a", 500.0, "feed"), ("b", 7.0, "correction"), ("u", 540.0, "upload")]
+    assert rows_of(official, "result_id", "scaled_score", "source") == expected
+    assert rows_of(Store(spark, str(tmp_path / "store")).read("rpt_student_growth"), "scaled_growth") == [(40.0,)]

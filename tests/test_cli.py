@@ -93,3 +93,10 @@ def test_stream(spark, run, small_dir, tmp_path):
 def test_query_with_a_filter(spark, run, small_dir, tmp_path):
     assert run("query", "dash_drill", small_dir, "--subject", "MTH", "--output", tmp_path / "out") == 0
     assert set(rows_of(spark.read.parquet(str(tmp_path / "out")), "subject_id")) == {("MTH",)}
+
+
+def test_windows_cuts_and_points_are_settings_of_a_build(run, clean):
+    settings = ["--baseline", "W3", "--latest", "W3", "--growth-cuts", 0, -1, -2, "--priority-points", 25, 0, 1]
+    assert run("build", clean, clean / "out", "--mode", "dashboard", *settings) == 0
+    (urgent,) = json.loads((clean / "out" / "dashboard_data.json").read_text())["at_risk_top"]
+    assert (urgent["scaled_growth"], urgent["growth_flag"], urgent["priority_score"]) == (0, "Strong Growth", 6)

@@ -1,12 +1,15 @@
 import json
 import random
+from pathlib import Path
 
 from chalkline import rules
-from chalkline.dashboard import datasets, document, queries, sql
+from chalkline.cli import main
+from chalkline.dashboard import datasets, districts, document, queries, sql
 from chalkline.insights.queries import school_caseloads
 from chalkline.sources.tables import ParquetSources
 from chalkline.warehouse.models import Warehouse
-from tests.support import assert_matches_sql, duck, each_query, result, rows_of, student, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, duck, each_query, result, rows_of, school, student, write_tables
 
 
 @each_query(
@@ -22,6 +25,8 @@ from tests.support import assert_matches_sql, duck, each_query, result, rows_of,
         queries.dash_drill_rollup: sql.DRILL_LEVELS,
         queries.dash_growth_flags: sql.GROWTH_FLAGS,
         queries.dash_at_risk_top: sql.MOST_URGENT,
+        queries.dash_at_risk_by_filter: sql.MOST_URGENT_BY_FILTER,
+        queries.dash_subject_map: sql.SUBJECT_NAMES,
         queries.dashboard_json: sql.DOCUMENT_VALUES,
     }
 )
@@ -94,3 +99,53 @@ def test_the_settings_of_a_warehouse_reach_its_reports_and_its_document(spark, t
     assert list(parsed["kpis"].values()) == [93.8, 6.2, 2.5, 100.0]
     assert (parsed["drill"][0]["avg_scaled"], parsed["trends"][1]["pct_at_risk"]) == (102.0, 6.2)
     assert (urgent["growth_flag"], urgent["priority_score"]) == ("Strong Growth", 45)
+
+
+def test_a_district_gets_its_own_top_40_whatever_the_others_hold(spark, tmp_path):
+    schools = [school("A"), school("B", district_name="South")]
+    students = [student(f"{school_id}{no:02}", school_id=school_id) for school_id in "AB" for no in range(50)]
+    results = [result(one["student_id"], "W3", percentile_rank={"A": 1, "B": 20}[one["school_id"]]) for one in students]
+    data_dir = write_tables(tmp_path / "raw", schools=schools, students=students, assessment_results=results)
+    lists = queries.dash_at_risk_by_filter(spark, data_dir)
+    south = lists.where("filter_district = 'South' AND filter_subject IS NULL")
+    expected = [(no + 1, f"B{no:02}", 20) for no in range(40)]
+    assert rows_of(south, "list_rank", "student_id", "priority_score") == expected
+    assert lists.count() == 3 * 2 * 40
+
+    assert main(["query", "dash_at_risk_top", data_dir, "--district", "South", "--output", f"{tmp_path}/out"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "student_id") == rows_of(south, "student_id")
+    assert rows_of(queries.dash_subject_map(spark, data_dir))[-1] == ("WRT", "Writing")
+
+
+def test_each_district_document_is_the_dashboard_of_that_district_alone(spark, odd_dir, tmp_path):
+    tables, published = odd_tables(), queries.district_dashboards(spark, odd_dir).cache()
+    names = {one["district_name"] for one in tables["schools"]} - {None}
+    versions = sorted(tables["students"], key=lambda one: one["updated_at"])
+    roster = {one["student_id"]: one["school_id"] for one in versions}
+    assert {name for (name,) in rows_of(published, "district_name")} == names
+    for no, name in enumerate(names):
+        schools = [one for one in tables["schools"] if one["district_name"] == name]
+        ids = {one["school_id"] for one in schools}
+        theirs = {
+            table: [row for row in tables[table] if roster.get(row["student_id"]) in ids]
+            for table in ("students", "assessment_results")
+        }
+        data_dir = write_tables(tmp_path / str(no), **tables | theirs | {"schools": schools})
+        own = published.where(published.district_name == name).drop("district_name")
+        assert_matches_sql(own, data_dir, sql.DOCUMENT_VALUES)
+
+
+def test_district_documents_are_found_by_any_name_and_replaced_together(spark, tmp_path):
+    names, folder = ["North", "north ", "", "../é*\n"], str(tmp_path / "published")
+    schools = [school(school_id, district_name=name) for school_id, name in zip("ABCD", names, strict=True)]
+    tables = dict(students=[student("1")], assessment_results=[result("1", "W3", 300.0, 5)])
+    queries.district_dashboards(spark, write_tables(tmp_path / "all", schools=schools, **tables), target=folder)
+    paths = [Path(districts.document_path(spark, folder, name).removeprefix("file:")) for name in names]
+    tested, *untested = (json.loads(path.read_text()) for path in paths)
+    assert list(tested) == [*document.OBJECTS, *document.LISTS]
+    assert (tested["kpis"]["pct_at_risk_spring"], tested["at_risk_top"][0]["priority_score"]) == (100.0, 35)
+    for other in untested:
+        assert set(other["kpis"].values()) == {None} and [other[name] for name in document.LISTS] == [[]] * 5
+
+    assert queries.district_dashboards(spark, write_tables(tmp_path / "none", schools=[]), target=folder).isEmpty()
+    assert not any(path.exists() for path in paths)

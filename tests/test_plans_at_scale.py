@@ -1,6 +1,7 @@
 """The properties of the physical plans on which the jobs rely when the data is large and skewed."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from chalkline.operators.combine import skew_join
 from chalkline.operators.latest import latest
 from chalkline.operators.ranks import first_per_group
+from chalkline.plans.queries import materialize_table, table_row_counts
+from chalkline.quality.queries import dq_suite
+from chalkline.sources.store import Store
 from chalkline.sources.tables import ParquetSources
-from chalkline.warehouse.models import Warehouse
-from chalkline.warehouse.queries import rpt_proficiency_trends
-from tests.support import configured, final_plan
+from chalkline.warehouse.models import FACT, Warehouse
+from chalkline.warehouse.queries import rpt_at_risk_cohorts, rpt_proficiency_trends
+from tests.support import configured, final_plan, result, rows_of, student, write_tables
 
 # Nothing is small enough to broadcast, and a few kilobytes already make a partition large.
 AS_IF_LARGE = {
@@ -57,3 +61,55 @@ def test_the_proficiency_report_reads_only_what_it_needs(spark, small_dir, capsy
     assert columns_read.count("scaled_score") == 1
     assert not re.search("first_name|result_id|loaded_at|school_level", columns_read)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_only_at_risk_students_are_paired_and_a_hot_one_is_split(spark, tmp_path):
+    students = [student(str(no)) for no in range(100)]
+    results = [result(one["student_id"], window_id, 300.0, 5) for one in students[1:] for window_id in ("W1", "W3")]
+    hot = [result("1", "W1", no / 10) for no in range(15_000)]
+    never_at_risk = [result("0", "W1"), result("0", "W3")] * 200_000
+    data_dir = write_tables(tmp_path, students=students, assessment_results=results + hot + never_at_risk)
+    sources = ParquetSources(spark, data_dir)
+    spread = {**sources, "assessment_results": sources["assessment_results"].repartition(8)}
+    with configured(spark, AS_IF_LARGE):
+        roster = Warehouse(spread)["rpt_at_risk_cohorts"]
+        plan = final_plan(roster)
+    assert roster.count() == rpt_at_risk_cohorts(spark, data_dir).count() == 99 + 15_000
+    assert plan.count("Join(skew=true)") == plan.count("Join") == 2
+
+
+def test_row_counts_scan_the_results_once_and_form_no_pairs(spark, tmp_path):
+    results = [result("1", "W1"), result("1", "W3", percentile_rank=5)] * 100_000
+    counts = table_row_counts(spark, write_tables(tmp_path, students=[student("1")], assessment_results=results))
+    sizes = dict(counts.collect())
+    assert (sizes["rpt_student_growth"], sizes["rpt_at_risk_cohorts"]) == (10**10, 10**15)
+    assert len(re.findall(r"FileScan parquet .*school_year", final_plan(counts))) == 1
+
+
+def test_the_declared_checks_scan_the_results_twice_and_read_their_ids_once(spark, small_dir):
+    plans, frame_type = [], type(spark.range(0))
+
+    def noting_plans(action):
+        def run(rows, *arguments, original=getattr(frame_type, action)):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return original(rows, *arguments)
+
+        return patch.object(frame_type, action, run)
+
+    with noting_plans("collect"), noting_plans("checkpoint"):
+        dq_suite(spark, small_dir)
+    scans = re.findall(r"FileScan parquet \[[^\]]*school_year", "".join(plans))
+    assert ["result_id" in scan for scan in scans] == [False, True]
+
+
+def test_the_stored_fact_is_pruned_by_year_and_window(spark, tmp_path):
+    windows = ["W1", "W3", "w3", "", None, "é/" * 200]
+    data_dir = write_tables(tmp_path / "raw", assessment_results=[result("1", window_id) for window_id in windows])
+    materialize_table(spark, data_dir, target=str(tmp_path / "store"))
+    fact = Store(spark, str(tmp_path / "store")).read(FACT)
+    assert {window_id for (window_id,) in rows_of(fact, "window_id")} == set(windows)
+
+    spring = fact.where("school_year = '2024-2025' AND window_id = 'W3'")
+    assert len(spring.collect()) == 1
+    scan = spring._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1

@@ -3,20 +3,40 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from chalkline import rules
-from chalkline.privacy import pseudonyms, queries, sql
+from chalkline.privacy import erasure, pseudonyms, queries, sql
 from chalkline.privacy.linked_reports import linked_reports
 from chalkline.sources.store import Store
+from chalkline.sources.tables import read_table
 from chalkline.warehouse.sql import PROFICIENT, WAREHOUSE
-from tests.support import assert_matches_sql, assert_same_rows, duck, each_query, frame, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    change,
+    correction,
+    duck,
+    each_query,
+    frame,
+    result,
+    rows_of,
+    student,
+    write_tables,
+)
 
 # This secret is made up for the tests and protects nothing.
 SECRET = "not a real secret, only a test"
 
 
-@each_query({queries.min_cell_report: sql.GRADE_REPORT, queries.roster_by_grant: sql.VISIBLE_AT_RISK_STUDENTS})
+@each_query(
+    {
+        queries.min_cell_report: sql.GRADE_REPORT,
+        queries.roster_by_grant: sql.VISIBLE_AT_RISK_STUDENTS,
+        queries.student_erasure: sql.ERASURE_ACCOUNT,
+    }
+)
 def test_agrees_with_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
@@ -60,9 +80,29 @@ def small_groups(sizes):
     return [[cell] for cell in small] + small_lines
 
 
+def cancelling_rows(rows):
+    """Rows of which a positive combination is zero, if any, by Lawson and Hanson's non-negative least squares."""
+    matrix, goal = np.vstack([rows.T, np.ones(len(rows))]), np.append(np.zeros(rows.shape[1]), 1)
+    weights = np.zeros(len(rows))
+    while len(rows) and (pull := matrix.T @ (goal - matrix @ weights)).max() > 1e-10:
+        used = (weights > 0) | (np.arange(len(rows)) == pull.argmax())
+        while True:
+            best = np.zeros(len(rows))
+            best[used] = np.linalg.lstsq(matrix[:, used], goal)[0]
+            if not (overshot := best < 0).any():
+                break
+            weights += (weights[overshot] / (weights - best)[overshot]).min() * (best - weights)
+            used &= weights > 1e-12
+        weights = best
+    return np.flatnonzero(weights > 1e-9) if np.linalg.norm(goal - matrix @ weights) < 1e-7 else []
+
+
 def attack(students, reports):
     """Solve for the small groups from the published cells, knowing which cells are empty.
 
+    The attack also uses that no cell has fewer than none or more than all of its students proficient: if the published
+    figures fix a sum of such distances from a bound at zero, each of them is zero.
+
     Returns the small groups that can be worked out, and the complements that could have been published.
     """
     systems, decisions = defaultdict(list), defaultdict(dict)
@@ -90,16 +130,29 @@ def attack(students, reports):
         _, strengths, directions = np.linalg.svd([np.zeros(len(kinds)), *known])
         free = directions[(strengths > 1e-8).sum() :].T
         small = small_groups(sizes)
-        doubt = np.array([sum(equations[cell] for cell in group) @ free for group in small])
+        doubt = np.reshape([sum(equations[cell] for cell in group) for group in small], (-1, len(kinds))) @ free
         exposed += [(*system, group) for group, row in zip(small, doubt, strict=True) if np.linalg.norm(row) < 1e-6]
+        at_bound = [cell for cell in cells if n_proficient[cell] in (0, sizes[cell])]
+        slack = [(-1 if n_proficient[cell] else 1) * equations[cell] @ free for cell in at_bound]
+        slack = np.reshape(slack, (len(at_bound), free.shape[1]))
+        exposed += [(*system, [at_bound[no]]) for no in cancelling_rows(slack)]
         for cell in (cell for cell, row in cells.items() if row.suppression == "complement"):
             told = equations[cell] @ free
-            left = doubt - np.outer(doubt @ told, told) / max(told @ told, 1e-12)
-            if np.linalg.norm(left, axis=1).min() > 1e-6:
+            left, slack_left = (rows - np.outer(rows @ told, told) / max(told @ told, 1e-12) for rows in (doubt, slack))
+            if (np.linalg.norm(left, axis=1) > 1e-6).all() and not len(cancelling_rows(slack_left)):
                 needless.append((*system, *cell))
     return exposed, needless
 
 
+def results_of(spark, students):
+    return frame(
+        spark,
+        [(*row[:-1], rules.PROFICIENT if row[-1] else None) for row in students],
+        "district_id string, subject_id string, school_id string, grade_level int, "
+        "ell_flag boolean, iep_flag boolean, frl_flag boolean, benchmark_category string",
+    )
+
+
 def test_no_small_cell_can_be_solved_for_and_no_complement_is_needless(spark, data_dir, tmp_path):
     students = f"""{WAREHOUSE}
         SELECT district_id, subject_id, school_id, grade_level, ell_flag, iep_flag, frl_flag, {PROFICIENT}
@@ -110,23 +163,80 @@ def test_no_small_cell_can_be_solved_for_and_no_complement_is_needless(spark, da
     assert min(rows_of(public, "n")) >= (rules.MIN_GROUP_SIZE,)
 
 
-def test_a_district_of_many_panels_is_as_safe_and_keeps_its_own_report(spark):
-    generator = np.random.default_rng(1)
+def test_a_remainder_of_ten_who_are_all_proficient_is_not_given_away(spark):
+    classes = {"A": (15, 21), "B": (25, 40), "C": (4, 4), "D": (6, 6)}
     students = [
+        ("D", "RDG", school_id, 3, False, False, False, no < n_proficient)
+        for school_id, (n_proficient, n) in classes.items()
+        for no in range(n)
+    ]
+    reports = linked_reports(results_of(spark, students)).cache()
+    assert set(rows_of(reports, "school_id", "n")) == {("A", 21), ("B", 40), ("C", None), ("D", None), (None, None)}
+    assert attack(students, reports) == ([], [])
+
+
+def random_district(n_schools):
+    generator = np.random.default_rng(n_schools)
+    return [
         ("D", "RDG", f"S{no}", int(grade), *map(bool, generator.random(4) < [0.15, 0.15, 0.5, 0.6]))
-        for no in range(40)
-        for grade in generator.choice([1, 2, 3, 99], generator.integers(5, 300), p=[0.33, 0.33, 0.33, 0.01])
+        for no in range(n_schools)
+        for grade in generator.choice([1, 2, 3, 8, 99], generator.integers(5, 300), p=[0.33, 0.33, 0.33, 2e-4, 98e-4])
     ]
-    results = frame(
-        spark,
-        [(*row[:-1], rules.PROFICIENT if row[-1] else None) for row in students],
-        "district_id string, subject_id string, school_id string, grade_level int, "
-        "ell_flag boolean, iep_flag boolean, frl_flag boolean, benchmark_category string",
-    )
-    whole, dealt = (linked_reports(results, panel_size=size).cache() for size in (40, 5))
-    assert attack(students, dealt)[0] == []
-    n_hidden, n_hidden_if_whole = (
-        Counter(rows_of(reports.where("suppression != 'none'"), "report_level")) for reports in (dealt, whole)
+
+
+@pytest.mark.parametrize("n_schools", [5, 21, 40])
+def test_the_guarantee_and_the_outcome_do_not_depend_on_the_tree(spark, n_schools):
+    students = random_district(n_schools)
+    whole, dealt = (linked_reports(results_of(spark, students), leaf_size=size).cache() for size in (40, 2))
+    assert rows_of(dealt) == rows_of(whole)
+    assert attack(students, dealt) == ([], [])
+
+
+def test_500_schools_get_one_outcome_from_any_tree(spark):
+    results = results_of(spark, random_district(500))
+    assert rows_of(linked_reports(results)) == rows_of(linked_reports(results, leaf_size=40))
+
+
+def every_stored_value(folder):
+    tables = (pq.ParquetFile(path).read() for path in folder.rglob("*.parquet"))
+    return {value for table in tables for row in table.to_pylist() for value in row.values()}
+
+
+@pytest.fixture
+def with_a_leaver(tmp_path):
+    changes = [change(one, "2025-01-01", "withdraw") for one in ("left", "returned")]
+    changes += [change("returned", "2025-02-01"), change("later", "2025-06-01", "withdraw")]
+    results = [result("left", "W1", result_id="theirs"), result(None, "W1", result_id="theirs"), result(None, "W1")]
+    return write_tables(
+        tmp_path / "raw",
+        students=[student(one) for one in ("left", "left", "returned", "later")],
+        enrollment_changes=changes,
+        assessment_results=results,
+        result_corrections=[correction("theirs", "2025-02-01", "void")],
     )
-    assert n_hidden["district",] == n_hidden_if_whole["district",]
-    assert n_hidden["school",] <= 1.1 * n_hidden_if_whole["school",]
+
+
+def test_erasure_leaves_no_trace_and_can_be_repeated(spark, with_a_leaver, tmp_path):
+    account = queries.student_erasure(spark, with_a_leaver, target=str(tmp_path / "store"))
+    assert rows_of(account) == [
+        ("assessment_history", 0, 0, 0, 0, 0),
+        ("assessment_results", 3, 2, 1, 1, 0),
+        ("enrollment_changes", 4, 1, 3, 1, 2),
+        ("result_corrections", 1, 1, 0, 0, 0),
+        ("students", 4, 2, 2, 1, 2),
+    ]
+    assert not {"left", "theirs"} & every_stored_value(tmp_path / "store")
+    again = queries.student_erasure(spark, with_a_leaver, target=str(tmp_path / "store"))
+    assert set(rows_of(again, "n_erased")) == {(0,)}
+
+
+def test_erasure_names_the_folders_of_earlier_runs_instead_of_deleting_them(spark, with_a_leaver, store):
+    store.publish(store.draft_all({name: read_table(spark, with_a_leaver, name) for name in erasure.PROTECTED}))
+    earlier_roster = store.read("students")
+    for _ in range(2):
+        with pytest.raises(erasure.ErasureUnfinished) as unfinished:
+            queries.student_erasure(spark, with_a_leaver, target=store.root)
+        assert len(unfinished.value.folders) == 4
+    published = Store(spark, store.root)
+    assert (earlier_roster.count(), published.read("students").count()) == (4, 2)
+    assert ("students", 2) in rows_of(published.read(erasure.ACCOUNT), "table_name", "n_erased")
