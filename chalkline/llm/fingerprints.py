@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.exact import as_column
 from chalkline.llm.arrays import code_points, offsets_of, scrambled, spans
+from chalkline.llm.frames import let
 from chalkline.llm.workers import map_texts
 
 WALKS, SAMPLES = 8, 16
@@ -105,13 +107,18 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     return docs.withColumn(into, map_texts(docs.sparkSession, text, fingerprint_texts, "binary", 2**26))
 
 
+def _cut(fingerprint: Column | str, width: int) -> Column:
+    """Each ``width`` consecutive samples. A name is resolved outside the lambda, where no alias can shadow it."""
+    places = F.sequence(F.lit(1), F.lit(FINGERPRINT_BYTES - width + 1), F.lit(width))
+    return let(as_column(fingerprint), lambda whole: F.transform(places, lambda at: F.substring(whole, at, width)))
+
+
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of samples in which two fingerprints agree: 1 less the estimated Hamming distance per step."""
-    places = F.sequence(F.lit(1), F.lit(FINGERPRINT_BYTES))
-    return F.size(F.filter(places, lambda at: F.substring(one, at, 1) == F.substring(other, at, 1))) / FINGERPRINT_BYTES
+    agreements = F.zip_with(_cut(one, 1), _cut(other, 1), lambda ours, theirs: ours == theirs)
+    return F.size(F.array_remove(agreements, False)) / FINGERPRINT_BYTES
 
 
 def bands(fingerprint: Column | str, width: int) -> Column:
     """A hash of each ``width`` consecutive samples. Texts whose walks mostly agree are likely to share one."""
-    places = F.sequence(F.lit(1), F.lit(FINGERPRINT_BYTES - width + 1), F.lit(width))
-    return F.transform(places, lambda at: F.xxhash64(at, F.substring(fingerprint, at, width)))
+    return F.transform(_cut(fingerprint, width), lambda samples, no: F.xxhash64(no, samples))
