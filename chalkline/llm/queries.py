@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm import nearest_neighbours, sentence_pieces
 from chalkline.llm.edit_copies import edit_classes
-from chalkline.llm.frames import read_corpus_table, whole_text
+from chalkline.llm.frames import read_corpus_table
 from chalkline.llm.html_extraction import extract_main_text
 from chalkline.llm.jaccard_join import jaccard_components
 from chalkline.llm.language_id import identify_language, train_language_model
@@ -41,16 +41,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel | None:
 
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's best segmentations, and in ``round_trip`` whether the best one decodes to its text."""
-    model_file = _tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    encoded = sentence_pieces.encode(docs.select("doc_id", "text"), model_file)
-    return sentence_pieces.decode(encoded, model_file).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "ids",
-        "score",
-        "alternatives",
-        (F.col("decoded") == whole_text("text")).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode(docs, _tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_pieces", "ids", "score", "alternatives", "round_trip")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:

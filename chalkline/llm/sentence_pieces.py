@@ -31,8 +31,9 @@ NORMALISER_PROBE = " A  ﬁ\té "
 
 _CHANGE = pa.struct({"at": pa.int32(), "n_replaced": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "changes": pa.list_(_CHANGE)}))
+_FIELDS = ("ids", "score", "round_trip", "alternatives")
 _ENCODING = (
-    "struct<ids: array<int>, score: double, alternatives: "
+    "struct<ids: array<int>, score: double, round_trip: boolean, alternatives: "
     "array<struct<score: double, changes: array<struct<at: int, n_replaced: int, ids: array<int>>>>>>"
 )
 
@@ -130,8 +131,9 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], n_best: int) -> pa.St
         for start, end, total in zip(bounds.tolist(), bounds[1:].tolist(), totals.tolist())
     ]
     ids = list_array(lattice.pieces[ranges(lattice.offsets[words], lengths)], places[bounds])
-    columns = {"ids": ids, "score": totals * SCORE_UNIT, "alternatives": pa.array(alternatives, _ALTERNATIVES)}
-    return pa.record_batch(columns).to_struct_array()
+    round_trip = pc.equal(vocabulary.decode(ids), pa.array(texts, pa.string()))
+    columns = [ids, pa.array(totals * SCORE_UNIT), round_trip, pa.array(alternatives, _ALTERNATIVES)]
+    return pa.StructArray.from_arrays(columns, _FIELDS)
 
 
 def encode(docs: DataFrame, model_file: str, n_best: int = 4, text: str = "text") -> DataFrame:
@@ -139,6 +141,7 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 4, text: str = "text"
 
     ``alternatives`` holds the next ``n_best - 1`` in order, or as many as exist: each has its ``score`` and the
     ``changes`` that turn ``ids`` into it (``segmentations`` applies them). Ties are broken the same way in every run.
+    ``round_trip`` says whether the ids decode to the text, which they don't where the model's normaliser changes it.
     A null or empty text has no ids, score 0 and no alternative. Rows and other columns stay; namesakes are replaced.
     """
     if n_best < 1:
@@ -149,7 +152,7 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 4, text: str = "text"
         return encode_texts(_vocabulary(model.value), texts.to_pylist(), n_best)
 
     encoding = map_texts(docs.sparkSession, text, best, _ENCODING, 2**21)
-    return docs.withColumns({name: encoding[name] for name in ("ids", "score", "alternatives")})
+    return docs.withColumns({name: encoding[name] for name in _FIELDS})
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
