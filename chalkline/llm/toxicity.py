@@ -39,7 +39,7 @@ class ToxicityModel:
 
 
 def _trigram_rows(words: Words) -> np.ndarray:
-    return (next(words.grams()) >> np.uint64(64 - TRIGRAM_BITS)).view(np.int64)
+    return (next(words.grams([3])) >> np.uint64(64 - TRIGRAM_BITS)).view(np.int64)
 
 
 def _features(

@@ -6,7 +6,7 @@ the label is, at the least, when the word or one of its n-grams occurs.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from chalkline.llm.arrays import GOLDEN, HashTable, code_points, offsets_of, ranges, scrambled
 
 TRIMMED = string.punctuation + "«»‹›“”„‘’…¡¿–—"
-GRAM_SIZES = range(3, 8)
+# Shorter n-grams of an insult turn up in too many harmless words that the sample doesn't have.
+GRAM_SIZES = range(5, 8)
 CONFIDENCE_Z = 2.5
 LEAST_EVIDENCE = 0.5
 
@@ -49,15 +50,15 @@ class Words:
         places = ranges(np.zeros(len(self), np.int64), self.sizes).view(np.uint64)
         return np.add.reduceat(scrambled(places << np.uint64(21) | self._characters), self.starts)
 
-    def grams(self) -> Iterator[np.ndarray]:
-        """For each of ``GRAM_SIZES``, a hash of the n-gram at each position; 0 where it would leave its word."""
+    def grams(self, sizes: Collection[int] = GRAM_SIZES) -> Iterator[np.ndarray]:
+        """For each of ``sizes``, a hash of the n-gram at each position; 0 where it would leave its word."""
         hashes, ends = np.ones(len(self._characters), np.uint64), self.starts + self.sizes
         fits = np.ones(len(hashes), bool)
-        for size in range(1, GRAM_SIZES.stop):
+        for size in range(1, max(sizes) + 1):
             following = self._characters[size - 1 :]
             hashes[: len(following)] += following
             hashes *= GOLDEN
-            if size in GRAM_SIZES:
+            if size in sizes:
                 yield hashes * fits
             fits[np.maximum(ends - size, self.starts)] = False
 

@@ -50,7 +50,7 @@ def test_windows_overlap_and_cover_every_word(n_words):
 def test_one_insult_is_found_anywhere_in_a_long_text(spark, model):
     clean = prose(30_000, 1)
     toxic = [f"Grumph! {clean}", f"{clean} SNARXLE {clean}", f"{clean} (blight)", *map(insulting, range(500, 520))]
-    harmless = [clean, *ODD_TEXTS, *(prose(200, seed) for seed in range(600, 620))]
+    harmless = [clean, "a snack and some rum at night", *ODD_TEXTS, *(prose(200, seed) for seed in range(600, 620))]
     docs = documents(spark, [*toxic, *harmless]).withColumn("score", F.lit("x"))
     scores = by_id(score_toxicity(docs, model), "score")
     assert [scores[n] >= 0.5 for n in sorted(scores)] == [True] * len(toxic) + [False] * len(harmless)
