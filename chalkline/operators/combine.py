@@ -1,6 +1,7 @@
 """Putting frames together: unions, joins that withstand hot keys, and small literal frames."""
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -36,7 +37,7 @@ def skew_join(
         other = other.dropna(subset=list(on))
         if how in ("inner", "semi"):
             rows = rows.dropna(subset=list(on))
-    renamed = {key: f"_other_{key}" for key in on}
+    renamed = {key: f"{key}_{uuid.uuid4().hex[:8]}" for key in on}
     conditions = [F.equal_null(key, twin) for key, twin in renamed.items()]
     if where is not None:
         conditions.append(where)
