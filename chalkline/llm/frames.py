@@ -14,6 +14,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as every operator reads it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from chalkline.llm.arrays import GOLDEN, bytes_of, offsets_of, scrambled
+from chalkline.llm.frames import shuffle_partitions
 from chalkline.llm.workers import ship_library, text_slices
 
 BATCH_BYTES = 2**22
 BATCH_ROWS = SEVERAL = 2**16 - 1
 TEXT_BYTES_PER_BUCKET = 2**23
 
-_MESSAGE = "place long, batch binary, keys binary, owners binary, roll array<struct<id long, size long, digest binary>>"
+_MESSAGE = "place int, batch binary, keys binary, owners binary, roll array<struct<id long, size long, digest binary>>"
 _ROLL = pa.list_(pa.struct({"id": pa.int64(), "size": pa.int64(), "digest": pa.binary()}))
 
 
@@ -54,15 +55,15 @@ def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _messages(place: np.ndarray | pa.Array, batch: pa.Array, **contents: pa.Array) -> pa.RecordBatch:
+def _messages(place: np.ndarray | list[int], batch: pa.Array, **contents: pa.Array) -> pa.RecordBatch:
     kinds = {"keys": pa.binary(), "owners": pa.binary(), "roll": _ROLL}
     blank = {name: pa.nulls(len(place), kind) for name, kind in kinds.items()}
-    return pa.record_batch({"place": place, "batch": batch} | blank | contents)
+    return pa.record_batch({"place": np.asarray(place, np.int32), "batch": batch} | blank | contents)
 
 
-def _homes(batches: pa.Array) -> np.ndarray:
+def _homes(batches: pa.Array) -> list[int]:
     """A batch's name starts with the number of the task that read it; the rest is a hash of its content."""
-    return np.array([int.from_bytes(name[:4]) for name in batches.to_pylist()], np.int64)
+    return [int.from_bytes(name[:4]) for name in batches.to_pylist()]
 
 
 def _announce(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def _announce(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) ->
             roll = pa.record_batch({"id": rows["id"][part], "size": sizes, "digest": digests(sets)})
             name = pa.scalar(task.to_bytes(4) + xxh3_128_digest(bytes_of(roll["digest"])[0]))
             roll = pa.ListArray.from_arrays([0, len(sets)], roll.to_struct_array())
-            yield _messages(np.array([n_buckets + task]), pa.repeat(name, 1), roll=roll)
+            yield _messages([n_buckets + task], pa.repeat(name, 1), roll=roll)
 
             coded = pa.array(np.concatenate(sets)).dictionary_encode()
             shingles, entries = scrambled(coded.dictionary.to_numpy()), coded.indices.to_numpy()
@@ -85,7 +86,7 @@ def _announce(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) ->
             buckets = ((shingles >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
             order, (used, counts) = np.argsort(buckets, kind="stable"), np.unique(buckets, return_counts=True)
             keys, owners = _packed(shingles[order].astype(np.uint32), counts), _packed(owners[order], counts)
-            yield _messages(used.astype(np.int64), pa.repeat(name, len(used)), keys=keys, owners=owners)
+            yield _messages(used, pa.repeat(name, len(used)), keys=keys, owners=owners)
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
@@ -114,7 +115,8 @@ def profile_shingles(texts: DataFrame, width: int) -> DataFrame:
     ``n_sole`` counts shingles that no other row has. Should two shortened hashes collide it errs low, never high.
     """
     ship_library(texts.sparkSession)
-    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET
+    n_bytes, n_tasks = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shuffle_partitions(texts)
+    n_buckets = n_tasks * (1 + n_bytes // (n_tasks * TEXT_BYTES_PER_BUCKET))
     announced = texts.mapInArrow(partial(_announce, width=width, n_buckets=n_buckets), _MESSAGE)
-    answers = announced.groupBy("place").applyInArrow(_answer, _MESSAGE)
+    answers = announced.repartitionById(n_tasks, "place").groupBy("place").applyInArrow(_answer, _MESSAGE)
     return answers.groupBy("place", "batch").applyInArrow(_tally, "id long, size long, digest binary, n_sole long")
