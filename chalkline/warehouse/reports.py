@@ -81,17 +81,17 @@ def student_growth(
     )
 
 
-def flagged_sittings(results: DataFrame, students: DataFrame, period: rules.Period) -> DataFrame:
-    """The Spring results in an intervention band, with what the roster shows of their placed ``students``."""
-    flagged = _sittings(results.where(is_at_risk()), period.latest, "spring")
+def with_students(results: DataFrame, students: DataFrame) -> DataFrame:
+    """The results of placed ``students``, with what the at-risk roster shows of both."""
+    own = results.select(*STUDENT_SUBJECT, "window_id", "scaled_score", "percentile_rank", "benchmark_category")
     shown = students.select(*_WHO[:-1], "is_ell", "has_iep", "is_frl", "has_support_need")
-    return skew_join(flagged, shown, ["student_id"])
+    return skew_join(own, shown, ["student_id"])
 
 
 def with_growth_and_priority(
     flagged: DataFrame, theirs: DataFrame, cuts: rules.GrowthCuts, points: rules.PriorityPoints, period: rules.Period
 ) -> DataFrame:
-    """The roster's rows, from ``flagged_sittings`` and the results of the same students and subjects.
+    """The roster's rows, from at-risk Spring results ``with_students``, and all of those students and subjects.
 
     Whoever has no pair of results is given one empty growth row. Every join is then an inner one, which Spark can
     split on both sides; of a left join it would send all of a hot student's pairs to one task.
@@ -105,15 +105,15 @@ def with_growth_and_priority(
     changes = union_all([pairs.withColumn("growth_flag", growth_flag("scaled_growth", cuts)), unpaired])
     return skew_join(changes, flagged, STUDENT_SUBJECT, nulls_match=True).select(
         *_WHO,
-        "spring_score",
-        "spring_pr",
-        F.col("spring_band").alias("benchmark_category"),
+        F.col("scaled_score").alias("spring_score"),
+        F.col("percentile_rank").alias("spring_pr"),
+        "benchmark_category",
         "scaled_growth",
         "growth_flag",
         "is_ell",
         "has_iep",
         "is_frl",
-        priority_score("spring_pr", "scaled_growth", "has_support_need", points).alias("priority_score"),
+        priority_score("percentile_rank", "scaled_growth", "has_support_need", points).alias("priority_score"),
     )
 
 
@@ -129,8 +129,9 @@ def at_risk_roster(
 
     The roster is joined once, and only the results of those who are at risk are paired.
     """
-    flagged = checkpoint(flagged_sittings(results, placed_students(dim_student, dim_school), period))
+    is_flagged = (F.col("window_id") == period.latest) & is_at_risk()
+    at_risk = results.where(is_flagged).select(*STUDENT_SUBJECT).distinct()
     ends = results.where(F.col("window_id").isin(period.baseline, period.latest))
-    theirs = skew_join(ends, flagged.select(*STUDENT_SUBJECT).distinct(), STUDENT_SUBJECT, "semi", nulls_match=True)
-    kept = theirs.select(*STUDENT_SUBJECT, "window_id", "scaled_score", "percentile_rank", "benchmark_category")
-    return with_growth_and_priority(flagged, checkpoint(kept), cuts, points, period)
+    theirs = skew_join(ends, at_risk, STUDENT_SUBJECT, "semi", nulls_match=True)
+    theirs = checkpoint(with_students(theirs, placed_students(dim_student, dim_school)))
+    return with_growth_and_priority(theirs.where(is_flagged), theirs, cuts, points, period)

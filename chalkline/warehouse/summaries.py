@@ -17,7 +17,7 @@ from chalkline.operators.combine import skew_join, union_all
 from chalkline.operators.ranks import first_per_group
 from chalkline.session import checkpoint
 from chalkline.warehouse.marts import placed_students
-from chalkline.warehouse.reports import STUDENT_SUBJECT, flagged_sittings, with_growth_and_priority
+from chalkline.warehouse.reports import STUDENT_SUBJECT, with_growth_and_priority, with_students
 from chalkline.warehouse.tallies import sums
 
 # For each growth flag but the last, the measure that counts the pairs which earn it or a better one.
@@ -163,5 +163,5 @@ def urgent_rows(
         F.least("percentile_rank", F.lit(points.target_percentile)),
         *map(F.asc_nulls_last, ["scaled_score", "percentile_rank", "benchmark_category"]),
     )
-    flagged = flagged_sittings(flagged, students, period)
+    flagged = with_students(flagged, students)
     return with_growth_and_priority(flagged, union_all(lowest_and_highest), cuts, points, rules.Period())
