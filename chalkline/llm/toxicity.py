@@ -96,6 +96,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300, seed: int = 0) ->
     clean, toxic = (np.flatnonzero((labels == label) & (np.diff(words.offsets) > 0)) for label in (0, 1))
     if not len(clean) or not len(toxic):
         return None
+    pa.default_memory_pool().release_unused()
     n_texts = _texts_per_word(words, labels)
     *left_out, evidence = weigh_evidence(words, n_texts)
     evidence_by_label = np.stack([one.of(words) for one in left_out])

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chalkline.llm.arrays import GOLDEN, HashTable, code_points, offsets_of, ranges, scrambled
+from chalkline.llm.arrays import GOLDEN, HashTable, code_points, offsets_of, ranges, scrambled, spans
 
 TRIMMED = string.punctuation + "«»‹›“”„‘’…¡¿–—"
 # Shorter n-grams of an insult turn up in too many harmless words that the sample doesn't have.
@@ -47,8 +47,13 @@ class Words:
 
     def keys(self) -> np.ndarray:
         """A hash of each distinct word."""
-        places = ranges(np.zeros(len(self), np.int64), self.sizes).view(np.uint64)
-        return np.add.reduceat(scrambled(places << np.uint64(21) | self._characters), self.starts)
+        keys = np.empty(len(self), np.uint64)
+        for part in spans(self.sizes, 2**16):
+            first, sizes = self.starts[part.start], self.sizes[part]
+            places = ranges(np.zeros(len(sizes), np.int64), sizes).view(np.uint64)
+            mixed = scrambled(places << np.uint64(21) | self._characters[first : first + len(places)])
+            keys[part] = np.add.reduceat(mixed, self.starts[part] - first)
+        return keys
 
     def grams(self, sizes: Collection[int] = GRAM_SIZES) -> Iterator[np.ndarray]:
         """For each of ``sizes``, a hash of the n-gram at each position; 0 where it would leave its word."""
@@ -106,6 +111,8 @@ def weigh_evidence(words: Words, n_texts: np.ndarray) -> tuple[Evidence, Evidenc
     base_rate = float((n_texts[1].sum() + 1) / (n_texts.sum() + 2))
 
     def variants(keys: np.ndarray, n_without: np.ndarray, n_with: np.ndarray) -> list[_Telling]:
+        in_excess = n_with > base_rate * (n_with + n_without)
+        keys, n_without, n_with = keys[in_excess], n_without[in_excess], n_with[in_excess]
         counts = (n_with, np.maximum(n_without - 1, 0)), (np.maximum(n_with - 1, 0), n_without), (n_with, n_without)
         return [_Telling(keys, _evidence(*pair, base_rate)) for pair in counts]
 
