@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import list_array, offsets_of, ranges, spans
-from chalkline.llm.frames import bounded_sample
+from chalkline.llm.frames import bounded_sample, shuffle_partitions
 from chalkline.llm.kmeans_tree import KMeansTree
 from chalkline.llm.tiles import tiled
 from chalkline.llm.workers import ship_library
@@ -197,6 +197,8 @@ def search(
         found = list(_shortlists(visitors, rows, k, dimension))
         return pa.Table.from_batches(found) if found else pa.table({})
 
+    # Queries are few bytes and much work, so they are spread however small their files are.
+    queries = queries.repartition(shuffle_partitions(queries), "id")
     visits = scratch_table(queries.select("id", "vector", F.inline(route("vector"))), "visits")
     residents = index.rows.withColumn("shard", shard_of("leaf", F.xxhash64("id")))
     shortlists = tiled(residents, visits, F.lit(1), max(shard_rows // 16, 1)).applyInArrow(search_tile, SHORTLISTS)
