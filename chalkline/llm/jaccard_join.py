@@ -3,9 +3,12 @@
 1. A screen sets aside the documents that can link with nothing, and equal sets are collapsed (see ``shingles``).
 2. The remaining sets are dealt into shards of bounded size, relatives together. Two sets that link share one of
    their rarest shingles, by exact counts, so each set is sent as a query only to the shards that have one of those.
-3. A task indexes its shard and answers a bounded share of its queries by DivideSkip. It hands on link counts and a
-   spanning forest, never the pairs, so that even a huge group of near copies gives rows in proportion to its size
-   for each shard that it fills. The forests are merged into connected components.
+3. A task indexes its shard and answers a bounded share of its queries by DivideSkip. It hands on a spanning forest,
+   never the pairs, and the forests are merged into connected components.
+
+A huge group of near copies fills many shards, and to send each of its sets to each of them would be quadratic. Its
+component needs far less: every set first asks its own shard and one hub. Only the sets that this leaves outside the
+group's main component then ask all the other shards, so no link that could join two components goes unsearched.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -84,25 +87,47 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return rarest.groupBy("id", "size").agg(F.min("head").alias("family"), F.collect_list(route).alias("routes"))
 
 
-def _tiles(sets: DataFrame, rule: Similarity) -> PandasCogroupedOps:
-    """Shards of sets, each with its own sets and those of lower shards that may link with it, as queries."""
-    weight = F.greatest("size", F.lit(LEAST_WEIGHT))
+def _weight() -> Column:
+    return F.greatest("size", F.lit(LEAST_WEIGHT))
+
+
+def _homes(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The prefixes, each with the shard that is its ``home``. A family stays together unless it fills a shard."""
     prefixes = scratch_table(_prefixes(sets, rule.percent), "prefixes")
-    n_shards = 1 + 2 * (prefixes.agg(F.sum(weight)).first()[0] or 0) // rule.shard_weight
-    families = prefixes.groupBy("family").agg(F.ceil(F.sum(weight) / rule.shard_weight).alias("n_parts"))
+    n_shards = 1 + 2 * (prefixes.agg(F.sum(_weight())).first()[0] or 0) // rule.shard_weight
+    families = prefixes.groupBy("family").agg(F.ceil(F.sum(_weight()) / rule.shard_weight).alias("n_parts"))
     large = scratch_table(families.where("n_parts > 1"), "families")
     home = F.pmod(F.xxhash64("family", F.pmod(F.xxhash64("id"), "n_parts")), F.lit(n_shards))
-    homes = join_keys(prefixes, large, ["family"], "left").withColumn("home", home)
+    return join_keys(prefixes, large, ["family"], "left").withColumn("home", home)
+
+
+def _crossings(homes: DataFrame) -> DataFrame:
+    """Each set's routes that also pass through other shards, with their number of shards and the least, the ``hub``."""
+    stops = homes.select("id", "home", F.explode("routes").alias("route"))
+    routes = stops.groupBy("route").agg(F.count_distinct("home").alias("n_shards"), F.min("home").alias("hub"))
+    return join_keys(stops, scratch_table(routes.where("n_shards > 1"), "routes"), ["route"])
+
+
+def _along_routes(askers: DataFrame, crossings: DataFrame) -> DataFrame:
+    """``id``, ``home`` and each ``shard`` on a route of an asker. Routes through the same shards are followed once."""
+    directory = crossings.groupBy("route", F.floor(F.col("home") / 1024))
+    directory = directory.agg(F.sort_array(F.collect_set("home")).alias("shards")).select("route", "shards")
+    reached = skew_join(askers, directory, ["route"]).select("id", "home", "shards").distinct()
+    return reached.select("id", "home", F.explode("shards").alias("shard"))
 
-    stops = homes.select("id", "family", "home", F.explode("routes").alias("route"))
-    directory = stops.select("route", F.col("home").alias("shard")).distinct()
-    directory = directory.groupBy("route", F.floor(F.col("shard") / 1024)).agg(F.collect_list("shard").alias("shards"))
-    reached = skew_join(stops, directory.select("route", F.sort_array("shards").alias("shards")), ["route"])
-    reached = reached.drop("route").distinct().select("id", "family", "home", F.explode("shards").alias("shard"))
-    visits = scratch_table(reached.where("shard >= home").distinct(), "visits")
 
-    visitors = join_keys(sets.drop("digest"), visits, ["id"])
-    return tiled(visitors.where("shard = home"), visitors, weight, 2 * rule.shard_weight)
+def _every_visit(homes: DataFrame) -> DataFrame:
+    """Visits that bring together each pair of sets that may link, exactly once."""
+    crossings = _crossings(homes)
+    abroad = _along_routes(crossings, crossings).where("shard > home")
+    return abroad.select("id", "shard").union(homes.select("id", "home"))
+
+
+def _tiles(sets: DataFrame, homes: DataFrame, visits: DataFrame, rule: Similarity) -> PandasCogroupedOps:
+    """Each shard with the sets that ``visits`` send to it as queries."""
+    residents = join_keys(sets.drop("digest"), homes.selectExpr("id", "family", "home AS shard"), ["id"])
+    visitors = join_keys(sets.drop("digest"), scratch_table(visits.select("id", "shard").distinct(), "visits"), ["id"])
+    return tiled(residents, visitors, _weight(), 2 * rule.shard_weight)
 
 
 def _sets_of(rows: pa.Table) -> list[np.ndarray]:
@@ -141,34 +166,67 @@ def _forest(residents: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
     return pa.table({"id": ids, "tree": trees, "n_links": n_links}).filter(n_links > 0)
 
 
+def _forests(sets: DataFrame, homes: DataFrame, visits: DataFrame, rule: Similarity) -> DataFrame:
+    def search(residents: pa.Table, queries: pa.Table) -> pa.Table:
+        return _forest(_by_family(residents), queries, rule.percent)
+
+    found = _tiles(sets, homes, visits, rule).applyInArrow(search, "id long, tree long, n_links long")
+    return scratch_table(found, "forests")
+
+
+def _roots(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """``id`` and ``root`` of each set that isn't the root of its component."""
+    homes = _homes(sets, rule)
+    crossings = _crossings(homes)
+    visits = crossings.selectExpr("id", "hub AS shard").union(homes.select("id", "home"))
+    roots = connected_components(_forests(sets, homes, visits, rule), "id", "tree").toDF("id", "root")
+
+    unmet = skew_join(crossings.where("n_shards > 2 AND home != hub"), roots, ["id"], "left")
+    unmet = unmet.withColumn("root", F.coalesce("root", "id"))
+    main = unmet.groupBy("route", "root").count().groupBy("route").agg(F.max(F.struct("count", "root")).alias("main"))
+    outsiders = scratch_table(skew_join(unmet, main, ["route"]).where("root != main.root"), "outsiders")
+    if outsiders.isEmpty():
+        return roots
+    visits = _along_routes(outsiders, crossings.where("home != hub")).where("shard != home")
+    links = roots.union(_forests(sets, homes, visits, rule).select("id", "tree"))
+    return connected_components(links, "id", "root").toDF("id", "root")
+
+
+def _for_each_row(profile: DataFrame, classes: DataFrame) -> DataFrame:
+    rows = profile.selectExpr("id AS doc_id", "size AS n_shingles", "if(id IS NULL, NULL, digest) AS digest")
+    return skew_join(rows, classes, ["digest"], "left")
+
+
 def jaccard_components(
     docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows it links with.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and the number of rows in it, ``component_size``.
 
     ``component_id`` is the least id that links reach, the row's own included. A similarity exactly at the threshold
     links. A text that is null or has no word has no shingle and no link; nor does a row without an id, whose component
     is null. Repeated rows are copies of each other. Other columns are ignored.
     """
     profile, sets = _distinct_sets(docs, rule, key, text)
+    classes = sets.drop("shingles").join(_roots(sets, rule), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    components = classes.groupBy("root").agg(F.min("first_id").alias("least"), F.sum("n_copies").alias("n_rows"))
+    return _for_each_row(profile, skew_join(classes, components, ["root"])).selectExpr(
+        "doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id", "coalesce(n_rows, 1) AS component_size"
+    )
 
-    def search(residents: pa.Table, queries: pa.Table) -> pa.Table:
-        return _forest(_by_family(residents), queries, rule.percent)
 
-    found = scratch_table(_tiles(sets, rule).applyInArrow(search, "id long, tree long, n_links long"), "forests")
-    roots = connected_components(found, "id", "tree").withColumnRenamed("node", "id")
-    linked = found.unionByName(roots, allowMissingColumns=True).groupBy("id")
-    linked = linked.agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
-    classes = sets.drop("shingles").join(linked, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    classes = skew_join(classes, classes.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    classes = classes.selectExpr("digest", "component_id", "n_copies - 1 + zeroifnull(n_links) AS n_links")
-    rows = profile.withColumn("digest", F.when(F.col("id").isNotNull(), F.col("digest")))
-    return skew_join(rows, classes, ["digest"], "left").selectExpr(
-        "id AS doc_id",
-        "size AS n_shingles",
-        "coalesce(component_id, id) AS component_id",
-        "zeroifnull(n_links) AS n_links",
-    )
+def jaccard_link_counts(
+    docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """For each row: ``doc_id`` and ``n_links``, the number of rows that it links with.
+
+    Odd rows are treated as in ``jaccard_components``. Every link must be found to be counted, so the work, though not
+    the result, is quadratic in a group of different near copies.
+    """
+    profile, sets = _distinct_sets(docs, rule, key, text)
+    homes = _homes(sets, rule)
+    counts = _forests(sets, homes, _every_visit(homes), rule).groupBy("id").agg(F.sum("n_links").alias("n_others"))
+    rows = _for_each_row(profile, sets.drop("shingles").join(counts, "id", "left"))
+    return rows.selectExpr("doc_id", "zeroifnull(n_copies - 1) + zeroifnull(n_others) AS n_links")
 
 
 def jaccard_pairs(
@@ -189,7 +247,8 @@ def jaccard_pairs(
         return pa.concat_tables(pairs) if pairs else pa.table({})
 
     _, sets = _distinct_sets(docs, rule, key, text)
-    pairs = _tiles(sets, rule).applyInArrow(search, "one long, other long, similarity double")
+    homes = _homes(sets, rule)
+    pairs = _tiles(sets, homes, _every_visit(homes), rule).applyInArrow(search, "one long, other long, similarity double")
     return pairs.selectExpr("least(one, other) AS doc_id", "greatest(one, other) AS other_id", "similarity")
 
 
@@ -197,7 +256,7 @@ def drop_near_duplicates(
     docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that have no link, and one row with the least id of each linked group."""
-    grouped = jaccard_components(docs, rule, key, text).where("n_links > 0").groupBy(F.col("doc_id").alias(key))
+    grouped = jaccard_components(docs, rule, key, text).where("component_size > 1").groupBy(F.col("doc_id").alias(key))
     grouped = scratch_table(grouped.agg(F.expr("bool_or(doc_id = component_id)").alias("_stays")), "duplicates")
     kept = join_keys(docs, grouped.where("_stays").select(key), [key], "semi").dropDuplicates([key])
     return join_keys(docs, grouped.select(key), [key], "anti").union(kept)

@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    """Each document's group of copies, at a Jaccard similarity of 0.8 between five-word shingles."""
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chalkline.llm import frames, queries, shingles
+from chalkline.llm import frames, jaccard_join, queries, shingles
 from chalkline.llm.divide_skip import InvertedIndex
 from chalkline.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
@@ -33,8 +33,8 @@ def brute_force(texts, rule=Similarity()):
                 low, high = sorted([components[one], components[other]])
                 if low != high:
                     components = {doc_id: low if root == high else root for doc_id, root in components.items()}
-    n_links = Counter(doc_id for link in links for doc_id in link[:2])
-    return links, [(doc_id, len(sets[doc_id]), components[doc_id], n_links[doc_id]) for doc_id in sets]
+    sizes = Counter(components.values())
+    return links, [(doc_id, len(sets[doc_id]), root, sizes[root]) for doc_id, root in components.items()]
 
 
 def crowded_corpus():
@@ -89,20 +89,40 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert_same_rows(jaccard_pairs(documents(spark, 2 * texts), Similarity(shard_weight=8192)).collect(), links)
 
 
+def test_link_counts_include_copies(spark):
+    texts = [*crowded_corpus(), *crowded_corpus()[:50], None]
+    n_links = Counter(doc_id for link in brute_force(dict(enumerate(texts)))[0] for doc_id in link[:2])
+    counted = jaccard_join.jaccard_link_counts(documents(spark, texts), Similarity(shard_weight=8192))
+    assert rows_of(counted) == [(doc_id, n_links[doc_id]) for doc_id in range(len(texts))]
+
+
+def test_a_group_that_fills_many_shards_is_connected_by_a_few_visits_for_each_member(spark, monkeypatch):
+    base, n_visits, tiles = prose(100, 5), [], jaccard_join._tiles
+
+    def counting_visits(sets, homes, visits, rule):
+        n_visits.append(visits.select("id", "shard").distinct().count())
+        return tiles(sets, homes, visits, rule)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting_visits)
+    docs = documents(spark, [f"{base} copy {n}" for n in range(3000)])
+    assert set(rows_of(jaccard_components(docs, Similarity(shard_weight=16384)), "component_id")) == {(0,)}
+    assert sum(n_visits) <= 2 * 3000
+
+
 def test_threshold_short_odd_and_long_texts(spark):
     long_text = prose(100_000, 4)
     at_threshold = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
     short = ["One two", "one\x0b\tTWO ", "two one", "one two three", "É", "é", "one two"]
     texts = [*at_threshold, *short, *ODD_TEXTS, *ODD_TEXTS, long_text, f"{long_text} end", long_text[:400_000]]
     found = rows_of(jaccard_components(documents(spark, texts)))
-    assert found[:4] == [(0, 4, 0, 1), (1, 5, 0, 1), (2, 3, 2, 0), (3, 4, 3, 0)]
+    assert found[:4] == [(0, 4, 0, 2), (1, 5, 0, 2), (2, 3, 2, 1), (3, 4, 3, 1)]
     assert found == brute_force(dict(enumerate(texts)))[1]
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, ["a b", "a b", "A B", "a b", "c", None], doc_id=[5, 5, 7, None, 8, 9])
     docs = docs.withColumns(dict.fromkeys(["id", "size", "digest", "component_id", "_stays"], F.lit("x")))
-    expected = [(5, 1, 5, 2), (5, 1, 5, 2), (7, 1, 5, 2), (8, 1, 8, 0), (9, 0, 9, 0), (None, 1, None, 0)]
+    expected = [(5, 1, 5, 3), (5, 1, 5, 3), (7, 1, 5, 3), (8, 1, 8, 1), (9, 0, 9, 1), (None, 1, None, 1)]
     assert rows_of(jaccard_components(docs)) == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(5,), (8,), (9,), (None,)]
@@ -110,4 +130,4 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_compare(spark, texts):
-    assert rows_of(jaccard_components(documents(spark, texts))) == [(n, 0, n, 0) for n in range(len(texts))]
+    assert rows_of(jaccard_components(documents(spark, texts))) == [(n, 0, n, 1) for n in range(len(texts))]
