@@ -130,7 +130,8 @@ def _plan(docs: DataFrame, mixture: Mixture, key: str, source: str, text: str) -
     residual = F.struct("unit", "size", F.col("epochs") % 1 * F.col("size")).cast(UNDECIDED)
     undecided = units.select("source", F.pmod("unit", "n_leaves").alias("node"), residual.alias("residual"))
     winners = _pivotal_winners(undecided, sources.agg(F.max("n_leaves")).first()[0] or 1, mixture.fan_in)
-    drawn = skew_join(rows, winners.withColumn("extra", F.lit(1)), ["unit"], "left")
+    # Winners grow with the corpus, but Spark sizes them by the arrays that they come from and would broadcast them.
+    drawn = skew_join(rows, winners.withColumn("extra", F.lit(1)).hint("merge"), ["unit"], "left")
     return drawn.withColumn("n_copies", (F.floor("epochs") + F.zeroifnull("extra")).cast("int"))
 
 
