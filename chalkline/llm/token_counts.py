@@ -36,7 +36,7 @@ BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 PASSAGE_CHARS = 2**18
 CACHE_ENTRIES = 2**18
 LONGEST_KEPT = 48
-FAN_IN = 64
+FAN_IN = 8
 
 
 class _Encoder:
