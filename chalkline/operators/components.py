@@ -5,6 +5,8 @@ a logarithmic number of passes, even for long chains, and the number of edges ne
 are only ever reduced to their minimum, never gathered, so a giant component is no burden.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("smallest < node AND n > 1").isEmpty()
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """``node`` and ``root``, the smallest node of its component, for every node that isn't itself a root."""
-    edges = scratch_table(
+def connected_components(
+    edges: DataFrame, one_end: str, other_end: str, keep: Callable[[DataFrame, str], DataFrame] = scratch_table
+) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node that isn't itself a root.
+
+    ``keep`` stores the edges after each pass.
+    """
+    edges = keep(
         edges.where(F.col(one_end) != F.col(other_end))
         .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
         .distinct(),
         "edges",
     )
     while not _are_stars(edges):
-        edges = scratch_table(_small_star(_large_star(edges)), "edges")
+        edges = keep(_small_star(_large_star(edges)), "edges")
     return edges.selectExpr("high AS node", "low AS root")
