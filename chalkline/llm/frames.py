@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.combine import skew_join
+from chalkline.session import scratch_table
 
 BROADCAST_ROWS = 1_000_000
+PARTITIONS_PER_NARROW_FILE = 32
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +41,15 @@ def bounded_sample(rows: DataFrame, limit: int, *keys: Column | str) -> DataFram
     return rows.where(uniform(*keys) < share).orderBy(uniform(*keys)).limit(limit)
 
 
+def narrow_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """A ``scratch_table`` for rows of a few numbers, spread by their first two, in few files.
+
+    Partitions are sized for texts, so a file for each would be tiny, and cost more to create than to fill.
+    """
+    n_files = -(-shuffle_partitions(rows) // PARTITIONS_PER_NARROW_FILE)
+    return scratch_table(rows.repartition(*rows.columns[:2]).coalesce(n_files), purpose)
+
+
 def join_keys(wide: DataFrame, narrow: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join large rows to a stored table of a few fixed-width columns, without moving the large rows if possible.
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from chalkline.llm.arrays import list_array, offsets_of
 from chalkline.llm.divide_skip import InvertedIndex
-from chalkline.llm.frames import join_keys, whole_text
+from chalkline.llm.frames import join_keys, narrow_table, whole_text
 from chalkline.llm.shingles import BATCH_BYTES, digests, profile_shingles, shingle_sets
 from chalkline.llm.tiles import tiled
 from chalkline.llm.workers import map_texts
@@ -53,10 +53,10 @@ class Similarity:
 def _distinct_sets(docs: DataFrame, rule: Similarity, key: str, text: str) -> tuple[DataFrame, DataFrame]:
     """The profile of every row, and a table of the sets that pass the screen, each once and with a new ``id``."""
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
-    profile = scratch_table(profile_shingles(texts, rule.width), "profile")
+    profile = narrow_table(profile_shingles(texts, rule.width), "profile")
     passed = profile.where(f"id IS NOT NULL AND size > 0 AND 100 * (size - n_sole) >= {rule.percent} * size")
     classes = passed.groupBy("digest", "size").agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"))
-    classes = scratch_table(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
+    classes = narrow_table(classes, "classes")
 
     def shingled(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, rule.width)
@@ -68,7 +68,7 @@ def _distinct_sets(docs: DataFrame, rule: Similarity, key: str, text: str) -> tu
     # Rows that repeat an id all get here, whatever their text; the digest tells which of them is meant.
     firsts = firsts.withColumn("shingles", F.when(own["digest"] == F.col("digest"), own["shingles"]))
     sets = firsts.groupBy(*classes.columns).agg(F.first("shingles", ignorenulls=True).alias("shingles"))
-    return profile, scratch_table(sets, "sets")
+    return profile, scratch_table(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -79,7 +79,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("id").alias("head"))
-    shared = skew_join(postings, scratch_table(lists.where("n_sets > 1"), "lists"), ["shingle"])
+    shared = skew_join(postings, narrow_table(lists.where("n_sets > 1"), "lists"), ["shingle"])
     routes = shared.groupBy("id", "size", "n_sets", "head").count()
     so_far = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("n_sets"), F.desc("head")))
     rarest = routes.withColumn("so_far", so_far).where(f"100 * so_far >= {percent} * size")
@@ -93,10 +93,10 @@ def _weight() -> Column:
 
 def _homes(sets: DataFrame, rule: Similarity) -> DataFrame:
     """The prefixes, each with the shard that is its ``home``. A family stays together unless it fills a shard."""
-    prefixes = scratch_table(_prefixes(sets, rule.percent), "prefixes")
+    prefixes = narrow_table(_prefixes(sets, rule.percent), "prefixes")
     n_shards = 1 + 2 * (prefixes.agg(F.sum(_weight())).first()[0] or 0) // rule.shard_weight
     families = prefixes.groupBy("family").agg(F.ceil(F.sum(_weight()) / rule.shard_weight).alias("n_parts"))
-    large = scratch_table(families.where("n_parts > 1"), "families")
+    large = narrow_table(families.where("n_parts > 1"), "families")
     home = F.pmod(F.xxhash64("family", F.pmod(F.xxhash64("id"), "n_parts")), F.lit(n_shards))
     return join_keys(prefixes, large, ["family"], "left").withColumn("home", home)
 
@@ -105,7 +105,7 @@ def _crossings(homes: DataFrame) -> DataFrame:
     """Each set's routes that also pass through other shards, with their number of shards and the least, the ``hub``."""
     stops = homes.select("id", "home", F.explode("routes").alias("route"))
     routes = stops.groupBy("route").agg(F.count_distinct("home").alias("n_shards"), F.min("home").alias("hub"))
-    return join_keys(stops, scratch_table(routes.where("n_shards > 1"), "routes"), ["route"])
+    return join_keys(stops, narrow_table(routes.where("n_shards > 1"), "routes"), ["route"])
 
 
 def _along_routes(askers: DataFrame, crossings: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def _every_visit(homes: DataFrame) -> DataFrame:
 def _tiles(sets: DataFrame, homes: DataFrame, visits: DataFrame, rule: Similarity) -> PandasCogroupedOps:
     """Each shard with the sets that ``visits`` send to it as queries."""
     residents = join_keys(sets.drop("digest"), homes.selectExpr("id", "family", "home AS shard"), ["id"])
-    visitors = join_keys(sets.drop("digest"), scratch_table(visits.select("id", "shard").distinct(), "visits"), ["id"])
+    visitors = join_keys(sets.drop("digest"), narrow_table(visits.select("id", "shard").distinct(), "visits"), ["id"])
     return tiled(residents, visitors, _weight(), 2 * rule.shard_weight)
 
 
@@ -171,7 +171,7 @@ def _forests(sets: DataFrame, homes: DataFrame, visits: DataFrame, rule: Similar
         return _forest(_by_family(residents), queries, rule.percent)
 
     found = _tiles(sets, homes, visits, rule).applyInArrow(search, "id long, tree long, n_links long")
-    return scratch_table(found, "forests")
+    return narrow_table(found, "forests")
 
 
 def _roots(sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -179,17 +179,17 @@ def _roots(sets: DataFrame, rule: Similarity) -> DataFrame:
     homes = _homes(sets, rule)
     crossings = _crossings(homes)
     visits = crossings.selectExpr("id", "hub AS shard").union(homes.select("id", "home"))
-    roots = connected_components(_forests(sets, homes, visits, rule), "id", "tree").toDF("id", "root")
+    roots = connected_components(_forests(sets, homes, visits, rule), "id", "tree", narrow_table).toDF("id", "root")
 
     unmet = skew_join(crossings.where("n_shards > 2 AND home != hub"), roots, ["id"], "left")
     unmet = unmet.withColumn("root", F.coalesce("root", "id"))
     main = unmet.groupBy("route", "root").count().groupBy("route").agg(F.max(F.struct("count", "root")).alias("main"))
-    outsiders = scratch_table(skew_join(unmet, main, ["route"]).where("root != main.root"), "outsiders")
+    outsiders = narrow_table(skew_join(unmet, main, ["route"]).where("root != main.root"), "outsiders")
     if outsiders.isEmpty():
         return roots
     visits = _along_routes(outsiders, crossings.where("home != hub")).where("shard != home")
     links = roots.union(_forests(sets, homes, visits, rule).select("id", "tree"))
-    return connected_components(links, "id", "root").toDF("id", "root")
+    return connected_components(links, "id", "root", narrow_table).toDF("id", "root")
 
 
 def _for_each_row(profile: DataFrame, classes: DataFrame) -> DataFrame:
@@ -248,7 +248,8 @@ def jaccard_pairs(
 
     _, sets = _distinct_sets(docs, rule, key, text)
     homes = _homes(sets, rule)
-    pairs = _tiles(sets, homes, _every_visit(homes), rule).applyInArrow(search, "one long, other long, similarity double")
+    tiles = _tiles(sets, homes, _every_visit(homes), rule)
+    pairs = tiles.applyInArrow(search, "one long, other long, similarity double")
     return pairs.selectExpr("least(one, other) AS doc_id", "greatest(one, other) AS other_id", "similarity")
 
 
@@ -257,6 +258,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that have no link, and one row with the least id of each linked group."""
     grouped = jaccard_components(docs, rule, key, text).where("component_size > 1").groupBy(F.col("doc_id").alias(key))
-    grouped = scratch_table(grouped.agg(F.expr("bool_or(doc_id = component_id)").alias("_stays")), "duplicates")
+    grouped = narrow_table(grouped.agg(F.expr("bool_or(doc_id = component_id)").alias("_stays")), "duplicates")
     kept = join_keys(docs, grouped.where("_stays").select(key), [key], "semi").dropDuplicates([key])
     return join_keys(docs, grouped.select(key), [key], "anti").union(kept)

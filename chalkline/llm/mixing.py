@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.frames import join_keys, let, uniform
+from chalkline.llm.frames import join_keys, let, narrow_table, uniform
 from chalkline.operators.combine import skew_join, union_all
-from chalkline.session import scratch_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 UNDECIDED = "struct<unit: long, size: long, mass: double>"
@@ -40,7 +39,7 @@ class Mixture:
 def _numbered(sources: DataFrame) -> DataFrame:
     """Each source with its ``place`` from 0. Only the sizes of the sorted partitions meet in one task."""
     ordered = sources.orderBy(F.asc_nulls_last("source")).withColumn("part", F.spark_partition_id())
-    ordered = scratch_table(ordered, "sources")
+    ordered = narrow_table(ordered, "sources")
     earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = ordered.groupBy("part").count().select("part", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source")))
@@ -57,7 +56,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full take what the full ones can't."""
-    sources = scratch_table(_weighted(sources, mixture.weights), "sources")
+    sources = narrow_table(_weighted(sources, mixture.weights), "sources")
     size, weight = F.col("source_size"), F.col("weight")
     capacity, level = mixture.max_epochs * size, 0.0
     while True:
@@ -99,7 +98,7 @@ def _pivotal_winners(undecided: DataFrame, n_leaves: int, fan_in: int) -> DataFr
     while True:
         nodes = undecided.groupBy("source", "node").agg(F.sort_array(F.collect_list("residual")).alias("entrants"))
         played = nodes.select("source", "node", F.inline(F.array(tournament(F.col("entrants")))))
-        levels.append(scratch_table(played, "level"))
+        levels.append(narrow_table(played, "level"))
         if width <= 1:
             break
         undecided, width = levels[-1].withColumn("node", F.floor(F.col("node") / fan_in)), -(-width // fan_in)
@@ -119,7 +118,7 @@ def _plan(docs: DataFrame, mixture: Mixture, key: str, source: str, text: str) -
         F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long").alias("size"),
         _unit(mixture, key, source, text).alias("unit"),
     )
-    rows = scratch_table(rows, "sizes")
+    rows = narrow_table(rows, "sizes")
     n_leaves = F.ceil(F.count("*") / mixture.fan_in).alias("n_leaves")
     sources = _with_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), n_leaves), mixture)
     sources = sources.withColumn("epochs", F.zeroifnull(F.try_divide("target", "source_size")))
@@ -154,6 +153,6 @@ def mix_sources(
     """Each row of ``docs``, unchanged, as many times as ``mixing_plan`` says."""
     unit, n_copies = (name + "_" * max(map(len, docs.columns)) for name in ("unit", "n_copies"))
     copies = _plan(docs, mixture, key, source, text).where("n_copies > 0").select("unit", "n_copies").distinct()
-    copies = scratch_table(copies.toDF(unit, n_copies), "copies")
+    copies = narrow_table(copies.toDF(unit, n_copies), "copies")
     taken = join_keys(docs.withColumn(unit, _unit(mixture, key, source, text)), copies, [unit])
     return taken.withColumn(unit, F.explode(F.array_repeat(unit, F.col(n_copies)))).drop(unit, n_copies)

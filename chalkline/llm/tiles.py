@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from chalkline.llm.frames import join_keys
-from chalkline.session import scratch_table
+from chalkline.llm.frames import join_keys, narrow_table
 
 
 def tiled(residents: DataFrame, visitors: DataFrame, weight: Column, limit: int) -> PandasCogroupedOps:
@@ -15,7 +14,7 @@ def tiled(residents: DataFrame, visitors: DataFrame, weight: Column, limit: int)
     and the shard is repeated for each tile. A shard without visitors is left out.
     """
     n_tiles = visitors.groupBy("shard").agg(F.ceil(F.sum(weight) / limit).alias("n_tiles"))
-    n_tiles = scratch_table(n_tiles.hint("rebalance"), "tiles")
+    n_tiles = narrow_table(n_tiles, "tiles")
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1))
     residents = join_keys(residents, n_tiles, ["shard"]).withColumn("tile", every_tile)
     visitors = join_keys(visitors, n_tiles, ["shard"]).withColumn("tile", F.pmod(F.xxhash64("id"), "n_tiles"))
