@@ -19,18 +19,22 @@ _CELL = ("test_school_id", "school_year", "subject_id", "window_id")
 def _standing(deliveries: DataFrame) -> DataFrame:
     """State of fixed size per result: its ``last`` delivery and, if several batches have held it, the ``first`` one's.
 
-    A batch is known by its timestamp, which Spark keeps when it replays the batch.
+    A batch is known by its timestamp, which Spark keeps when it replays the batch. The clock may jump either way.
     """
     score = F.when(has_valid_score(), F.col("scaled_score")).alias("scaled_score")
-    stamped = deliveries.select(
-        "result_id",
-        (-F.unix_micros(F.current_timestamp())).alias("age"),
-        F.struct("loaded_at", *_CELL, score, "benchmark_category").alias("delivery"),
-    )
-    state = stamped.groupBy("result_id").agg(
-        F.max("delivery").alias("last"), F.max(F.struct("age", "delivery")).alias("oldest"), F.min("age").alias("age")
+    delivery = F.struct("loaded_at", *_CELL, score, "benchmark_category").alias("delivery")
+    now = F.unix_micros(F.current_timestamp())
+    state = (
+        deliveries.select("result_id", now.alias("batch"), delivery)
+        .groupBy("result_id")
+        .agg(
+            F.max("delivery").alias("last"),
+            F.max(F.struct(F.negative("batch"), "batch", "delivery")).alias("oldest"),
+            F.max(F.struct("batch", "delivery")).alias("newest"),
+        )
     )
-    return state.selectExpr("result_id", "last", "if(oldest.age > age, oldest.delivery, NULL) AS first")
+    of_other_batches = (F.when(state[end]["batch"] != now, state[end]["delivery"]) for end in ("oldest", "newest"))
+    return state.select("result_id", "last", F.coalesce(*of_other_batches).alias("first"))
 
 
 def track_proficiency(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
