@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from chalkline import rules
-from chalkline.modeling import queries, trajectories
+from chalkline.modeling import forecast, queries, trajectories
 from chalkline.sources.store import Store
 from chalkline.warehouse.sql import PROFICIENT, WAREHOUSE
 from tests.odd_tables import odd_tables
@@ -142,3 +142,17 @@ def test_fewer_distinct_points_than_clusters(spark):
     gains = frame(spark, [(5.0, 1.0), (5.0, 1.0), (-2.0, 0.0)], "first_gain double, second_gain double")
     assigned = trajectories.assign(gains, trajectories.find_centres(gains))
     assert rows_of(assigned, "cluster_no", "centre_first") == [(1, -2.0), (2, 5.0), (2, 5.0)]
+
+
+def test_a_subject_moves_smoothly_from_the_pooled_forecast_to_its_own(spark):
+    sizes = {"common": 20_000, "a": 5, "b": 499, "c": 500, "d": 5000}
+    cases = [
+        (str(no), subject_id, 300.0 + no % 7, 400.0 + no % 11, 400.0 + no % 11 + (0 if subject_id == "common" else 100))
+        for subject_id, size in sizes.items()
+        for no in range(size)
+    ]
+    scores = "fall_score double, winter_score double, spring_score double"
+    cases = frame(spark, cases, f"student_id string, subject_id string, {scores}")
+    first_of_each = forecast.predict(forecast.train(cases), cases.where("student_id = '0'"))
+    predicted = dict(rows_of(first_of_each, "subject_id", "predicted_score"))
+    assert predicted["a"] < 430 and 0 < predicted["c"] - predicted["b"] < 0.1 and predicted["d"] > 495

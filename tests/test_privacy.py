@@ -153,6 +153,7 @@ def results_of(spark, students):
     )
 
 
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir", "large_dir"], indirect=True)
 def test_no_small_cell_can_be_solved_for_and_no_complement_is_needless(spark, data_dir, tmp_path):
     students = f"""{WAREHOUSE}
         SELECT district_id, subject_id, school_id, grade_level, ell_flag, iep_flag, frl_flag, {PROFICIENT}
