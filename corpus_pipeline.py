@@ -3,6 +3,8 @@
 A stage takes a session, its documents and the folder of raw tables. All but the last return the documents' columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from chalkline.llm.mixing import mix_sources
 from chalkline.llm.secret_model import labelled_samples, train_secret_model
 from chalkline.llm.secrets import redact_secrets
 from chalkline.llm.toxicity import drop_toxic
-from chalkline.session import scratch_table
+from chalkline.session import build_session, scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
