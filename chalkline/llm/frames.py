@@ -1,5 +1,6 @@
 """Frame helpers that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +47,8 @@ def narrow_table(rows: DataFrame, purpose: str) -> DataFrame:
 
     Partitions are sized for texts, so a file for each would be tiny, and cost more to create than to fill.
     """
-    n_files = -(-shuffle_partitions(rows) // PARTITIONS_PER_NARROW_FILE)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files = math.ceil(max(shuffle_partitions(rows), 4 * n_cores) / PARTITIONS_PER_NARROW_FILE)
     return scratch_table(rows.repartition(*rows.columns[:2]).coalesce(n_files), purpose)
 
 

@@ -256,8 +256,12 @@ def jaccard_pairs(
 def drop_near_duplicates(
     docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have no link, and one row with the least id of each linked group."""
+    """The rows of ``docs``, unchanged, that have no link, and one row with the least id of each linked group.
+
+    Rows are told apart by id, so of several rows under a linked id at most one stays.
+    """
     grouped = jaccard_components(docs, rule, key, text).where("component_size > 1").groupBy(F.col("doc_id").alias(key))
-    grouped = narrow_table(grouped.agg(F.expr("bool_or(doc_id = component_id)").alias("_stays")), "duplicates")
-    kept = join_keys(docs, grouped.where("_stays").select(key), [key], "semi").dropDuplicates([key])
-    return join_keys(docs, grouped.select(key), [key], "anti").union(kept)
+    grouped = grouped.agg(F.expr("bool_or(doc_id = component_id) AS _is_least"), F.count("*").alias("_n_rows"))
+    losing = narrow_table(grouped.where("NOT _is_least OR _n_rows > 1"), "duplicates")
+    kept, repeated = join_keys(docs, losing.select(key), [key], "anti"), losing.where("_is_least").select(key)
+    return kept if repeated.isEmpty() else kept.union(join_keys(docs, repeated, [key], "semi").dropDuplicates([key]))
