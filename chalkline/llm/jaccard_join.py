@@ -79,7 +79,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("id").alias("head"))
-    shared = skew_join(postings, narrow_table(lists.where("n_sets > 1"), "lists"), ["shingle"])
+    shared = skew_join(postings, lists.where("n_sets > 1"), ["shingle"])
     routes = shared.groupBy("id", "size", "n_sets", "head").count()
     so_far = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("n_sets"), F.desc("head")))
     rarest = routes.withColumn("so_far", so_far).where(f"100 * so_far >= {percent} * size")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import code_points, list_array, offsets_of, spans
 from chalkline.llm.frames import whole_text
-from chalkline.llm.workers import map_texts, ship_library, text_slices
+from chalkline.llm.workers import map_texts, prepare_workers, text_slices
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -107,7 +107,7 @@ def train_language_model(
     ``smoothing`` is the share of each language's probability that is spread evenly over the buckets, so that an
     unseen n-gram costs a small language no less than a large one.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = "language string, n_texts long, buckets array<int>, counts array<long>"
     labelled = docs.select(F.col(language).alias("language"), whole_text(text).alias("text")).dropna()
     per_task = labelled.mapInArrow(_tally_texts, schema).withColumn("group", F.floor(F.spark_partition_id() / 1024))

@@ -22,7 +22,7 @@ from chalkline.llm.arrays import list_array, offsets_of, ranges, spans
 from chalkline.llm.frames import bounded_sample, shuffle_partitions
 from chalkline.llm.kmeans_tree import KMeansTree
 from chalkline.llm.tiles import tiled
-from chalkline.llm.workers import ship_library
+from chalkline.llm.workers import prepare_workers
 from chalkline.operators.combine import literal_rows
 from chalkline.operators.ranks import first_per_group
 from chalkline.session import scratch_table
@@ -65,7 +65,7 @@ def build_index(
     Short vectors are padded with zeros. Rows that repeat an id count once, with the greatest of their vectors.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = scratch_table(_usable(vectors, key, vector), "vectors")
     dimension = rows.agg(F.max(F.size("vector"))).first()[0]
     if dimension is None:

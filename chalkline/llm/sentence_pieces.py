@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from chalkline.llm.arrays import bytes_of, list_array, offsets_of, ranges, row_sums, spans
 from chalkline.llm.piece_lattice import Lattice, PieceTrie
-from chalkline.llm.workers import map_texts, ship_library
+from chalkline.llm.workers import map_texts, prepare_workers
 
 SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
@@ -151,7 +151,7 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 4, text: str = "text"
     def best(texts: pa.Array) -> pa.Array:
         return encode_texts(_vocabulary(model.value), texts.to_pylist(), n_best)
 
-    encoding = map_texts(docs.sparkSession, text, best, _ENCODING, 2**21)
+    encoding = map_texts(docs.sparkSession, text, best, _ENCODING, 2**18)
     return docs.withColumns({name: encoding[name] for name in _FIELDS})
 
 
@@ -175,7 +175,7 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
     Null ids give null. Control pieces spell nothing, an id outside the vocabulary is the unknown piece, and bytes
     that aren't UTF-8 become U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     @F.arrow_udf("string")

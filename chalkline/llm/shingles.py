@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from chalkline.llm.arrays import GOLDEN, bytes_of, offsets_of, scrambled
 from chalkline.llm.frames import shuffle_partitions
-from chalkline.llm.workers import ship_library, text_slices
+from chalkline.llm.workers import prepare_workers, text_slices
 
 BATCH_BYTES = 2**22
 BATCH_ROWS = SEVERAL = 2**16 - 1
@@ -114,7 +114,7 @@ def profile_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     ``n_sole`` counts shingles that no other row has. Should two shortened hashes collide it errs low, never high.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     n_bytes, n_tasks = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shuffle_partitions(texts)
     n_buckets = n_tasks * (1 + n_bytes // (n_tasks * TEXT_BYTES_PER_BUCKET))
     announced = texts.mapInArrow(partial(_announce, width=width, n_buckets=n_buckets), _MESSAGE)

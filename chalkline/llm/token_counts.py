@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from chalkline.llm.arrays import HashTable, offsets_of, row_sums, spans
 from chalkline.llm.frames import whole_text
-from chalkline.llm.workers import map_texts, ship_library, text_slices
+from chalkline.llm.workers import map_texts, prepare_workers, text_slices
 
 # How byte-level BPE cuts a text into pre-tokens, and the characters by which its vocabulary spells unprintable bytes.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -150,7 +150,7 @@ def _frequent_words(docs: DataFrame, text: str, size: int) -> list[str]:
 
 def length_table(docs: DataFrame, tokenizer_file: str, size: int = 60_000, text: str = "text") -> HashTable:
     """Token counts of at most ``size`` pre-tokens that are frequent in ``docs``, in under 72 bytes for each."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     frequent = (one for word in _frequent_words(docs, text, size) for one in PRE_TOKEN.findall(f" {word}"))
     pre_tokens = list(dict.fromkeys(frequent))[:size]
     lengths = _encoder(Path(tokenizer_file).read_text("utf-8")).lengths(pre_tokens)

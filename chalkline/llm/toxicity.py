@@ -179,4 +179,4 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
 
 def _score_column(docs: DataFrame, model: ToxicityModel | None, text: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs.sparkSession, text, lambda texts: pa.array(score_texts(shared.value, texts)), "double", 2**22)
+    return map_texts(docs.sparkSession, text, lambda texts: pa.array(score_texts(shared.value, texts)), "double", 2**21)

@@ -17,10 +17,12 @@ from chalkline.llm.frames import whole_text
 from chalkline.session import scratch_folder
 from chalkline.sources.files import Files
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _supplied = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, unless it was submitted as an archive and so is with them already."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -37,6 +39,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the executors with this package and, unless the session has its own limit, keep Arrow batches small.
+
+    Spark's default allows 64 MB, of which the executor and its worker each hold several copies outside the heap.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive stretches of ``texts`` of at most ``max_bytes``; a longer text is a stretch by itself."""
     return spans(pc.binary_length(texts).to_numpy().astype(np.int64) + 1, max_bytes)
@@ -46,12 +58,13 @@ def map_texts(
     spark: SparkSession, text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int
 ) -> Column:
     """The column that ``function`` computes from whole texts, which it is given ``max_bytes`` at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts, max_bytes):
                 yield function(texts[part])
+                pa.default_memory_pool().release_unused()
 
     return over_texts(whole_text(text))
