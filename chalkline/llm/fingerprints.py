@@ -9,6 +9,7 @@ over the whole walk, however long, and texts of similar length mostly sample the
 """
 
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ WALKS, SAMPLES = 8, 16
 FINGERPRINT_BYTES = WALKS * SAMPLES
 COIN_PERIOD = 4096
 CHARS_AT_ONCE = 2**22
+FEW_TEXTS = 6
 
 
 def _shared_bits(purpose: int, *shape: int) -> np.ndarray:
@@ -59,23 +61,32 @@ def reservoir_steps() -> np.ndarray:
     return steps.astype(np.uint32)
 
 
+def _walk_alone(symbols: bytes, clock: int) -> np.ndarray:
+    table, last = memoryview(_stays()), COIN_PERIOD - 1
+    clocks = accumulate(symbols, lambda now, symbol: now + table[(now & last) << 8 | symbol], initial=clock)
+    return np.diff(np.fromiter(clocks, np.int64, len(symbols) + 1))
+
+
 def _walk(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """For texts in falling order of length, how long each walk stays on each character. All advance together."""
+    """For texts in falling order of length, how long each walk stays on each character.
+
+    All texts advance together, a character at a time, until so few are left that each is quicker alone.
+    """
     lengths, table = np.array([len(text) for text in texts]), _stays()
-    symbols, heads = np.concatenate(texts, dtype=np.uint8, casting="unsafe"), offsets_of(lengths)[:-1]
+    symbols, offsets = np.concatenate(texts, dtype=np.uint8, casting="unsafe"), offsets_of(lengths)
     stays = np.empty((len(symbols), WALKS), np.uint8)
-    rows = stays.view(f"V{WALKS}").ravel()
+    rows, heads = stays.view(f"V{WALKS}").ravel(), offsets[:-1].copy()
     clocks = np.tile(np.arange(WALKS) * (COIN_PERIOD // WALKS), (len(texts), 1))
-    position = 0
-    for n_active in range(len(texts), 0, -1):
+    for n_active in range(len(texts), FEW_TEXTS, -1):
         heads, clocks = heads[:n_active], clocks[:n_active]
-        for _ in range(position, lengths[n_active - 1]):
+        for _ in range(heads[-1], offsets[n_active]):
             stay = table.take((clocks & (COIN_PERIOD - 1)) << 8 | symbols.take(heads).repeat(WALKS).reshape(-1, WALKS))
             rows[heads] = stay.view(rows.dtype).ravel()
             clocks += stay
             heads += 1
-        position = lengths[n_active - 1]
-    return np.split(stays, np.cumsum(lengths)[:-1])
+    for head, end, own in zip(heads[:FEW_TEXTS], offsets[1:], clocks.tolist()):
+        stays[head:end] = np.transpose([_walk_alone(symbols[head:end].tobytes(), clock) for clock in own])
+    return np.split(stays, offsets[1:-1])
 
 
 def _sample(text: np.ndarray, stays: np.ndarray) -> np.ndarray:
