@@ -17,7 +17,7 @@ from chalkline.llm.arrays import GOLDEN, HashTable, code_points, offsets_of, ran
 
 TRIMMED = string.punctuation + "«»‹›“”„‘’…¡¿–—"
 # Shorter n-grams of an insult turn up in too many harmless words that the sample doesn't have.
-GRAM_SIZES = range(5, 8)
+GRAM_SIZES = range(6, 8)
 CONFIDENCE_Z = 2.5
 LEAST_EVIDENCE = 0.5
 
