@@ -35,6 +35,10 @@ _VERSION = "_version"
 _COMPACTED = "-m"
 
 
+def _hash_of(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))
+
+
 def slice_label(*columns: str) -> Column:
     """A folder name for each combination of values in the text ``columns``.
 
@@ -42,8 +46,7 @@ def slice_label(*columns: str) -> Column:
     text, upper and lower case, and blanks.
     """
     readable = F.regexp_replace(F.substring(F.concat_ws("_", *columns), 1, 60), "[^0-9A-Za-z-]", "_")
-    exact = F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))
-    return F.concat_ws("_", readable, F.hex(exact))
+    return F.concat_ws("_", readable, F.hex(_hash_of(columns)))
 
 
 def stored_file() -> Column:
@@ -119,7 +122,7 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
         # Deriving these columns from the folder's name is what turns a filter on them into partition pruning.
         by_folder = {
-            name: F.from_json(F.lit(json.dumps(values)), "map<string, string>")[F.col(_SLICE)]
+            name: F.from_json(F.lit(json.dumps(values)), "map<string, string>")[F.col(_SLICE).cast("string")]
             for name, values in table.partitions.items()
             if values
         }
@@ -129,8 +132,8 @@ class Store:
         """Write a new version of a whole table. Readers don't see it until it is published."""
         folder, partitions = self._new_folder(name), {}
         if partitioned_by:
-            labelled, seen = rows.withColumn(_SLICE, slice_label(*partitioned_by)), Observation()
-            labelled = labelled.observe(seen, F.to_json(F.collect_set(F.array(_SLICE, *partitioned_by))).alias("found"))
+            seen, values = Observation(), F.collect_set(F.array(F.col(_SLICE).cast("string"), *partitioned_by))
+            labelled = rows.withColumn(_SLICE, _hash_of(partitioned_by)).observe(seen, F.to_json(values).alias("found"))
             labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
             found = json.loads(seen.get["found"]) if self._files.entries(f"{self.root}/{folder}") else []
             partitions = {column: {one[0]: one[no] for one in found} for no, column in enumerate(partitioned_by, 1)}
