@@ -1,103 +1,152 @@
-"""Groups of texts within a few edits of each other: fingerprints, banding, and verification of the candidates."""
+"""Groups of texts within a budget of edits of each other: fingerprints, banding, and verifying the candidates."""
 
+import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import code_points
 from chalkline.llm.fingerprints import bands, with_fingerprint
-from chalkline.llm.frames import join_keys, whole_text
+from chalkline.llm.frames import join_keys, narrow_table, whole_text
+from chalkline.llm.gram_bands import gram_bands, grams
 from chalkline.operators.combine import skew_join
 from chalkline.operators.components import connected_components
 from chalkline.session import scratch_table
 
+STRIDE = 64
+COUNTED_WIDTH = 6
 
-def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
-    length, stride, most = 0, 64, min(len(one), len(other))
-    while length < most:
-        end = min(length + stride, most)
-        differs = one[length:end] != other[length:end]
-        if differs.any():
-            return length + int(differs.argmax())
-        length, stride = end, 8 * stride
-    return most
+
+def _windows(text: str, end_mark: int) -> np.ndarray:
+    """The ``STRIDE`` characters from each place in a text, filled up with a mark that is no character."""
+    marks = np.full(STRIDE, sys.maxunicode + end_mark, np.uint32)
+    return sliding_window_view(np.concatenate([code_points(text), marks]), STRIDE)
 
 
 def edit_distance(one: str, other: str, limit: int) -> int | None:
     """The Levenshtein distance if it is at most ``limit``, by how far each diagonal gets with each further edit."""
-    ours, theirs, reach = code_points(one), code_points(other), {0: -1}
+    if abs(goal := len(other) - len(one)) > limit:
+        return None
+    ours, theirs, reach = _windows(one, 1), _windows(other, 2), np.full(2 * limit + 3, -1)
     for n_edits in range(limit + 1):
-        before, reach = reach, {}
-        for diagonal in range(max(-n_edits, -len(one)), min(n_edits, len(other)) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            row = min(row, len(one), len(other) - diagonal)
-            if one[row : row + 1] == other[row + diagonal : row + diagonal + 1]:
-                row += _common_prefix(ours[row:], theirs[row + diagonal :])
-            reach[diagonal] = row
-        if reach.get(len(other) - len(one)) == len(one):
+        low = max(-n_edits, -len(one), goal - (limit - n_edits))
+        high = min(n_edits, len(other), goal + (limit - n_edits))
+        diagonals, around = np.arange(low, high + 1), reach[limit + low : limit + high + 3]
+        rows = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
+        rows = np.minimum(rows, np.minimum(len(one), len(other) - diagonals))
+        (sliding,) = (ours[:, 0][rows] == theirs[:, 0][rows + diagonals]).nonzero()
+        while len(sliding):
+            at = rows[sliding]
+            differs = ours[at] != theirs[at + diagonals[sliding]]
+            differs[:, -1] = True
+            steps = differs.argmax(axis=1)
+            rows[sliding] = at + steps
+            sliding = sliding[steps == STRIDE - 1]
+        around[1:-1] = rows
+        if reach[limit + goal + 1] == len(one):
             return n_edits
     return None
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """Those pairs of ``node`` and ``other`` whose texts are within ``max_edits``."""
+def _is_within(one: str, other: str, limit: int) -> bool:
+    """An edit spoils only the grams that cover it, so counting those rules out unlike texts without aligning them."""
+    ours, theirs = grams(one, COUNTED_WIDTH), grams(other, COUNTED_WIDTH)
+    n_spoilt = max(len(ours), len(theirs)) - len(np.intersect1d(ours, theirs, assume_unique=True))
+    return n_spoilt <= COUNTED_WIDTH * limit and edit_distance(one, other, limit) is not None
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs of ``node`` and ``other`` whose texts are within the pair's ``budget`` of edits."""
 
     @F.arrow_udf("boolean")
-    def is_close(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for ours, theirs in batches:
-            found = (edit_distance(a.as_py(), b.as_py(), max_edits) for a, b in zip(ours, theirs, strict=True))
-            yield pa.array([distance is not None for distance in found], pa.bool_())
+    def is_close(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [_is_within(a.as_py(), b.as_py(), budget.as_py()) for a, b, budget in zip(*batch, strict=True)]
+            yield pa.array(found, pa.bool_())
 
-    pairs = scratch_table(pairs.select("node", "other").distinct(), "candidates")
-    involved = scratch_table(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "nodes")
+    pairs = narrow_table(pairs.groupBy("node", "other").agg(F.max("budget").alias("budget")), "candidates")
+    involved = narrow_table(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "nodes")
     texts = join_keys(texts.select("node", "text"), involved, ["node"], "semi")
     both = skew_join(skew_join(pairs, texts, ["node"]), texts.toDF("other", "other_text"), ["other"])
-    judged = both.select("node", "other", is_close.asNondeterministic()("text", "other_text").alias("is_close"))
-    return scratch_table(judged.where("is_close").drop("is_close"), "links")
+    # Aligning costs far more than its bytes suggest, so the pairs are dealt over all cores.
+    both = both.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "node", "other")
+    judged = both.withColumn("is_close", is_close.asNondeterministic()("text", "other_text", "budget"))
+    return narrow_table(judged.where("is_close").select("node", "other"), "links")
+
+
+def _members(texts: DataFrame, max_edits: int, percent: int, band_width: int) -> DataFrame:
+    """A row for each ``band`` of each text, with the ``budget`` of edits that the text has in it."""
+    share = F.expr(f"bigint(length) * {percent} div 100")
+
+    def listed(found: Column, budget: Column) -> DataFrame:
+        return texts.select("node", "length", budget.alias("budget"), F.explode(found).alias("band"))
 
+    members = listed(bands("fingerprint", band_width), F.greatest(share, F.lit(max_edits)))
+    return members.union(listed(F.col("gram_bands"), share)) if percent else members
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+
+def _span(max_edits: int, percent: int) -> Column:
+    """A number for each range of lengths. Ranges widen with the budget, so a link reaches the next one at most."""
+    steps, share = F.col("length") / (max_edits + 1), percent / 100
+    return F.floor(F.log1p(steps * share) / -math.log1p(-share) if percent else steps)
+
+
+def _with_root(rows: DataFrame, links: DataFrame) -> DataFrame:
+    roots = connected_components(links, "node", "other", narrow_table)
     return skew_join(rows, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def edit_classes(
-    docs: DataFrame, max_edits: int = 8, band_width: int = 8, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, max_edits: int = 8, band_width: int = 8, key: str = "doc_id", text: str = "text", percent: int = 0
 ) -> DataFrame:
     """For each row, ``doc_id`` and ``class_id``: the least id that a chain of verified links reaches.
 
     Two texts link if their fingerprints share a band and they are within ``max_edits`` characters of each other.
+    They also link if their edits are at most ``percent`` of the longer one's length and they share a band of either
+    their fingerprints or their character grams; the latter is very likely at any length.
+
     Equal texts are collapsed first, null being empty. The members of a band are then compared with one of them, which
     settles a group of near copies in linear work. Only those left over are compared with the band's other classes,
     and only at a length that allows a link. No band is capped, and no link between its members is lost.
 
     Repeated rows are returned as often as they occur, a null id names no class, and other columns are ignored.
     """
+    if not 0 <= percent < 100:
+        raise ValueError(f"percent must be at least 0 and below 100, not {percent}")
     rows = docs.select(F.col(key).alias("doc_id"), whole_text(text).alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     texts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
     texts = texts.withColumns({"node": F.monotonically_increasing_id(), "length": F.length("text")})
+    if percent:
+        texts = texts.withColumn("gram_bands", gram_bands(docs.sparkSession, "text", percent))
     texts = scratch_table(with_fingerprint(texts), "texts")
 
-    members = texts.select("node", "length", F.explode(bands("fingerprint", band_width)).alias("band"))
-    leaders = members.groupBy("band").agg(F.min(F.struct("node", "length")).alias("leader"), F.count("*").alias("n"))
-    members = scratch_table(skew_join(members, leaders.where("n > 1").drop("n"), ["band"]), "bands")
-    led = members.where(f"node != leader.node AND abs(length - leader.length) <= {max_edits}")
-    links = _verified(led.withColumn("other", F.col("leader.node")), texts, max_edits)
+    members = _members(texts, max_edits, percent, band_width)
+    shared = narrow_table(members.groupBy("band").count().where("count > 1").select("band"), "bands")
+    members = narrow_table(join_keys(members, shared, ["band"], "semi"), "bands")
+    leaders = members.groupBy("band").agg(F.min(F.struct("node", "length", "budget")).alias("leader"))
+    led = skew_join(members, leaders, ["band"]).withColumn("budget", F.greatest("budget", "leader.budget"))
+    led = led.where("node != leader.node AND abs(length - leader.length) <= budget")
+    links = _verified(led.withColumn("other", F.col("leader.node")), texts)
 
-    members = _with_root(members.drop("leader"), connected_components(links, "node", "other"))
-    members = scratch_table(members.withColumn("span", F.floor(F.col("length") / (max_edits + 1))), "bands")
+    members = narrow_table(_with_root(members, links).withColumn("span", _span(max_edits, percent)), "bands")
     largest = members.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).alias("top"))
     left_over = skew_join(members, largest, ["band"]).where("root != top.root")
     left_over = left_over.withColumn("span", F.explode(F.sequence(F.col("span") - 1, F.col("span") + 1)))
-    others = members.selectExpr("band", "span", "node AS other", "root AS other_root", "length AS other_length")
-    is_open = F.expr(f"root != other_root AND abs(length - other_length) <= {max_edits}")
-    pairs = skew_join(left_over, others, ["band", "span"], where=is_open)
-    pairs = pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    links = links.union(_verified(pairs, texts, max_edits))
-
-    rooted = _with_root(texts.select("digest", "first_id", "node"), connected_components(links, "node", "other"))
+    others = members.selectExpr(
+        "band", "span", "node AS other", "root AS other_root", "length AS other_length", "budget AS other_budget"
+    )
+    budget = F.greatest("budget", "other_budget")
+    is_open = F.expr("root != other_root") & (F.expr("abs(length - other_length)") <= budget)
+    pairs = skew_join(left_over, others, ["band", "span"], where=is_open).withColumn("budget", budget)
+    pairs = pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other", "budget")
+    links = links.union(_verified(pairs, texts))
+
+    rooted = _with_root(texts.select("digest", "first_id", "node"), links)
     classes = skew_join(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("class_id")), ["root"])
     return skew_join(rows.drop("text"), classes, ["digest"]).select("doc_id", "class_id")

@@ -65,9 +65,9 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return encode_and_verify(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def edit_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of texts within a few characters' edits, found through their fingerprints."""
-    return edit_classes(read_corpus_table(spark, data_dir, "documents"))
+def edit_copy_classes(spark: SparkSession, data_dir: str, percent: int = 5) -> DataFrame:
+    """Each document's class of texts that differ by a few edits, or by edits to ``percent`` of their length."""
+    return edit_classes(read_corpus_table(spark, data_dir, "documents"), percent=percent)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

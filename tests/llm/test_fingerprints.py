@@ -5,10 +5,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chalkline.llm import fingerprints
+from chalkline.llm import fingerprints, queries
 from chalkline.llm.arrays import scrambled
 from chalkline.llm.edit_copies import edit_classes, edit_distance
 from chalkline.llm.fingerprints import COIN_PERIOD, FINGERPRINT_BYTES, WALKS, likeness, with_fingerprint
+from chalkline.llm.gram_bands import BANDS, gram_bands
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, rows_of
 
@@ -71,9 +72,31 @@ def test_classes_hold_planted_copies_and_nothing_else(spark):
     assert by_id(edit_classes(documents(spark, texts)), "class_id") == {n: n % 12 for n in range(len(texts))}
 
 
+def test_query_allows_edits_in_proportion_to_the_length(spark, tmp_path):
+    # The edited copies are made up for the test.
+    def marked(text, n_marks):
+        return "".join("#" if at % 19 == 0 and at // 19 < n_marks else char for at, char in enumerate(text))
+
+    long = [prose(n_words, n_words) for n_words in (100, 300, 1000, 5000)] + [400 * "So it is. "]
+    a, b, c, d, short = (prose(600, seed)[:size] for seed, size in enumerate([2000, 2000, 2000, 2000, 60]))
+    near = [(text, with_slips(text, len(text) // 25, 0)) for text in long]
+    near += [(a, marked(a, 100)), (b, b[100:]), (short, short + "####")]
+    far = [(c, marked(c, 101)), (d, d[101:])]
+    documents(spark, [text for pair in near + far for text in pair]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {n: n - n % 2 if n < 2 * len(near) else n for n in range(2 * len(near + far))}
+    assert by_id(queries.edit_copy_classes(spark, str(tmp_path)), "class_id") == expected
+
+
+def test_unrelated_texts_share_no_gram_band(spark):
+    texts = ["", "a", *(prose(300, seed) for seed in range(10))]
+    found = documents(spark, texts).select(F.explode(gram_bands(spark, "text", 5))).collect()
+    assert len(set(found)) == BANDS * len(texts)
+
+
 def test_empty_table_nulls_repeats_and_clashing_columns(spark):
     assert with_fingerprint(documents(spark, [])).collect() == edit_classes(documents(spark, [])).collect() == []
     docs = documents(spark, [None, "", "", "some longer text"], doc_id=[4, 2, 2, None])
     docs = docs.withColumns(dict.fromkeys(["fingerprint", "node", "class_id"], F.lit("x")))
     assert rows_of(edit_classes(docs)) == [(2, 2), (2, 2), (4, 2), (None, None)]
+    assert rows_of(edit_classes(docs, percent=5)) == [(2, 2), (2, 2), (4, 2), (None, None)]
     assert with_fingerprint(docs).columns == docs.columns
