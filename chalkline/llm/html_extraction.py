@@ -31,8 +31,15 @@ BOILERPLATE_NAMES = set(
 )
 # After one of these, a word describes the layout or the topic instead: "has-sidebar", "tag-cookies".
 QUALIFIERS = {"and", "category", "has", "no", "tag", "with", "without"}
+# Beside these, a listed word still labels a part of the page: "ad-slot". Beside others it may be a topic.
+LAYOUT_NAMES = set(
+    "area article articles bar block body box button buttons container content inline item links list post posts "
+    "reader section signup slot text title top unit user wrap wrapper".split()
+)
 
 OUTSIDE_ARTICLE = 0.02
+LABEL_PENALTY, TOPIC_PENALTY = 0.02, 0.5
+PROSE_SCORE = 10
 DECAY = 0.5
 THRESHOLD = 0.45
 MIN_UNLINKED_SHARE = 0.25
@@ -57,19 +64,40 @@ def _wrappers(page: Page) -> list[bool]:
     ]
 
 
-def _priors(page: Page) -> list[float]:
+def _outweighed(page: Page, ratios: list[float]) -> list[bool]:
+    """Per path, whether it is in the article and its listed name, taken as a penalty, leaves it a score of prose.
+
+    The best path within an element speaks for all of it. A heading is too short to score, and may name any topic.
+    """
+    holder, inside = "article" if any(path.tag == "article" for path in page.paths) else "main", [False]
+    for path in page.paths[1:]:
+        inside.append(inside[path.parent] or path.tag == holder)
+    best, outweighed = list(ratios), [False] * len(ratios)
+    for number in range(len(page.paths) - 1, 0, -1):
+        if not inside[number] or (path := page.paths[number]).tag in BOILERPLATE_TAGS:
+            continue
+        if declared := _declared_as(path):
+            is_topic = bool(set(path.names) - BOILERPLATE_NAMES - LAYOUT_NAMES)
+            score = best[number] * (TOPIC_PENALTY if is_topic else LABEL_PENALTY)
+            outweighed[number] = score > PROSE_SCORE or (is_topic and path.tag in HEADINGS)
+        if outweighed[number] or not declared:
+            best[path.parent] = max(best[path.parent], best[number])
+    return outweighed
+
+
+def _priors(page: Page, exempt: list[bool]) -> list[float]:
     """What the markup says of each path: 0 in declared boilerplate, 1 in a declared article, little elsewhere."""
     declared, in_article, priors = [set()], [False], [OUTSIDE_ARTICLE]
-    for path, is_wrapper in zip(page.paths[1:], _wrappers(page)[1:], strict=True):
-        declared.append(declared[path.parent] | (set() if is_wrapper else _declared_as(path)))
+    for path, is_exempt in zip(page.paths[1:], exempt[1:], strict=True):
+        declared.append(declared[path.parent] | (set() if is_exempt else _declared_as(path)))
         in_article.append(in_article[path.parent] or path.tag in ("article", "main"))
         is_headline = in_article[-1] and path.tag in HEADINGS and declared[-1] == {"header"}
         priors.append(0 if declared[-1] and not is_headline else 1 if in_article[-1] else OUTSIDE_ARTICLE)
     return priors
 
 
-def fused_scores(page: Page) -> list[float]:
-    """Per path, the geometric mean of its length, its punctuation and both per node, times its prior.
+def _ratios(page: Page) -> list[float]:
+    """Per path, the geometric mean of its length, its punctuation and both per node.
 
     Only text outside links counts, and a path that has next to none scores 0.
     """
@@ -81,11 +109,22 @@ def fused_scores(page: Page) -> list[float]:
         unlinked[block.path] += len(counted)
         marks[block.path] += len(PUNCTUATION.findall(counted))
     return [
-        prior * (chars * chars / n * (1 + stops) * (1 + stops / n)) ** 0.25 if chars > MIN_UNLINKED_SHARE * whole else 0
-        for prior, n, whole, chars, stops in zip(_priors(page), nodes, length, unlinked, marks, strict=True)
+        (chars * chars / n * (1 + stops) * (1 + stops / n)) ** 0.25 if chars > MIN_UNLINKED_SHARE * whole else 0
+        for n, whole, chars, stops in zip(nodes, length, unlinked, marks, strict=True)
     ]
 
 
+def fused_scores(page: Page) -> list[float]:
+    """Per path, its ratios times its prior. Text that outweighs its name joins the article, but can't crowd it out."""
+    ratios, wrappers = _ratios(page), _wrappers(page)
+    scores = [prior * ratio for prior, ratio in zip(_priors(page, wrappers), ratios, strict=True)]
+    if not any(outweighed := _outweighed(page, ratios)):
+        return scores
+    priors = _priors(page, [any(reasons) for reasons in zip(wrappers, outweighed, strict=True)])
+    ceiling = max(*scores, PROSE_SCORE)
+    return [min(prior * ratio, ceiling) for prior, ratio in zip(priors, ratios, strict=True)]
+
+
 def smoothed_scores(page: Page, scores: list[float]) -> list[float]:
     """Each path's score raised to the best in its region or one around it; 0 stays 0.
 

@@ -29,6 +29,9 @@ LAYOUTS = {
     "clutter inside": f'<article><div class="ad-slot">{FIRST}</div>{STORY}<form>Your mail, please.<input></form>'
     '<script>if (a < b) x("<p>no")</script><p hidden>No.</p>'
     '<div><p><a href="/more">Read more, now.</a></div></article>',
+    "comments inside": f'<article>{STORY}<section class="comment-list">{REMARKS}</section></article>',
+    "comments beside": f'<main><article>{STORY}</article><section id="latest-comments">{REMARKS}</section></main>',
+    "short appeal inside": f'<article>{STORY}<div class="share-this"><h3>Liked it?</h3><p>Tell us!</div></article>',
     "wrapped in a form": f'<form><div class="layout has-sidebar"><div class="x">{STORY}</div></div></form>',
     "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By a reporter</p></header>')}</article>",
     "headline above": f"<div class='x'>{STORY.replace('</h1>', '</h1><div class=y>')}</div></div>",
@@ -40,6 +43,26 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><head><title>T.</title></head><body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("holder", ["article", "main"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        (f'<section id="social-impact"><h2>Impact</h2><p>{SECOND}<div class="ad">Buy!</section>', f"Impact\n{SECOND}"),
+        (f'<h2 id="related-work">Related work</h2><p>{FIRST}</p>', f"Related work\n{FIRST}"),
+        (f'<div class="market-share">{FIRST}</div>', FIRST),
+        (f'<div class="notice">{50 * SECOND}</div>', 50 * SECOND),
+    ],
+    ids=["section", "heading", "division", "label"],
+)
+def test_article_text_outweighs_a_listed_word_in_its_name(holder, part, text):
+    page = f"<nav>{MENU}</nav><{holder}>{10 * STORY}{part}</{holder}><footer>{SECOND}</footer>"
+    assert main_text(page) == "\n".join([*10 * [STORY_TEXT], text])
+
+
+def test_text_under_a_listed_word_does_not_crowd_out_the_story():
+    assert STORY_TEXT in main_text(f'<main><div>{STORY}</div><div id="social-impact">{REMARKS}</div></main>')
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
