@@ -56,16 +56,7 @@ class Files:
         finally:
             stream.close()
 
-    def copy_into(self, target: JavaObject, path: str, n_bytes: int) -> None:
-        """Stream the first ``n_bytes`` of a file into one that ``create`` has opened."""
-        file_system, located = self._locate(path)
-        source = file_system.open(located)
-        try:
-            self._gateway.jvm.org.apache.commons.io.IOUtils.copyLarge(source, target, 0, n_bytes)
-        finally:
-            source.close()
-
-    def _rename(self, source: str, target: str, replace: bool = False) -> None:
+    def rename(self, source: str, target: str, replace: bool = False) -> None:
         file_system, located = self._locate(target)
         rename = self._hadoop.fs.Options.Rename
         options = self._gateway.new_array(rename, 1)
@@ -86,7 +77,16 @@ class Files:
             yield stream
         finally:
             stream.close()
-        self._rename(pending, path, replace)
+        self.rename(pending, path, replace)
+
+    @contextmanager
+    def workspace_beside(self, path: str) -> Iterator[str]:
+        """A path for a new hidden folder, from which a file can be renamed to ``path``. It ends with the block."""
+        folder = _beside(path, "_pending")
+        try:
+            yield folder
+        finally:
+            self.remove_own(folder)
 
     @contextmanager
     def replacement(self, folder: str, published: str | None = None) -> Iterator[str]:
@@ -101,9 +101,9 @@ class Files:
         pending, kept = (f"{published}.superseded/{located.getName()}-{uuid.uuid4().hex}" for _ in range(2))
         yield pending
         if file_system.exists(located):
-            self._rename(folder, kept)
+            self.rename(folder, kept)
         file_system.mkdirs(self._path(folder).getParent())
-        self._rename(pending, folder)
+        self.rename(pending, folder)
 
     def remove_own(self, folder: str) -> None:
         """Remove a folder that this application has written under a name of its own making."""

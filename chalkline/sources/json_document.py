@@ -1,4 +1,4 @@
-"""JSON documents of a few objects and long lists of flat records, written and read by many tasks.
+"""JSON documents of a few objects and long lists of flat records, written and read by executors.
 
 Nothing here ever holds a whole document in memory.
 """
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.operators.combine import skew_join, union_all
-from chalkline.session import checkpoint, in_parallel, scratch_folder
-from chalkline.sources.files import Entry, Files
+from chalkline.session import checkpoint
+from chalkline.sources.files import Files
 
 RECORD = "map<string, variant>"
+_DOCUMENT = "document_no"
 
 # What separates two records of a list. Where a text holds the same characters, they are written with an escape.
 _BETWEEN_RECORDS, _ESCAPED = "},{", r"},\u007b"
@@ -24,37 +25,20 @@ def _json(columns: Sequence[str]) -> Column:
     return F.replace(record, F.lit(_BETWEEN_RECORDS), F.lit(_ESCAPED))
 
 
-def _write_records(rows: DataFrame, folder: str, files: Files) -> list[Entry]:
-    """Write the rows as JSON objects, each followed by a comma, and list the files in the rows' order."""
-    records = rows.select(_json(rows.columns))
-    records.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=",")
-    parts = [part for part in files.entries(folder) if part.size]
-    return sorted(parts, key=lambda part: int(part.name.split("-")[1]))
-
-
 def write_document(path: str, objects: Mapping[str, DataFrame], lists: Mapping[str, DataFrame]) -> None:
     """Write a compact JSON object whose members are one-row ``objects`` and then ``lists`` of records.
 
-    Lists keep the order of their frames, and missing values are written as null. Executors sort and encode
-    the records in parallel; their files are then streamed, end to end, into the document, which takes the
-    place of an earlier one only when it is complete.
+    Lists keep the order of their frames, and missing values are written as null. An executor writes the document
+    a record at a time, and it takes the place of an earlier one only when it is complete.
     """
-    sections = {**objects, **lists}
-    spark = next(iter(sections.values())).sparkSession
-    files, scratch = Files(spark), scratch_folder(spark, "json")
-    parts = in_parallel(spark, lambda key: _write_records(sections[key], f"{scratch}/{key}", files), sections)
-    files.remove_at_exit(scratch)
-    with files.create(path, replace=True) as document:
-        separator = "{"
-        for key in sections:
-            opening, closing = "[]" if key in lists else ("", "")
-            document.write(f"{separator}{json.dumps(key)}:{opening}".encode())
-            for part in parts[key]:
-                trailing_comma = 1 if part is parts[key][-1] else 0
-                files.copy_into(document, part.path, part.size - trailing_comma)
-            document.write(closing.encode())
-            separator = ","
-        document.write(b"}")
+    objects = {name: rows.withColumn(_DOCUMENT, F.lit(0)) for name, rows in objects.items()}
+    as_given = [F.monotonically_increasing_id()]
+    ordered = {name: (rows.withColumn(_DOCUMENT, F.lit(0)), as_given) for name, rows in lists.items()}
+    files = Files(next(iter(objects.values())).sparkSession)
+    with files.workspace_beside(path) as folder:
+        write_documents(folder, _DOCUMENT, objects, ordered)
+        (document,) = files.entries(f"{folder}/{_DOCUMENT}=0")
+        files.rename(document.path, path, replace=True)
 
 
 def write_documents(

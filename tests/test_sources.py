@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.session import shared_folder
 from chalkline.sources.csv_files import export_tables, read_csv, write_csv
+from chalkline.sources.files import Files
 from chalkline.sources.json_document import read_document, write_document
 from chalkline.sources.store import GONE, Store, slice_label
 from tests.support import configured, day, frame, moment, rows_of
@@ -115,6 +116,17 @@ def test_json_document_keeps_its_order_when_many_tasks_write_and_read_it(spark,
     assert rows_of(read_back) == sorted([("head", 1, None, None), *listed])
 
 
+def test_json_document_is_written_by_a_task_and_replaced_only_when_complete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Files, "create", lambda *_, **__: pytest.fail("The bytes were streamed outside a task"))
+    path, head = tmp_path / "document.json", {"head": spark.range(1)}
+    for n_records in (3, 2):
+        write_document(str(path), head, {"all": spark.range(n_records), "none": spark.range(0)})
+    with pytest.raises(SPARK_ERRORS):
+        write_document(str(path), head, {"all": spark.range(2).selectExpr("string(raise_error('broken')) AS id")})
+    assert path.read_text() == '{"head":{"id":0},"all":[{"id":0},{"id":1}],"none":[]}'
+    assert [entry for entry in tmp_path.iterdir() if entry.suffix != ".crc"] == [path]
+
+
 def test_drafts_become_visible_together_and_only_when_published(spark, store):
     store.replace("a", spark.range(1))
     earlier_reader = store.read("a")
