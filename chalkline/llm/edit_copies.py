@@ -1,82 +1,62 @@
 """Groups of texts within a budget of edits of each other: fingerprints, banding, and verifying the candidates."""
 
 import math
-import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import code_points
+from chalkline.llm.alignment import edit_distances
 from chalkline.llm.fingerprints import bands, with_fingerprint
 from chalkline.llm.frames import join_keys, narrow_table, whole_text
-from chalkline.llm.gram_bands import gram_bands, grams
+from chalkline.llm.gram_bands import gram_bands
 from chalkline.operators.combine import skew_join
 from chalkline.operators.components import connected_components
+from chalkline.operators.ranks import first_per_group
 from chalkline.session import scratch_table
 
-STRIDE = 64
-COUNTED_WIDTH = 6
+CHARS_PER_TILE_SIDE, PAIRS_PER_TILE = 12_000_000, 500_000
 
-
-def _windows(text: str, end_mark: int) -> np.ndarray:
-    """The ``STRIDE`` characters from each place in a text, filled up with a mark that is no character."""
-    marks = np.full(STRIDE, sys.maxunicode + end_mark, np.uint32)
-    return sliding_window_view(np.concatenate([code_points(text), marks]), STRIDE)
+# A text first tries its most central leaders. Whatever link that leaves open is found among the left-overs.
+LEADERS_TRIED_FIRST = 6
 
 
 def edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance if it is at most ``limit``, by how far each diagonal gets with each further edit."""
-    if abs(goal := len(other) - len(one)) > limit:
-        return None
-    ours, theirs, reach = _windows(one, 1), _windows(other, 2), np.full(2 * limit + 3, -1)
-    for n_edits in range(limit + 1):
-        low = max(-n_edits, -len(one), goal - (limit - n_edits))
-        high = min(n_edits, len(other), goal + (limit - n_edits))
-        diagonals, around = np.arange(low, high + 1), reach[limit + low : limit + high + 3]
-        rows = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
-        rows = np.minimum(rows, np.minimum(len(one), len(other) - diagonals))
-        (sliding,) = (ours[:, 0][rows] == theirs[:, 0][rows + diagonals]).nonzero()
-        while len(sliding):
-            at = rows[sliding]
-            differs = ours[at] != theirs[at + diagonals[sliding]]
-            differs[:, -1] = True
-            steps = differs.argmax(axis=1)
-            rows[sliding] = at + steps
-            sliding = sliding[steps == STRIDE - 1]
-        around[1:-1] = rows
-        if reach[limit + goal + 1] == len(one):
-            return n_edits
-    return None
-
-
-def _is_within(one: str, other: str, limit: int) -> bool:
-    """An edit spoils only the grams that cover it, so counting those rules out unlike texts without aligning them."""
-    ours, theirs = grams(one, COUNTED_WIDTH), grams(other, COUNTED_WIDTH)
-    n_spoilt = max(len(ours), len(theirs)) - len(np.intersect1d(ours, theirs, assume_unique=True))
-    return n_spoilt <= COUNTED_WIDTH * limit and edit_distance(one, other, limit) is not None
+    """The Levenshtein distance if it is at most ``limit``."""
+    (found,) = edit_distances([one, other], np.array([0]), np.array([1]), np.array([limit])).tolist()
+    return found if found >= 0 else None
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs of ``node`` and ``other`` whose texts are within the pair's ``budget`` of edits."""
+def _links_in_tile(tile: pa.Table) -> pa.Table:
+    lists, nodes = tile["partners"].combine_chunks(), tile["node"].combine_chunks()
+    ones, partners = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+    others = pc.index_in(partners.field("other"), nodes).to_numpy()
+    is_close = edit_distances(tile["text"].to_pylist(), ones, others, partners.field("budget").to_numpy()) >= 0
+    return pa.table({"node": nodes.take(ones[is_close]), "other": nodes.take(others[is_close])})
 
-    @F.arrow_udf("boolean")
-    def is_close(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = [_is_within(a.as_py(), b.as_py(), budget.as_py()) for a, b, budget in zip(*batch, strict=True)]
-            yield pa.array(found, pa.bool_())
 
-    pairs = narrow_table(pairs.groupBy("node", "other").agg(F.max("budget").alias("budget")), "candidates")
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs of ``node`` and ``other`` whose texts are within the pair's ``budget`` of edits.
+
+    The pairs are dealt to tiles of bounded size, and a text goes once to each tile that needs it, not with each pair.
+    """
+    pairs = scratch_table(pairs.groupBy("node", "other").agg(F.max("budget").alias("budget")), "candidates")
     involved = narrow_table(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "nodes")
-    texts = join_keys(texts.select("node", "text"), involved, ["node"], "semi")
-    both = skew_join(skew_join(pairs, texts, ["node"]), texts.toDF("other", "other_text"), ["other"])
-    # Aligning costs far more than its bytes suggest, so the pairs are dealt over all cores.
-    both = both.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "node", "other")
-    judged = both.withColumn("is_close", is_close.asNondeterministic()("text", "other_text", "budget"))
-    return narrow_table(judged.where("is_close").select("node", "other"), "links")
+    texts = join_keys(texts.select("node", "length", "text"), involved, ["node"], "semi")
+    (n_chars,) = texts.selectExpr("zeroifnull(sum(length))").first()
+    n_tiles = max(2 * texts.sparkSession.sparkContext.defaultParallelism, pairs.count() / PAIRS_PER_TILE)
+    n_sides = math.ceil(max(n_chars / CHARS_PER_TILE_SIDE, math.sqrt(2 * n_tiles)))
+    sides = [F.pmod(F.xxhash64(end), F.lit(n_sides)) for end in ("node", "other")]
+    ends = pairs.select(
+        (F.least(*sides) * n_sides + F.greatest(*sides)).alias("tile"),
+        F.expr("stack(2, node, struct(other, budget), other, NULL) AS (node, partner)"),
+    )
+    needed = ends.groupBy("tile", "node").agg(F.collect_list("partner").alias("partners"))
+    # Aligning costs far more than its bytes suggest, so the tiles aren't left to be coalesced.
+    tiles = skew_join(needed, texts.drop("length"), ["node"]).repartition(n_sides**2 // 2, "tile")
+    return narrow_table(tiles.groupBy("tile").applyInArrow(_links_in_tile, "node bigint, other bigint"), "links")
 
 
 def _members(texts: DataFrame, max_edits: int, percent: int, band_width: int) -> DataFrame:
@@ -96,6 +76,13 @@ def _span(max_edits: int, percent: int) -> Column:
     return F.floor(F.log1p(steps * share) / -math.log1p(-share) if percent else steps)
 
 
+def _leaders(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each band's ``leader``: the member whose bands are fullest, and so the nearest to the middle of its copies."""
+    weights = skew_join(members, sizes, ["band"]).groupBy("node").agg(F.sum("count").alias("weight"))
+    weighed = skew_join(members, weights, ["node"])
+    return weighed.groupBy("band").agg(F.max(F.struct("weight", "node", "length", "budget")).alias("leader"))
+
+
 def _with_root(rows: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links, "node", "other", narrow_table)
     return skew_join(rows, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
@@ -127,14 +114,16 @@ def edit_classes(
     texts = scratch_table(with_fingerprint(texts), "texts")
 
     members = _members(texts, max_edits, percent, band_width)
-    shared = narrow_table(members.groupBy("band").count().where("count > 1").select("band"), "bands")
-    members = narrow_table(join_keys(members, shared, ["band"], "semi"), "bands")
-    leaders = members.groupBy("band").agg(F.min(F.struct("node", "length", "budget")).alias("leader"))
+    shared = narrow_table(members.groupBy("band").count().where("count > 1"), "bands")
+    members = scratch_table(join_keys(members, shared, ["band"], "semi"), "bands")
+    leaders = _leaders(members, shared)
     led = skew_join(members, leaders, ["band"]).withColumn("budget", F.greatest("budget", "leader.budget"))
     led = led.where("node != leader.node AND abs(length - leader.length) <= budget")
-    links = _verified(led.withColumn("other", F.col("leader.node")), texts)
+    led = led.selectExpr("node", "leader.node AS other", "leader.weight", "budget")
+    led = led.groupBy("node", "other", "weight").agg(F.max("budget").alias("budget"))
+    links = _verified(first_per_group(led, LEADERS_TRIED_FIRST, ["node"], F.desc("weight"), F.desc("other")), texts)
 
-    members = narrow_table(_with_root(members, links).withColumn("span", _span(max_edits, percent)), "bands")
+    members = scratch_table(_with_root(members, links).withColumn("span", _span(max_edits, percent)), "bands")
     largest = members.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).alias("top"))
     left_over = skew_join(members, largest, ["band"]).where("root != top.root")
     left_over = left_over.withColumn("span", F.explode(F.sequence(F.col("span") - 1, F.col("span") + 1)))
