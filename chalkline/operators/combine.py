@@ -57,6 +57,11 @@ def with_keys(table: DataFrame, keys: DataFrame, max_pushed: int = 1000) -> Data
     return table.where(is_listed | F.isnull(key) if None in values else is_listed)
 
 
+def narrowed_to_keys(table: DataFrame, keys: DataFrame, max_broadcast: int = 500_000) -> DataFrame:
+    """``with_keys`` for a caller that goes on to match the keys itself: rather than shuffle, it keeps all rows."""
+    return table if keys.count() > max_broadcast else with_keys(table, F.broadcast(keys.distinct()))
+
+
 def without_keys(reduced: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregate whose key isn't among the distinct ``keys``.
 

@@ -179,7 +179,10 @@ class Store:
 
     def draft_append(self, name: str, rows: DataFrame) -> Table:
         """Write a version of an unsliced table that holds ``rows`` as well as what is published."""
-        added = self.draft(name, rows)
+        return self.appended(name, self.draft(name, rows))
+
+    def appended(self, name: str, added: Table) -> Table:
+        """The version of an unsliced table that holds the draft ``added`` as well as what is published."""
         earlier = self.tables[name].slices[_WHOLE_TABLE] if name in self else []
         return Table(added.schema, {_WHOLE_TABLE: earlier + added.slices[_WHOLE_TABLE]})
 

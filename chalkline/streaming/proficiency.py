@@ -5,67 +5,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.functions.scoring import has_valid_score
-from chalkline.operators.combine import skew_join, union_all
-from chalkline.session import checkpoint, concurrently
+from chalkline.operators.combine import narrowed_to_keys, skew_join, union_all, with_keys
+from chalkline.session import scratch_table
 from chalkline.sources.store import GONE, Store, Table
 from chalkline.streaming.sink import publish_batches
 from chalkline.warehouse.tallies import MEASURES, add_up, taken_back, tally, unrounded_figures
 
 FIGURES = "live_proficiency"
-_RESENT = "live_proficiency_resends"
+_DELIVERED = "live_proficiency_deliveries"
 _CELL = ("test_school_id", "school_year", "subject_id", "window_id")
 
 
-def _standing(deliveries: DataFrame) -> DataFrame:
-    """State of fixed size per result: its ``last`` delivery and, if several batches have held it, the ``first`` one's.
+def _counted(deliveries: DataFrame) -> DataFrame:
+    """What the figures need of each ``delivery``. Of those of one result, the greatest stands."""
+    score = F.when(has_valid_score(), F.col("scaled_score")).alias("scaled_score")
+    return deliveries.select("result_id", F.struct("loaded_at", *_CELL, score, "benchmark_category").alias("delivery"))
+
 
-    A batch is known by its timestamp, which Spark keeps when it replays the batch. The clock may jump either way.
+def _changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The tallies that the ``new`` deliveries add to the figures.
+
+    Most results come once and are simply added. Those that don't are found from the ids alone, and only their
+    deliveries are compared.
     """
-    score = F.when(has_valid_score(), F.col("scaled_score")).alias("scaled_score")
-    delivery = F.struct("loaded_at", *_CELL, score, "benchmark_category").alias("delivery")
-    now = F.unix_micros(F.current_timestamp())
-    state = (
-        deliveries.select("result_id", now.alias("batch"), delivery)
-        .groupBy("result_id")
-        .agg(
-            F.max("delivery").alias("last"),
-            F.max(F.struct(F.negative("batch"), "batch", "delivery")).alias("oldest"),
-            F.max(F.struct("batch", "delivery")).alias("newest"),
-        )
+    earlier = narrowed_to_keys(earlier, new.select("result_id"))
+    both = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    ids = both.groupBy("result_id").agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("is_resent"))
+    resent = scratch_table(with_keys(both, scratch_table(ids.where("is_resent").select("result_id"), "ids")), "resent")
+    standing = resent.groupBy("result_id").agg(
+        F.max("delivery").alias("now"), F.max(F.when(~F.col("is_new"), F.col("delivery"))).alias("before")
     )
-    of_other_batches = (F.when(state[end]["batch"] != now, state[end]["delivery"]) for end in ("oldest", "newest"))
-    return state.select("result_id", "last", F.coalesce(*of_other_batches).alias("first"))
+    added = new.select("delivery.*").union(standing.select("now.*"))
+    removed = resent.where("is_new").select("delivery.*").union(standing.dropna(subset=["before"]).select("before.*"))
+    return add_up(union_all([tally(added), taken_back(tally(removed))]), _CELL)
 
 
 def track_proficiency(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``live_proficiency`` current; each result counts once, with the values of its last delivery.
 
     A batch adds each result that it touches, and takes back what that result counted for before, from whichever
-    cell that was in. For a result's second batch the state knows this; for later ones it is looked up among the few
-    results that have ever been resent. Only the cells that change are written.
+    cell that was in. A result may be resent at any time, so the deliveries are remembered in a table, not in the
+    stream's state, and are published together with the figures. Only the cells that change are written.
     """
+    if FIGURES in store and _DELIVERED not in store:
+        raise ValueError(f"{store.root} has figures but not the deliveries behind them; use a new folder")
 
-    def apply_changes(touched: DataFrame) -> dict[str, Table]:
-        touched = checkpoint(touched)
-        resent = touched.dropna(subset=["first"])
-        before = resent.select("first.*")
-        if _RESENT in store:
-            counted = resent.join(store.read(_RESENT, keys=resent.select("result_id")), "result_id", "left")
-            before = counted.select(F.inline(F.array(F.coalesce("counted", "first"))))
-        cells = checkpoint(add_up(union_all([tally(touched.select("last.*")), taken_back(tally(before))]), _CELL))
+    def apply_changes(batch: DataFrame) -> dict[str, Table]:
+        added = store.draft(_DELIVERED, batch.sortWithinPartitions("result_id"))
+        new = store.open(added)
+        cells = scratch_table(_changes(new, store.read(_DELIVERED) if _DELIVERED in store else new.limit(0)), "cells")
         if FIGURES in store:
             stored = store.read(FIGURES, keys=cells.select("test_school_id").distinct())
             cells = add_up(union_all([cells, skew_join(stored, cells, _CELL, "semi", nulls_match=True)]), _CELL)
         figures = cells.select(*_CELL, *unrounded_figures(), *MEASURES[1:], (F.col("n") == 0).alias(GONE))
-        resends = resent.select("result_id", F.col("last").alias("counted"), F.lit(False).alias(GONE))
-        drafts = concurrently(
-            store.spark,
-            lambda: store.draft_changes(FIGURES, figures, _CELL),
-            lambda: store.draft_changes(_RESENT, resends, ["result_id"]),
-        )
-        return dict(zip((FIGURES, _RESENT), drafts, strict=True))
+        return {FIGURES: store.draft_changes(FIGURES, figures, _CELL), _DELIVERED: store.appended(_DELIVERED, added)}
 
-    return publish_batches(_standing(deliveries), store, "proficiency", apply_changes, every)
+    return publish_batches(_counted(deliveries), store, "proficiency", apply_changes, every)
 
 
 def live_proficiency(store: Store) -> DataFrame:

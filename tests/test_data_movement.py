@@ -7,7 +7,9 @@ import pytest
 
 from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
-from tests.support import day, frame, raw_frame, rows_of, student
+from chalkline.sources.tables import read_arrivals
+from chalkline.streaming import proficiency
+from tests.support import day, frame, raw_frame, result, rows_of, student
 
 
 def shuffled_rows(rows):
@@ -46,3 +48,12 @@ def test_small_blocks_large_blocks_and_long_texts_lose_no_pair(spark):
     expected = rows_of(every.selectExpr("a", "b", "levenshtein(one, other) AS edits").where("edits <= 2"))
     found = similar_rows(rows, "id", ["block"], "name", 2, crowd=8, max_variants=60_000)
     assert rows_of(found, "a.id", "b.id", "edits") == expected
+
+
+def test_live_proficiency_holds_no_stream_state_for_its_results(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    raw_frame(spark, "assessment_results", 2 * [result("1", "W1"), result("2", "W1")]).write.parquet(inbox)
+    query = proficiency.track_proficiency(read_arrivals(spark, inbox, "assessment_results"), store)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert rows_of(proficiency.live_proficiency(store), "n") == [(2,)]
