@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.dashboard import document
+from chalkline.dashboard import datasets, document
 from chalkline.operators.combine import literal_rows, union_all
 from chalkline.quality.checks import Outcome
 from chalkline.quality.suites import evaluate_gate
 from chalkline.session import concurrently, in_parallel
 from chalkline.sources.csv_files import export_tables, read_csv
 from chalkline.sources.tables import row_counts
-from chalkline.warehouse.models import FACT, TABLES, Warehouse
+from chalkline.warehouse.models import BY_STUDENT, FACT, TABLES, Warehouse
 
 
 def export_warehouse(warehouse: Warehouse, folder: str) -> None:
@@ -28,11 +28,13 @@ def run_export(warehouse: Warehouse, folder: str, publish_anyway: bool = False)
 
     If a check fails this raises ``ChecksFailed`` and leaves ``folder`` alone, unless told to publish anyway.
     """
+    warehouse.keep_by_student(*BY_STUDENT)
     warehouse.compute_once("dim_student")
     warehouse.compute_once(FACT, "rpt_student_growth", "rpt_at_risk_cohorts")
     outcome = evaluate_gate(warehouse)
     if not publish_anyway:
         outcome.require_passed()
+    warehouse.tally_once(*datasets.CELL)
     concurrently(
         warehouse.spark,
         lambda: document.write_dashboard(warehouse, f"{folder}/{document.FILE_NAME}"),

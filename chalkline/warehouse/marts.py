@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import is_at_risk, is_proficient
 from chalkline.functions.text import grade_label
+from chalkline.operators.buckets import Buckets, join_in
 from chalkline.operators.combine import skew_join
 from chalkline.operators.latest import latest_by_column
 from chalkline.warehouse.tallies import add_up, tally
@@ -68,13 +69,15 @@ def _flagged(results: DataFrame) -> DataFrame:
     return results.withColumns({"is_proficient": is_proficient(), "is_at_risk": is_at_risk()})
 
 
-def result_fact(staged_results: DataFrame, students: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def result_fact(
+    staged_results: DataFrame, students: DataFrame, also: Sequence[str] = (), buckets: Buckets | None = None
+) -> DataFrame:
     """Every result with its student's school, null if unrostered, and flags for proficiency and risk.
 
     ``students`` has one row per student. The flags trust the supplied category. ``also`` names further
     columns of the results to keep.
     """
-    placed = skew_join(staged_results, students.select("student_id", "school_id"), ["student_id"], "left")
+    placed = join_in(buckets)(staged_results, students.select("student_id", "school_id"), ["student_id"], "left")
     return _flagged(placed).select(*FACT_COLUMNS, *also)
 
 
@@ -93,10 +96,12 @@ def _placeable(results: DataFrame) -> DataFrame:
     return results.dropna(subset=["student_id", "window_id"])
 
 
-def _with_student_and_window(results: DataFrame, students: DataFrame, windows: DataFrame, how: str) -> DataFrame:
+def _with_student_and_window(
+    results: DataFrame, students: DataFrame, windows: DataFrame, how: str, buckets: Buckets | None = None
+) -> DataFrame:
     own = results.drop("school_id", "window_label", "window_sort")
     labels = windows.select("window_id", "window_label", "window_sort")
-    return skew_join(skew_join(own, students, ["student_id"], how), labels, ["window_id"], "left")
+    return skew_join(join_in(buckets)(own, students, ["student_id"], how), labels, ["window_id"], "left")
 
 
 def wide_fact(results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame) -> DataFrame:
@@ -109,14 +114,16 @@ def wide_fact(results: DataFrame, dim_student: DataFrame, dim_school: DataFrame,
     return _flagged(wide).select(*FACT_COLUMNS, *SCHOOL_ATTRIBUTES, *_STUDENT_ATTRIBUTES, "window_label")
 
 
-def result_tallies(results: DataFrame, dim_student: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
+def result_tallies(
+    results: DataFrame, dim_student: DataFrame, windows: DataFrame, by: Sequence[str], buckets: Buckets | None = None
+) -> DataFrame:
     """All results, rostered or not, as one tally per ``school_id`` and combination of the columns ``by``.
 
     With an outer join to the students Spark never broadcasts the results, whose compressed files can look smaller
     than the roster does in memory. Attributes of the school among ``by`` are left to ``at_known_schools``.
     """
     key = ["school_id", *(name for name in by if name not in ("school_id", *SCHOOL_ATTRIBUTES))]
-    return add_up(tally(_with_student_and_window(results, dim_student, windows, "left")), key)
+    return add_up(tally(_with_student_and_window(results, dim_student, windows, "left", buckets)), key)
 
 
 def at_known_schools(tallies: DataFrame, dim_school: DataFrame) -> DataFrame:
@@ -125,7 +132,12 @@ def at_known_schools(tallies: DataFrame, dim_school: DataFrame) -> DataFrame:
 
 
 def school_tallies(
-    results: DataFrame, dim_student: DataFrame, dim_school: DataFrame, windows: DataFrame, by: Sequence[str]
+    results: DataFrame,
+    dim_student: DataFrame,
+    dim_school: DataFrame,
+    windows: DataFrame,
+    by: Sequence[str],
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The wide fact as one tally per school and combination of the columns ``by``, with the school's attributes."""
-    return at_known_schools(result_tallies(_placeable(results), dim_student, windows, by), dim_school)
+    return at_known_schools(result_tallies(_placeable(results), dim_student, windows, by, buckets), dim_school)

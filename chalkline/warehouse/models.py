@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline import rules
+from chalkline.operators.buckets import Buckets, buckets_for
 from chalkline.session import in_parallel, scratch_table
 from chalkline.sources.tables import ParquetSources
 from chalkline.warehouse import marts, reports, staging, summaries
@@ -34,9 +35,11 @@ MODELS = {
     "dim_subject": Model(marts.subject_dimension, ("stg_assessments",)),
     "dim_window": Model(marts.window_dimension, ("stg_assessments",)),
     FACT: Model(marts.result_fact, ("stg_assessments", "dim_student")),
-    "rpt_proficiency_trends": Model(reports.proficiency_trends, (*_STAR, "dim_window"), ("half_even",)),
-    "rpt_student_growth": Model(reports.student_growth, _STAR, ("cuts", "period")),
-    "rpt_at_risk_cohorts": Model(reports.at_risk_roster, _STAR, ("cuts", "points", "period")),
+    "rpt_proficiency_trends": Model(
+        reports.proficiency_trends, (*_STAR, "dim_window"), ("half_even", "buckets", "tallies")
+    ),
+    "rpt_student_growth": Model(reports.student_growth, _STAR, ("cuts", "period", "buckets")),
+    "rpt_at_risk_cohorts": Model(reports.at_risk_roster, _STAR, ("cuts", "points", "period", "buckets")),
 }
 
 VIEWS = ("stg_students", "stg_schools", "stg_assessments")
@@ -47,6 +50,7 @@ REPORT_LAYERS = (("rpt_proficiency_trends", "rpt_student_growth", "rpt_at_risk_c
 LAYERS = MART_LAYERS + REPORT_LAYERS
 TABLES = tuple(name for layer in LAYERS for name in layer)
 PARTITIONED_BY = {FACT: ("school_year", "window_id")}
+BY_STUDENT = ("dim_student", FACT)
 
 
 class Warehouse:
@@ -70,6 +74,10 @@ class Warehouse:
         self._sources = sources
         self._stored: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._bucketed: dict[str, DataFrame] = {}
+        self._buckets: Buckets | None = None
+        self._tallied_by: tuple[str, ...] | None = None
+        self.tallies: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, school_year: str = rules.SCHOOL_YEAR) -> "Warehouse":
@@ -88,6 +96,11 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self["assessment_results"].sparkSession
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """The buckets that hold both the student dimension and the fact, once they do."""
+        return self._buckets if FACT in self._bucketed else None
+
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._stored[name] = rows
         self._derived = {view: plan for view, plan in self._derived.items() if view in VIEWS}
@@ -103,13 +116,36 @@ class Warehouse:
             self._derived[name] = derive(*map(self._cheapest, parents), **keywords)
         return self._derived[name]
 
+    def keep_by_student(self, *names: str) -> None:
+        """Keep those of the models that are ``BY_STUDENT`` in buckets, in which every report can join them in place.
+
+        The fact follows the dimension. If one id crowds the sources, nothing is kept, and the reports spread it out.
+        """
+        for name in BY_STUDENT:
+            if name not in names or name in self._stored:
+                continue
+            if name != FACT:
+                self._buckets = buckets_for("student_id", self["students"], self["assessment_results"])
+            if buckets := self._buckets:
+                staged, *others = map(self._cheapest, MODELS[name].parents)
+                rows = MODELS[name].derive(buckets.deal(staged), *others, **({"buckets": buckets} if others else {}))
+                self[name] = self._bucketed[name] = buckets.keep(rows, name)
+
     def compute_once(self, *names: str) -> None:
         """Keep models that don't depend on each other in scratch tables, for a run that reads them repeatedly."""
-        for name, rows in in_parallel(self.spark, lambda name: scratch_table(self[name], name), names).items():
+        missing = [name for name in names if name not in self._bucketed]
+        kept = in_parallel(self.spark, lambda name: scratch_table(self[name], name, dense=True), missing)
+        for name, rows in kept.items():
             self[name] = rows
 
+    def tally_once(self, *by: str) -> None:
+        """Keep these ``result_tallies`` for the proficiency report too; ``by`` has its key and ``window_id``."""
+        self.tallies, self._tallied_by = scratch_table(self.result_tallies(*by), "tallies", dense=True), by
+
     def _cheapest(self, name: str) -> DataFrame:
         """Reports read only columns that the raw tables have too, so they skip a model that isn't stored yet."""
+        if name in self._bucketed:
+            return self._bucketed[name]
         if name == FACT and name not in self._stored:
             return staging.of_year(self["assessment_results"], self.school_year)
         if name == "dim_window" and name not in self._stored:
@@ -124,11 +160,13 @@ class Warehouse:
         return marts.wide_fact(*self.star(), self._cheapest("dim_window"))
 
     def school_tallies(self, *by: str) -> DataFrame:
-        return marts.school_tallies(*self.star(), self._cheapest("dim_window"), by)
+        return marts.school_tallies(*self.star(), self._cheapest("dim_window"), by, self.buckets)
 
     def result_tallies(self, *by: str) -> DataFrame:
+        if by == self._tallied_by:
+            return self.tallies
         results, dim_student, _ = self.star()
-        return marts.result_tallies(results, dim_student, self._cheapest("dim_window"), by)
+        return marts.result_tallies(results, dim_student, self._cheapest("dim_window"), by, self.buckets)
 
     def growth_tallies(self) -> DataFrame:
         if "rpt_student_growth" in self._stored:

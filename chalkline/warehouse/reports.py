@@ -2,6 +2,8 @@
 
 They take the results as delivered. A student with several results for one subject and window gets a growth
 row for each combination; ``plans.hardened`` builds the same reports from one result per sitting.
+
+``buckets`` are those by student in which both the results and the student dimension are stored, if any.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 from chalkline import rules
 from chalkline.functions.exact import difference, rounded_mean_of_tenths, rounded_percent, rounded_ratio
 from chalkline.functions.scoring import growth_flag, is_at_risk, priority_score
-from chalkline.operators.combine import skew_join, union_all
+from chalkline.operators.buckets import Buckets, join_in
+from chalkline.operators.combine import union_all
 from chalkline.session import checkpoint
-from chalkline.warehouse.marts import placed_students, school_tallies
+from chalkline.warehouse.marts import at_known_schools, placed_students, school_tallies
+from chalkline.warehouse.tallies import add_up
 
 # What identifies a cell of the proficiency report, and the same with the school's names in display order.
 TREND_KEY = ("school_id", "grade_label", "subject_id", "window_label", "window_sort")
@@ -40,9 +44,18 @@ def proficiency_trends(
     dim_school: DataFrame,
     windows: DataFrame,
     half_even: bool = False,
+    buckets: Buckets | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
-    """Count, mean score and percentile, and percent proficient and at risk, for each class and window."""
-    return trend_figures(school_tallies(results, dim_student, dim_school, windows, TREND_KEY), half_even)
+    """Count, mean score and percentile, and percent proficient and at risk, for each class and window.
+
+    A caller that holds ``result_tallies`` by at least the report's key and ``window_id`` passes them as ``tallies``.
+    """
+    if tallies is None:
+        cells = school_tallies(results, dim_student, dim_school, windows, TREND_KEY, buckets)
+    else:
+        cells = at_known_schools(add_up(tallies.dropna(subset=["window_id"]), TREND_KEY), dim_school)
+    return trend_figures(cells, half_even)
 
 
 def _sittings(results: DataFrame, window_id: str, season: str) -> DataFrame:
@@ -60,15 +73,16 @@ def student_growth(
     dim_school: DataFrame,
     cuts: rules.GrowthCuts = rules.GrowthCuts(),
     period: rules.Period = rules.Period(),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The change in score and percentile from Fall to Spring, per student and subject, with a flag.
 
     Results meet the roster before they meet each other. A placeholder id, under which any number of
     unidentified results pile up, is thus gone before it could be paired with itself.
     """
-    students = placed_students(dim_student, dim_school)
-    later = skew_join(_sittings(results, period.latest, "spring"), students, ["student_id"])
-    paired = skew_join(later, _sittings(results, period.baseline, "fall"), STUDENT_SUBJECT)
+    students, join = placed_students(dim_student, dim_school), join_in(buckets)
+    later = join(_sittings(results, period.latest, "spring"), students, ["student_id"])
+    paired = join(later, _sittings(results, period.baseline, "fall"), STUDENT_SUBJECT)
     return paired.withColumn("scaled_growth", difference("spring_score", "fall_score")).select(
         *_WHO,
         "fall_score",
@@ -81,29 +95,34 @@ def student_growth(
     )
 
 
-def with_students(results: DataFrame, students: DataFrame) -> DataFrame:
+def with_students(results: DataFrame, students: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """The results of placed ``students``, with what the at-risk roster shows of both."""
     own = results.select(*STUDENT_SUBJECT, "window_id", "scaled_score", "percentile_rank", "benchmark_category")
     shown = students.select(*_WHO[:-1], "is_ell", "has_iep", "is_frl", "has_support_need")
-    return skew_join(own, shown, ["student_id"])
+    return join_in(buckets)(own, shown, ["student_id"])
 
 
 def with_growth_and_priority(
-    flagged: DataFrame, theirs: DataFrame, cuts: rules.GrowthCuts, points: rules.PriorityPoints, period: rules.Period
+    flagged: DataFrame,
+    theirs: DataFrame,
+    cuts: rules.GrowthCuts,
+    points: rules.PriorityPoints,
+    period: rules.Period,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The roster's rows, from at-risk Spring results ``with_students``, and all of those students and subjects.
 
     Whoever has no pair of results is given one empty growth row. Every join is then an inner one, which Spark can
     split on both sides; of a left join it would send all of a hot student's pairs to one task.
     """
-    pairs = skew_join(
+    pairs = join_in(buckets)(
         _sittings(theirs, period.latest, "spring"), _sittings(theirs, period.baseline, "fall"), STUDENT_SUBJECT
     )
     pairs = pairs.select(*STUDENT_SUBJECT, difference("spring_score", "fall_score").alias("scaled_growth"))
     can_pair = F.bool_or((F.col("window_id") == period.baseline) & F.isnotnull("subject_id"))
     unpaired = theirs.groupBy(*STUDENT_SUBJECT).agg(can_pair.alias("can_pair")).where("NOT can_pair").drop("can_pair")
     changes = union_all([pairs.withColumn("growth_flag", growth_flag("scaled_growth", cuts)), unpaired])
-    return skew_join(changes, flagged, STUDENT_SUBJECT, nulls_match=True).select(
+    return join_in(buckets)(changes, flagged, STUDENT_SUBJECT, nulls_match=True).select(
         *_WHO,
         F.col("scaled_score").alias("spring_score"),
         F.col("percentile_rank").alias("spring_pr"),
@@ -124,6 +143,7 @@ def at_risk_roster(
     cuts: rules.GrowthCuts = rules.GrowthCuts(),
     points: rules.PriorityPoints = rules.PriorityPoints(),
     period: rules.Period = rules.Period(),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Spring results in an intervention band, with the student's growth, if any, and a priority score.
 
@@ -132,6 +152,7 @@ def at_risk_roster(
     is_flagged = (F.col("window_id") == period.latest) & is_at_risk()
     at_risk = results.where(is_flagged).select(*STUDENT_SUBJECT).distinct()
     ends = results.where(F.col("window_id").isin(period.baseline, period.latest))
-    theirs = skew_join(ends, at_risk, STUDENT_SUBJECT, "semi", nulls_match=True)
-    theirs = checkpoint(with_students(theirs, placed_students(dim_student, dim_school)))
-    return with_growth_and_priority(theirs.where(is_flagged), theirs, cuts, points, period)
+    theirs = join_in(buckets)(ends, at_risk, STUDENT_SUBJECT, "semi", nulls_match=True)
+    theirs = with_students(theirs, placed_students(dim_student, dim_school), buckets)
+    theirs = buckets.keep(theirs, "at_risk") if buckets else checkpoint(theirs)
+    return with_growth_and_priority(theirs.where(is_flagged), theirs, cuts, points, period, buckets)

@@ -1,6 +1,7 @@
 """How much of their data the large jobs shuffle, store and hold. All names and results here are made up."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,8 @@ from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
 from chalkline.sources.tables import read_arrivals
 from chalkline.streaming import proficiency
-from tests.support import day, frame, raw_frame, result, rows_of, student
+from chalkline.warehouse.models import BY_STUDENT, Warehouse
+from tests.support import configured, day, final_plan, frame, raw_frame, result, rows_of, student, write_tables
 
 
 def shuffled_rows(rows):
@@ -57,3 +59,28 @@ def test_live_proficiency_holds_no_stream_state_for_its_results(spark, store, tm
     query.awaitTermination()
     assert query.lastProgress.stateOperators == []
     assert rows_of(proficiency.live_proficiency(store), "n") == [(2,)]
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    students = [student(str(no)) for no in range(500)]
+    results = [result(str(no), window_id, float(no), 5) for no in range(500) for window_id in ("W1", "W3")]
+    data_dir = write_tables(tmp_path / "raw", students=students, assessment_results=results + results[:2])
+    return Warehouse.from_parquet(spark, data_dir)
+
+
+def test_bucketed_results_are_paired_without_a_shuffle(spark, warehouse):
+    expected = rows_of(warehouse["rpt_student_growth"])
+    warehouse["dim_school"] = warehouse["dim_school"].hint("broadcast")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.keep_by_student(*BY_STUDENT)
+        assert shuffled_rows(warehouse["rpt_student_growth"]) == 0
+        assert not re.search(r"Exchange hash.*student_id", final_plan(warehouse["rpt_proficiency_trends"]))
+    assert rows_of(warehouse["rpt_student_growth"]) == expected
+
+
+def test_results_that_one_student_crowds_are_not_bucketed(spark, warehouse):
+    crowd = warehouse["assessment_results"].where("student_id = '1'").crossJoin(spark.range(20_000).select())
+    crowded = warehouse.with_sources(assessment_results=crowd)
+    crowded.keep_by_student(*BY_STUDENT)
+    assert crowded.buckets is None
