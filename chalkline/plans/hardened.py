@@ -22,8 +22,8 @@ def build_hardened(raw: Warehouse, store: Store) -> None:
     quarantine, clean_students, clean_results = concurrently(
         store.spark,
         lambda: store.draft_all({"rejected_students": students.rejected, "rejected_results": results.rejected}),
-        lambda: scratch_table(students.accepted, "students"),
-        lambda: scratch_table(results.accepted, "results"),
+        lambda: scratch_table(students.accepted, "students", dense=True),
+        lambda: scratch_table(results.accepted, "results", dense=True),
     )
     warehouse = raw.with_sources(students=clean_students, assessment_results=clean_results)
     tables = draft_layers(warehouse, store, LAYERS)

@@ -13,10 +13,13 @@ from chalkline import rules
 from chalkline.functions import scoring
 from chalkline.operators.combine import skew_join, union_all
 from chalkline.operators.latest import latest
+from chalkline.operators.repeats import split_repeated
 from chalkline.quality.checks import Tables
-from chalkline.session import checkpoint, scratch_table
+from chalkline.session import scratch_table
 from chalkline.warehouse.current import current_roster
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 class Split(NamedTuple):
     accepted: DataFrame
@@ -39,31 +42,31 @@ def _with_presence(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> D
     return skew_join(rows, lookup.select(key).distinct().withColumn(flag, F.lit(True)), [key], "left")
 
 
+def _with_reason(numbered: DataFrame, losers: DataFrame, reason: str) -> DataFrame:
+    """Give ``reason`` to the rows with a loser's number. Listed by page of 1,024 rows, a loser takes two bytes."""
+    page, place = F.shiftright("row_no", 10), F.col("row_no").bitwiseAND(1023).cast("smallint")
+    pages = scratch_table(losers.groupBy(page.alias("_page")).agg(F.collect_list(place).alias("_lost")), "losers")
+    (n_bytes,) = pages.selectExpr("zeroifnull(sum(64 + 2 * size(_lost)))").first()
+    pages = F.broadcast(pages) if n_bytes <= MAX_BROADCAST_BYTES else pages
+    lost_as = F.when(F.array_contains("_lost", place), reason)
+    marked = numbered.join(pages, page == F.col("_page"), "left")
+    return marked.withColumn("reason", F.coalesce("reason", lost_as)).select(numbered.columns)
+
+
 def _split(judged: DataFrame, contests: Sequence[Contest]) -> Split:
     """Hold the contests, one after the other, among the rows that have no ``reason`` yet.
 
     Numbering the rows tells exact copies apart without bringing them together in one task. The numbers are
     written down first, because a recomputed partition might hand them out differently. Only the contested
-    columns are shuffled, and only the losers' numbers are joined back.
+    columns of rows that may have a rival are shuffled, and only the losers' numbers are joined back.
     """
-    numbered = scratch_table(judged.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    settled = scratch_table(judged.withColumn("row_no", F.monotonically_increasing_id()), "numbered", dense=True)
     contested = dict.fromkeys(name for contest in contests for name in contest.key + contest.order)
-    fields = [numbered.where("reason IS NULL").select(*contested, "row_no")]
     for contest in contests:
-        winners = latest(fields[-1], contest.key, contest.order)
-        fields.append(winners if contest is contests[-1] else checkpoint(winners))
-    reasons = F.array([F.lit(contest.reason) for contest in contests])
-    losers = (
-        union_all(field.select("row_no") for field in fields)
-        .groupBy("row_no")
-        .agg(F.try_element_at(reasons, F.count("*").cast("int")).alias("lost_as"))
-        .dropna(subset=["lost_as"])
-    )
-    settled = (
-        numbered.join(scratch_table(losers, "losers"), "row_no", "left")
-        .withColumn("reason", F.coalesce("reason", "lost_as"))
-        .select(judged.columns)
-    )
+        _, rivals = split_repeated(settled.where("reason IS NULL").select(*contested, "row_no"), contest.key)
+        entrants = rivals.union(latest(rivals, contest.key, contest.order)).groupBy("row_no").count()
+        settled = _with_reason(settled, entrants.where("count = 1"), contest.reason)
+    settled = settled.select(judged.columns)
     return Split(settled.where("reason IS NULL").drop("reason"), settled.where("reason IS NOT NULL"))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
+from chalkline.quality.quarantine import split_results
 from chalkline.sources.tables import read_arrivals
 from chalkline.streaming import proficiency
 from chalkline.warehouse.models import BY_STUDENT, Warehouse
@@ -84,3 +85,10 @@ def test_results_that_one_student_crowds_are_not_bucketed(spark, warehouse):
     crowded = warehouse.with_sources(assessment_results=crowd)
     crowded.keep_by_student(*BY_STUDENT)
     assert crowded.buckets is None
+
+
+def test_repeats_are_set_aside_without_shuffling_the_accepted_results(spark, warehouse):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        accepted, rejected = split_results(warehouse)
+        assert shuffled_rows(accepted) == 0
+    assert (accepted.count(), rows_of(rejected, "reason")) == (1000, [("repeat",)] * 2)
