@@ -25,20 +25,21 @@ _DIALECT = {
 _NULL_MARKER = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, folder: str, published: str | None = None) -> None:
+def write_csv(rows: DataFrame, folder: str, published: str | None = None, **packing: str) -> None:
     """Write ``rows`` in parallel, with a header in each file; once complete they replace an earlier export.
 
     That export is moved out of ``published``, the folder that is handed over, which by default is ``folder``.
+    ``packing`` are Spark's options for the files themselves, such as ``compression``.
     """
     options = _DIALECT | {"header": "true", "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     with Files(rows.sparkSession).replacement(folder, published) as pending:
-        rows.write.options(**options).csv(pending)
+        rows.write.options(**options, **packing).csv(pending)
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+def export_tables(tables: Mapping[str, DataFrame], folder: str, **packing: str) -> None:
     """Write each table as CSV into a subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{name}", folder), tables)
+    in_parallel(spark, lambda name: write_csv(tables[name], f"{folder}/{name}", folder, **packing), tables)
 
 
 def _typed(text: Column, field: StructField, path: str) -> Column:
@@ -104,4 +105,4 @@ def load_extracts(
     Every value has been checked against its type when this returns, so before anything is published.
     """
     extracts = read_extracts(spark, folder, OPTIONAL_COLUMNS, line_breaks_in_values)
-    return in_parallel(spark, lambda name: scratch_table(extracts[name], name), extracts)
+    return in_parallel(spark, lambda name: scratch_table(extracts[name], name, dense=True), extracts)

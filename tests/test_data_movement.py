@@ -9,6 +9,7 @@ import pytest
 from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
 from chalkline.quality.quarantine import split_results
+from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.tables import read_arrivals
 from chalkline.streaming import proficiency
 from chalkline.warehouse.models import BY_STUDENT, Warehouse
@@ -92,3 +93,10 @@ def test_repeats_are_set_aside_without_shuffling_the_accepted_results(spark, war
         accepted, rejected = split_results(warehouse)
         assert shuffled_rows(accepted) == 0
     assert (accepted.count(), rows_of(rejected, "reason")) == (1000, [("repeat",)] * 2)
+
+
+def test_compressed_extracts_give_the_same_rows(spark, tmp_path):
+    rows = frame(spark, [(1, "two\nlines"), (2, ""), (3, None)], "id int, name string").coalesce(1)
+    write_csv(rows, str(tmp_path / "names"), compression="gzip", maxRecordsPerFile="2")
+    assert len(list(tmp_path.glob("names/part-*.csv.gz"))) == 2
+    assert rows_of(read_csv(spark, str(tmp_path / "names"), rows.schema)) == rows_of(rows)
