@@ -21,7 +21,7 @@ from chalkline.sources.store import Store
 from chalkline.sources.tables import ParquetSources, read_tables, row_counts
 from chalkline.uploads.loading import ACCEPTED, load_uploads
 from chalkline.uploads.parsing import alias_map
-from chalkline.warehouse.models import LAYERS, TABLES, Warehouse
+from chalkline.warehouse.models import BY_STUDENT, LAYERS, TABLES, Warehouse
 from chalkline.warehouse.sizes import table_sizes
 
 
@@ -104,6 +104,7 @@ def csv_export(
     """Export the star schema and the reports as CSV, and return the growth report as read back."""
     folder = target or scratch_folder(spark, "export")
     warehouse = Warehouse.from_parquet(spark, data_dir, school_year)
+    warehouse.keep_by_student(*BY_STUDENT)
     warehouse.compute_once("dim_student")
     export.export_warehouse(warehouse, folder)
     return export.read_exported(warehouse, folder, "rpt_student_growth")

@@ -5,6 +5,10 @@ splittable text, and a first pass counts the quotes of each block, which tells e
 a value. Line breaks within quotes are kept as they are, whichever kind ends the records.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +24,30 @@ def _without_return(line: str) -> Column:
     return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
+def _with_running_count(lines: DataFrame) -> DataFrame:
+    """Lines in the order of their scan, with ``within``: how many earlier lines of their block are odd.
+
+    A window would shuffle every line only to restore the order that it is read in.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, n_odd = None, 0
+        for batch in filter(len, batches):
+            files, blocks, is_odd = (batch[name].to_numpy() for name in (*_BLOCK, "is_odd"))
+            is_first = np.append((files[0], blocks[0]) != current, (np.diff(files) != 0) | (np.diff(blocks) != 0))
+            before = n_odd + is_odd.cumsum(dtype=np.int64) - is_odd
+            within = before - np.maximum.accumulate(before * is_first)
+            current, n_odd = (files[-1], blocks[-1]), within[-1] + is_odd[-1]
+            yield batch.append_column("within", pa.array(within))
+
+    return lines.mapInArrow(count, f"{lines.schema.toDDL()}, within bigint")
+
+
 def _rejoined(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The ``record`` of each line that is one, and of each run of lines that quotes hold together."""
     earlier = F.sum("n_odd").over(Window.partitionBy("file").orderBy("block")) - F.col("n_odd")
-    within = F.sum("is_odd").over(Window.partitionBy(*_BLOCK).orderBy("no")) - F.col("is_odd")
-    placed = skew_join(lines, blocks.select(*_BLOCK, earlier.alias("earlier")), _BLOCK)
-    placed = placed.withColumn("n_before", F.col("earlier") + within)
+    placed = skew_join(lines, F.broadcast(blocks.select(*_BLOCK, earlier.alias("earlier"))), _BLOCK)
+    placed = _with_running_count(placed).withColumn("n_before", F.col("earlier") + F.col("within"))
     is_whole = (F.col("n_before") % 2 == 0) & (F.col("is_odd") == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "no", "line")))
     runs = placed.where(~is_whole).groupBy("file", F.floor(F.col("n_before") / 2))

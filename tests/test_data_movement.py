@@ -100,3 +100,12 @@ def test_compressed_extracts_give_the_same_rows(spark, tmp_path):
     write_csv(rows, str(tmp_path / "names"), compression="gzip", maxRecordsPerFile="2")
     assert len(list(tmp_path.glob("names/part-*.csv.gz"))) == 2
     assert rows_of(read_csv(spark, str(tmp_path / "names"), rows.schema)) == rows_of(rows)
+
+
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
+    rows = frame(spark, [(no, "a\nb\nc" if no % 100 == 0 else "a") for no in range(1000)], "id int, name string")
+    write_csv(rows, str(tmp_path / "names"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = read_csv(spark, str(tmp_path / "names"), rows.schema)
+        assert shuffled_rows(found) < 100
+    assert rows_of(found) == rows_of(rows)
