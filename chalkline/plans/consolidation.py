@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.combine import union_all
+from chalkline.operators.repeats import split_repeated
 from chalkline.plans.build import draft_layers
+from chalkline.session import scratch_table
 from chalkline.sources.schemas import RESULT_VALUES
 from chalkline.sources.store import Store
 from chalkline.warehouse.current import scored
@@ -18,7 +20,7 @@ _FACTS = ("result_id", "school_year", "scaled_score", "percentile_rank", "benchm
 
 
 def _standing_versions(feed: DataFrame, uploads: DataFrame, corrections: DataFrame) -> DataFrame:
-    """What stands for each result id, in one aggregation over all three sources."""
+    """What stands for each result id, over all three sources. Only ids that may have several versions are grouped."""
     versions = union_all(
         [
             feed.withColumns({"arrived_at": F.col("loaded_at"), "source": F.lit("feed")}),
@@ -29,12 +31,16 @@ def _standing_versions(feed: DataFrame, uploads: DataFrame, corrections: DataFra
     source, values = F.col("source"), F.struct(*RESULT_VALUES, "source").alias("values")
     delivery = F.struct("arrived_at", (source == "feed").alias("is_feed"), "file_id", "line_no", values)
     correction = F.struct("issued_at", "correction_id", "change_type", "arrived_at", values)
+    versions = versions.select(
+        "result_id",
+        F.when(source != "correction", delivery).alias("delivery"),
+        F.when(source == "correction", correction).alias("correction"),
+    )
+    single, rivals = split_repeated(versions, ["result_id"])
     return (
-        versions.groupBy("result_id")
-        .agg(
-            F.max(F.when(source != "correction", delivery)).alias("delivery"),
-            F.max(F.when(source == "correction", correction)).alias("correction"),
-        )
+        rivals.groupBy("result_id")
+        .agg(F.max("delivery").alias("delivery"), F.max("correction").alias("correction"))
+        .union(single)
         .where("correction.change_type IS DISTINCT FROM 'void'")
         .select(
             "result_id",
@@ -52,8 +58,10 @@ def official_results(feed: DataFrame, uploads: DataFrame, corrections: DataFrame
     younger; a void removes it.
     """
     standing = scored(of_year(_standing_versions(feed, uploads, corrections), school_year))
-    last = F.max(F.struct("arrived_at", *_FACTS)).alias("last")
-    sittings = standing.groupBy(*_SITTING).agg(last, F.count("*").alias("n_results"))
+    standing = standing.select(*_SITTING, F.struct("arrived_at", *_FACTS).alias("last"))
+    single, rivals = split_repeated(scratch_table(standing, "standing", dense=True), _SITTING)
+    sittings = rivals.groupBy(*_SITTING).agg(F.max("last").alias("last"), F.count("*").alias("n_results"))
+    sittings = sittings.union(single.withColumn("n_results", F.lit(1)))
     return sittings.select(*_SITTING, *(f"last.{name}" for name in (*_FACTS, "arrived_at")), "n_results")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
+from chalkline.plans.consolidation import official_results
 from chalkline.quality.quarantine import split_results
 from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.tables import read_arrivals
@@ -109,3 +110,11 @@ def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
         found = read_csv(spark, str(tmp_path / "names"), rows.schema)
         assert shuffled_rows(found) < 100
     assert rows_of(found) == rows_of(rows)
+
+
+def test_results_without_rivals_become_official_without_a_shuffle(spark, warehouse):
+    feed = warehouse["assessment_results"]
+    uploads = feed.limit(0).selectExpr("*", "loaded_at AS received_at", "1L AS file_id", "1L AS line_no")
+    official = official_results(feed, uploads, raw_frame(spark, "result_corrections", []), warehouse.school_year)
+    assert shuffled_rows(official) < 10
+    assert rows_of(official, "n_results") == [(1,)] * 1000
