@@ -34,9 +34,10 @@ def _draft_model(warehouse: Warehouse, store: Store, name: str) -> Table:
 
 
 def draft_layers(warehouse: Warehouse, store: Store, layers: Iterable[Sequence[str]]) -> dict[str, Table]:
-    """Write the layers' tables without publishing them; each layer reads the drafts of those before it."""
+    """Write the layers' tables without publishing them; each layer reads the stored rows of those before it."""
     drafts = {}
     for layer in layers:
+        warehouse.keep_by_student(*layer)
         drafts |= in_parallel(store.spark, partial(_draft_model, warehouse, store), layer)
         for name in layer:
             warehouse[name] = store.open(drafts[name])

@@ -8,12 +8,13 @@ import pytest
 
 from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
+from chalkline.plans.build import draft_layers
 from chalkline.plans.consolidation import official_results
 from chalkline.quality.quarantine import split_results
 from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.tables import read_arrivals
 from chalkline.streaming import proficiency
-from chalkline.warehouse.models import BY_STUDENT, Warehouse
+from chalkline.warehouse.models import BY_STUDENT, MART_LAYERS, Warehouse
 from tests.support import configured, day, final_plan, frame, raw_frame, result, rows_of, student, write_tables
 
 
@@ -118,3 +119,9 @@ def test_results_without_rivals_become_official_without_a_shuffle(spark, warehou
     official = official_results(feed, uploads, raw_frame(spark, "result_corrections", []), warehouse.school_year)
     assert shuffled_rows(official) < 10
     assert rows_of(official, "n_results") == [(1,)] * 1000
+
+
+def test_a_build_tallies_its_results_without_shuffling_them_again(spark, warehouse, store):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        draft_layers(warehouse, store, MART_LAYERS)
+        assert shuffled_rows(warehouse.result_tallies("grade_label")) < 500
