@@ -1,18 +1,25 @@
 """Declaring data checks, and evaluating any number of them with one scan of each table."""
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import NamedTuple, Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.combine import literal_rows, union_all
+from chalkline.sources.files import Files
 
 # Optional columns of a frame that stands in for tables: how many rows a row stands for, and see ``Origin``.
 N_ROWS, IN_SUBSET = "_n_rows", "_is_in_subset"
 
+# What a task adds up at a time: so many Arrow batches before the shuffle, the keys of so many stored bytes after it.
+BATCHES_AT_ONCE, BYTES_PER_TASK = 50, 8 * 2**20
+
 
 class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
@@ -108,18 +115,37 @@ class Origin(NamedTuple):
 
 
 def _entries(rows: DataFrame, probes: Sequence[tuple[int, Column, str | None, bool]]) -> DataFrame:
-    """Each row's contributions to counters. Rows of a parent table vouch for their key with a weight of 0."""
-    size = F.col(N_ROWS) if N_ROWS in rows.columns else F.lit(1)
-    entries = [
-        F.struct(
-            F.lit(counter).alias("counter"),
-            (F.col(key) if key else F.lit(None)).cast("string").alias("key"),
-            F.when(applies, 0 if vouches else size).cast("bigint").alias("weight"),
-        )
-        for counter, applies, key, vouches in probes
-    ]
+    """The rows' contributions to counters, added up by key a stretch at a time. Rows of a parent vouch for their key.
+
+    Spark's own partial aggregate would hold every id that its task reads, to no gain where the ids are unique.
+    """
+    size = (F.col(N_ROWS) if N_ROWS in rows.columns else F.lit(1)).cast("bigint")
     in_subset = F.col(IN_SUBSET) if IN_SUBSET in rows.columns else F.lit(False)
-    return rows.select(F.inline(F.array(entries)), in_subset.alias(IN_SUBSET)).dropna(subset=["weight"])
+    columns = {"n": size, "n_in_subset": F.when(in_subset, size)}
+    columns |= {f"key_{key}": F.col(key).cast("string") for _, _, key, _ in probes if key}
+    columns |= {f"applies_{no}": applies for no, (_, applies, _, _) in enumerate(probes)}
+    targets = [(counter, key, vouches) for counter, _, key, vouches in probes]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in map(pa.Table.from_batches, batched(batches, BATCHES_AT_ONCE)):
+            for no, (counter, key, vouches) in enumerate(targets):
+                keys = stretch[f"key_{key}"] if key else pa.nulls(len(stretch), pa.string())
+                own = stretch.select(["n", "n_in_subset"]).append_column("key", keys).filter(stretch[f"applies_{no}"])
+                sums = own.group_by("key", use_threads=False).aggregate([("n", "sum"), ("n_in_subset", "sum")])
+                found = {"key": sums["key"], "n": sums["n_sum"], "n_in_subset": sums["n_in_subset_sum"]}
+                labels = {"counter": pa.repeat(counter, len(sums)), "vouches": pa.repeat(vouches, len(sums))}
+                yield from pa.table(found | labels).to_batches(10_000)
+
+    narrow = rows.select(*(column.alias(name) for name, column in columns.items()))
+    return narrow.mapInArrow(add_up, "key string, n bigint, n_in_subset bigint, counter bigint, vouches boolean")
+
+
+def _n_tasks(frames: Sequence[DataFrame]) -> int:
+    """Keys compress so well that a shuffle partition of the usual size would hold millions of them."""
+    spark = frames[0].sparkSession
+    n_bytes = sum(map(Files(spark).estimated_size, (rows.inputFiles() for rows in frames)))
+    n_tasks = math.ceil(n_bytes / BYTES_PER_TASK) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_tasks, spark.sparkContext.defaultParallelism)
 
 
 def evaluate(
@@ -165,12 +191,9 @@ def evaluate(
     totals = defaultdict(lambda: (0, 0))
     totals |= (
         union_all(_entries(tables[frame], own) for frame, own in probes.items())
+        .repartition(_n_tasks([tables[frame] for frame in probes]), "counter", "key")
         .groupBy("counter", "key")
-        .agg(
-            F.sum("weight").alias("n"),
-            F.sum(F.when(F.col(IN_SUBSET), F.col("weight"))).alias("n_in_subset"),
-            (F.min("weight") == 0).alias("has_parent"),
-        )
+        .agg(F.sum("n").alias("n"), F.sum("n_in_subset").alias("n_in_subset"), F.bool_or("vouches").alias("has_parent"))
         .groupBy("counter")
         .agg(F.array(total(F.col("n")), total(F.col("n_in_subset"))))
         .collect()

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -48,6 +48,12 @@ class Files:
         matches = file_system.globStatus(located)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def estimated_size(self, uris: Sequence[str], max_asked: int = 50) -> float:
+        """About how many bytes the files hold, going by at most ``max_asked`` of them."""
+        asked = [self._path(self._gateway.jvm.java.net.URI(uri)) for uri in uris[:: len(uris) // max_asked + 1]]
+        sizes = [path.getFileSystem(self._configuration).getFileStatus(path).getLen() for path in asked]
+        return sum(sizes) * len(uris) / max(len(sizes), 1)
+
     def read_text(self, path: str) -> str:
         file_system, located = self._locate(path)
         stream = file_system.open(located)

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,7 @@ from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
 from chalkline.plans.build import draft_layers
 from chalkline.plans.consolidation import official_results
+from chalkline.quality import checks
 from chalkline.quality.quarantine import split_results
 from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.tables import read_arrivals
@@ -125,3 +127,13 @@ def test_a_build_tallies_its_results_without_shuffling_them_again(spark, warehou
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         draft_layers(warehouse, store, MART_LAYERS)
         assert shuffled_rows(warehouse.result_tallies("grade_label")) < 500
+
+
+def test_checks_hold_a_bounded_number_of_ids_in_each_task(spark, warehouse):
+    ids = spark.range(0, 1000, 1, 1).selectExpr("id % 2 AS id")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        entries = checks._entries(ids, [(0, ids.id.isNotNull(), "id", False)])
+        assert rows_of(entries, "n") == [(checks.BATCHES_AT_ONCE,)] * (1000 // checks.BATCHES_AT_ONCE)
+    with patch.object(checks, "BYTES_PER_TASK", 1):
+        results = [warehouse["assessment_results"]]
+        assert checks._n_tasks(3 * results) == 3 * checks._n_tasks(results)
