@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.combine import collect_at_most, with_keys
+from chalkline.operators.combine import collect_at_most, narrowed_to_keys
 from chalkline.operators.latest import latest
+from chalkline.operators.repeats import repeat_marks, split_repeated
 from chalkline.session import scratch_table
 from chalkline.sources.store import Store, Table, stored_file
 
@@ -36,15 +37,20 @@ def upsert(
 
     Incoming rows that win go through ``enrich`` and are appended to their slices. Of what is stored, only the files
     that lose a row are rewritten. Files are sorted by key, so looking for a few keys reads little of each.
+    A row whose key is new and comes once wins without being compared. ``rows`` are read several times.
     """
     if name not in store or not store.tables[name].slices:
-        return store.draft_slices(name, enrich(latest(rows, [key], order)), label)
-    offers = scratch_table(latest(rows, [key], order), "offers")
+        unrivalled, rivals = split_repeated(rows, [key])
+        return store.draft_slices(name, enrich(unrivalled.union(latest(rivals, [key], order))), label)
     stored = store.read(name).select(key, F.struct(*order).alias("stored"), stored_file().alias("file"))
-    contests = with_keys(stored, offers.select(key)).join(offers, key)
+    stored = narrowed_to_keys(stored, rows.select(key))
+    marks = repeat_marks(rows.select(key).union(stored.select(key)))
+    (unrivalled, rivals), (_, stored) = (split_repeated(side, [key], marks) for side in (rows, stored))
+    offers = scratch_table(latest(rivals, [key], order), "offers")
+    contests = stored.join(offers, key)
     wins = F.struct(*order) > F.col("stored")
     contests = scratch_table(contests.select(key, "file", wins.alias("wins")), "contests")
     outdated = contests.where("wins")
     rewritten, untouched = store.split_off(name, labels_in(outdated, F.col("file"), MAX_FILES))
-    winners = enrich(offers.join(contests.where("NOT wins"), key, "anti"))
+    winners = enrich(offers.join(contests.where("NOT wins"), key, "anti").unionByName(unrivalled))
     return store.draft_slices(name, winners.unionByName(rewritten.join(outdated, key, "anti")), label, base=untouched)

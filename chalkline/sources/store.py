@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.operators.combine import literal_rows, with_keys
 from chalkline.operators.latest import latest
-from chalkline.session import in_parallel
+from chalkline.session import dense_codec, in_parallel
 from chalkline.sources.files import Files
 
 # The column by which a change says that its key no longer has a row.
@@ -87,7 +87,7 @@ class Store:
         self.version = 0
         self.tables: dict[str, Table] = {}
         self.notes: dict[str, Any] = {}
-        self._files = Files(spark)
+        self._files, self._codec = Files(spark), dense_codec(spark)
         self._written_here: set[str] = set()
         if newest := self._files.last_match(f"{self.root}/_manifests/*.json"):
             manifest = json.loads(self._files.read_text(newest))
@@ -134,11 +134,11 @@ class Store:
         if partitioned_by:
             seen, values = Observation(), F.collect_set(F.array(F.col(_SLICE).cast("string"), *partitioned_by))
             labelled = rows.withColumn(_SLICE, _hash_of(partitioned_by)).observe(seen, F.to_json(values).alias("found"))
-            labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
+            labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}", compression=self._codec)
             found = json.loads(seen.get["found"]) if self._files.entries(f"{self.root}/{folder}") else []
             partitions = {column: {one[0]: one[no] for one in found} for no, column in enumerate(partitioned_by, 1)}
         else:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.parquet(f"{self.root}/{folder}", compression=self._codec)
         return Table(rows.schema.jsonValue(), {_WHOLE_TABLE: [folder]}, partitions=partitions)
 
     def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Table]:
@@ -157,7 +157,7 @@ class Store:
         lane = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_MIN_TASKS_PER_SLICE))
         labelled = rows.withColumns({_SLICE: label, "_lane": lane}).hint("rebalance", _SLICE, "_lane").drop("_lane")
         ordered = labelled.sortWithinPartitions(_SLICE, rows.columns[0])
-        ordered.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}")
+        ordered.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}", compression=self._codec)
         slices = {kept: list(paths) for kept, paths in (base.slices if base else {}).items() if kept not in replacing}
         for entry in self._files.entries(f"{self.root}/{folder}"):
             slices.setdefault(entry.name.removeprefix(f"{_SLICE}="), []).append(f"{folder}/{entry.name}")
@@ -234,7 +234,8 @@ class Store:
                     rows = self._scan(table, alike)
                     rows = latest(rows, table.key, [_VERSION]) if table.key else rows
                     alike = [self._new_folder(name, _COMPACTED * (tier + 1))]
-                    rows.sortWithinPartitions(table.key or rows.columns[:1]).write.parquet(f"{self.root}/{alike[0]}")
+                    rows = rows.sortWithinPartitions(table.key or rows.columns[:1])
+                    rows.write.parquet(f"{self.root}/{alike[0]}", compression=self._codec)
                 slices[label] += alike
         if slices != table.slices:
             self.publish({name: replace(table, slices=slices)})

@@ -9,11 +9,13 @@ import pytest
 
 from chalkline.identity import match_model
 from chalkline.operators.edit_join import similar_rows
+from chalkline.plans import merge
 from chalkline.plans.build import draft_layers
 from chalkline.plans.consolidation import official_results
 from chalkline.quality import checks
 from chalkline.quality.quarantine import split_results
 from chalkline.sources.csv_files import read_csv, write_csv
+from chalkline.sources.store import slice_label
 from chalkline.sources.tables import read_arrivals
 from chalkline.streaming import proficiency
 from chalkline.warehouse.models import BY_STUDENT, MART_LAYERS, Warehouse
@@ -137,3 +139,12 @@ def test_checks_hold_a_bounded_number_of_ids_in_each_task(spark, warehouse):
     with patch.object(checks, "BYTES_PER_TASK", 1):
         results = [warehouse["assessment_results"]]
         assert checks._n_tasks(3 * results) == 3 * checks._n_tasks(results)
+
+
+def test_an_upsert_compares_only_the_keys_that_it_has_seen(spark, store):
+    for version, (start, stop) in enumerate([(0, 500), (498, 1000)]):
+        rows = spark.range(start, stop).selectExpr("id", f"{version} AS version", "'a' AS part")
+        with patch.object(merge, "latest", wraps=merge.latest) as compared:
+            store.publish({"rows": merge.upsert(store, "rows", rows, "id", ["version"], slice_label("part"))})
+        assert compared.call_args.args[0].count() == 2 * version
+    assert rows_of(store.read("rows"), "id", "version") == [(no, int(no >= 498)) for no in range(1000)]
