@@ -14,6 +14,7 @@ from chalkline.plans.build import draft_layers
 from chalkline.plans.consolidation import official_results
 from chalkline.quality import checks
 from chalkline.quality.quarantine import split_results
+from chalkline.quality.suites import evaluate_unbuilt
 from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.store import slice_label
 from chalkline.sources.tables import read_arrivals
@@ -148,3 +149,10 @@ def test_an_upsert_compares_only_the_keys_that_it_has_seen(spark, store):
             store.publish({"rows": merge.upsert(store, "rows", rows, "id", ["version"], slice_label("part"))})
         assert compared.call_args.args[0].count() == 2 * version
     assert rows_of(store.read("rows"), "id", "version") == [(no, int(no >= 498)) for no in range(1000)]
+
+
+def test_declared_checks_find_repeats_and_parents_across_stretches(spark, warehouse):
+    small_batches = configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    with small_batches, patch.object(checks, "BATCHES_AT_ONCE", 2):
+        outcome = evaluate_unbuilt(warehouse)
+    assert [(check.column, outcome.violations[check]) for check in outcome.failed()] == [("result_id", 2)] * 3
