@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,10 +132,11 @@ class Store:
         """Write a new version of a whole table. Readers don't see it until it is published."""
         folder, partitions = self._new_folder(name), {}
         if partitioned_by:
-            seen, values = Observation(), F.collect_set(F.array(F.col(_SLICE).cast("string"), *partitioned_by))
-            labelled = rows.withColumn(_SLICE, _hash_of(partitioned_by)).observe(seen, F.to_json(values).alias("found"))
-            labelled.write.partitionBy(_SLICE).parquet(f"{self.root}/{folder}", compression=self._codec)
-            found = json.loads(seen.get["found"]) if self._files.entries(f"{self.root}/{folder}") else []
+            labelled, path = rows.withColumn(_SLICE, _hash_of(partitioned_by)), f"{self.root}/{folder}"
+            labelled.write.partitionBy(_SLICE).parquet(path, compression=self._codec)
+            # These columns are constant in each file, so reading them back costs less than observing every row.
+            written = self.spark.read.schema(labelled.schema).parquet(path).select(_SLICE, *partitioned_by)
+            found = [(str(label), *values) for label, *values in written.distinct().collect()]
             partitions = {column: {one[0]: one[no] for one in found} for no, column in enumerate(partitioned_by, 1)}
         else:
             rows.write.parquet(f"{self.root}/{folder}", compression=self._codec)

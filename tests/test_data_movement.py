@@ -156,3 +156,10 @@ def test_declared_checks_find_repeats_and_parents_across_stretches(spark, wareho
     with small_batches, patch.object(checks, "BATCHES_AT_ONCE", 2):
         outcome = evaluate_unbuilt(warehouse)
     assert [(check.column, outcome.violations[check]) for check in outcome.failed()] == [("result_id", 2)] * 3
+
+
+def test_partitions_are_found_without_observing_every_row(spark, store):
+    rows = frame(spark, [(1, "a"), (2, None), (3, "")], "id int, part string")
+    with patch.object(type(rows), "observe", side_effect=AssertionError):
+        assert rows_of(store.open(store.draft("rows", rows, ["part"]))) == rows_of(rows)
+        assert rows_of(store.open(store.draft("rows", rows.limit(0), ["part"]))) == []
