@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from chalkline.identity import match_model
+from chalkline.identity.rules_based import near_duplicates
 from chalkline.operators.edit_join import similar_rows
 from chalkline.plans import merge
 from chalkline.plans.build import draft_layers
@@ -164,3 +165,7 @@ def test_partitions_are_found_without_observing_every_row(spark, store):
     with patch.object(type(rows), "observe", side_effect=AssertionError):
         assert rows_of(store.open(store.draft("rows", rows, ["part"]))) == rows_of(rows)
         assert rows_of(store.open(store.draft("rows", rows.limit(0), ["part"]))) == []
+
+
+def test_a_name_is_shuffled_once_in_the_search_for_near_duplicates(roster):
+    assert shuffled_rows(near_duplicates(roster)) == 200
