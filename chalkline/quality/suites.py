@@ -1,5 +1,6 @@
 """The checks that the warehouse declares."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline import rules
@@ -71,21 +72,30 @@ GATE_CHECKS = (
 )
 
 
+def _admissible_students(dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """The ids of the students whose school is either known or null."""
+    known = dim_school.select("school_id", F.lit(True).alias("is_known"))
+    placed = skew_join(dim_student, known, ["school_id"], "left")
+    return placed.where("is_known OR school_id IS NULL").select("student_id")
+
+
 def evaluate_unbuilt(warehouse: Warehouse) -> Outcome:
     """The declared checks as a build would find them, with two scans of the results instead of one for each model.
 
-    The first scan counts the year's results by school, subject and window, which is all that the two derived
-    dimensions and the fact's schools need. The second serves the raw, staged and fact rows together. That holds only
-    while no lookup repeats an id in use and so multiplies rows; if one does, each model is checked as it is.
+    The first scan counts the year's results by subject and window, which is all that the two derived dimensions
+    need. The second serves the raw, staged and fact rows together. That holds only while no lookup repeats an id in
+    use and so multiplies rows; if one does, each model is checked as it is.
+
+    A result has its student's school, so the fact's schools are checked by student: the results that offend are those
+    of a rostered student who isn't admissible. Joining them to the roster would have a few tasks sort them all.
     """
-    results, students, _ = warehouse.star()
-    placed = skew_join(results, students.select("student_id", "school_id"), ["student_id"], "left")
-    cells = placed.groupBy("school_id", "subject_id", "window_id", "school_year").agg(F.count("*").alias(N_ROWS))
-    cells = checkpoint(cells)
+    results, students, schools = warehouse.star()
+    cells = checkpoint(results.groupBy("subject_id", "window_id", "school_year").agg(F.count("*").alias(N_ROWS)))
     labelled = staging.with_labels(cells, warehouse["benchmark_windows"], warehouse["subjects"])
     is_this_year = F.col("school_year") == warehouse.school_year
     frames = {name: warehouse[name] for name in ("students", "schools", "dim_student")} | {
         "assessment_results": warehouse["assessment_results"].withColumn(IN_SUBSET, is_this_year),
+        "admissible_students": _admissible_students(students, schools),
         "cells": labelled,
         "dim_subject": marts.subject_dimension(labelled),
         "dim_window": marts.window_dimension(labelled),
@@ -94,10 +104,21 @@ def evaluate_unbuilt(warehouse: Warehouse) -> Outcome:
     origins |= {"stg_students": Origin("students"), "stg_schools": Origin("schools"), "dim_school": Origin("schools")}
 
     def origin(table: str, column: str | None) -> Origin:
-        return Origin("cells") if (table, column) == (FACT, "school_id") else origins.get(table, Origin(table))
+        return origins.get(table, Origin(table))
 
-    outcome = evaluate(frames, DECLARED_CHECKS, also_count=["cells"], origin=origin)
-    return outcome if outcome.n_rows.pop("cells") == outcome.n_rows[FACT] else evaluate(warehouse, DECLARED_CHECKS)
+    has_student = relationships(FACT, "student_id", "dim_student")
+    has_school = relationships(FACT, "school_id", "dim_school")
+    stand_ins = {check: check for check in DECLARED_CHECKS} | {
+        # The dimension has the same ids as the roster, so the raw and the fact rows can share their entries.
+        has_student: relationships(FACT, "student_id", "students"),
+        has_school: relationships(FACT, "student_id", "admissible_students"),
+    }
+    found, n_rows = evaluate(frames, list(stand_ins.values()), also_count=["cells"], origin=origin)
+    if n_rows.pop("cells") != n_rows[FACT]:
+        return evaluate(warehouse, DECLARED_CHECKS)
+    violations = {check: found[stand_in] for check, stand_in in stand_ins.items()}
+    violations[has_school] -= violations[has_student]
+    return Outcome(violations, n_rows)
 
 
 def evaluate_gate(tables: Tables) -> Outcome:

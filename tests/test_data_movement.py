@@ -13,15 +13,27 @@ from chalkline.operators.edit_join import similar_rows
 from chalkline.plans import merge
 from chalkline.plans.build import draft_layers
 from chalkline.plans.consolidation import official_results
-from chalkline.quality import checks
+from chalkline.quality import checks, suites
 from chalkline.quality.quarantine import split_results
 from chalkline.quality.suites import evaluate_unbuilt
 from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.store import slice_label
 from chalkline.sources.tables import read_arrivals
 from chalkline.streaming import proficiency
-from chalkline.warehouse.models import BY_STUDENT, MART_LAYERS, Warehouse
-from tests.support import configured, day, final_plan, frame, raw_frame, result, rows_of, student, write_tables
+from chalkline.warehouse.models import BY_STUDENT, FACT, MART_LAYERS, Warehouse
+from tests.support import (
+    configured,
+    day,
+    final_plan,
+    frame,
+    moment,
+    raw_frame,
+    result,
+    rows_of,
+    school,
+    student,
+    write_tables,
+)
 
 
 def shuffled_rows(rows):
@@ -169,3 +181,27 @@ def test_partitions_are_found_without_observing_every_row(spark, store):
 
 def test_a_name_is_shuffled_once_in_the_search_for_near_duplicates(roster):
     assert shuffled_rows(near_duplicates(roster)) == 200
+
+
+def test_declared_checks_find_unknown_schools_without_joining_the_results_to_the_roster(spark, tmp_path):
+    later = moment("2025-01-01")
+    students = [
+        *(student(str(no), school_id=str(no)) for no in range(200)),
+        student("0", school_id="gone", updated_at=later),
+        student("199", school_id="1", updated_at=later),
+        student("homeschooled", school_id=None),
+        student(None, school_id="gone"),
+    ]
+    tested = [*map(str, range(200)), "homeschooled", "unrostered", None]
+    results = [result(student_id, window_id) for student_id in tested for window_id in ("W1", "W2", "W3")]
+    results.append(result("0", "W1", school_year="2023-2024"))
+    schools = [school(str(no)) for no in (1, *range(198))]
+    data_dir = write_tables(tmp_path, students=students, schools=schools, assessment_results=results)
+    warehouse = Warehouse.from_parquet(spark, data_dir)
+    no_broadcasts = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.object(suites, "checkpoint", wraps=suites.checkpoint) as kept:
+        outcome = evaluate_unbuilt(warehouse)
+        assert shuffled_rows(kept.call_args.args[0]) == 3
+    assert outcome.violations[checks.relationships(FACT, "school_id", "dim_school")] == 6
+    assert outcome.violations[checks.relationships(FACT, "student_id", "dim_student")] == 3
+    assert outcome == checks.evaluate(warehouse, suites.DECLARED_CHECKS)
