@@ -7,13 +7,16 @@ from chalkline.functions.text import comparable_name
 from chalkline.operators.combine import skew_join
 from chalkline.operators.components import connected_components
 from chalkline.operators.edit_join import similar_rows
+from chalkline.operators.repeats import split_repeated
 from chalkline.warehouse.current import current_roster
 
 
 def near_duplicates(students: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of students, by their latest records, with one birth date and nearly the same full name."""
     name = F.concat(comparable_name("first_name"), F.lit(" "), comparable_name("last_name"))
-    roster = current_roster(students, "first_name", "last_name", "birth_date", "school_id")
+    columns = ("first_name", "last_name", "birth_date", "school_id")
+    saved_once, others = split_repeated(students, ["student_id"])
+    roster = saved_once.select("student_id", *columns).unionByName(current_roster(others, *columns))
     named = roster.select("student_id", "birth_date", "school_id", name.alias("name"))
     return similar_rows(named, "student_id", ["birth_date"], "name", max_edits).selectExpr(
         "a.student_id AS student_id_a",

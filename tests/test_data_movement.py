@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from chalkline.identity import match_model
+from chalkline.identity import match_model, rules_based
 from chalkline.identity.rules_based import near_duplicates
 from chalkline.operators.edit_join import similar_rows
 from chalkline.plans import merge
@@ -36,21 +36,26 @@ from tests.support import (
 )
 
 
-def shuffled_rows(rows):
-    """How many rows the shuffles of a frame's own plan write."""
+def shuffled(rows, metric):
+    """The total of a metric over the shuffles of a frame's own plan."""
 
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         return own + sum(below(node.children().apply(no)) for no in range(node.children().size()))
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(rows):
+    """How many rows the shuffles of a frame's own plan write."""
+    return shuffled(rows, "shuffleRecordsWritten")
+
+
 @pytest.fixture
 def roster(spark):
     children = [student(str(no), last_name=f"Tolm{no**3}", birth_date=day("2015-05-05")) for no in range(200)]
@@ -205,3 +210,19 @@ def test_declared_checks_find_unknown_schools_without_joining_the_results_to_the
     assert outcome.violations[checks.relationships(FACT, "school_id", "dim_school")] == 6
     assert outcome.violations[checks.relationships(FACT, "student_id", "dim_student")] == 3
     assert outcome == checks.evaluate(warehouse, suites.DECLARED_CHECKS)
+
+
+def test_only_students_with_several_records_are_shuffled_to_find_their_latest_names(spark, roster):
+    renamed = student("7", last_name="Tolm0", birth_date=day("2015-05-05"), updated_at=moment("2025-01-01"))
+    students = roster.unionByName(raw_frame(spark, "students", [renamed]))
+    with patch.object(rules_based, "similar_rows", wraps=similar_rows) as searched:
+        pairs = near_duplicates(students)
+    assert shuffled_rows(searched.call_args.args[0]) == 2
+    assert rows_of(pairs.where("edit_distance = 0"), "student_id_a", "student_id_b") == [("0", "7")]
+
+
+def test_a_row_carries_one_copy_of_its_text_to_its_block(spark):
+    rows = spark.range(100).selectExpr("id", "id % 5 AS block", "sha2(string(id % 50), 256) AS name")
+    pairs = similar_rows(rows, "id", ["block"], "name", 2)
+    assert shuffled(pairs, "dataSize") < 100 * 2 * 64
+    assert rows_of(pairs, "a.id", "b.id") == [(no, no + 50) for no in range(50)]
